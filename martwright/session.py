@@ -1,0 +1,9 @@
+"""The Spark session of the command line. Library functions take whatever session the caller has."""
+
+from pyspark.sql import SparkSession
+
+
+def build_session(app_name: str, hive: bool = False) -> SparkSession:
+    """Start a session; master, memory, catalogs and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return (builder.enableHiveSupport() if hive else builder).getOrCreate()
