@@ -1,10 +1,11 @@
 """Column expressions shared by all jobs. All are built-in Spark functions; none raises on bad data."""
 
-from martwright.functions.labels import full_name, item_number, quarter_label
+from martwright.functions.labels import fiscal_year, full_name, item_number, quarter_label
 from martwright.functions.measures import total
 from martwright.functions.parsing import is_integer_text, key_block, key_number, quantity
 
 __all__ = [
+    "fiscal_year",
     "full_name",
     "is_integer_text",
     "item_number",

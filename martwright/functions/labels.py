@@ -17,3 +17,8 @@ def full_name(first_name: Column | str, last_name: Column | str) -> Column:
 def quarter_label(quarter: Column | str) -> Column:
     """A quarter's number as ``Q1`` to ``Q4``."""
     return F.concat(F.lit("Q"), quarter)
+
+
+def fiscal_year(period: Column | str) -> Column:
+    """The fiscal year with which a period's label, such as ``2023-07``, begins."""
+    return F.substring(period, 1, 4)

@@ -10,15 +10,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.operators.sizing import is_small
+from martwright.operators.sizing import input_bytes
 from martwright.workspace import materialize
 
+# Stored edges of this size, about half a million, take one task less time than another pass takes to start.
+REMAINDER_BYTES = 4 * 1024 * 1024
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, remainder_bytes: int = REMAINDER_BYTES) -> DataFrame:
     """Label the nodes of an undirected graph whose integer columns ``a`` and ``b`` are its edges.
 
     The result has ``node`` and ``component``, which is one of the component's nodes. Nodes that are
@@ -26,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _stored(edges)
     merges = []
-    while not is_small(edges) and not edges.isEmpty():
+    while input_bytes(edges) > remainder_bytes and not edges.isEmpty():
         merge = materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merge)
         for end in ("a", "b"):
@@ -45,7 +48,7 @@ def _stored(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str):
+    def priority(end: str) -> Column:
         return F.xxhash64(F.col(end), F.lit(seed))
 
     better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -60,7 +63,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a graph that has passed the size check in one task, sparing the many tiny last passes."""
+    """Label what is left once it has passed the size check: link roots, shorten paths, repeat."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]

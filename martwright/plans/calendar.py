@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import quarter_label
+from martwright.functions import fiscal_year, quarter_label
 from martwright.operators.intervals import interval_join, with_covering_intervals
-from martwright.sources import Source, Sources
+from martwright.sources import Source, Sources, Target
+
+DATE_TABLE = "dim_date"
 
 
 def join_periods(rows: DataFrame, fiscal_period: DataFrame, moment: str, how: str = "left") -> DataFrame:
@@ -38,6 +40,27 @@ def release_period_lookup(spark: SparkSession, source: Source) -> DataFrame:
     return join_periods(releases, sources["fiscal_period"], "ship_date")
 
 
+def dim_date(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
+    """Replace the date dimension: every day on which something is ordered, due or shipped, with its period.
+
+    Placeholder dates are members too, so that each date of the mart finds its row.
+    """
+    sources = Sources.of(spark, source)
+    moments = sources["sales_release"].select(F.explode(F.array("ship_date", "due_date")).alias("moment"))
+    moments = moments.unionByName(sources["sales_po"].select(F.col("po_date").alias("moment")))
+    days = moments.select(F.to_date("moment").alias("calendar_day")).dropna().distinct()
+    rows = with_period(days, sources["fiscal_period"], "calendar_day").select(
+        "calendar_day",
+        F.year("calendar_day").alias("calendar_year"),
+        F.month("calendar_day").alias("calendar_month"),
+        (F.weekday("calendar_day") + 1).alias("iso_weekday"),
+        fiscal_year("period").alias("fiscal_year"),
+        "quarter",
+        "period",
+    )
+    return Target.of(spark, target).replace(DATE_TABLE, rows)
+
+
 def _periods(fiscal_period: DataFrame) -> DataFrame:
     return fiscal_period.select(
         F.col("period_display").alias("period"),

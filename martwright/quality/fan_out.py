@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from martwright.functions import key_number, total
 from martwright.operators.joins import lookup
 from martwright.plans.calendar import with_periods
-from martwright.plans.fact import build_fact
+from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
 from martwright.plans.order_book import OrderBook, amount
-from martwright.sources import Source
+from martwright.sources import Source, Target
 
 FACTORS = ("release_rows", "line_rows", "order_rows", "ship_to_rows", "price_rows", "period_rows", "shipper_rows")
 
@@ -61,6 +61,32 @@ def fact_overcount_by_period(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def fact_reconciliation(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
+    """Check the stored fact, release by release, against the number of rows that the sources call for.
+
+    The numbers come from counting matches, not from the load's joins, so they expose a stale table as
+    well as lost or doubled rows. One row per ``finding``: ``agrees``, ``missing``, ``unexpected`` or
+    ``differs``. The mart is loaded first if the target has no fact yet.
+    """
+    book, target = OrderBook(spark, source), Target.of(spark, target)
+    fact = target.read(FACT_TABLE) if target.exists(FACT_TABLE) else fact_sales_release(spark, book.sources, target)
+    expected = match_counts(book).select("release_key", F.col("fact_rows").alias("expected"), F.lit(0).alias("stored"))
+    per_release = (
+        expected.unionByName(fact.select("release_key", F.lit(0).alias("expected"), F.lit(1).alias("stored")))
+        .groupBy("release_key")
+        .agg(F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
+    )
+    finding = (
+        F.when(F.col("stored") == F.col("expected"), "agrees")
+        .when(F.col("stored") == 0, "missing")
+        .when(F.col("expected") == 0, "unexpected")
+        .otherwise("differs")
+    )
+    return per_release.groupBy(finding.alias("finding")).agg(
+        F.count("*").alias("release_count"), F.sum("expected").alias("expected_rows"), F.sum("stored").alias("stored_rows")
+    )
+
+
 def _line_counts(book: OrderBook) -> DataFrame:
     sources = book.sources
     ship_tos = (

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions import total
 from martwright.operators.joins import lookup
+from martwright.plans.dimensions import build_customers
+from martwright.plans.order_book import OrderBook
 from martwright.sources import Source, Sources
 
 
@@ -28,3 +31,49 @@ def duplicate_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
         .filter(F.col("group_size") > 1)
     )
     return lookup(orders, groups, group, "inner", like=rows).drop("po_date")
+
+
+def ship_to_variant_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Find ship-to codes that one customer has in several spellings, and how many orders they multiply.
+
+    The customer dimension keeps each spelling, and the fact repeats the customer's releases for each.
+    Codes that differ only in case or white space can be merged at the source without losing anything.
+    """
+    book = OrderBook(spark, source)
+    normal_code = F.upper(F.regexp_replace("ship_to", r"\s+", "")).alias("normal_code")
+    variants = (
+        build_customers(book.sources)
+        .dropna()
+        .groupBy(F.col("customer_key").alias("customer_address_no"), normal_code)
+        .agg(F.count("*").alias("spellings"), F.min("ship_to").alias("first_spelling"))
+        .filter(F.col("spellings") > 1)
+    )
+    orders = book.orders.groupBy("customer_address_no").agg(F.count("*").alias("order_count"))
+    return lookup(variants, orders, "customer_address_no", like=book.sources["customer_address"]).fillna(0)
+
+
+def price_conflict_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Find lines whose newest price is ambiguous, and how much of their amount hangs on the choice.
+
+    Where different prices share a line's latest effective date the reports take the highest.
+    ``amount_at_stake`` is how much lower the line's amount would be with the lowest.
+    """
+    book = OrderBook(spark, source)
+    per_date = book.price_rows.groupBy("line_id", "effective_date").agg(
+        F.count_distinct("price").alias("price_count"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+    )
+    conflicts = (
+        per_date.groupBy("line_id")
+        .agg(F.max(F.struct(*per_date.drop("line_id").columns)).alias("newest"))
+        .select("line_id", "newest.*")
+        .filter(F.col("price_count") > 1)
+    )
+    quantities = book.releases.groupBy("line_id").agg(total("quantity_ordered").alias("quantity_ordered"))
+    return (
+        conflicts.join(quantities, "line_id", "left")
+        .fillna(0.0, ["quantity_ordered"])
+        .withColumn("amount_at_stake", F.col("quantity_ordered") * (F.col("highest_price") - F.col("lowest_price")))
+        .withColumnRenamed("line_id", "po_line_key")
+    )

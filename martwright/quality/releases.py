@@ -72,3 +72,21 @@ def release_quantity_outliers(
         .filter((ordered > usual * factor) | (ordered * factor < usual))
         .withColumn("ratio", ordered / usual)
     )
+
+
+def shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """List the releases on which the order system and the shipping documents disagree.
+
+    ``undocumented``: something has shipped, but no known shipment names the release, so no freight
+    can be allocated to it. ``not_booked``: a shipment names it, but its shipped quantity is 0.
+    """
+    book = OrderBook(spark, source)
+    documented = lookup(book.carriage, book.shippers.select("shipper_id"), "shipper_id", "semi", like=book.carriage_rows)
+    shipper_counts = documented.groupBy("release_id").agg(F.count("*").alias("shipper_count"))
+    shipped, shippers = F.col("quantity_shipped"), F.coalesce("shipper_count", F.lit(0))
+    finding = F.when((shipped > 0) & (shippers == 0), "undocumented").when((shipped == 0) & (shippers > 0), "not_booked")
+    return (
+        lookup(book.releases, shipper_counts, "release_id", like=book.release_rows)
+        .select("release_key", "ship_date", shipped, shippers.alias("shipper_count"), finding.alias("finding"))
+        .dropna(subset=["finding"])
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_code
-from martwright.operators.ordered import OrderedGroups, row_number, running_sum
+from martwright.operators.ordered import OrderedGroups, previous, row_number, running_sum
 from martwright.operators.quantiles import percentile, value_counts
 from martwright.plans.order_book import OrderBook
 from martwright.reports import REPORT_DAY
@@ -80,3 +80,35 @@ def line_cumulative_quantities(spark: SparkSession, source: Source) -> DataFrame
         "cum_shipped",
         (F.col("cum_ordered") - F.col("cum_shipped")).alias("cum_behind"),
     )
+
+
+def schedule_stability(spark: SparkSession, source: Source) -> DataFrame:
+    """How often and how far each customer moves its due dates, from the versions of its releases.
+
+    A release counts for the customer of its current line. Versions without a due date are passed over.
+    """
+    book = OrderBook(spark, source)
+    versions = book.release_rows.select("release_key", "update_date", F.to_date("due_date").alias("due_day"))
+    moved = F.datediff("due_day", "due_before")
+    moves = (
+        OrderedGroups.of(versions.dropna().distinct(), ["release_key"], ["update_date"], like=versions)
+        .scan(due_before=previous(F.col("due_day")))
+        .rows.filter(moved != 0)
+        .groupBy("release_key")
+        .agg(
+            F.count_if(moved < 0).alias("pull_ins"),
+            F.count_if(moved > 0).alias("push_outs"),
+            F.sum(F.abs(moved)).alias("days_moved"),
+        )
+    )
+    lines = book.with_order(book.lines, "customer_address_no").dropna(subset=["customer_address_no"])
+    return (
+        book.with_line(book.releases.join(moves, "release_key", "left"), lines)
+        .groupBy("customer_address_no")
+        .agg(
+            F.count("*").alias("release_count"),
+            F.count("days_moved").alias("moved_releases"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pull_ins", "push_outs", "days_moved")],
+        )
+        .withColumn("stable_share", 1 - F.col("moved_releases") / F.col("release_count"))
+    )

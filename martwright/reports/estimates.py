@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions import fiscal_year
 from martwright.operators.stacking import union_all
 from martwright.plans.calendar import join_periods
 from martwright.plans.order_book import OrderBook, amount
-from martwright.reports.sales import fiscal_year
 from martwright.sources import Source, Target
 
 REACH_TABLE = "period_reach_sketches"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions import total
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.sizing import reusable
@@ -17,16 +18,26 @@ def freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     Shares are equal where nothing is recorded as shipped. A shipment without releases keeps its
     freight on one row, so the total always equals the freight billed.
     """
+    return _allocated(OrderBook(spark, source))
+
+
+def customer_freight_burden(spark: SparkSession, source: Source) -> DataFrame:
+    """Allocated freight as a share of the value shipped, per customer and ship year: the cost to serve.
+
+    Only releases that a known shipment carried count, so both sums cover the same deliveries.
+    """
     book = OrderBook(spark, source)
-    weight = F.greatest("quantity_shipped", F.lit(0.0)).alias("weight")
-    carried = reusable(book.carried_releases("release_key", weight).drop("release_id"), "carried")
-    loads = carried.groupBy("shipper_id").agg(F.count("*").alias("releases"), F.sum("weight").alias("load"))
-    shippers = lookup(book.shippers, loads, "shipper_id", like=book.shipper_rows)
-    share = F.coalesce(F.try_divide("weight", "load"), 1 / F.col("releases"), F.lit(1.0))
+    freight = _allocated(book).groupBy("release_key").agg(F.sum("freight").alias("freight"))
+    lines = book.with_order(book.priced_lines, "customer_address_no").dropna(subset=["customer_address_no"])
     return (
-        lookup(carried, shippers, "shipper_id", "inner")
-        .unionByName(shippers.filter(F.col("releases").isNull()), allowMissingColumns=True)
-        .select("shipper_key", "release_key", share.alias("share"), (share * F.col("freight_amount")).alias("freight"))
+        book.with_line(book.releases.dropna(subset=["ship_date"]).join(freight, "release_key"), lines)
+        .groupBy("customer_address_no", F.year("ship_date").alias("ship_year"))
+        .agg(
+            F.count("*").alias("release_count"),
+            total(F.col("quantity_shipped") * F.col("price")).alias("shipped_amount"),
+            total("freight").alias("freight"),
+        )
+        .withColumn("freight_share", F.when(F.round("shipped_amount", 4) > 0, F.col("freight") / F.col("shipped_amount")))
     )
 
 
@@ -62,3 +73,16 @@ def shipment_order_groups(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(orders, groups, "component", "inner").select(
         F.col("order_id").alias("po_key"), "group_id", "group_size", "shipper_count"
     )
+
+
+def _allocated(book: OrderBook) -> DataFrame:
+    weight = F.greatest("quantity_shipped", F.lit(0.0)).alias("weight")
+    carried = reusable(book.carried_releases("release_key", weight).drop("release_id"), "carried")
+    loads = carried.groupBy("shipper_id").agg(F.count("*").alias("releases"), F.sum("weight").alias("load"))
+    shippers = lookup(book.shippers, loads, "shipper_id", like=book.shipper_rows)
+    share = F.coalesce(F.try_divide("weight", "load"), 1 / F.col("releases"), F.lit(1.0))
+    return (
+        lookup(carried, shippers, "shipper_id", "inner")
+        .unionByName(shippers.filter(F.col("releases").isNull()), allowMissingColumns=True)
+        .select("shipper_key", "release_key", share.alias("share"), (share * F.col("freight_amount")).alias("freight"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import total
+from martwright.functions import fiscal_year, total
 from martwright.operators.joins import lookup_code
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import salespeople, with_order_labels
@@ -117,11 +117,6 @@ def book_to_bill(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def fiscal_year(period: Column | str) -> Column:
-    """A period's label begins with its fiscal year."""
-    return F.substring(period, 1, 4)
-
-
 def _level(names: dict[int, str]) -> Column:
     """Name the grouping set; a set bit in its number stands for a column that is totalled over."""
     by_number = F.create_map(*[F.lit(part) for item in names.items() for part in item])

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from martwright.workspace import scratch_path
 
+_scratch_namespaces: list[str] = []
+
 
 def qualified(namespace: str, table: str | None = None) -> str:
     """A quoted SQL name; ``namespace`` is ``database`` or ``catalog.database``."""
@@ -26,9 +28,16 @@ def scratch_namespace(spark: SparkSession, label: str) -> str:
     """Create an empty namespace of a unique name in this run's part of the shared folder."""
     namespace = f"{label}_{uuid4().hex}"
     spark.sql(f"CREATE NAMESPACE {qualified(namespace)} LOCATION {sql_literal(scratch_path(spark, label))}")
+    _scratch_namespaces.append(namespace)
     return namespace
 
 
+def drop_scratch_namespaces(spark: SparkSession) -> None:
+    """Take the namespaces that this run made out of the catalog. Files that they only pointed to stay."""
+    while _scratch_namespaces:
+        spark.sql(f"DROP NAMESPACE IF EXISTS {qualified(_scratch_namespaces.pop())} CASCADE")
+
+
 def create_file_table(
     spark: SparkSession,
     name: str,

@@ -20,13 +20,17 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The same columns, types and rows, copies included; sums may differ by the order of additions."""
+def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+    """Demand the same columns, types and rows, copies included, and return the number of rows.
+
+    Sums may differ by what the order of additions can explain.
+    """
     with connect(folder) as connection:
         expected = connection.sql(sql).to_arrow_table()
     result = actual.toArrow()
     assert _columns(result) == _columns(expected)
     assert_same_rows(_rows(result), _rows(expected))
+    return len(result)
 
 
 def assert_same_rows(actual, expected) -> None:
