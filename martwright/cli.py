@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs import JOBS
-from martwright.plans.incremental import backfill_periods, refresh_fact, store_fact_by_period
+from martwright.plans.incremental import backfill_periods, compare_loads, refresh_fact, store_fact_by_period
 from martwright.plans.load import load_mart, row_counts
 from martwright.plans.release_versions import upsert_releases
 from martwright.sources import Sources, Target
@@ -29,6 +29,8 @@ STREAMS = {
     for job in (append_fact, track_open_quantity, track_daily_activity, track_reschedules, match_shipments)
 }
 
+DIFF_TABLE = "fact_load_diff"
+
 _CONVERTERS = {date: date.fromisoformat, int: int, float: float}
 
 
@@ -77,6 +79,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
     load = command("load", _load)
     load.add_argument("--strict", action="store_true", help="write nothing unless all twelve sources are there")
+    load.add_argument("--keep-dimensions", action="store_true", help="resume a load that stopped in the fact stage")
     load.add_argument(
         "--table", action="append", default=[], type=_assignment, metavar="TABLE=NAME", help="a source's stored name"
     )
@@ -90,6 +93,9 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     refresh.add_argument("--increment", required=True, help="a folder with the new sales_release and sales_price rows")
     backfill = command("backfill", _backfill, lasting=True)
     backfill.add_argument("periods", nargs="+", metavar="PERIOD")
+    diff = command("diff", _diff, lasting=True, source=None)
+    diff.add_argument("old", help="the table that holds the earlier load of the fact")
+    diff.add_argument("new", help="the table that holds the later one")
     upsert = command("upsert", _upsert, lasting=True, source=None)
     upsert.add_argument("batch", help="Parquet files of release rows")
     stream = command("stream", _stream, lasting=True, source=False)
@@ -105,7 +111,9 @@ def _load(spark: SparkSession, target: Target, options: argparse.Namespace) -> D
     if unknown := stored_as.keys() - SOURCE_VIEWS.keys():
         raise SystemExit(f"not source tables: {sorted(unknown)}")
     views = {stored_as.get(table, table): view for table, view in SOURCE_VIEWS.items()}
-    return row_counts(load_mart(spark, as_namespace(spark, options.source), target, views, options.strict))
+    namespace = as_namespace(spark, options.source)
+    tables = load_mart(spark, namespace, target, views, strict=options.strict, keep_dimensions=options.keep_dimensions)
+    return row_counts(tables)
 
 
 def _run(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
@@ -137,6 +145,11 @@ def _backfill(spark: SparkSession, target: Target, options: argparse.Namespace)
     return backfill_periods(Sources.of(spark, options.source), target, options.periods).filter("restated")
 
 
+def _diff(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
+    """count per period the rows in which two loads of the fact differ"""
+    return target.replace(DIFF_TABLE, compare_loads(spark.read.table(options.old), spark.read.table(options.new)))
+
+
 def _upsert(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """merge a batch into the table of current releases"""
     return upsert_releases(target, spark.read.schema(SOURCE_SCHEMAS["sales_release"]).parquet(options.batch))

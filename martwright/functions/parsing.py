@@ -31,12 +31,12 @@ def key_number(column: Column | str) -> Column:
     return F.when(is_integer_text(key), key.try_cast("int"))
 
 
-def key_block(column: Column | str) -> Column:
-    """Which of at most 4,096 ranges of key numbers holds the key; malformed keys share block 0.
+def key_block(number: Column | str) -> Column:
+    """Which of 4,096 ranges holds a key number; keys without one share block 0.
 
     Keys are issued in ascending order, so a batch of recent changes touches few blocks.
     """
-    return F.coalesce(F.shiftright(key_number(column), _KEY_BLOCK_BITS), F.lit(0))
+    return F.coalesce(F.shiftright(number, _KEY_BLOCK_BITS), F.lit(0))
 
 
 def quantity(column: Column | str) -> Column:

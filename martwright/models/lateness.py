@@ -51,7 +51,7 @@ def late_shipment_model(spark: SparkSession, source: Source, train_before: date
 
 def _deliveries(book: OrderBook) -> DataFrame:
     shipped = book.releases.filter(F.col("quantity_shipped") > 0).dropna(subset=["ship_date", "due_date"])
-    lines = book.with_order(book.lines, "po_date", "po_type_key", how="left")
+    lines = book.lines_with_order("po_date", "po_type_key", how="left")
     return book.with_line(shipped, lines).select(
         "release_key",
         "part_id",

@@ -39,7 +39,7 @@ def customer_part_recommendations(
     """Suggest ``top`` new products to each customer, learned from the orders placed before ``train_before``."""
     book = OrderBook(spark, source)
     purchases = materialize(
-        book.with_order(book.all_lines, "po_date", "customer_address_no")
+        book.line_rows_with_order("po_date", "customer_address_no")
         .filter(F.to_date("po_date") < F.lit(train_before))
         .select("customer_address_no", F.col("part_id").alias("part_key"))
         .dropna()

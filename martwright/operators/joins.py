@@ -3,7 +3,7 @@
 A shuffle join sends all rows of a key to one task. Adaptive execution can split such a task only on
 the preserved side of an outer join, and only if neither side reuses an earlier partitioning. These
 joins do not depend on that: the rows of a hot key are spread over several salts and its partners on
-the other side are copied to each. The salt is the number of the input partition, so it also
+the other side are copied to each. The salt comes from the number of the input partition, so it also
 separates identical rows, and a task that is run again after a failure assigns the same salts.
 
 The two sides must share no column names besides the keys. The result has the keys of ``rows``.
@@ -15,13 +15,12 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from martwright.operators.sizing import hot_keys, input_bytes, is_small, local_table
 
 CODE_LIST_BYTES = 10 * 1024 * 1024
 
-_SALT, _WAYS, _HOT_IN_ROWS = "_salt", "_ways", "_hot_in_rows"
+_ROW_SALT, _TABLE_SALT, _WAYS = "_row_salt", "_table_salt", "_ways"
 
 
 def lookup(
@@ -38,15 +37,23 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``like`` is a cheaper frame whose keys are
     distributed like those of ``rows``, such as the raw source; hot keys are then sought there.
     """
-    keys = _names(on)
     if is_small(table):
-        return _join(rows, table, keys, how, condition, broadcast=True)
-    hot = [(*key, True) for key in hot_keys(rows if like is None else like, keys)]
-    if not hot:
-        return _join(rows, table, keys, how, condition)
-    salted_rows, salted_table = _salt_both(rows, table, keys, hot)
-    joined = _join(salted_rows, salted_table.drop(_WAYS, _HOT_IN_ROWS), [*keys, _SALT], how, condition)
-    return joined.drop(_SALT, _WAYS, _HOT_IN_ROWS)
+        return _join(rows, F.broadcast(table), _names(on), how, condition)
+    return shuffle_lookup(rows, table, on, how, condition=condition, like=like)
+
+
+def shuffle_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    condition: Column | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`lookup` without its broadcast, for a table that may be far larger than the files it is made from."""
+    keys = _names(on)
+    return _salted_join(rows, table, keys, hot_keys(rows, keys, like), how, condition)
 
 
 def lookup_code(
@@ -62,81 +69,83 @@ def lookup_code(
     It is broadcast while it is under ``CODE_LIST_BYTES``, even if automatic broadcasts are off.
     """
     if input_bytes(codes) <= CODE_LIST_BYTES:
-        return _join(rows, codes, _names(on), how, condition, broadcast=True)
+        return _join(rows, F.broadcast(codes), _names(on), how, condition)
     return lookup(rows, codes, on, how, condition=condition)
 
 
 def fan_out(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    *,
-    like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: str, how: str = "left", *, like: DataFrame | None = None
 ) -> DataFrame:
-    """A ``left`` or ``inner`` join in which a key may be hot on either side.
+    """A ``left`` or ``inner`` join in which a key may be hot on either side, or on both."""
+    return FanOutTable(table, on).join(rows, how, like=like)
+
 
-    ``table`` should be a stored table or a selection from one, since it is measured and sampled.
+class FanOutTable:
+    """The right side of :func:`fan_out`, measured and sampled once for any number of joins.
+
+    ``table`` should be a stored table or a selection from one.
     """
-    keys = _names(on)
-    if is_small(table):
-        return _join(rows, table, keys, how, broadcast=True)
-    table = table.dropna(subset=keys)
-    hot_in_table = [(*key, False) for key in hot_keys(table, keys)]
-    hot_in_rows = [(*key, True) for key in hot_keys(rows if like is None else like, keys)]
-    if not hot_in_table and not hot_in_rows:
-        return _join(rows, table, keys, how)
-    # A key that is hot on both sides is split on the side where it is hotter.
-    hot = {key[:-2]: key for key in sorted(hot_in_table + hot_in_rows, key=lambda key: key[-2:])}
-    salted_rows, salted_table = _salt_both(rows, table, keys, list(hot.values()))
-    salted_table = salted_table.drop(_WAYS, _HOT_IN_ROWS).withColumn("_matched", F.lit(True))
-    joined = _join(salted_rows, salted_table, [*keys, _SALT], how)
-    # A key that is hot in the table has partners, so a copy of a row that met none is surplus.
-    return joined.filter(F.coalesce("_matched", _HOT_IN_ROWS, F.lit(True))).drop(
-        _SALT, _WAYS, _HOT_IN_ROWS, "_matched"
-    )
+
+    def __init__(self, table: DataFrame, on: str):
+        self._table, self._keys = table.dropna(subset=[on]), [on]
+        self._hot = hot_keys(self._table, self._keys)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether a join may multiply a few rows so much that they dominate its result."""
+        return bool(self._hot)
+
+    def join(self, rows: DataFrame, how: str = "left", *, like: DataFrame | None = None) -> DataFrame:
+        if not self._hot:
+            return lookup(rows, self._table, self._keys, how, like=like)
+        hot_in_rows = hot_keys(rows, self._keys, like)
+        table, rows = _split(self._table.withColumn("_matched", F.lit(True)), rows, self._keys, self._hot, _TABLE_SALT)
+        rows = rows.withColumn("_is_copy", F.col(_WAYS).isNotNull()).drop(_WAYS)
+        joined = _salted_join(rows, table, self._keys, hot_in_rows, how, salts=[_TABLE_SALT])
+        # A key that is hot in the table has partners, so a copy of a row that met none is surplus.
+        return joined.filter(F.col("_matched") | ~F.col("_is_copy")).drop("_matched", "_is_copy")
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _join(
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None = None) -> DataFrame:
+    partners = {key: f"_partner_{key}" for key in keys}
+    clauses = [F.col(key) == F.col(partner) for key, partner in partners.items()]
+    if condition is not None:
+        clauses.append(condition)
+    return rows.join(table.withColumnsRenamed(partners), reduce(and_, clauses), how).drop(*partners.values())
+
+
+def _salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: list[str],
+    hot_in_rows: list[tuple],
     how: str,
     condition: Column | None = None,
-    broadcast: bool = False,
+    salts: Sequence[str] = (),
 ) -> DataFrame:
-    partners = {key: f"_partner_{key}" for key in keys}
-    table = table.withColumnsRenamed(partners)
-    clauses = [F.col(key) == F.col(partner) for key, partner in partners.items()]
-    if condition is not None:
-        clauses.append(condition)
-    joined = rows.join(F.broadcast(table) if broadcast else table, reduce(and_, clauses), how)
-    return joined.drop(*partners.values())
+    """Join on ``keys``, on the ``salts`` that both sides already have, and on one more if rows are hot."""
+    if hot_in_rows:
+        rows, table = _split(rows, table, keys, hot_in_rows, _ROW_SALT)
+        table, salts = table.drop(_WAYS), [*salts, _ROW_SALT]
+    return _join(rows, table, [*keys, *salts], how, condition).drop(*salts)
 
 
-def _salt_both(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: list[tuple]
+def _split(
+    side: DataFrame, partners: DataFrame, keys: list[str], hot: list[tuple], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    schema = StructType([*rows.select(*keys).schema.toNullable()])
-    schema = schema.add(_WAYS, IntegerType()).add(_HOT_IN_ROWS, BooleanType())
-    hot_table = local_table(rows.sparkSession, hot, schema)
-    return _salt(rows, keys, hot_table, is_rows=True), _salt(table, keys, hot_table, is_rows=False)
+    """Deal the rows of each hot key of ``side`` out over its salts, and copy its ``partners`` to each.
 
-
-def _salt(side: DataFrame, keys: list[str], hot: DataFrame, is_rows: bool) -> DataFrame:
-    """Spread the keys that are hot on this side, and copy those that are hot on the other."""
-    hot_here = F.col(_HOT_IN_ROWS) == is_rows
+    Rows with a null key match nothing, so they are dealt out freely.
+    """
+    ways = local_table(side.sparkSession, hot, side.select(*keys, F.lit(1).alias(_WAYS)).schema.toNullable())
+    side, partners = (_join(rows, F.broadcast(ways), keys, "left") for rows in (side, partners))
+    origin, salts = F.spark_partition_id(), F.coalesce(_WAYS, F.lit(1))
     keyless = reduce(or_, [F.col(key).isNull() for key in keys])
-    origin = F.col("_origin")
-    first = F.when(keyless, origin).when(hot_here, origin % F.col(_WAYS)).otherwise(0)
-    last = F.when(~hot_here, F.col(_WAYS) - 1).otherwise(first)
     return (
-        _join(side, hot, keys, "left", broadcast=True)
-        .withColumn("_origin", F.spark_partition_id())
-        .withColumn(_SALT, F.explode(F.sequence(first, last)))
-        .drop("_origin")
+        side.withColumn(salt, F.when(keyless, origin).otherwise(origin % salts)).drop(_WAYS),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.operators.sizing import hot_keys, is_small, reusable
+from martwright.operators.sizing import hot_keys, reusable
 from martwright.workspace import materialize
 
 _SLICE = "_slice"
@@ -97,8 +97,8 @@ class OrderedGroups:
         ``like`` is a cheaper frame with similar group sizes, in which hot groups are then sought.
         """
         if group and like is None:
-            rows = like = reusable(rows, "groups")
-        if not group or (not is_small(rows) and hot_keys(like, group)):
+            rows = reusable(rows, "groups")
+        if not group or hot_keys(rows, group, like):
             ranges = rows.repartitionByRange(*group, *order)
             rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
         return cls(rows, tuple(group), tuple(order))

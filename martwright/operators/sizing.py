@@ -36,15 +36,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
-    """The keys that would each fill more than half of an average shuffle partition.
+def hot_keys(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> list[tuple]:
+    """The keys that would each fill more than half of an average shuffle partition; none if ``rows`` is small.
 
     Each tuple holds the key's values and then the number of such halves that it fills. There are
     fewer than twice as many as shuffle partitions, whatever the data. They are estimated from a
     sample, which is enough because they only steer how work is divided and never change a result.
+    The sample is drawn from ``like`` if given, a cheaper frame with a similar distribution of keys.
     """
+    if is_small(rows):
+        return []
     halves = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    counts = (rows if like is None else like).select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
     sampled = counts.agg(F.sum("count")).scalar()
     filled = counts.select(*keys, F.ceil(F.col("count") * halves / sampled).cast("int").alias("_filled"))
     return [tuple(row) for row in filled.filter(F.col("_filled") > 1).collect()]

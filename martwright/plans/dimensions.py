@@ -4,12 +4,18 @@ They keep natural keys and source text as they are. Only the customer dimension
 so the others carry the extracts' repeats and versions into the fact.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import full_name, item_number, key_number, quantity
 from martwright.operators.joins import fan_out, lookup_code
 from martwright.sources import Source, Sources, Target
+from martwright.sources.target import Staged
 
 
 def build_customers(sources: Sources) -> DataFrame:
@@ -77,25 +83,52 @@ def salespeople(sources: Sources) -> DataFrame:
     )
 
 
-# The dimensions in load order, each with its builder and its natural key.
+class Dimension(NamedTuple):
+    build: Callable[[Sources], DataFrame]
+    natural_key: str
+
+
+# The dimensions in load order.
 DIMENSIONS = {
-    "dim_customer": (build_customers, "customer_key"),
-    "dim_shipper": (build_shippers, "shipper_key"),
-    "dim_po": (build_orders, "po_key"),
-    "dim_part": (build_parts, "part_key"),
-    "dim_release": (build_releases, "release_key"),
+    "dim_customer": Dimension(build_customers, "customer_key"),
+    "dim_shipper": Dimension(build_shippers, "shipper_key"),
+    "dim_po": Dimension(build_orders, "po_key"),
+    "dim_part": Dimension(build_parts, "part_key"),
+    "dim_release": Dimension(build_releases, "release_key"),
 }
 
 
 def load_dimension(table: str, sources: Sources, target: Target) -> DataFrame:
     """Replace one dimension table and return it as stored."""
-    build, _ = DIMENSIONS[table]
-    return target.replace(table, build(sources))
+    return target.replace(table, DIMENSIONS[table].build(sources))
+
+
+def load_dimensions(sources: Sources, target: Target, tables: Sequence[str] = tuple(DIMENSIONS)) -> None:
+    """Replace the tables in order. At a failure those before it stay replaced and those after it untouched."""
+    if target.is_transactional:
+        # Staging would write these tables twice.
+        for table in tables:
+            load_dimension(table, sources, target)
+    else:
+        for _, staged in stage_dimensions(sources, target, tables):
+            staged.publish()
+
+
+def stage_dimensions(
+    sources: Sources, target: Target, tables: Sequence[str] = tuple(DIMENSIONS)
+) -> Iterator[tuple[str, Staged]]:
+    """Write the tables' new rows out of sight and yield them in order, up to the first that fails.
+
+    No dimension reads another, so they are written side by side and the small ones idle no executors.
+    """
 
+    def stage(table: str) -> Staged:
+        return target.stage(table, DIMENSIONS[table].build(sources))
 
-def load_dimensions(sources: Sources, target: Target) -> dict[str, DataFrame]:
-    """Replace the five tables in turn. A failure ends the stage; tables replaced before it stay replaced."""
-    return {table: load_dimension(table, sources, target) for table in DIMENSIONS}
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {table: pool.submit(inheritable_thread_target(target.spark)(stage), table) for table in tables}
+        for table, write in writes.items():
+            yield table, write.result()
 
 
 def dim_customer(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import key_number
-from martwright.operators.joins import fan_out
+from martwright.operators.joins import FanOutTable, fan_out
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
 from martwright.sources import Source, Sources, Target
@@ -44,8 +44,8 @@ FACT_COLUMNS = (
 class FactLookups:
     """All that releases are joined with, prepared once and usable for any number of batches."""
 
-    lines: DataFrame
-    shipments: DataFrame
+    lines: FanOutTable
+    shipments: FanOutTable
     fiscal_period: DataFrame
 
     @classmethod
@@ -53,13 +53,14 @@ class FactLookups:
         """Matches multiply, so the joined lines are written out: only then is their size known."""
         shipments = dimensions["dim_shipper"].select(key_number("release_key").alias("release_id"), "shipper_key")
         lines = materialize(_line_combinations(sources, dimensions), "fact-lines")
-        return cls(lines, shipments, sources["fiscal_period"])
+        return cls(FanOutTable(lines, "line_id"), FanOutTable(shipments, "release_id"), sources["fiscal_period"])
 
     def enrich(self, releases: DataFrame) -> DataFrame:
         """The fact rows of rows of the release dimension. A release that matches no line has none."""
         keyed = releases.withColumns({"release_id": key_number("release_key"), "line_id": key_number("po_line_key")})
-        rows = fan_out(keyed, self.shipments, "release_id")
-        rows = fan_out(rows, self.lines, "line_id", "inner", like=keyed)
+        # A release with very many shipments makes its line hot, which the releases alone would not show.
+        like = None if self.shipments.has_hot_keys else keyed
+        rows = self.lines.join(self.shipments.join(keyed), "inner", like=like)
         derived = {
             "Quantity_Remaining": F.col("Quantity_Ordered") - F.col("Quantity_Shipped"),
             "amount": F.col("Quantity_Ordered") * F.col("Price"),
@@ -85,9 +86,11 @@ def _line_combinations(sources: Sources, dimensions: Mapping[str, DataFrame]) ->
     )
     prices = sources["sales_price"].select(line_id, F.col("price").alias("Price"))
 
-    rows = fan_out(fan_out(lines, buyers, "order_id"), customers, "buyer")
-    rows = fan_out(rows, dimensions["dim_po"].select(order_id, "po_key"), "order_id", like=lines)
+    # The joins that multiply most come last.
+    bought = fan_out(lines, buyers, "order_id")
+    rows = fan_out(bought, dimensions["dim_po"].select(order_id, "po_key"), "order_id", like=lines)
     rows = fan_out(rows, dimensions["dim_part"].select(part_id, "part_key"), "part_id", like=lines)
+    rows = fan_out(rows, customers, "buyer", like=bought)
     rows = fan_out(rows, prices, "line_id", like=lines)
     return rows.select("line_id", "po_key", "part_key", "customer_address_no", "Price")
 
@@ -95,7 +98,7 @@ def _line_combinations(sources: Sources, dimensions: Mapping[str, DataFrame]) ->
 def build_fact(sources: Sources, dimensions: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The fact rows, in no order. Without stored ``dimensions`` they are derived from the sources."""
     if dimensions is None:
-        dimensions = {table: build(sources) for table, (build, _) in DIMENSIONS.items()}
+        dimensions = {table: dimension.build(sources) for table, dimension in DIMENSIONS.items()}
         dimensions["dim_shipper"] = materialize(dimensions["dim_shipper"].drop("freight_amount"), "shipments")
     return FactLookups.prepare(sources, dimensions).enrich(dimensions["dim_release"])
 

@@ -79,6 +79,7 @@ def compare_loads(old: DataFrame, new: DataFrame) -> DataFrame:
     Rows are compared on all columns and copies count: three copies before and five after are three
     kept and two added.
     """
+    old, new = old.select(*FACT_COLUMNS), new.select(*FACT_COLUMNS)
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     copies = both.groupBy(*FACT_COLUMNS).agg(
         F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")

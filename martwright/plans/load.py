@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.stacking import union_all
-from martwright.plans.dimensions import DIMENSIONS, load_dimensions
+from martwright.plans.dimensions import DIMENSIONS, load_dimensions, stage_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, in_ship_date_order, load_fact
 from martwright.sources import Source, Sources, Target
 from martwright.sources.registry import register_sources
@@ -29,19 +29,28 @@ def load_mart(
     source_namespace: str,
     target: Target,
     views: Mapping[str, str] = SOURCE_VIEWS,
+    *,
     strict: bool = False,
+    keep_dimensions: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the three stages and return the six stored tables by name, in load order.
 
     ``views`` maps the names of the source tables to the views that the load reads. With ``strict``
-    the load stops before it writes anything unless all of them could be registered.
+    the load stops before it writes anything unless all of them could be registered. With
+    ``keep_dimensions`` it resumes a load of the same sources that stopped in the fact stage.
     """
     sources = _registered(spark, source_namespace, views, strict)
-    with _stage("dimensions"):
-        tables = load_dimensions(sources, target)
+    if not keep_dimensions:
+        with _stage("dimensions"):
+            load_dimensions(sources, target)
     with _stage("fact"):
-        tables[FACT_TABLE] = load_fact(sources, target)
-    return tables
+        load_fact(sources, target)
+    return read_mart(target)
+
+
+def read_mart(target: Target) -> dict[str, DataFrame]:
+    """The six tables as they are stored now, by name and in load order."""
+    return {table: target.read(table) for table in MART_TABLES}
 
 
 def publish_mart(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
@@ -52,14 +61,14 @@ def publish_mart(spark: SparkSession, source: Source, target: Target | str | Non
     """
     sources, target = Sources.of(spark, source), Target.of(spark, target)
     with _stage("dimensions"):
-        staged = {table: target.stage(table, build(sources)) for table, (build, _) in DIMENSIONS.items()}
+        staged = dict(stage_dimensions(sources, target))
     with _stage("fact"):
         fact = build_fact(sources, {table: written.rows for table, written in staged.items()})
         staged[FACT_TABLE] = target.stage(FACT_TABLE, in_ship_date_order(fact))
     with _stage("publish"):
         for written in staged.values():
             written.publish()
-    return row_counts({table: target.read(table) for table in MART_TABLES})
+    return row_counts(read_mart(target))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,16 +98,17 @@ def sales_mart_full_load(spark: SparkSession, source: str, target: Target | str
 def dimensions_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Replace the dimensions but not the fact, and count the rows and natural keys of each stored table."""
     sources = _registered(spark, as_namespace(spark, source), SOURCE_VIEWS, strict=False)
+    target = Target.of(spark, target)
     with _stage("dimensions"):
-        tables = load_dimensions(sources, Target.of(spark, target))
+        load_dimensions(sources, target)
     return union_all(
-        tables[table].select(
+        target.read(table).select(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
+            F.count_distinct(dimension.natural_key).alias("distinct_keys"),
+            F.count_if(F.isnull(dimension.natural_key)).alias("null_keys"),
         )
-        for table, (_, key) in DIMENSIONS.items()
+        for table, dimension in DIMENSIONS.items()
     )
 
 

@@ -54,8 +54,12 @@ class OrderBook:
     @cached_property
     def releases(self) -> DataFrame:
         """The latest version of each release."""
-        latest = latest_rows(self.release_rows.drop("release_id"), "release_key", "update_date")
-        return latest.withColumn("release_id", key_number("release_key"))
+        return latest_rows(self.release_rows.drop("release_id"), "release_key", "update_date")
+
+    @cached_property
+    def numbered_releases(self) -> DataFrame:
+        """The ``releases`` that shipper lines can point to. A join on ``release_id`` reuses their shuffle."""
+        return latest_rows(self.release_rows.dropna(subset=["release_id"]), "release_id", "update_date")
 
     @cached_property
     def open_releases(self) -> DataFrame:
@@ -92,9 +96,8 @@ class OrderBook:
 
     @cached_property
     def priced_lines(self) -> DataFrame:
-        """Lines with their newest ``price``, or null. Undated prices are oldest; of equal dates the highest wins."""
-        newest = F.max(F.struct("effective_date", "price"))["price"].alias("price")
-        return self.lines.join(self.price_rows.groupBy("line_id").agg(newest), "line_id", "left")
+        """The ``lines`` with their ``price``."""
+        return self.with_price(self.lines)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -102,14 +105,9 @@ class OrderBook:
         orders = self.sources["sales_po"].withColumn("order_id", key_number("po_key"))
         return orders.dropna(subset=["order_id"]).dropDuplicates(["order_id"])
 
-    @cached_property
-    def carriage(self) -> DataFrame:
-        """The distinct pairs of ``shipper_id`` and ``release_id`` on shipper lines."""
-        return self.carriage_rows.distinct()
-
     @cached_property
     def carriage_rows(self) -> DataFrame:
-        """The shipper lines that have both numbers, repeats included."""
+        """The shipper lines that have both a ``shipper_id`` and a ``release_id``, repeats included."""
         return (
             self.sources["sales_shipper_line"]
             .select(key_number("shipper_key").alias("shipper_id"), key_number("release_key").alias("release_id"))
@@ -131,9 +129,21 @@ class OrderBook:
         """Join releases to a frame with one row per line. A blanket line may hold a large share of them."""
         return lookup(releases, lines, "line_id", how, like=self.release_rows)
 
-    def with_order(self, lines: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
-        """Add ``columns`` of the order to a frame with one row per line."""
-        return lookup(lines, self.orders.select("order_id", *columns), "order_id", how, like=self.line_rows)
+    def line_rows_with_order(self, *columns: Column | str, how: str = "inner") -> DataFrame:
+        """The ``line_rows`` with ``columns`` of their order."""
+        return lookup(self.line_rows.drop("po_line_key"), self.orders.select("order_id", *columns), "order_id", how)
+
+    def lines_with_order(self, *columns: Column | str, how: str = "inner") -> DataFrame:
+        """The ``lines`` with ``columns`` of their order.
+
+        Repeats are dropped after the join, which leaves the rows partitioned by line for the next one.
+        """
+        return self.line_rows_with_order(*columns, how=how).dropna(subset=["line_id"]).dropDuplicates(["line_id"])
+
+    def with_price(self, lines: DataFrame) -> DataFrame:
+        """Add each line's newest ``price``, or null. Undated prices are oldest; of equal dates the highest wins."""
+        newest = F.max(F.struct("effective_date", "price"))["price"].alias("price")
+        return lines.join(self.price_rows.groupBy("line_id").agg(newest), "line_id", "left")
 
     def with_period(self, releases: DataFrame) -> DataFrame:
         """Add the one ``period`` and ``quarter`` in which a release is reported, by its ship date."""
@@ -141,8 +151,22 @@ class OrderBook:
 
     def carried_releases(self, *columns: Column | str) -> DataFrame:
         """One row per shipment number and existing release that it carried, with ``columns`` of the release."""
-        releases = self.releases.select("release_id", *columns)
-        return lookup(self.carriage, releases, "release_id", "inner", like=self.carriage_rows)
+        releases = self.numbered_releases.select("release_id", *columns)
+        return lookup(self.carriage_rows, releases, "release_id", "inner").distinct()
+
+    def releases_with_shipper_count(self, carriage_rows: DataFrame) -> DataFrame:
+        """The ``releases``, each with the number of different shipments that name it in ``carriage_rows``.
+
+        Versions are grouped by the release's number, or by its text if it has none. The join then
+        reuses that shuffle, and malformed keys do not pile up under a null.
+        """
+        number = F.col("release_id").cast("string")
+        versions = self.release_rows.withColumn("identity", F.coalesce(number, "release_key"))
+        counts = carriage_rows.groupBy(number.alias("identity")).agg(
+            F.count_distinct("shipper_id").alias("shipper_count")
+        )
+        releases = latest_rows(versions, "identity", "update_date")
+        return releases.join(counts, "identity", "left").drop("identity").fillna(0, ["shipper_count"])
 
     def line_totals(self) -> DataFrame:
         """Each line that has releases, with their ``release_count`` and ``amount``.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import item_number, key_number
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, shuffle_lookup
 from martwright.operators.ordered import OrderedGroups, last_known
 from martwright.plans.dimensions import with_order_labels
 from martwright.plans.order_book import OrderBook, amount
@@ -18,9 +18,8 @@ EXPORT_NAME = "sales_wide"
 def fact_release_grain(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
     """Replace the fact that has one row per release: its latest version, newest price and one period."""
     book = OrderBook(spark, source)
-    lines = book.with_order(book.priced_lines, "customer_address_no", how="left")
-    shipper_counts = book.carriage.groupBy("release_id").agg(F.count("*").alias("shipper_count"))
-    releases = lookup(book.releases, shipper_counts, "release_id", like=book.release_rows)
+    lines = book.with_price(book.lines_with_order("customer_address_no", how="left"))
+    releases = book.releases_with_shipper_count(book.carriage_rows)
     rows = book.with_period(book.with_line(releases, lines)).select(
         "release_key",
         F.col("line_id").alias("po_line_key"),
@@ -34,7 +33,7 @@ def fact_release_grain(spark: SparkSession, source: Source, target: Target | str
         (F.col("quantity_ordered") - F.col("quantity_shipped")).alias("quantity_remaining"),
         "price",
         amount().alias("amount"),
-        F.coalesce("shipper_count", F.lit(0)).alias("shipper_count"),
+        "shipper_count",
     )
     return Target.of(spark, target).replace(RELEASE_GRAIN_TABLE, rows)
 
@@ -97,7 +96,8 @@ def _wide_releases(book: OrderBook) -> DataFrame:
     )
     lines = lookup(book.lines, parts, "part_id", like=book.line_rows)
     lines = lookup(lines, orders, "order_id", like=book.line_rows)
-    return book.with_line(book.releases, lines).select(
+    # Each line now carries a copy of its order's note, so the size of the sources no longer bounds the lines.
+    return shuffle_lookup(book.releases, lines, "line_id", "inner", like=book.release_rows).select(
         "release_key",
         F.coalesce(F.date_format(F.to_date("ship_date"), "yyyy-MM"), F.lit("undated")).alias("ship_month"),
         "quantity_ordered",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_block, quantity
+from martwright.functions import key_block, key_number, quantity
 from martwright.operators.latest import latest_rows
 from martwright.operators.ordered import OrderedGroups, following, previous, row_number
 from martwright.plans.order_book import parse_releases
@@ -34,13 +34,15 @@ def upsert_releases(target: Target, batch: DataFrame) -> DataFrame:
         quantity("quantity_shipped").alias("quantity_shipped"),
         "update_date",
     )
-    newest = latest_rows(arrived, "release_key", "update_date").withColumn("key_block", key_block("release_key"))
-    target.create_if_missing(CURRENT_TABLE, newest, partition_by="key_block")
+    block = key_block(key_number("release_key")).alias("key_block")
+    newest = latest_rows(arrived, "release_key", "update_date").select("*", block)
+    if not target.exists(CURRENT_TABLE):
+        return target.replace(CURRENT_TABLE, newest, partition_by="key_block").drop("key_block")
 
     def stored_in(blocks: list[int]) -> DataFrame:
         return target.read(CURRENT_TABLE).filter(is_among("key_block", blocks))
 
-    reached = partition_values(batch.select(key_block("release_key").alias("key_block")), "key_block")
+    reached = partition_values(batch.select(block), "key_block")
     stored_dates = stored_in(reached).select("release_key", F.col("update_date").alias("stored_date"))
     taken = materialize(
         newest.join(stored_dates, "release_key", "left")

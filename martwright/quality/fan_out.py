@@ -1,15 +1,13 @@
 """How much the sales fact multiplies releases, and why."""
 
-from functools import reduce
-from operator import mul
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import key_number, total
 from martwright.operators.joins import lookup
-from martwright.plans.calendar import with_periods
-from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
+from martwright.plans.calendar import join_periods, with_periods
+from martwright.plans.dimensions import build_customers
+from martwright.plans.fact import FACT_TABLE, fact_sales_release
 from martwright.plans.order_book import OrderBook, amount
 from martwright.sources import Source, Target
 
@@ -28,34 +26,41 @@ def match_counts(book: OrderBook) -> DataFrame:
     without a match keeps the row and counts as 1. Orders count twice, as the fact joins them twice.
     """
     versions = (
-        book.release_rows.groupBy("release_key", "update_date")
-        .agg(F.count("*").alias("release_rows"), F.first("line_id").alias("line_id"), F.first("ship_date").alias("ship_date"))
-        .withColumn("release_id", key_number("release_key"))
+        book.release_rows.groupBy("release_key", "update_date", "release_id", "line_id", "ship_date")
+        .count()
+        .withColumnRenamed("count", "release_rows")
     )
-    rows = lookup(versions, _shipment_counts(book), "release_id", like=book.release_rows)
-    rows = with_periods(book.with_line(rows, _line_counts(book)), book.sources["fiscal_period"], "ship_date")
-    rows = rows.withColumnRenamed("period_count", "period_rows").select(
-        "release_key", "update_date", *[F.greatest(name, F.lit(1)).alias(name) for name in FACTORS]
+    rows = with_periods(_with_matches(book, versions), book.sources["fiscal_period"], "ship_date")
+    fact_rows = F.col("release_rows") * F.col("period_rows") * F.col("price_rows") * _copies_per_price()
+    return rows.withColumn("period_rows", F.greatest("period_count", F.lit(1))).select(
+        "release_key", "update_date", *FACTORS, fact_rows.alias("fact_rows")
     )
-    return rows.withColumn("fact_rows", reduce(mul, map(F.col, FACTORS)) * F.col("order_rows"))
 
 
 def fact_overcount_by_period(spark: SparkSession, source: Source) -> DataFrame:
-    """Set the fact's totals per period against totals that count each release once."""
+    """Set the fact's totals per period against totals that count each release once.
+
+    The fact's totals follow from the numbers of matches, so the work does not grow with the fan-out.
+    """
     book = OrderBook(spark, source)
-    multiplied = build_fact(book.sources).select(F.col("Period").alias("period"), "amount", F.lit(True).alias("in_fact"))
+    copies = _copies_per_price()
+    matched = join_periods(_with_matches(book, book.release_rows), book.sources["fiscal_period"], "ship_date")
+    multiplied = matched.select(
+        "period",
+        (copies * F.col("price_rows")).alias("fact_rows"),
+        (copies * F.col("quantity_ordered") * F.col("price_sum")).alias("fact_amount"),
+    )
     once = book.with_period(book.with_line(book.releases, book.priced_lines)).select(
-        "period", amount().alias("amount"), F.lit(False).alias("in_fact")
+        "period", F.lit(True).alias("is_release"), amount().alias("release_amount")
     )
-    in_fact = F.col("in_fact")
     return (
-        multiplied.unionByName(once)
+        multiplied.unionByName(once, allowMissingColumns=True)
         .groupBy("period")
         .agg(
-            F.count_if(in_fact).alias("fact_rows"),
-            total(F.when(in_fact, F.col("amount"))).alias("fact_amount"),
-            F.count_if(~in_fact).alias("release_count"),
-            total(F.when(~in_fact, F.col("amount"))).alias("release_amount"),
+            F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("fact_rows"),
+            total("fact_amount").alias("fact_amount"),
+            F.count("is_release").alias("release_count"),
+            total("release_amount").alias("release_amount"),
         )
         .withColumn("overcount_factor", F.try_divide("fact_amount", "release_amount"))
     )
@@ -83,40 +88,52 @@ def fact_reconciliation(spark: SparkSession, source: Source, target: Target | st
         .otherwise("differs")
     )
     return per_release.groupBy(finding.alias("finding")).agg(
-        F.count("*").alias("release_count"), F.sum("expected").alias("expected_rows"), F.sum("stored").alias("stored_rows")
+        F.count("*").alias("release_count"),
+        F.sum("expected").alias("expected_rows"),
+        F.sum("stored").alias("stored_rows"),
     )
 
 
+def _with_matches(book: OrderBook, releases: DataFrame) -> DataFrame:
+    """Add the counts of the joins on keys, each at least 1, to the release rows that match a line."""
+    rows = lookup(releases, _shipment_counts(book), "release_id", like=book.release_rows)
+    optional = ("order_rows", "ship_to_rows", "price_rows", "shipper_rows")
+    return book.with_line(rows, _line_counts(book)).fillna(1, optional)
+
+
+def _copies_per_price() -> Column:
+    """How many fact rows one release row becomes for each of its prices in each of its periods."""
+    orders = F.col("order_rows")
+    return F.col("line_rows") * orders * orders * F.col("ship_to_rows") * F.col("shipper_rows")
+
+
 def _line_counts(book: OrderBook) -> DataFrame:
     sources = book.sources
     ship_tos = (
-        sources["customer_address"]
-        .select("customer_address_no", "customer_address_code")
-        .distinct()
-        .groupBy("customer_address_no")
+        build_customers(sources)
+        .groupBy(F.col("customer_key").alias("customer_address_no"))
         .agg(F.count("*").alias("ship_to_rows"))
     )
-    orders = _rows_per_key(sources["sales_po"], "po_key", "order_id", "order_rows", "customer_address_no")
+    orders = _by_number(sources["sales_po"], "po_key", "order_id").agg(
+        F.count("*").alias("order_rows"), F.first("customer_address_no").alias("customer_address_no")
+    )
     orders = lookup(orders, ship_tos, "customer_address_no", like=sources["sales_po"])
-    lines = (
-        book.line_rows.dropna(subset=["line_id"])
+    prices = _by_number(sources["sales_price"], "po_line_key", "line_id").agg(
+        F.count("*").alias("price_rows"), F.sum("price").alias("price_sum")
+    )
+    return (
+        lookup(book.line_rows.dropna(subset=["line_id"]), orders, "order_id")
         .groupBy("line_id")
-        .agg(F.count("*").alias("line_rows"), F.first("order_id").alias("order_id"))
-        .join(_rows_per_key(sources["sales_price"], "po_line_key", "line_id", "price_rows"), "line_id", "left")
+        .agg(F.count("*").alias("line_rows"), *[F.first(name).alias(name) for name in ("order_rows", "ship_to_rows")])
+        .join(prices, "line_id", "left")
     )
-    return lookup(lines, orders, "order_id", like=book.line_rows)
 
 
 def _shipment_counts(book: OrderBook) -> DataFrame:
-    copies = _rows_per_key(book.sources["sales_shipper"], "shipper_key", "shipper_id", "copies")
+    copies = _by_number(book.sources["sales_shipper"], "shipper_key", "shipper_id").count()
     pairs = lookup(book.carriage_rows, copies, "shipper_id", "inner")
-    return pairs.groupBy("release_id").agg(F.sum("copies").alias("shipper_rows"))
+    return pairs.groupBy("release_id").agg(F.sum("count").alias("shipper_rows"))
 
 
-def _rows_per_key(table: DataFrame, key: str, number: str, count: str, *alike: str) -> DataFrame:
-    """Count rows by key number, and keep the columns ``alike``, in which the rows of a key agree."""
-    return (
-        table.groupBy(key_number(key).alias(number))
-        .agg(F.count("*").alias(count), *[F.first(name).alias(name) for name in alike])
-        .dropna(subset=[number])
-    )
+def _by_number(table: DataFrame, key: str, number: str) -> GroupedData:
+    return table.withColumn(number, key_number(key)).dropna(subset=[number]).groupBy(number)

@@ -95,9 +95,8 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     def mentions(position: int, table: str, column: str, is_parent: bool) -> DataFrame:
         rows = sources[table]
-        return rows.select(
-            F.lit(position).alias("position"), _number(rows, column).alias("number"), F.lit(is_parent).alias("is_parent")
-        )
+        number = _number(rows, column).alias("number")
+        return rows.select(F.lit(position).alias("position"), number, F.lit(is_parent).alias("is_parent"))
 
     both_ends = union_all(
         mentions(position, *end)

@@ -1,6 +1,8 @@
 """An exact profile of every source column, since the extracts declare no constraints."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.sizing import local_table
@@ -12,34 +14,27 @@ from martwright.sources.schemas import SOURCE_SCHEMAS
 def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls, distinct values and the commonest value's rows per column; for text, blanks and length.
 
-    All cells are stacked and counted by value, so each table is read once and a dominant value is
-    summed before the shuffle.
+    The cells of each type are stacked and counted by value, so every column is read once, no value is
+    converted, and a dominant value is summed before the shuffle.
     """
     sources = Sources.of(spark, source)
     columns = [(table, name, kind) for table in SOURCE_SCHEMAS for name, kind in sources[table].dtypes]
+    cells = defaultdict(lambda: defaultdict(list))
+    for position, (table, name, kind) in enumerate(columns):
+        cells[kind][table].append(F.struct(F.lit(position).alias("position"), F.col(name).alias("value")))
+    values = union_all(
+        _counted(union_all(sources[table].select(F.inline(F.array(*row))) for table, row in tables.items()), kind)
+        for kind, tables in cells.items()
+    )
 
-    def cells(table: str) -> DataFrame:
-        of_table = [
-            F.struct(F.lit(position).alias("position"), _as_text(name, kind).alias("value"))
-            for position, (owner, name, kind) in enumerate(columns)
-            if owner == table
-        ]
-        return sources[table].select(F.inline(F.array(*of_table)))
-
-    value, rows = F.col("value"), F.col("count")
-    figures = (
-        union_all(cells(table) for table in SOURCE_SCHEMAS)
-        .groupBy("position", "value")
-        .count()
-        .groupBy("position")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
-            F.count(value).alias("distinct_values"),
-            F.max(F.when(value.isNotNull(), rows)).alias("top_value_rows"),
-            F.sum(F.when(F.trim(value) == "", rows)).alias("blank_rows"),
-            F.max(F.length(value)).alias("max_length"),
-        )
+    rows, is_null = F.col("count"), F.col("is_null")
+    figures = values.groupBy("position").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(is_null, rows)).alias("null_rows"),
+        F.count_if(~is_null).alias("distinct_values"),
+        F.max(F.when(~is_null, rows)).alias("top_value_rows"),
+        F.sum(F.when(F.trim("text") == "", rows)).alias("blank_rows"),
+        F.max(F.length("text")).alias("max_length"),
     )
     header = local_table(
         spark,
@@ -47,18 +42,16 @@ def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         "position int, table_name string, column_name string, is_text boolean",
     )
     counts = ["row_count", "null_rows", "distinct_values", "top_value_rows"]
+    blank_rows = F.when(F.col("is_text"), F.coalesce("blank_rows", F.lit(0)))
     return (
         header.join(figures, "position", "left")
-        .fillna(0, [*counts, "blank_rows"])
-        .select(
-            "table_name",
-            "column_name",
-            *counts,
-            *[F.when(F.col("is_text"), F.col(name)).alias(name) for name in ("blank_rows", "max_length")],
-        )
+        .fillna(0, counts)
+        .select("table_name", "column_name", *counts, blank_rows.alias("blank_rows"), "max_length")
     )
 
 
-def _as_text(name: str, kind: str) -> Column:
-    """Text that is equal exactly where the values are. Adding 0 turns -0.0, which equals 0.0, into it."""
-    return (F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)).cast("string")
+def _counted(cells: DataFrame, kind: str) -> DataFrame:
+    """One row per column and value, with its ``count``. The value itself is kept only if it is text."""
+    text = F.col("value") if kind == "string" else F.lit(None).cast("string")
+    counts = cells.groupBy("position", "value").count()
+    return counts.select("position", "count", F.isnull("value").alias("is_null"), text.alias("text"))

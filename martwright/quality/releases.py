@@ -81,12 +81,11 @@ def shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     can be allocated to it. ``not_booked``: a shipment names it, but its shipped quantity is 0.
     """
     book = OrderBook(spark, source)
-    documented = lookup(book.carriage, book.shippers.select("shipper_id"), "shipper_id", "semi", like=book.carriage_rows)
-    shipper_counts = documented.groupBy("release_id").agg(F.count("*").alias("shipper_count"))
-    shipped, shippers = F.col("quantity_shipped"), F.coalesce("shipper_count", F.lit(0))
-    finding = F.when((shipped > 0) & (shippers == 0), "undocumented").when((shipped == 0) & (shippers > 0), "not_booked")
+    documented = lookup(book.carriage_rows, book.shipper_rows.select("shipper_id").distinct(), "shipper_id", "semi")
+    shipped, is_named = F.col("quantity_shipped"), F.col("shipper_count") > 0
+    finding = F.when((shipped > 0) & ~is_named, "undocumented").when((shipped == 0) & is_named, "not_booked")
     return (
-        lookup(book.releases, shipper_counts, "release_id", like=book.release_rows)
-        .select("release_key", "ship_date", shipped, shippers.alias("shipper_count"), finding.alias("finding"))
+        book.releases_with_shipper_count(documented)
+        .select("release_key", "ship_date", shipped, "shipper_count", finding.alias("finding"))
         .dropna(subset=["finding"])
     )

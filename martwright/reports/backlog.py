@@ -27,7 +27,7 @@ def backlog_aging(spark: SparkSession, source: Source, report_day: date = REPORT
         .when(overdue <= 90, "61-90")
         .otherwise("over_90")
     )
-    lines = book.with_order(book.priced_lines, "customer_address_no", how="left")
+    lines = book.with_price(book.lines_with_order("customer_address_no", how="left"))
     return (
         book.with_line(book.open_releases, lines)
         .groupBy("customer_address_no", band.alias("age_band"))
@@ -131,7 +131,7 @@ def backlog_at_period_end(spark: SparkSession, source: Source, target: Target |
     once for each period that it has outlived.
     """
     book = OrderBook(spark, source)
-    lines = book.with_order(book.lines, "po_date").dropna(subset=["po_date"])
+    lines = book.lines_with_order("po_date").dropna(subset=["po_date"])
     releases = book.with_line(book.releases.dropna(subset=["quantity_ordered", "quantity_shipped"]), lines)
     spans = (
         _balance_spans(releases)

@@ -15,21 +15,23 @@ from martwright.sources import Source, Sources
 def customer_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's amount per ship month, with year to date, trailing three months and a year before."""
     book = OrderBook(spark, source)
-    lines = book.with_order(book.priced_lines, "customer_address_no").dropna(subset=["customer_address_no"])
+    lines = book.with_price(book.lines_with_order("customer_address_no")).dropna(subset=["customer_address_no"])
     months = (
         book.with_line(book.releases.dropna(subset=["ship_date"]), lines)
         .groupBy("customer_address_no", F.trunc("ship_date", "month").alias("ship_month"))
         .agg(total(amount()).alias("amount"))
     )
-    month_number = F.year("ship_month") * 12 + F.month("ship_month")
-    timeline = Window.partitionBy("customer_address_no").orderBy(month_number)
-    this_year = Window.partitionBy("customer_address_no", F.year("ship_month")).orderBy("ship_month")
-    return months.withColumns(
-        {"trailing_three": F.sum("amount").over(timeline.rangeBetween(-2, 0)),
-         "prior_year_amount": F.sum("amount").over(timeline.rangeBetween(-12, -12))}
-    ).select(
-        *months.columns, F.sum("amount").over(this_year).alias("year_to_date"), "trailing_three", "prior_year_amount"
+    timeline = Window.partitionBy("customer_address_no").orderBy(F.year("ship_month") * 12 + F.month("ship_month"))
+    compared = months.withColumns(
+        {
+            "trailing_three": F.sum("amount").over(timeline.rangeBetween(-2, 0)),
+            "prior_year_amount": F.sum("amount").over(timeline.rangeBetween(-12, -12)),
+        }
     )
+    # The finer window comes second, so that it reuses the partitioning by customer.
+    this_year = Window.partitionBy("customer_address_no", F.year("ship_month")).orderBy("ship_month")
+    year_to_date = F.sum("amount").over(this_year).alias("year_to_date")
+    return compared.select(*months.columns, year_to_date, "trailing_three", "prior_year_amount")
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,7 +18,7 @@ def on_time_in_full(spark: SparkSession, source: Source, report_day: date = REPO
     book = OrderBook(spark, source)
     ordered, shipped = F.col("quantity_ordered"), F.col("quantity_shipped")
     due = book.releases.filter((F.to_date("due_date") < F.lit(report_day)) & (ordered > 0) & shipped.isNotNull())
-    lines = book.with_order(book.lines, "customer_address_no").dropna(subset=["customer_address_no"])
+    lines = book.lines_with_order("customer_address_no").dropna(subset=["customer_address_no"])
     on_time = (shipped > 0) & (F.to_date("ship_date") <= F.to_date("due_date"))
     in_full = shipped >= ordered
     return (
@@ -39,7 +39,7 @@ def order_lead_time_percentiles(spark: SparkSession, source: Source) -> DataFram
     book = OrderBook(spark, source)
     group = ["po_type", "ship_year"]
     types = book.sources["sales_po_type"].select("po_type_key", "po_type")
-    lines = book.with_order(book.lines, "po_date", "po_type_key")
+    lines = book.lines_with_order("po_date", "po_type_key")
     shipped = book.with_line(book.releases.filter(F.col("quantity_shipped") > 0), lines)
     lead_times = (
         lookup_code(shipped, types, "po_type_key")
@@ -67,7 +67,8 @@ def line_cumulative_quantities(spark: SparkSession, source: Source) -> DataFrame
         .fillna(0.0, ["quantity_ordered", "quantity_shipped"])
         .withColumn("is_undated", F.col("due_date").isNull())
     )
-    schedules = OrderedGroups.of(releases, ["line_id"], ["is_undated", "due_date", "release_key"], like=book.release_rows)
+    order = ["is_undated", "due_date", "release_key"]
+    schedules = OrderedGroups.of(releases, ["line_id"], order, like=book.release_rows)
     return schedules.scan(
         sequence_no=row_number(),
         cum_ordered=running_sum(F.col("quantity_ordered")),
@@ -101,7 +102,7 @@ def schedule_stability(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.abs(moved)).alias("days_moved"),
         )
     )
-    lines = book.with_order(book.lines, "customer_address_no").dropna(subset=["customer_address_no"])
+    lines = book.lines_with_order("customer_address_no").dropna(subset=["customer_address_no"])
     return (
         book.with_line(book.releases.join(moves, "release_key", "left"), lines)
         .groupBy("customer_address_no")

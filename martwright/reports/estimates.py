@@ -28,7 +28,7 @@ def approx_period_reach(spark: SparkSession, source: Source, target: Target | st
     book = OrderBook(spark, source)
     dated = join_periods(book.release_rows, book.sources["fiscal_period"], "ship_date", "inner")
     sketches = (
-        book.with_line(dated, book.with_order(book.lines, "customer_address_no"))
+        book.with_line(dated, book.lines_with_order("customer_address_no"))
         .groupBy("period")
         .agg(*[F.hll_sketch_agg(column, HLL_LG_REGISTERS).alias(f"{name}_sketch") for name, column in _COUNTED.items()])
     )

@@ -28,7 +28,8 @@ def customer_freight_burden(spark: SparkSession, source: Source) -> DataFrame:
     """
     book = OrderBook(spark, source)
     freight = _allocated(book).groupBy("release_key").agg(F.sum("freight").alias("freight"))
-    lines = book.with_order(book.priced_lines, "customer_address_no").dropna(subset=["customer_address_no"])
+    lines = book.with_price(book.lines_with_order("customer_address_no")).dropna(subset=["customer_address_no"])
+    value = F.col("shipped_amount")
     return (
         book.with_line(book.releases.dropna(subset=["ship_date"]).join(freight, "release_key"), lines)
         .groupBy("customer_address_no", F.year("ship_date").alias("ship_year"))
@@ -37,7 +38,7 @@ def customer_freight_burden(spark: SparkSession, source: Source) -> DataFrame:
             total(F.col("quantity_shipped") * F.col("price")).alias("shipped_amount"),
             total("freight").alias("freight"),
         )
-        .withColumn("freight_share", F.when(F.round("shipped_amount", 4) > 0, F.col("freight") / F.col("shipped_amount")))
+        .withColumn("freight_share", F.when(F.round(value, 4) > 0, F.col("freight") / value))
     )
 
 
@@ -48,13 +49,12 @@ def shipment_order_groups(spark: SparkSession, source: Source) -> DataFrame:
     them, so even a huge shipment adds only one link per order.
     """
     book = OrderBook(spark, source)
-    releases = book.with_line(book.releases, book.with_order(book.lines)).select("release_id", "order_id")
+    releases = book.with_line(book.numbered_releases, book.lines_with_order()).select("release_id", "order_id")
     links = lookup(book.carriage_rows, releases, "release_id", "inner").select("shipper_id", "order_id").distinct()
     links = materialize(links, "links")
     anchors = links.groupBy("shipper_id").agg(F.min("order_id").alias("anchor"))
-    components = connected_components(lookup(links, anchors, "shipper_id", "inner").select(
-        F.col("order_id").alias("a"), F.col("anchor").alias("b")
-    ))
+    edges = lookup(links, anchors, "shipper_id", "inner").select("order_id", "anchor").toDF("a", "b")
+    components = connected_components(edges)
 
     # A shipment's orders are all in one group, so counting it at its anchor counts it once.
     anchored = anchors.groupBy(F.col("anchor").alias("order_id")).agg(F.count("*").alias("shippers"))

@@ -105,11 +105,13 @@ def part_price_spread(spark: SparkSession, source: Source) -> DataFrame:
     """The least, median and greatest price of each product per order year, where several customers bought it."""
     book = OrderBook(spark, source)
     group = ["part_key", "order_year"]
-    priced = book.priced_lines.filter(F.col("part_id").isNotNull() & (F.col("price") > 0))
-    lines = book.with_order(priced, F.year("po_date").alias("order_year"), "customer_address_no")
-    lines = reusable(
-        lines.select(F.col("part_id").alias("part_key"), "order_year", "customer_address_no", "price").dropna(), "prices"
+    lines = (
+        book.with_price(book.lines_with_order(F.year("po_date").alias("order_year"), "customer_address_no"))
+        .select(F.col("part_id").alias("part_key"), "order_year", "customer_address_no", "price")
+        .filter(F.col("price") > 0)
+        .dropna()
     )
+    lines = reusable(lines, "prices")
     spread = lines.groupBy(*group).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("customer_address_no").alias("customer_count"),

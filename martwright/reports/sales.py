@@ -92,7 +92,7 @@ def book_to_bill(spark: SparkSession, source: Source) -> DataFrame:
     """
     book = OrderBook(spark, source)
     calendar = book.sources["fiscal_period"]
-    lines = book.with_order(book.priced_lines, "po_date", how="left")
+    lines = book.with_price(book.lines_with_order("po_date", how="left"))
     nothing = F.lit(None).cast("double")
 
     def entry(moment: str, booked: Column, billed: Column) -> Column:

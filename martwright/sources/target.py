@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from martwright.operators.joins import lookup
 from martwright.operators.sizing import local_table
@@ -27,6 +28,7 @@ from martwright.workspace import materialize
 
 FILE_FORMATS = ("parquet", "orc")
 GENERATIONS = 3
+BATCH_COLUMN = "batch_id"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,10 @@ class Target:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified(namespace)}")
         return cls(spark, namespace, table_format)
 
+    @property
+    def is_transactional(self) -> bool:
+        return self.table_format not in FILE_FORMATS
+
     def name(self, table: str) -> str:
         return qualified(self.namespace, table)
 
@@ -71,7 +77,7 @@ class Target:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table's rows and schema whole, and return the stored table. ``rows`` may read it."""
-        if self._is_transactional:
+        if self.is_transactional:
             writer = rows.writeTo(self.name(table)).using(self.table_format)
             (writer.partitionedBy(F.col(partition_by)) if partition_by else writer).createOrReplace()
         else:
@@ -80,35 +86,47 @@ class Target:
 
     def stage(self, table: str, rows: DataFrame) -> Staged:
         """Do the work of a replacement now and leave the switch to the caller."""
-        if not self._is_transactional:
+        if not self.is_transactional:
             return self._stage_files(table, rows, None)
         written = materialize(rows, table)
         return Staged(written, lambda: self.replace(table, written))
 
-    def create_if_missing(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
-        """Start an empty table with the columns of ``like``, unless the table exists."""
+    def create_if_missing(self, table: str, schema: StructType | str, partition_by: str | None = None) -> None:
+        """Start an empty table, unless the table exists."""
         if not self.exists(table):
-            self.replace(table, local_table(self.spark, [], like.schema), partition_by)
+            self.replace(table, local_table(self.spark, [], schema), partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        self._in_stored_layout(table, rows, partition_by).write.insertInto(self.name(table))
+        """Add rows to a partitioned table, which is started with them if it does not exist."""
+        if self.exists(table):
+            _by_partition(self._in_stored_order(table, rows), partition_by).write.insertInto(self.name(table))
+        else:
+            self.replace(table, rows, partition_by)
+
+    def create_batched(self, table: str, schema: StructType) -> None:
+        """Start an empty table for :meth:`replace_batch`, unless the table exists."""
+        self.create_if_missing(table, StructType([*schema]).add(BATCH_COLUMN, LongType()), BATCH_COLUMN)
+
+    def replace_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Store a stream's batch as a partition of its own, so that repeating the batch doubles nothing."""
+        self._overwrite_partitions(table, rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Collection = ()) -> None:
         """Replace the partitions that ``rows`` has rows for, and empty those named; others stay unwritten.
 
         With a file format the partitions are swapped one by one after all new files are written.
         """
-        rows = self._in_stored_layout(table, rows, partition_by)
-        if self._is_transactional:
-            rows.writeTo(self.name(table)).overwritePartitions()
-            if emptied:
-                rows.limit(0).writeTo(self.name(table)).overwrite(is_among(partition_by, emptied))
+        self._overwrite_partitions(table, _by_partition(rows, partition_by))
+        if not emptied:
             return
-        rows.write.insertInto(self.name(table), overwrite=True)
-        nothing = ", ".join(["NULL"] * (len(rows.columns) - 1))
+        nothing = local_table(self.spark, [], self.read(table).schema)
+        if self.is_transactional:
+            nothing.writeTo(self.name(table)).overwrite(is_among(partition_by, emptied))
+            return
+        nulls = ", ".join("NULL" for _ in nothing.drop(partition_by).columns)
         for value in emptied:
             partition = f"{qualified(partition_by)} = {sql_literal(value)}"
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({partition}) SELECT {nothing} LIMIT 0")
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame, key: str, partition_by: str) -> None:
         """Replace the stored rows whose ``key`` is among the distinct ``keys`` by ``rows``.
@@ -135,16 +153,19 @@ class Target:
             emptied = [one[0] for one in changed if not one.stays]
             self.replace_partitions(table, kept.drop("_replaced").unionByName(rows), partition_by, emptied)
 
-    @property
-    def _is_transactional(self) -> bool:
-        return self.table_format not in FILE_FORMATS
-
     @cached_property
     def _folder(self) -> str:
         return self.spark.catalog.getDatabase(qualified(self.namespace)).locationUri.rstrip("/")
 
-    def _in_stored_layout(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        return _by_partition(rows.select(*self.spark.read.table(self.name(table)).columns), partition_by)
+    def _in_stored_order(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.spark.read.table(self.name(table)).columns)
+
+    def _overwrite_partitions(self, table: str, rows: DataFrame) -> None:
+        rows = self._in_stored_order(table, rows)
+        if self.is_transactional:
+            rows.writeTo(self.name(table)).overwritePartitions()
+        else:
+            rows.write.insertInto(self.name(table), overwrite=True)
 
     def _stage_files(self, table: str, rows: DataFrame, partition_by: str | None) -> Staged:
         spark, name = self.spark, self.name(table)

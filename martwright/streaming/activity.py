@@ -37,6 +37,6 @@ def track_daily_activity(feed: Feed, target: Target) -> DataFrame:
     def write(all_days: DataFrame, batch_id: int) -> None:
         target.replace(ACTIVITY_TABLE, all_days)
 
-    target.create_if_missing(ACTIVITY_TABLE, days)
-    feed.catch_up(days.writeStream.outputMode("complete").foreachBatch(write), target.namespace, ACTIVITY_TABLE)
+    target.create_if_missing(ACTIVITY_TABLE, days.schema)
+    feed.catch_up(days, write, target, ACTIVITY_TABLE, output_mode="complete")
     return target.read(ACTIVITY_TABLE)

@@ -24,15 +24,13 @@ def append_fact(feed: Feed, sources: Sources, target: Target) -> DataFrame:
     lookups = FactLookups.prepare(sources, {table: target.read(table) for table in STANDING_DIMENSIONS})
     stream = feed.read("sales_release")
 
-    def fact_rows(releases: DataFrame, batch_id: int) -> DataFrame:
-        rows = lookups.enrich(build_releases(sources.replacing(sales_release=releases)))
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def fact_rows(releases: DataFrame) -> DataFrame:
+        return lookups.enrich(build_releases(sources.replacing(sales_release=releases)))
 
     def write(releases: DataFrame, batch_id: int) -> None:
-        target.replace_partitions(STREAMED_FACT_TABLE, fact_rows(releases, batch_id), "batch_id")
+        target.replace_batch(STREAMED_FACT_TABLE, fact_rows(releases), batch_id)
 
     if not target.exists(STREAMED_FACT_TABLE):
-        nothing = fact_rows(local_table(feed.spark, [], stream.schema), 0)
-        target.create_if_missing(STREAMED_FACT_TABLE, nothing, partition_by="batch_id")
-    feed.catch_up(stream.writeStream.foreachBatch(write), target.namespace, STREAMED_FACT_TABLE)
+        target.create_batched(STREAMED_FACT_TABLE, fact_rows(local_table(feed.spark, [], stream.schema)).schema)
+    feed.catch_up(stream, write, target, STREAMED_FACT_TABLE)
     return target.read(STREAMED_FACT_TABLE).select(*FACT_COLUMNS)

@@ -1,15 +1,15 @@
 """Reading landed files as streams, and running a stream until it has caught up."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from martwright.sources import Target
 from martwright.sources.schemas import SOURCE_SCHEMAS
-from martwright.workspace import shared_folder
+from martwright.workspace import shared_folder, short_lived_scratch
 
 # State that never expires belongs on disk rather than on the executors' heaps.
 STATE_STORE_DEFAULTS = {
@@ -34,16 +34,33 @@ class Feed:
     max_batch_bytes: int = 64 << 30
 
     def read(self, table: str) -> DataFrame:
+        """The files of one source table as a stream, with its declared schema."""
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(f"{self.landing}/{table}")
 
-    def catch_up(self, writer: DataStreamWriter, namespace: str, job: str, table: str | None = None) -> None:
-        """Process all files that have landed since ``job`` last ran. An error in a batch is raised here."""
-        checkpoints = self.checkpoints or f"{shared_folder(self.spark)}/streams/{namespace}"
-        writer = writer.option("checkpointLocation", f"{checkpoints}/{job}").trigger(availableNow=True)
+    def catch_up(
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        target: Target,
+        job: str,
+        output_mode: str = "append",
+    ) -> None:
+        """Pass all that has landed since ``job`` last ran to ``write``. An error in a batch is raised here."""
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                write(batch, batch_id)
+
+        checkpoints = self.checkpoints or f"{shared_folder(self.spark)}/streams/{target.namespace}"
+        writer = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{checkpoints}/{job}")
+            .trigger(availableNow=True)
+            .foreachBatch(write_batch)
+        )
         with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
-            query = writer.toTable(table) if table else writer.start()
-            query.awaitTermination()
+            writer.start().awaitTermination()
 
 
 def drop_repeats(stream: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_rows
-from martwright.operators.sizing import local_table
 from martwright.plans.order_book import OrderBook, open_quantity, parse_releases
 from martwright.sources import Sources, Target
 from martwright.streaming.feed import Feed
 from martwright.workspace import materialize
 
 OPEN_RELEASES_TABLE = "open_releases"
+OPEN_RELEASES_SCHEMA = "release_key string, part_key int, due_date timestamp_ntz, open_quantity double"
 OPEN_QUANTITY_TABLE = "open_quantity_by_part"
 
 
@@ -35,11 +35,10 @@ def track_open_quantity(feed: Feed, sources: Sources, target: Target) -> DataFra
         backlog = target.replace(OPEN_RELEASES_TABLE, untouched.unionByName(now_open.select(*untouched.columns)))
         target.replace(OPEN_QUANTITY_TABLE, _totals(backlog))
 
-    nothing = local_table(spark, [], "release_key string, part_key int, due_date timestamp_ntz, open_quantity double")
-    target.create_if_missing(OPEN_RELEASES_TABLE, nothing)
-    target.create_if_missing(OPEN_QUANTITY_TABLE, _totals(nothing))
-    writer = latest_rows(versions, "release_key", "update_date").writeStream.outputMode("update")
-    feed.catch_up(writer.foreachBatch(write), target.namespace, OPEN_QUANTITY_TABLE)
+    target.create_if_missing(OPEN_RELEASES_TABLE, OPEN_RELEASES_SCHEMA)
+    target.create_if_missing(OPEN_QUANTITY_TABLE, _totals(target.read(OPEN_RELEASES_TABLE)).schema)
+    latest = latest_rows(versions, "release_key", "update_date")
+    feed.catch_up(latest, write, target, OPEN_QUANTITY_TABLE, output_mode="update")
     return target.read(OPEN_QUANTITY_TABLE)
 
 

@@ -3,48 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import key_block
-from martwright.operators.joins import lookup
+from martwright.functions import key_block, key_number
 from martwright.operators.ordered import OrderedGroups, previous
-from martwright.operators.sizing import local_table
 from martwright.sources import Target
-from martwright.sources.target import is_among, partition_values
 from martwright.streaming.feed import Feed
+from martwright.streaming.journal import record_and_recall
 from martwright.workspace import materialize
 
 DUE_DAY_TABLE = "release_due_days"
 ALERT_TABLE = "reschedule_alerts"
-
-_VERSION = ["release_key", "update_date"]
+ALERT_SCHEMA = (
+    "release_key string, update_date timestamp_ntz, old_due_day date, new_due_day date, days_moved int, key_block int"
+)
 
 
 def track_reschedules(feed: Feed, target: Target) -> DataFrame:
     """Bring the alerts up to date after each batch, and return them.
 
     A version that lands late takes its place between the others, which can change or withdraw an alert.
-    So all versions are kept, in a table rather than in one state entry per release that could grow
-    without bound, and the alerts of each release in a batch are worked out again from them.
+    So all versions are remembered, and the alerts of each release in a batch are worked out again.
     """
-    versions = (
+    due_days = (
         feed.read("sales_release")
         .dropna(subset=["due_date"])
-        .select(*_VERSION, F.to_date("due_date").alias("due_day"), key_block("release_key").alias("key_block"))
+        .select("release_key", "update_date", F.to_date("due_date").alias("due_day"))
+        .withColumn("key_block", key_block(key_number("release_key")))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct(), "arrived", feed.spark)
-        touched = arrived.select("release_key", "key_block").distinct()
-        nearby = target.read(DUE_DAY_TABLE).filter(is_among("key_block", partition_values(arrived, "key_block")))
-        known = materialize(lookup(nearby, touched.select("release_key"), "release_key", "semi"), "known")
-        new = arrived.join(known, _VERSION, "anti")
-        alerts = materialize(_alerts(known.unionByName(new)), "alerts")
-        target.append(DUE_DAY_TABLE, new, "key_block")
-        target.replace_keys(ALERT_TABLE, touched, alerts, "release_key", partition_by="key_block")
-
-    nothing = local_table(feed.spark, [], versions.schema)
-    target.create_if_missing(DUE_DAY_TABLE, nothing, partition_by="key_block")
-    target.create_if_missing(ALERT_TABLE, _alerts(nothing), partition_by="key_block")
-    feed.catch_up(versions.writeStream.foreachBatch(write), target.namespace, ALERT_TABLE)
+        versions = record_and_recall(target, DUE_DAY_TABLE, batch, batch_id, "release_key")
+        alerts = materialize(_alerts(versions), "alerts")
+        # A release that has had two due days keeps at least one alert, so no other has any to withdraw.
+        moved = alerts.select("release_key", "key_block").distinct()
+        target.replace_keys(ALERT_TABLE, moved, alerts, "release_key", partition_by="key_block")
+
+    target.create_if_missing(ALERT_TABLE, ALERT_SCHEMA, partition_by="key_block")
+    feed.catch_up(due_days, write, target, ALERT_TABLE)
     return target.read(ALERT_TABLE).drop("key_block")
 
 
@@ -54,7 +48,8 @@ def _alerts(versions: DataFrame) -> DataFrame:
         .scan(old_due_day=previous(F.col("due_day")))
         .rows.filter(F.col("old_due_day") != F.col("due_day"))
         .select(
-            *_VERSION,
+            "release_key",
+            "update_date",
             "old_due_day",
             F.col("due_day").alias("new_due_day"),
             F.datediff("due_day", "old_due_day").alias("days_moved"),

@@ -3,31 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, quantity
+from martwright.functions import key_block, key_number, quantity
+from martwright.operators.joins import fan_out
 from martwright.sources import Target
-from martwright.streaming.feed import Feed, drop_repeats
+from martwright.streaming.feed import Feed
+from martwright.streaming.journal import record_and_recall
 
+SEEN_TABLE = "shipment_match_seen"
 CONFIRMATION_TABLE = "shipment_confirmations"
+CONFIRMATION_COLUMNS = ("release_key", "update_date", "shipper_key", "ship_date", "quantity_shipped")
 
 
 def match_shipments(feed: Feed, target: Target) -> DataFrame:
     """Append each newly confirmed pair of release version and shipper exactly once, and return the table.
 
-    A partner may come any number of batches later, so neither side's state expires. Rows that can
-    never match are dropped, and repeats removed, before they reach it.
+    A partner may come any number of batches later, so all rows that could ever match are remembered.
+    A pair belongs to the batch in which the later of its two rows was first seen.
     """
     release_id = key_number("release_key").alias("release_id")
     shipped = (
         feed.read("sales_release")
-        .select(release_id, "release_key", "update_date", "ship_date", quantity("quantity_shipped").alias("shipped"))
-        .filter(F.col("release_id").isNotNull() & (F.col("shipped") > 0))
+        .withColumn("quantity_shipped", quantity("quantity_shipped"))
+        .select(release_id, "release_key", "update_date", "ship_date", "quantity_shipped")
+        .filter(F.col("release_id").isNotNull() & (F.col("quantity_shipped") > 0))
     )
-    carried = feed.read("sales_shipper_line").select(release_id, key_number("shipper_key").alias("shipper_key")).dropna()
-    confirmations = (
-        drop_repeats(shipped)
-        .join(drop_repeats(carried), "release_id")
-        .select("release_key", "update_date", "shipper_key", "ship_date", F.col("shipped").alias("quantity_shipped"))
-    )
-    writer = confirmations.writeStream.format(target.table_format)
-    feed.catch_up(writer, target.namespace, CONFIRMATION_TABLE, table=target.name(CONFIRMATION_TABLE))
-    return target.read(CONFIRMATION_TABLE)
+    carried = feed.read("sales_shipper_line").select(release_id, key_number("shipper_key").alias("shipper_key"))
+    both = shipped.unionByName(carried.dropna(), allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = record_and_recall(target, SEEN_TABLE, batch, batch_id, "release_id")
+        target.replace_batch(CONFIRMATION_TABLE, _new_confirmations(seen), batch_id)
+
+    target.create_batched(CONFIRMATION_TABLE, both.select(*CONFIRMATION_COLUMNS).schema)
+    feed.catch_up(both.withColumn("key_block", key_block("release_id")), write, target, CONFIRMATION_TABLE)
+    return target.read(CONFIRMATION_TABLE).select(*CONFIRMATION_COLUMNS)
+
+
+def _new_confirmations(seen: DataFrame) -> DataFrame:
+    is_line = F.col("shipper_key").isNotNull()
+    releases = seen.filter(~is_line).drop("shipper_key")
+    lines = seen.filter(is_line).select("release_id", "shipper_key", F.col("is_new").alias("line_is_new"))
+    return fan_out(releases, lines, "release_id", "inner").filter(F.col("is_new") | F.col("line_is_new"))

@@ -1,14 +1,16 @@
 """Intermediate results, kept where every executor can reach them and where losing one does no harm."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"martwright-{uuid4().hex}"
+_own_folder = ContextVar("own_folder", default=f"martwright-{uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
     return context.getCheckpointDir()
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -42,7 +44,18 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the work inside the block a new scratch folder, and delete that folder when the block ends."""
+    outer = _own_folder.set(f"{_own_folder.get()}/step-{uuid4().hex}")
+    try:
+        yield
+    finally:
+        remove_scratch(spark)
+        _own_folder.reset(outer)
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Delete the folder that this run made for itself; frames that read from it become unusable."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_own_folder.get()}")
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
