@@ -44,7 +44,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     stages = [
         VectorAssembler(inputCols=list(logarithms), outputCol="logarithms"),
         StandardScaler(inputCol="logarithms", outputCol="features"),
-        KMeans(k=segments, seed=seed, tol=0.01),
+        # The block solver fails where there are fewer different customers than segments.
+        KMeans(k=segments, seed=seed, tol=0.01, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(measured)
     amounts = [center[FIGURES.index("amount")] for center in model.stages[-1].clusterCenters()]

@@ -1,12 +1,17 @@
 """Comparing a Spark result with the result of SQL in DuckDB."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from martwright.definitions import with_terms
 from martwright.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -20,6 +25,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    """The rows of SQL that may use the terms that the jobs' definitions share."""
+    with connect(folder) as connection:
+        return connection.sql(with_terms(sql)).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
     """Demand the same columns, types and rows, copies included, and return the number of rows.
 
@@ -33,11 +44,20 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
     return len(result)
 
 
-def assert_same_rows(actual, expected) -> None:
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Demand the same rows in any order. Rows that are equal pair off first; the rest must be close."""
+    got, wanted = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    actual, expected = (sorted(rest.elements(), key=_sort_key) for rest in (got - wanted, wanted - got))
     for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
+    assert len(actual) == len(expected), f"unexpected: {actual[:3]}, missing: {expected[:3]}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan with which Spark would start."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import sizing
 from martwright.sources import Target
@@ -23,9 +23,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -64,6 +67,12 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def frame(spark) -> Callable[[list[tuple], str], DataFrame]:
+    """Makes a frame of literal rows that lie in several partitions."""
+    return lambda rows, schema: sizing.local_table(spark, rows, schema).repartition(8)
+
+
 @pytest.fixture
 def target(spark) -> Target:
     return Target.of(spark, None)

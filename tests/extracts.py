@@ -110,7 +110,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         row, saved = None, moment()
         for _ in range(200 if position == 5 else rng.choice([1, 1, 1, 2, 3])):
             if row is None or rng.random() < 0.7:
-                ship = datetime(2023, 12, 1) if rng.random() < 0.3 else rng.choice([moment()] * 30 + [datetime(1970, 1, 1)])
+                ship = datetime(2023, 12, 1)
+                if rng.random() >= 0.3:
+                    ship = rng.choice([moment()] * 30 + [datetime(1970, 1, 1)])
                 due = rng.choice([moment()] * 20 + [moment(datetime(2024, 9, 20), 150)] * 9 + [datetime(2099, 12, 31)])
                 ordered = quantity()
                 shipped = rng.choice([ordered, ordered, quantity(), "0"])
