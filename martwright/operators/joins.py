@@ -16,11 +16,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sizing import hot_keys, input_bytes, is_small, local_table
+from martwright.operators.sizing import WAYS, hot_keys, input_bytes, is_small
 
 CODE_LIST_BYTES = 10 * 1024 * 1024
 
-_ROW_SALT, _TABLE_SALT, _WAYS = "_row_salt", "_table_salt", "_ways"
+_ROW_SALT, _TABLE_SALT = "_row_salt", "_table_salt"
 
 
 def lookup(
@@ -93,14 +93,14 @@ class FanOutTable:
     @property
     def has_hot_keys(self) -> bool:
         """Whether a join may multiply a few rows so much that they dominate its result."""
-        return bool(self._hot)
+        return self._hot is not None
 
     def join(self, rows: DataFrame, how: str = "left", *, like: DataFrame | None = None) -> DataFrame:
-        if not self._hot:
+        if not self.has_hot_keys:
             return lookup(rows, self._table, self._keys, how, like=like)
         hot_in_rows = hot_keys(rows, self._keys, like)
         table, rows = _split(self._table.withColumn("_matched", F.lit(True)), rows, self._keys, self._hot, _TABLE_SALT)
-        rows = rows.withColumn("_is_copy", F.col(_WAYS).isNotNull()).drop(_WAYS)
+        rows = rows.withColumn("_is_copy", F.col(WAYS).isNotNull()).drop(WAYS)
         joined = _salted_join(rows, table, self._keys, hot_in_rows, how, salts=[_TABLE_SALT])
         # A key that is hot in the table has partners, so a copy of a row that met none is surplus.
         return joined.filter(F.col("_matched") | ~F.col("_is_copy")).drop("_matched", "_is_copy")
@@ -122,30 +122,29 @@ def _salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: list[str],
-    hot_in_rows: list[tuple],
+    hot_in_rows: DataFrame | None,
     how: str,
     condition: Column | None = None,
     salts: Sequence[str] = (),
 ) -> DataFrame:
     """Join on ``keys``, on the ``salts`` that both sides already have, and on one more if rows are hot."""
-    if hot_in_rows:
+    if hot_in_rows is not None:
         rows, table = _split(rows, table, keys, hot_in_rows, _ROW_SALT)
-        table, salts = table.drop(_WAYS), [*salts, _ROW_SALT]
+        table, salts = table.drop(WAYS), [*salts, _ROW_SALT]
     return _join(rows, table, [*keys, *salts], how, condition).drop(*salts)
 
 
 def _split(
-    side: DataFrame, partners: DataFrame, keys: list[str], hot: list[tuple], salt: str
+    side: DataFrame, partners: DataFrame, keys: list[str], hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key of ``side`` out over its salts, and copy its ``partners`` to each.
 
     Rows with a null key match nothing, so they are dealt out freely.
     """
-    ways = local_table(side.sparkSession, hot, side.select(*keys, F.lit(1).alias(_WAYS)).schema.toNullable())
-    side, partners = (_join(rows, F.broadcast(ways), keys, "left") for rows in (side, partners))
-    origin, salts = F.spark_partition_id(), F.coalesce(_WAYS, F.lit(1))
+    side, partners = (_join(rows, F.broadcast(hot), keys, "left") for rows in (side, partners))
+    origin, salts = F.spark_partition_id(), F.coalesce(WAYS, F.lit(1))
     keyless = reduce(or_, [F.col(key).isNull() for key in keys])
     return (
-        side.withColumn(salt, F.when(keyless, origin).otherwise(origin % salts)).drop(_WAYS),
+        side.withColumn(salt, F.when(keyless, origin).otherwise(origin % salts)).drop(WAYS),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

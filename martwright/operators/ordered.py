@@ -1,8 +1,8 @@
 """Running sums and neighbouring values within groups that may be too large for one task.
 
-A window function sorts a whole group in one task. If a group is hot, the rows are instead cut into
+A window function sorts a whole group in one task. The rows of hot groups are therefore cut into
 ordered slices by range partitioning. Each slice is scanned on its own, and what it inherits from the
-other slices of its group comes from a summary with at most two rows per slice.
+other slices of its group comes from a small summary. All other groups pass through a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +22,11 @@ _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in the four steps that let it run slice by slice."""
+    """A window function in the four steps that let it run slice by slice.
+
+    ``within_slice`` is the function itself. ``summarize`` aggregates a slice, given each row's position.
+    ``inherit`` runs over a group's summaries, and ``combine`` merges its result into the first step's.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summarize: Callable[[Column], Column]
@@ -96,18 +100,24 @@ class OrderedGroups:
 
         ``like`` is a cheaper frame with similar group sizes, in which hot groups are then sought.
         """
-        if group and like is None:
+        if not group:
+            return cls(_sliced(rows, order), (), tuple(order))
+        if like is None:
             rows = reusable(rows, "groups")
-        if not group or hot_keys(rows, group, like):
-            ranges = rows.repartitionByRange(*group, *order)
-            rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        if (hot := hot_keys(rows, group, like)) is not None:
+            stored = rows if like is None else materialize(rows, "groups")
+            hot = F.broadcast(hot.select(*[F.col(name).alias(f"_of_{name}") for name in group]))
+            in_hot_groups, others = (stored.join(hot, _same(group), how) for how in ("semi", "anti"))
+            rows = _sliced(in_hot_groups, [*group, *order]).unionByName(others, allowMissingColumns=True)
         return cls(rows, tuple(group), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
+        """The rows, with the columns that scans have added."""
         return self._rows.drop(_SLICE)
 
     def filter(self, condition: Column) -> "OrderedGroups":
+        """Keep some rows for further scans, without slicing again."""
         return replace(self, _rows=self._rows.filter(condition))
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
@@ -119,36 +129,42 @@ class OrderedGroups:
 
         piece = (_SLICE, *self._group)
         inherited = self._inherited(scans)
-        same_piece = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece])
         window = Window.partitionBy(*piece).orderBy(*self._order)
         rows = (
             self._rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
-            .join(F.broadcast(inherited), same_piece, "left")
+            .join(F.broadcast(inherited), _same(piece), "left")
             .withColumns({name: scan.combine(F.col(name), F.col(f"_of_{name}")) for name, scan in scans.items()})
             .drop(*inherited.columns)
         )
         return replace(self, _rows=rows)
 
     def _inherited(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each piece of a cut group takes over from the others.
+        """What each piece of a hot group takes over from the others.
 
-        Only the first and the last group of a slice can be cut, which bounds the result.
+        There are no more pieces than slices and hot groups together, and the number of shuffle
+        partitions bounds both.
         """
         position = F.struct(*self._order)
-        pieces = self._rows.groupBy(_SLICE, *self._group).agg(
-            *[scan.summarize(position).alias(name) for name, scan in scans.items()]
+        pieces = (
+            self._rows.filter(F.col(_SLICE).isNotNull())
+            .groupBy(_SLICE, *self._group)
+            .agg(*[scan.summarize(position).alias(name) for name, scan in scans.items()])
         )
         slices = Window.partitionBy(*self._group).orderBy(_SLICE)
-        return (
-            pieces.select(
-                *[F.col(name).alias(f"_of_{name}") for name in (_SLICE, *self._group)],
-                *[scan.inherit(F.col(name), slices).alias(f"_of_{name}") for name, scan in scans.items()],
-                F.count("*").over(slices.rowsBetween(_START, _END)).alias("_pieces"),
-            )
-            .filter(F.col("_pieces") > 1)
-            .drop("_pieces")
+        return pieces.select(
+            *[F.col(name).alias(f"_of_{name}") for name in (_SLICE, *self._group)],
+            *[scan.inherit(F.col(name), slices).alias(f"_of_{name}") for name, scan in scans.items()],
         )
 
 
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the ranges of ``order``. Their bounds come from a sample, so they are pinned by writing them out."""
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
+def _same(names: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in names])
+
+
 def _sum_of_known(local: Column, inherited: Column) -> Column:
     return F.coalesce(local + inherited, local)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from martwright.workspace import materialize
 
 SAMPLE_SHARE = 0.01
+WAYS = "_ways"
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -36,21 +37,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> list[tuple]:
-    """The keys that would each fill more than half of an average shuffle partition; none if ``rows`` is small.
+def hot_keys(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame | None:
+    """The keys that would each fill more than half of an average shuffle partition, if ``rows`` is not small.
 
-    Each tuple holds the key's values and then the number of such halves that it fills. There are
-    fewer than twice as many as shuffle partitions, whatever the data. They are estimated from a
-    sample, which is enough because they only steer how work is divided and never change a result.
-    The sample is drawn from ``like`` if given, a cheaper frame with a similar distribution of keys.
+    The column ``WAYS`` says how many such halves a key fills. There are fewer than twice as many hot
+    keys as shuffle partitions, whatever the data, so they are safe to broadcast. They are estimated
+    from a sample, which is enough because they only steer how work is divided and never change a
+    result. The sample is drawn from ``like`` if given, a cheaper frame with similarly distributed keys.
     """
     if is_small(rows):
-        return []
+        return None
     halves = 2 * shuffle_partitions(rows.sparkSession)
     counts = (rows if like is None else like).select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
     sampled = counts.agg(F.sum("count")).scalar()
-    filled = counts.select(*keys, F.ceil(F.col("count") * halves / sampled).cast("int").alias("_filled"))
-    return [tuple(row) for row in filled.filter(F.col("_filled") > 1).collect()]
+    filled = counts.select(*keys, F.ceil(F.col("count") * halves / sampled).cast("int").alias(WAYS))
+    # Collecting pins the choice: both sides of a join must agree on it, also when tasks are run again.
+    hot = filled.filter(F.col(WAYS) > 1).collect()
+    return local_table(rows.sparkSession, hot, filled.schema) if hot else None
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -6,7 +6,7 @@ from martwright import cli
 from martwright.definitions import definition
 from martwright.jobs import JOBS
 from martwright.plans.incremental import PERIOD_FACT_TABLE
-from martwright.sources.catalog import qualified
+from martwright.sources.catalog import drop_scratch_namespaces, qualified
 from martwright.sources.tables import as_namespace
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.extracts import AWKWARD_PERIODS, release, write_extract, write_table
@@ -43,6 +43,14 @@ def test_a_report_takes_parameters_and_is_stored_under_its_name(tmp_path, target
     assert_same_rows(target.read("backlog_aging").collect(), [(None, "31-60", 1, 10.0, 0.0)])
 
 
+def test_cleaning_up_after_a_command_leaves_the_extracts_in_place(spark, tmp_path):
+    namespace = as_namespace(spark, write_extract(tmp_path))
+    files = sorted(tmp_path.iterdir())
+    drop_scratch_namespaces(spark)
+    assert not spark.catalog.databaseExists(namespace)
+    assert sorted(tmp_path.iterdir()) == files
+
+
 def test_an_unknown_parameter_is_refused(awkward, run):
     with pytest.raises(SystemExit, match="no parameter colour"):
         run("run", "backlog_aging", "--source", awkward, "--set", "colour=red")

@@ -66,8 +66,8 @@ def test_a_key_that_is_hot_on_the_optional_side_is_joined_in_several_tasks(frame
 
 
 def test_only_keys_that_would_overfill_a_task_are_hot(frame):
-    assert hot_keys(frame(keyed(600, 1000, seed=1), "key int, a int"), ["key"]) == [(1000, 6)]
-    assert hot_keys(frame([], "key int"), ["key"]) == []
+    assert hot_keys(frame(keyed(600, 1000, seed=1), "key int, a int"), ["key"]).collect() == [(1000, 6)]
+    assert hot_keys(frame([], "key int"), ["key"]) is None
 
 
 def test_a_table_is_broadcast_only_within_its_limit(frame, monkeypatch):

@@ -1,5 +1,6 @@
 """Replacing tables and their partitions."""
 
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import MagicMock
 
 import pytest
@@ -49,6 +50,22 @@ def test_a_running_reader_keeps_the_old_rows(spark, target):
     assert numbers(target.read("t")) == [10, 11]
 
 
+def test_readers_during_a_replacement_see_all_old_or_all_new_rows(spark, target):
+    def edition(number: int):
+        return spark.range(200_000 * number, numPartitions=40).withColumn("edition", F.lit(number))
+
+    def read() -> tuple:
+        return tuple(spark.newSession().read.table(target.name("t")).groupBy("edition").count().collect())
+
+    target.replace("t", edition(1))
+    seen = {read()}
+    with ThreadPoolExecutor() as pool:
+        replacement = pool.submit(target.replace, "t", edition(2))
+        while not replacement.done():
+            seen.add(read())
+    assert seen | {read()} == {((1, 200_000),), ((2, 400_000),)}
+
+
 def test_staged_rows_are_invisible_until_they_are_published(spark, target):
     target.replace("t", spark.range(3))
     staged = target.stage("t", spark.range(10, 12))
