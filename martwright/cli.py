@@ -15,7 +15,7 @@ from martwright.plans.release_versions import upsert_releases
 from martwright.sources import Sources, Target
 from martwright.sources.catalog import drop_scratch_namespaces
 from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS
-from martwright.sources.tables import as_namespace
+from martwright.sources.tables import as_namespace, tables_in_folder
 from martwright.streaming import Feed
 from martwright.streaming.activity import track_daily_activity
 from martwright.streaming.fact_feed import append_fact
@@ -90,7 +90,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     command("partition", _partition, lasting=True)
     refresh = command("refresh", _refresh, lasting=True)
-    refresh.add_argument("--increment", required=True, help="a folder with the new sales_release and sales_price rows")
+    refresh.add_argument("--increment", required=True, help="a folder of <table>.parquet with the changed rows")
     backfill = command("backfill", _backfill, lasting=True)
     backfill.add_argument("periods", nargs="+", metavar="PERIOD")
     diff = command("diff", _diff, lasting=True, source=None)
@@ -135,9 +135,12 @@ def _partition(spark: SparkSession, target: Target, options: argparse.Namespace)
 
 
 def _refresh(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
-    """apply release and price rows that have been added to the source"""
-    increment = Sources.from_folder(spark, options.increment)
-    return refresh_fact(Sources.of(spark, options.source), target, increment["sales_release"], increment["sales_price"])
+    """rebuild the releases that changed source rows affect"""
+    found = tables_in_folder(spark, options.increment)
+    if not found:
+        raise SystemExit(f"{options.increment} holds no <table>.parquet of a source table")
+    increment = {table: rows for table, rows in found.items() if not rows.isEmpty()}
+    return refresh_fact(Sources.of(spark, options.source), target, increment)
 
 
 def _backfill(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:

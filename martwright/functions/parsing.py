@@ -1,7 +1,7 @@
 """Tolerant reading of the numbers that the extracts hold as text.
 
-Text is checked against a pattern before it is cast. A failing ``try_cast`` builds an exception for
-every row, which makes a column of placeholders such as ``N/A`` many times slower than a clean one.
+Text is checked before it is cast. A failing ``try_cast`` builds an exception for every row, which
+makes a column of placeholders such as ``N/A`` many times slower than a clean one.
 """
 
 from pyspark.sql import Column
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _PADDING = r"[\x00-\x20\x7f]*+"
 _INTEGER = rf"\A{_PADDING}[+-]?+[0-9]++{_PADDING}\z"
 _DECIMAL = rf"\A{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}\z"
+_AFTER_DIGITS = chr(ord("9") + 1)
 
 _KEY_BLOCK_BITS = 20
 
@@ -27,8 +28,10 @@ def key_number(column: Column | str) -> Column:
     ``'7.0'`` are malformed, although an implicit cast without ANSI mode would accept the last.
     Integer columns pass through.
     """
-    key = F.col(column) if isinstance(column, str) else column
-    return F.when(is_integer_text(key), key.try_cast("int"))
+    key = (F.col(column) if isinstance(column, str) else column).cast("string")
+    # Nearly all keys start with a digit and have no point. They skip the pattern, which costs more than the cast.
+    looks_plain = key.between("0", _AFTER_DIGITS) & ~key.contains(".")
+    return F.when(looks_plain | is_integer_text(key), key.try_cast("int"))
 
 
 def key_block(number: Column | str) -> Column:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import total
+from martwright.functions import known, total
 from martwright.plans.order_book import OrderBook
 from martwright.sources import Source
 from martwright.workspace import materialize
@@ -29,7 +29,7 @@ def part_demand_forecast(spark: SparkSession, source: Source, first_month: date
     due = book.releases.filter(F.col("due_date").isNotNull() & (F.col("quantity_ordered") > 0))
     month = F.months_between(F.trunc("due_date", "month"), F.lit(first_month)).cast("int")
     demand = (
-        book.with_line(due, book.lines.dropna(subset=["part_id"]))
+        book.with_line(due, book.lines.filter(known("part_id")))
         .groupBy(F.col("part_id").alias("part_key"), month.alias("month"))
         .agg(F.sum("quantity_ordered").alias("quantity"), F.count("*").alias("releases"))
     )
@@ -77,5 +77,5 @@ def _trials(demand: DataFrame) -> DataFrame:
             F.array(*levels).alias("levels"),
             F.array(*actuals).alias("actuals"),
         )
-        .dropna(subset=["size_class"])
+        .filter(known("size_class"))
     )

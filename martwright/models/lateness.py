@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions import known
 from martwright.operators.joins import lookup
 from martwright.plans.order_book import OrderBook
 from martwright.sources import Source
@@ -50,7 +51,7 @@ def late_shipment_model(spark: SparkSession, source: Source, train_before: date
 
 
 def _deliveries(book: OrderBook) -> DataFrame:
-    shipped = book.releases.filter(F.col("quantity_shipped") > 0).dropna(subset=["ship_date", "due_date"])
+    shipped = book.releases.filter(F.col("quantity_shipped") > 0).filter(known("ship_date", "due_date"))
     lines = book.lines_with_order("po_date", "po_type_key", how="left")
     return book.with_line(shipped, lines).select(
         "release_key",

@@ -6,7 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import total
+from martwright.functions import known, total
 from martwright.plans.order_book import OrderBook
 from martwright.sources import Source
 from martwright.workspace import materialize
@@ -23,7 +23,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     per_customer = (
         OrderBook(spark, source)
         .order_totals()
-        .dropna(subset=["po_date", "customer_address_no"])
+        .filter(known("po_date", "customer_address_no"))
         .groupBy("customer_address_no")
         .agg(
             F.max("po_date").alias("last_order"),

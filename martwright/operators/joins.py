@@ -16,6 +16,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions import known
 from martwright.operators.sizing import WAYS, hot_keys, input_bytes, is_small
 
 CODE_LIST_BYTES = 10 * 1024 * 1024
@@ -87,7 +88,7 @@ class FanOutTable:
     """
 
     def __init__(self, table: DataFrame, on: str):
-        self._table, self._keys = table.dropna(subset=[on]), [on]
+        self._table, self._keys = table.filter(known(on)), [on]
         self._hot = hot_keys(self._table, self._keys)
 
     @property

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number
+from martwright.functions import key_number, known
 from martwright.operators.joins import FanOutTable, fan_out
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
@@ -97,12 +97,17 @@ def _line_combinations(sources: Sources, dimensions: Mapping[str, DataFrame]) ->
 
 def build_fact(sources: Sources, dimensions: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The fact rows, in no order. Without stored ``dimensions`` they are derived from the sources."""
-    if dimensions is None:
-        dimensions = {table: dimension.build(sources) for table, dimension in DIMENSIONS.items()}
-        dimensions["dim_shipper"] = materialize(dimensions["dim_shipper"].drop("freight_amount"), "shipments")
+    dimensions = dimensions or derive_dimensions(sources)
     return FactLookups.prepare(sources, dimensions).enrich(dimensions["dim_release"])
 
 
+def derive_dimensions(sources: Sources) -> dict[str, DataFrame]:
+    """What the fact reads of the dimensions, without storing any table. Shipments without a release play no part."""
+    dimensions = {table: dimension.build(sources) for table, dimension in DIMENSIONS.items()}
+    shipments = dimensions["dim_shipper"].filter(known("release_key")).drop("freight_amount")
+    return dimensions | {"dim_shipper": materialize(shipments, "shipments")}
+
+
 def in_ship_date_order(fact: DataFrame) -> DataFrame:
     """Sort by ship date, nulls first, so that readers of a date range can skip most files.
 

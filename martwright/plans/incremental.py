@@ -4,21 +4,36 @@ These jobs work on a copy of the fact that is partitioned by period, so that a c
 the periods that it reaches. ``sources`` always holds everything that has arrived so far.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, total
+from martwright.functions import is_among, key_number, total
 from martwright.operators.joins import lookup
+from martwright.operators.sizing import is_small
 from martwright.plans.calendar import with_periods
 from martwright.plans.fact import FACT_COLUMNS, build_fact
 from martwright.sources import Sources, Target
-from martwright.sources.target import is_among, partition_values
+from martwright.sources.target import partition_values
 from martwright.workspace import materialize
 
 PERIOD_FACT_TABLE = "fact_sales_release_by_period"
 
+# How a change travels to the releases, step by step: from a table, by a key, to the table that shares it.
+_ROUTES = (
+    ("customer_address", "customer_address_no", "sales_po"),
+    ("sales_po", "po_key", "sales_po_line"),
+    ("part_master", "part_key", "sales_po_line"),
+    ("sales_shipper", "shipper_key", "sales_shipper_line"),
+    ("sales_po_line", "po_line_key", "sales_release"),
+    ("sales_price", "po_line_key", "sales_release"),
+    ("sales_shipper_line", "release_key", "sales_release"),
+)
+
+# The tables whose changes a refresh follows. A changed calendar calls for a backfill instead.
+REFRESHED_TABLES = (*(table for table, _, _ in _ROUTES), "sales_release")
+
 
 def store_fact_by_period(sources: Sources, target: Target) -> DataFrame:
     """Build the whole fact and replace the partitioned table with it."""
@@ -30,21 +45,21 @@ def read_fact_by_period(target: Target) -> DataFrame:
     return target.read(PERIOD_FACT_TABLE).select(*FACT_COLUMNS)
 
 
-def refresh_fact(sources: Sources, target: Target, new_releases: DataFrame, new_prices: DataFrame) -> DataFrame:
-    """Bring the stored fact up to date with release and price rows that were added to ``sources``.
+def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataFrame]) -> DataFrame:
+    """Bring the stored fact up to date with the rows, by table, that ``sources`` has gained or lost.
 
-    The fact has no key, so the unit of change is the release: one that has a new row, or a version on
-    a line with a new price, has all its fact rows rebuilt and swapped in. That also removes the
-    unpriced rows of a line that gets its first price, and makes a replayed increment harmless.
+    The fact has no key, so the unit of change is the release: each one that a changed row reaches has
+    all its fact rows rebuilt and swapped in. That also removes the unpriced rows of a line that gets
+    its first price, links releases to an order or shipment that arrives late, and makes a replayed
+    increment harmless. A row that was corrected belongs in ``increment`` in its old and its new form.
     """
-    releases = sources["sales_release"]
-    line_id = key_number("po_line_key").alias("line_id")
-    repriced = lookup(releases.select("release_key", line_id), new_prices.select(line_id).distinct(), "line_id", "semi")
-    affected = materialize(
-        repriced.select("release_key").unionByName(new_releases.select("release_key")).distinct(), "affected"
-    )
-    rebuilt = materialize(_fact_of(sources, lookup(releases, affected, "release_key", "semi")), "rebuilt")
-    target.replace_keys(PERIOD_FACT_TABLE, affected, rebuilt, "release_key", partition_by="Period")
+    if unknown := increment.keys() - set(REFRESHED_TABLES):
+        raise ValueError(f"a refresh cannot follow changes in {sorted(unknown)}, only in {REFRESHED_TABLES}")
+    if increment:
+        affected = materialize(_reached_releases(sources, increment).select("release_key").distinct(), "affected")
+        releases = lookup(sources["sales_release"], affected, "release_key", "semi")
+        rebuilt = materialize(_fact_of(sources, releases), "rebuilt")
+        target.replace_keys(PERIOD_FACT_TABLE, affected, rebuilt, "release_key", partition_by="Period")
     return read_fact_by_period(target)
 
 
@@ -92,19 +107,35 @@ def compare_loads(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _reached_releases(sources: Sources, increment: Mapping[str, DataFrame]) -> DataFrame:
+    """The release rows that are in ``increment`` or whose fact rows depend on a row that is."""
+    reached = dict(increment)
+    for table, key, onward in _ROUTES:
+        if table in reached:
+            rows = _holding(sources[onward], key, _numbers(reached[table], key))
+            reached[onward] = rows.unionByName(reached[onward], allowMissingColumns=True) if onward in reached else rows
+    return reached["sales_release"]
+
+
 def _fact_of(sources: Sources, releases: DataFrame) -> DataFrame:
     """The fact rows of some release rows. Lines and shipments are narrowed to them before any other join."""
     releases = materialize(releases, "releases")
-    return build_fact(
-        sources.replacing(
-            sales_release=releases,
-            sales_po_line=_named_by(releases, sources["sales_po_line"], "po_line_key"),
-            sales_price=_named_by(releases, sources["sales_price"], "po_line_key"),
-            sales_shipper_line=_named_by(releases, sources["sales_shipper_line"], "release_key"),
-        )
-    )
+    numbers = {key: _numbers(releases, key) for key in ("po_line_key", "release_key")}
+    narrowed = {
+        table: materialize(_holding(sources[table], key, numbers[key]), table)
+        for table, key, onward in _ROUTES
+        if onward == "sales_release" and not is_small(sources[table])
+    }
+    return build_fact(sources.replacing(sales_release=releases, **narrowed))
+
+
+def _numbers(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(_number(key)).distinct()
+
+
+def _holding(table: DataFrame, key: str, numbers: DataFrame) -> DataFrame:
+    return lookup(table.select("*", _number(key)), numbers, "_number", "semi").drop("_number")
 
 
-def _named_by(releases: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    number = key_number(key).alias("_number")
-    return lookup(table.select("*", number), releases.select(number).distinct(), "_number", "semi").drop("_number")
+def _number(key: str) -> Column:
+    return (key_number(key) if key.endswith("_key") else F.col(key)).alias("_number")

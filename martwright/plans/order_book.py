@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, quantity
+from martwright.functions import key_number, known, quantity
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_rows
 from martwright.plans.calendar import with_period
@@ -59,12 +59,12 @@ class OrderBook:
     @cached_property
     def numbered_releases(self) -> DataFrame:
         """The ``releases`` that shipper lines can point to. A join on ``release_id`` reuses their shuffle."""
-        return latest_rows(self.release_rows.dropna(subset=["release_id"]), "release_id", "update_date")
+        return latest_rows(self.release_rows.filter(known("release_id")), "release_id", "update_date")
 
     @cached_property
     def open_releases(self) -> DataFrame:
         """The releases with an ``open_quantity``."""
-        return self.releases.withColumn("open_quantity", open_quantity()).dropna(subset=["open_quantity"])
+        return self.releases.withColumn("open_quantity", open_quantity()).filter(known("open_quantity"))
 
     @cached_property
     def line_rows(self) -> DataFrame:
@@ -79,7 +79,7 @@ class OrderBook:
     @cached_property
     def lines(self) -> DataFrame:
         """The lines that releases and prices can point to: ``line_id``, ``order_id``, ``part_id``."""
-        return self.line_rows.drop("po_line_key").dropna(subset=["line_id"]).dropDuplicates(["line_id"])
+        return self.line_rows.drop("po_line_key").filter(known("line_id")).dropDuplicates(["line_id"])
 
     @cached_property
     def all_lines(self) -> DataFrame:
@@ -90,9 +90,8 @@ class OrderBook:
     def price_rows(self) -> DataFrame:
         """The price rows that have a line number and a price."""
         prices = self.sources["sales_price"]
-        return prices.select(key_number("po_line_key").alias("line_id"), "effective_date", "price").dropna(
-            subset=["line_id", "price"]
-        )
+        prices = prices.select(key_number("po_line_key").alias("line_id"), "effective_date", "price")
+        return prices.filter(known("line_id", "price"))
 
     @cached_property
     def priced_lines(self) -> DataFrame:
@@ -103,7 +102,7 @@ class OrderBook:
     def orders(self) -> DataFrame:
         """The orders that lines can point to: ``order_id`` and the source's columns."""
         orders = self.sources["sales_po"].withColumn("order_id", key_number("po_key"))
-        return orders.dropna(subset=["order_id"]).dropDuplicates(["order_id"])
+        return orders.filter(known("order_id")).dropDuplicates(["order_id"])
 
     @cached_property
     def carriage_rows(self) -> DataFrame:
@@ -111,7 +110,7 @@ class OrderBook:
         return (
             self.sources["sales_shipper_line"]
             .select(key_number("shipper_key").alias("shipper_id"), key_number("release_key").alias("release_id"))
-            .dropna()
+            .filter(known("shipper_id", "release_id"))
         )
 
     @cached_property
@@ -138,7 +137,7 @@ class OrderBook:
 
         Repeats are dropped after the join, which leaves the rows partitioned by line for the next one.
         """
-        return self.line_rows_with_order(*columns, how=how).dropna(subset=["line_id"]).dropDuplicates(["line_id"])
+        return self.line_rows_with_order(*columns, how=how).filter(known("line_id")).dropDuplicates(["line_id"])
 
     def with_price(self, lines: DataFrame) -> DataFrame:
         """Add each line's newest ``price``, or null. Undated prices are oldest; of equal dates the highest wins."""

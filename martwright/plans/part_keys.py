@@ -8,7 +8,7 @@ keeps its key for good, also when it is promoted from inferred to master or leav
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import item_number, key_number
+from martwright.functions import item_number, key_number, known
 from martwright.operators.ordered import OrderedGroups, row_number
 from martwright.operators.sizing import local_table
 from martwright.plans.order_book import OrderBook
@@ -26,7 +26,7 @@ def load_master_members(sources: Sources, target: Target) -> DataFrame:
         F.lit("master").alias("member_kind"),
         item_number("part_no", "revision").alias("item_no"),
     )
-    masters = masters.dropna(subset=["part_key"])
+    masters = masters.filter(known("part_key"))
     if not target.exists(MEMBER_TABLE):
         target.replace(MEMBER_TABLE, local_table(target.spark, [UNKNOWN_MEMBER], MEMBER_SCHEMA))
     stored = target.read(MEMBER_TABLE)

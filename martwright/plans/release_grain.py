@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import item_number, key_number
+from martwright.functions import item_number, key_number, known
 from martwright.operators.joins import lookup, shuffle_lookup
 from martwright.operators.ordered import OrderedGroups, last_known
 from martwright.plans.dimensions import with_order_labels
@@ -46,7 +46,7 @@ def release_price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """
     book = OrderBook(spark, source)
     prices = (
-        book.price_rows.dropna(subset=["effective_date"])
+        book.price_rows.filter(known("effective_date"))
         .groupBy("line_id", "effective_date")
         .agg(F.max("price").alias("price"))
         .select("line_id", F.col("effective_date").alias("day"), F.struct("effective_date", "price").alias("offer"))

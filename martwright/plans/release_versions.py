@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_block, key_number, quantity
+from martwright.functions import is_among, key_block, key_number, quantity
 from martwright.operators.latest import latest_rows
 from martwright.operators.ordered import OrderedGroups, following, previous, row_number
 from martwright.plans.order_book import parse_releases
 from martwright.sources import Source, Sources, Target
-from martwright.sources.target import is_among, partition_values
+from martwright.sources.target import partition_values
 from martwright.workspace import materialize
 
 CURRENT_TABLE = "dim_release_current"

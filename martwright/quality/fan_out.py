@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, total
+from martwright.functions import key_number, known, total
 from martwright.operators.joins import lookup
 from martwright.plans.calendar import join_periods, with_periods
 from martwright.plans.dimensions import build_customers
@@ -122,7 +122,7 @@ def _line_counts(book: OrderBook) -> DataFrame:
         F.count("*").alias("price_rows"), F.sum("price").alias("price_sum")
     )
     return (
-        lookup(book.line_rows.dropna(subset=["line_id"]), orders, "order_id")
+        lookup(book.line_rows.filter(known("line_id")), orders, "order_id")
         .groupBy("line_id")
         .agg(F.count("*").alias("line_rows"), *[F.first(name).alias(name) for name in ("order_rows", "ship_to_rows")])
         .join(prices, "line_id", "left")
@@ -136,4 +136,4 @@ def _shipment_counts(book: OrderBook) -> DataFrame:
 
 
 def _by_number(table: DataFrame, key: str, number: str) -> GroupedData:
-    return table.withColumn(number, key_number(key)).dropna(subset=[number]).groupBy(number)
+    return table.withColumn(number, key_number(key)).filter(known(number)).groupBy(number)

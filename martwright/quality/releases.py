@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, quantity
+from martwright.functions import key_number, known, quantity
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import median, value_counts
 from martwright.operators.sizing import reusable
@@ -43,7 +43,7 @@ def period_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     sources = Sources.of(spark, source)
     shipped = sources["sales_release"].select("release_key", F.to_date("ship_date").alias("ship_day"))
     return (
-        with_periods(shipped.dropna(subset=["ship_day"]), sources["fiscal_period"], "ship_day")
+        with_periods(shipped.filter(known("ship_day")), sources["fiscal_period"], "ship_day")
         .filter(F.col("period_count") != 1)
         .groupBy("ship_day", "period_count", F.array_join("periods.period", ",").alias("periods"))
         .agg(F.count("*").alias("release_rows"), F.count_distinct("release_key").alias("release_count"))
@@ -59,7 +59,7 @@ def release_quantity_outliers(
     """
     book = OrderBook(spark, source)
     ordered, usual = F.col("quantity_ordered"), F.col("median_quantity")
-    releases = book.with_line(book.releases.filter(ordered > 0), book.lines.dropna(subset=["part_id"]))
+    releases = book.with_line(book.releases.filter(ordered > 0), book.lines.filter(known("part_id")))
     releases = reusable(releases.select("release_key", F.col("part_id").alias("part_key"), ordered), "quantities")
     medians = (
         value_counts(releases, ["part_key"], "quantity_ordered")
@@ -87,5 +87,5 @@ def shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return (
         book.releases_with_shipper_count(documented)
         .select("release_key", "ship_date", shipped, "shipper_count", finding.alias("finding"))
-        .dropna(subset=["finding"])
+        .filter(known("finding"))
     )

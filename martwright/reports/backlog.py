@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, total
+from martwright.functions import key_number, known, total
 from martwright.operators.joins import lookup, lookup_code
 from martwright.plans.order_book import OrderBook, open_quantity
 from martwright.reports import REPORT_DAY
@@ -131,8 +131,8 @@ def backlog_at_period_end(spark: SparkSession, source: Source, target: Target |
     once for each period that it has outlived.
     """
     book = OrderBook(spark, source)
-    lines = book.lines_with_order("po_date").dropna(subset=["po_date"])
-    releases = book.with_line(book.releases.dropna(subset=["quantity_ordered", "quantity_shipped"]), lines)
+    lines = book.lines_with_order("po_date").filter(known("po_date"))
+    releases = book.with_line(book.releases.filter(known("quantity_ordered", "quantity_shipped")), lines)
     spans = (
         _balance_spans(releases)
         .groupBy("after", "through", "is_overdue")
@@ -190,7 +190,7 @@ def _balance_spans(releases: DataFrame) -> DataFrame:
 
 def _sum_per_part(book: OrderBook, per_line: DataFrame) -> DataFrame:
     return (
-        per_line.join(book.lines.dropna(subset=["part_id"]), "line_id")
+        per_line.join(book.lines.filter(known("part_id")), "line_id")
         .groupBy(F.col("part_id").alias("part_key"))
         .agg(*[F.sum(name).alias(name) for name in per_line.drop("line_id").columns])
     )

@@ -7,7 +7,7 @@ large a customer is.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import total
+from martwright.functions import known, total
 from martwright.plans.order_book import OrderBook, amount
 from martwright.sources import Source, Sources
 
@@ -15,9 +15,9 @@ from martwright.sources import Source, Sources
 def customer_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's amount per ship month, with year to date, trailing three months and a year before."""
     book = OrderBook(spark, source)
-    lines = book.with_price(book.lines_with_order("customer_address_no")).dropna(subset=["customer_address_no"])
+    lines = book.with_price(book.lines_with_order("customer_address_no")).filter(known("customer_address_no"))
     months = (
-        book.with_line(book.releases.dropna(subset=["ship_date"]), lines)
+        book.with_line(book.releases.filter(known("ship_date")), lines)
         .groupBy("customer_address_no", F.trunc("ship_date", "month").alias("ship_month"))
         .agg(total(amount()).alias("amount"))
     )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions import known
 from martwright.operators.joins import lookup_code
 from martwright.operators.ordered import OrderedGroups, previous, row_number, running_sum
 from martwright.operators.quantiles import percentile, value_counts
@@ -18,7 +19,7 @@ def on_time_in_full(spark: SparkSession, source: Source, report_day: date = REPO
     book = OrderBook(spark, source)
     ordered, shipped = F.col("quantity_ordered"), F.col("quantity_shipped")
     due = book.releases.filter((F.to_date("due_date") < F.lit(report_day)) & (ordered > 0) & shipped.isNotNull())
-    lines = book.lines_with_order("customer_address_no").dropna(subset=["customer_address_no"])
+    lines = book.lines_with_order("customer_address_no").filter(known("customer_address_no"))
     on_time = (shipped > 0) & (F.to_date("ship_date") <= F.to_date("due_date"))
     in_full = shipped >= ordered
     return (
@@ -62,7 +63,7 @@ def line_cumulative_quantities(spark: SparkSession, source: Source) -> DataFrame
     """Cumulative ordered and shipped quantity along each line's schedule, by due date with undated last."""
     book = OrderBook(spark, source)
     releases = (
-        book.releases.dropna(subset=["line_id"])
+        book.releases.filter(known("line_id"))
         .select("release_key", "line_id", "due_date", "quantity_ordered", "quantity_shipped")
         .fillna(0.0, ["quantity_ordered", "quantity_shipped"])
         .withColumn("is_undated", F.col("due_date").isNull())
@@ -102,7 +103,7 @@ def schedule_stability(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.abs(moved)).alias("days_moved"),
         )
     )
-    lines = book.lines_with_order("customer_address_no").dropna(subset=["customer_address_no"])
+    lines = book.lines_with_order("customer_address_no").filter(known("customer_address_no"))
     return (
         book.with_line(book.releases.join(moves, "release_key", "left"), lines)
         .groupBy("customer_address_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import fiscal_year
+from martwright.functions import fiscal_year, known
 from martwright.operators.stacking import union_all
 from martwright.plans.calendar import join_periods
 from martwright.plans.order_book import OrderBook, amount
@@ -53,7 +53,7 @@ def approx_release_amount_quantiles(spark: SparkSession, source: Source) -> Data
     return (
         book.with_period(book.with_line(book.releases, book.priced_lines))
         .select("period", amount().alias("amount"))
-        .dropna(subset=["amount"])
+        .filter(known("amount"))
         .groupBy("period")
         .agg(F.count("*").alias("release_count"), quantiles.alias("quantiles"))
         .select("period", "release_count", *[F.col("quantiles")[i].alias(f"p{p}") for i, p in enumerate(percents)])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import total
+from martwright.functions import known, total
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.sizing import reusable
@@ -28,10 +28,10 @@ def customer_freight_burden(spark: SparkSession, source: Source) -> DataFrame:
     """
     book = OrderBook(spark, source)
     freight = _allocated(book).groupBy("release_key").agg(F.sum("freight").alias("freight"))
-    lines = book.with_price(book.lines_with_order("customer_address_no")).dropna(subset=["customer_address_no"])
+    lines = book.with_price(book.lines_with_order("customer_address_no")).filter(known("customer_address_no"))
     value = F.col("shipped_amount")
     return (
-        book.with_line(book.releases.dropna(subset=["ship_date"]).join(freight, "release_key"), lines)
+        book.with_line(book.releases.filter(known("ship_date")).join(freight, "release_key"), lines)
         .groupBy("customer_address_no", F.year("ship_date").alias("ship_year"))
         .agg(
             F.count("*").alias("release_count"),

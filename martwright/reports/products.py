@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import item_number, key_number, total
+from martwright.functions import item_number, key_number, known, total
 from martwright.operators.cooccurrence import frequent_pairs
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import OrderedGroups, group_sum, row_number, running_sum
@@ -22,7 +22,7 @@ def top_parts_per_period(spark: SparkSession, source: Source, top: int = 10) ->
     parts = book.sources["part_master"].select(
         key_number("part_key").alias("part_key"), item_number("part_no", "revision").alias("item_no")
     )
-    dated = book.with_period(book.releases).dropna(subset=["period"])
+    dated = book.with_period(book.releases).filter(known("period"))
     per_part = (
         book.with_line(dated, book.priced_lines)
         .groupBy("period", F.col("part_id").alias("part_key"))
@@ -47,7 +47,7 @@ def part_abc_classes(spark: SparkSession, source: Source, a_share: float = 0.8,
     per_part = (
         OrderBook(spark, source)
         .line_totals()
-        .dropna(subset=["part_id"])
+        .filter(known("part_id"))
         .groupBy(F.col("part_id").alias("part_key"))
         .agg(F.round(F.sum("amount"), 4).alias("amount"))
         .filter(F.col("amount") > 0)
@@ -88,7 +88,7 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     at_prior_price = F.col("prior_amount") * volume_index
     return (
         years.withColumns({f"prior_{name}": F.sum(name).over(year_before) for name in ("quantity", "amount")})
-        .dropna(subset=["prior_quantity"])
+        .filter(known("prior_quantity"))
         .select(
             "part_key",
             "ship_year",

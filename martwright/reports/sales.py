@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import fiscal_year, total
+from martwright.functions import fiscal_year, known, total
 from martwright.operators.joins import lookup_code
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import salespeople, with_order_labels
@@ -66,7 +66,7 @@ def inside_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
     book = OrderBook(spark, source)
     per_year = (
         book.order_totals()
-        .dropna(subset=["po_date"])
+        .filter(known("po_date"))
         .groupBy(F.year("po_date").alias("order_year"), "inside_sales")
         .agg(
             F.count("*").alias("order_count"),

@@ -58,16 +58,21 @@ def as_namespace(spark: SparkSession, source: str) -> str:
     if not is_folder(source):
         return source
     namespace = scratch_namespace(spark, "extracts")
-    files = Sources.from_folder(spark, source)
+    for table, rows in tables_in_folder(spark, source).items():
+        create_file_table(spark, qualified(namespace, table), rows.schema, _absolute(spark, _path(source, table)))
+    return namespace
+
+
+def tables_in_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Those of the source tables that ``folder`` holds, by name."""
+    files, found = Sources.from_folder(spark, folder), {}
     for table in SOURCE_SCHEMAS:
         try:
-            schema = files[table].schema
+            found[table] = files[table]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            continue
-        create_file_table(spark, qualified(namespace, table), schema, _absolute(spark, _path(source, table)))
-    return namespace
+    return found
 
 
 def _path(folder: str, table: str) -> str:

@@ -11,10 +11,11 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from martwright.functions import is_among
 from martwright.operators.joins import lookup
 from martwright.operators.sizing import local_table
 from martwright.sources.catalog import (
@@ -208,12 +209,6 @@ def partition_values(rows: DataFrame, partition_by: str) -> list:
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
 
 
-def is_among(column: str, values: Collection) -> Column:
-    """Like ``isin``, but never null, and ``None`` among the values stands for null."""
-    known = F.col(column).isin([value for value in values if value is not None])
-    return F.col(column).isNull() | known if None in values else F.col(column).isNotNull() & known
-
-
 def _by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather each partition into few files; adaptive execution splits one that is too large for a task."""
     return rows.hint("rebalance", partition_by)

@@ -7,9 +7,10 @@ split a hot key, and since it is partitioned by ``key_block`` a batch reads only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions import is_among
 from martwright.operators.joins import lookup
 from martwright.sources import Target
-from martwright.sources.target import is_among, partition_values
+from martwright.sources.target import partition_values
 from martwright.workspace import materialize
 
 

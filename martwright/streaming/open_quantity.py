@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions import known
 from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_rows
 from martwright.plans.order_book import OrderBook, open_quantity, parse_releases
@@ -30,7 +31,7 @@ def track_open_quantity(feed: Feed, sources: Sources, target: Target) -> DataFra
 
     def write(touched: DataFrame, batch_id: int) -> None:
         touched = materialize(touched, "touched", spark)
-        now_open = lookup(touched.dropna(subset=["open_quantity"]), lines, "line_id", "inner")
+        now_open = lookup(touched.filter(known("open_quantity")), lines, "line_id", "inner")
         untouched = target.read(OPEN_RELEASES_TABLE).join(touched, "release_key", "anti")
         backlog = target.replace(OPEN_RELEASES_TABLE, untouched.unionByName(now_open.select(*untouched.columns)))
         target.replace(OPEN_QUANTITY_TABLE, _totals(backlog))

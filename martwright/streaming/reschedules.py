@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import key_block, key_number
+from martwright.functions import key_block, key_number, known
 from martwright.operators.ordered import OrderedGroups, previous
 from martwright.sources import Target
 from martwright.streaming.feed import Feed
@@ -25,7 +25,7 @@ def track_reschedules(feed: Feed, target: Target) -> DataFrame:
     """
     due_days = (
         feed.read("sales_release")
-        .dropna(subset=["due_date"])
+        .filter(known("due_date"))
         .select("release_key", "update_date", F.to_date("due_date").alias("due_day"))
         .withColumn("key_block", key_block(key_number("release_key")))
     )

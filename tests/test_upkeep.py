@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.definitions import definition
 from martwright.plans.fact import build_fact
 from martwright.plans.incremental import (
+    REFRESHED_TABLES,
     backfill_periods,
     compare_loads,
     read_fact_by_period,
@@ -21,7 +22,7 @@ from martwright.quality.releases import CLEAN_TABLE, release_quarantine
 from martwright.sources import Sources
 from martwright.sources.schemas import SOURCE_SCHEMAS
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.extracts import release, write_extract
+from tests.extracts import awkward_tables, order, release, write_extract
 
 MONTHS = [(f"2024-0{month}", 1, date(2024, month, 1), date(2024, month + 1, 1)) for month in (1, 2, 3)]
 JANUARY, FEBRUARY, MARCH = (release(str(month), str(month), ship=f"2024-0{month}-10") for month in (1, 2, 3))
@@ -44,15 +45,58 @@ def test_a_refreshed_fact_equals_a_full_load_also_after_a_replay(spark, awkward,
     is_new_release, is_new_price = F.year("update_date") > 2023, F.year("effective_date").eqNullSafe(2024)
     earlier = {"sales_release": releases.filter(~is_new_release), "sales_price": prices.filter(~is_new_price)}
     store_fact_by_period(sources.replacing(**earlier), target)
+    increment = {"sales_release": releases.filter(is_new_release), "sales_price": prices.filter(is_new_price)}
     for _ in range(2):
-        fact = refresh_fact(sources, target, releases.filter(is_new_release), prices.filter(is_new_price))
-        assert_matches_sql(fact, awkward, definition("fact_sales_release"))
+        assert_matches_sql(refresh_fact(sources, target, increment), awkward, definition("fact_sales_release"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_refresh_follows_rows_that_all_tables_gain_and_lose(spark, tmp_path, target):
+    tables = awkward_tables()
+    before = tables | {table: tables[table][3:] for table in REFRESHED_TABLES}
+    after = write_extract(tmp_path / "after", **tables | {table: tables[table][:-3] for table in REFRESHED_TABLES})
+    changes = {table: tables[table][:3] + tables[table][-3:] for table in REFRESHED_TABLES}
+    changed = Sources.of(spark, write_extract(tmp_path / "changes", **changes))
+    store_fact_by_period(Sources.of(spark, write_extract(tmp_path / "before", **before)), target)
+    fact = refresh_fact(Sources.of(spark, after), target, {table: changed[table] for table in changes})
+    assert_matches_sql(fact, after, definition("fact_sales_release"))
+
+
+def test_a_late_row_of_any_table_reaches_its_release(extract, target):
+    def chain(number: int) -> dict[str, tuple]:
+        key = str(number)
+        return {
+            "customer_address": (number, "DOCK"),
+            "sales_po": order(key, customer=number),
+            "part_master": (key, "P", None, "A"),
+            "sales_shipper": (key, 5.0),
+            "sales_po_line": (key, f"0{key}", f"+{key}"),
+            "sales_price": (f" {key}", 2.0, None),
+            "sales_shipper_line": (f"00{key}", f"{key} "),
+            "sales_release": release(key, key),
+        }
+
+    # Each release has a row of its own in every table, and for each table there is one release whose row is late.
+    chains = {table: chain(number) for number, table in enumerate(REFRESHED_TABLES)}
+    early = extract(**{table: [rows[table] for late, rows in chains.items() if late != table] for table in chains})
+    whole = extract(**{table: [rows[table] for rows in chains.values()] for table in chains})
+    arrived = extract(**{table: [rows[table]] for table, rows in chains.items()})
+    links = ["po_key", "part_key", "customer_address_no", "shipper_key", "Price"]
+    assert store_fact_by_period(early, target).dropna(subset=links).isEmpty()
+    fact = refresh_fact(whole, target, {table: arrived[table] for table in chains})
+    assert_same_rows(fact.select(*links).collect(), [(str(n), str(n), n, str(n), 2.0) for n in range(len(chains))])
+
+
+def test_a_refresh_refuses_changes_that_it_cannot_follow(extract, target):
+    sources = extract()
+    with pytest.raises(ValueError, match="fiscal_period"):
+        refresh_fact(sources, target, {"fiscal_period": sources["fiscal_period"]})
 
 
 def test_a_first_price_replaces_the_unpriced_rows_and_spares_other_periods(extract, target):
     untouched = files(store_fact_by_period(extract(sales_release=[JANUARY, FEBRUARY]), target), "Period = '2024-01'")
     sources = extract(sales_release=[JANUARY, FEBRUARY], sales_price=[("02", 3.0, None)])
-    fact = refresh_fact(sources, target, sources["sales_release"].limit(0), sources["sales_price"])
+    fact = refresh_fact(sources, target, {"sales_price": sources["sales_price"]})
     assert_same_rows(fact.select("release_key", "amount").collect(), [("1", None), ("2", 30.0)])
     assert files(fact, "Period = '2024-01'") == untouched
 
