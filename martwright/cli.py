@@ -19,6 +19,7 @@ from martwright.sources.tables import as_namespace, tables_in_folder
 from martwright.streaming import Feed
 from martwright.streaming.activity import track_daily_activity
 from martwright.streaming.fact_feed import append_fact
+from martwright.streaming.history_feed import track_release_history
 from martwright.streaming.open_quantity import track_open_quantity
 from martwright.streaming.reschedules import track_reschedules
 from martwright.streaming.shipment_match import match_shipments
@@ -26,7 +27,14 @@ from martwright.workspace import remove_scratch
 
 STREAMS = {
     job.__name__: job
-    for job in (append_fact, track_open_quantity, track_daily_activity, track_reschedules, match_shipments)
+    for job in (
+        append_fact,
+        track_release_history,
+        track_open_quantity,
+        track_daily_activity,
+        track_reschedules,
+        match_shipments,
+    )
 }
 
 DIFF_TABLE = "fact_load_diff"
@@ -78,7 +86,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         return sub
 
     load = command("load", _load)
-    load.add_argument("--strict", action="store_true", help="write nothing unless all twelve sources are there")
+    load.add_argument("--strict", action="store_true", help="write nothing if a source or a column is missing")
     load.add_argument("--keep-dimensions", action="store_true", help="resume a load that stopped in the fact stage")
     load.add_argument(
         "--table", action="append", default=[], type=_assignment, metavar="TABLE=NAME", help="a source's stored name"

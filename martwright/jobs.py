@@ -5,8 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from martwright.models import demand, freight_cost, lateness, recommendations, segments
-from martwright.plans import calendar, dimensions, fact, load, part_keys, release_grain, release_versions
-from martwright.quality import fan_out, keys, orders, profile, releases
+from martwright.plans import (
+    calendar,
+    customer_members,
+    dimensions,
+    fact,
+    line_grain,
+    load,
+    part_keys,
+    release_grain,
+    release_versions,
+)
+from martwright.quality import fan_out, keys, orders, profile, releases, timeliness
 from martwright.reports import backlog, customers, deliveries, estimates, freight, products, sales
 from martwright.sources import registry
 
@@ -31,6 +41,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         release_grain.sales_wide_export,
         release_versions.dim_release_history,
         part_keys.dim_part_surrogate_keys,
+        customer_members.dim_customer_conformed,
+        line_grain.dim_price_history,
+        line_grain.fact_line_milestones,
         keys.key_cast_audit,
         keys.orphan_reference_audit,
         keys.duplicate_key_audit,
@@ -40,6 +53,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         releases.period_coverage_audit,
         releases.release_quantity_outliers,
         releases.shipment_reconciliation,
+        releases.sales_attribution_audit,
+        timeliness.extract_volume_audit,
+        timeliness.closed_period_changes,
         orders.duplicate_customer_orders,
         orders.ship_to_variant_audit,
         orders.price_conflict_audit,

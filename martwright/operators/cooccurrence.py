@@ -38,12 +38,12 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_items: int = BLOC
     )
     paired_in = lookup(sized, set_aside.select("item", "cut"), "item", "inner", like=members)
     paired_in = materialize(paired_in.filter(F.col("rank") < F.col("cut")).select("basket", "item"), "paired")
-    candidates = _count_pairs(paired_in, block_items)
+    candidates = pairs = materialize(_count_pairs(paired_in, block_items), "candidates")
 
     # Shared baskets below both cuts are counted. Any other is set aside by the item with the lower cut.
     for side in ("a", "b"):
         of_side = set_aside.toDF(f"item_{side}", f"cut_{side}", f"set_aside_{side}")
-        candidates = lookup(candidates, of_side, f"item_{side}", "inner", like=paired_in.toDF("_", f"item_{side}"))
+        candidates = lookup(candidates, of_side, f"item_{side}", "inner", like=pairs)
     a_is_lower = F.col("cut_a") <= F.col("cut_b")
     probes = candidates.select(
         "item_a",

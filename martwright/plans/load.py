@@ -10,13 +10,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.operators.stacking import union_all
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions, stage_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, in_ship_date_order, load_fact
 from martwright.sources import Source, Sources, Target
 from martwright.sources.registry import register_sources
-from martwright.sources.schemas import SOURCE_VIEWS
+from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS, VERSION_COLUMNS
 from martwright.sources.tables import as_namespace
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,10 @@ log = logging.getLogger(__name__)
 MART_TABLES = (*DIMENSIONS, FACT_TABLE)
 
 
+class RefusedLoadError(RuntimeError):
+    """The sources are unfit to replace the mart, which is left as it was."""
+
+
 def load_mart(
     spark: SparkSession,
     source_namespace: str,
@@ -36,8 +41,8 @@ def load_mart(
     """Run the three stages and return the six stored tables by name, in load order.
 
     ``views`` maps the names of the source tables to the views that the load reads. With ``strict``
-    the load stops before it writes anything unless all of them could be registered. With
-    ``keep_dimensions`` it resumes a load of the same sources that stopped in the fact stage.
+    the load stops before it writes anything unless all of them are there with the columns that it
+    reads. With ``keep_dimensions`` it resumes a load of the same sources that stopped in the fact stage.
     """
     sources = _registered(spark, source_namespace, views, strict)
     if not keep_dimensions:
@@ -53,11 +58,14 @@ def read_mart(target: Target) -> dict[str, DataFrame]:
     return {table: target.read(table) for table in MART_TABLES}
 
 
-def publish_mart(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
+def publish_mart(
+    spark: SparkSession, source: Source, target: Target | str | None = None, max_shrink: float = 1.0
+) -> DataFrame:
     """Write all six tables out of sight and only then switch them over; return their row counts.
 
     Unlike the staged load, a failure while building leaves the whole earlier mart in place, and
-    dimensions and fact disagree only for the moment between six catalog calls.
+    dimensions and fact disagree only for the moment between six catalog calls. Nothing is switched if
+    a table would lose more than the share ``max_shrink`` of its rows, as it does from a cut-off extract.
     """
     sources, target = Sources.of(spark, source), Target.of(spark, target)
     with _stage("dimensions"):
@@ -66,6 +74,8 @@ def publish_mart(spark: SparkSession, source: Source, target: Target | str | Non
         fact = build_fact(sources, {table: written.rows for table, written in staged.items()})
         staged[FACT_TABLE] = target.stage(FACT_TABLE, in_ship_date_order(fact))
     with _stage("publish"):
+        if max_shrink < 1:
+            _refuse_shrinkage({table: written.rows for table, written in staged.items()}, target, max_shrink)
         for written in staged.values():
             written.publish()
     return row_counts(read_mart(target))
@@ -116,11 +126,31 @@ def _registered(spark: SparkSession, namespace: str, views: Mapping[str, str], s
     with _stage("registration"):
         if strict:
             register_sources(spark, namespace, views, critical=list(SOURCE_VIEWS.values()), strict=True)
+            _refuse_missing_columns(Sources.from_views(spark))
         else:
             register_sources(spark, namespace, views)
     return Sources.from_views(spark)
 
 
+def _refuse_missing_columns(sources: Sources) -> None:
+    missing = [
+        f"{table}.{column}"
+        for table, schema in SOURCE_SCHEMAS.items()
+        for column in StructType.fromDDL(schema).names
+        if column not in VERSION_COLUMNS and column not in map(str.lower, sources[table].columns)
+    ]
+    if missing:
+        raise RefusedLoadError(f"the sources lack columns that the load reads: {missing}")
+
+
+def _refuse_shrinkage(successors: Mapping[str, DataFrame], target: Target, max_shrink: float) -> None:
+    for table, rows in successors.items():
+        if target.exists(table):
+            before, after = target.read(table).count(), rows.count()
+            if before - after > before * max_shrink:
+                raise RefusedLoadError(f"{table} would shrink from {before} to {after} rows")
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     """Name the stage in the log and on the error that ends it, which is passed on as it is."""

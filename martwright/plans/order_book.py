@@ -93,6 +93,12 @@ class OrderBook:
         prices = prices.select(key_number("po_line_key").alias("line_id"), "effective_date", "price")
         return prices.filter(known("line_id", "price"))
 
+    @cached_property
+    def dated_prices(self) -> DataFrame:
+        """One ``price`` per line and known ``effective_date``; of several the highest."""
+        dated = self.price_rows.filter(known("effective_date"))
+        return dated.groupBy("line_id", "effective_date").agg(F.max("price").alias("price"))
+
     @cached_property
     def priced_lines(self) -> DataFrame:
         """The ``lines`` with their ``price``."""

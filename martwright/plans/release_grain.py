@@ -45,11 +45,8 @@ def release_price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     before it, so the work is one sort however many prices and releases a line has.
     """
     book = OrderBook(spark, source)
-    prices = (
-        book.price_rows.filter(known("effective_date"))
-        .groupBy("line_id", "effective_date")
-        .agg(F.max("price").alias("price"))
-        .select("line_id", F.col("effective_date").alias("day"), F.struct("effective_date", "price").alias("offer"))
+    prices = book.dated_prices.select(
+        "line_id", F.col("effective_date").alias("day"), F.struct("effective_date", "price").alias("offer")
     )
     releases = book.releases.select(
         "line_id", F.to_date(F.coalesce("ship_date", "due_date")).alias("day"), "release_key", "quantity_ordered"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among, key_block, key_number, quantity
+from martwright.operators.history import version_history
 from martwright.operators.latest import latest_rows
-from martwright.operators.ordered import OrderedGroups, following, previous, row_number
 from martwright.plans.order_book import parse_releases
 from martwright.sources import Source, Sources, Target
 from martwright.sources.target import partition_values
@@ -62,20 +62,6 @@ def dim_release_history(spark: SparkSession, source: Source, target: Target | st
     An update that changes none of the tracked values, such as ``12`` to ``12.000``, starts no version.
     """
     rows = parse_releases(Sources.of(spark, source)["sales_release"])
-    updates = rows.select("release_key", "update_date", *TRACKED).dropDuplicates(["release_key", "update_date"])
-    tracked = F.struct(*TRACKED)
-    versions = (
-        OrderedGroups.of(updates, ["release_key"], ["update_date"], like=rows)
-        .scan(before=previous(tracked))
-        .filter(~tracked.eqNullSafe(F.col("before")))
-        .scan(version_no=row_number(), valid_to=following(F.col("update_date")))
-        .rows.select(
-            "release_key",
-            F.col("version_no").cast("int"),
-            *TRACKED,
-            F.col("update_date").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
-    )
+    updates = rows.dropDuplicates(["release_key", "update_date"])
+    versions = version_history(updates, "release_key", "update_date", TRACKED, like=rows)
     return Target.of(spark, target).replace(HISTORY_TABLE, versions)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import key_number, known, quantity
+from martwright.functions import key_number, known, quantity, total
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import median, value_counts
 from martwright.operators.sizing import reusable
 from martwright.plans.calendar import with_periods
-from martwright.plans.order_book import OrderBook
+from martwright.plans.order_book import OrderBook, amount
 from martwright.sources import Source, Sources, Target
 
 CLEAN_TABLE = "sales_release_clean"
@@ -89,3 +89,29 @@ def shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .select("release_key", "ship_date", shipped, "shipper_count", finding.alias("finding"))
         .filter(known("finding"))
     )
+
+
+def sales_attribution_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Split each period's releases and amount by which of order, customer, product and price they find.
+
+    This puts a value on broken references: what lacks a link is missing from every report by that
+    dimension. Each release that matches a line is in exactly one row, so the rows add up to all sales.
+    """
+    book = OrderBook(spark, source)
+    sources, found = book.sources, F.lit(True)
+    customers = sources["customer_address"].select("customer_address_no", found.alias("has_customer")).distinct()
+    orders = book.orders.select("order_id", "customer_address_no", found.alias("has_order"))
+    orders = lookup(orders, customers, "customer_address_no", like=sources["sales_po"])
+    parts = sources["part_master"].select(key_number("part_key").alias("part_id"), found.alias("has_product"))
+    lines = lookup(lookup(book.line_rows, parts, "part_id"), orders, "order_id", like=book.line_rows)
+    lines = book.with_price(lines.filter(known("line_id")).dropDuplicates(["line_id"]))
+    links = ["has_order", "has_customer", "has_product"]
+    return (
+        book.with_period(book.with_line(book.releases, lines.fillna(False, links)))
+        .groupBy("period", *links, known("price").alias("has_price"))
+        .agg(
+            F.count("*").alias("release_count"),
+            total("quantity_ordered").alias("quantity_ordered"),
+            total(amount()).alias("amount"),
+        )
+    )

@@ -26,6 +26,9 @@ SOURCE_SCHEMAS = {
     "sales_shipper_line": "shipper_key string, release_key string",
 }
 
+# The columns that date the versions of a row. The load keeps all versions and so does without them.
+VERSION_COLUMNS = ("update_date", "effective_date")
+
 # The session view under which the load reads each table, by the table's lower-case name.
 SOURCE_VIEWS = {
     "customer_address": "Customer_Address",

@@ -1,6 +1,7 @@
 """The load's stages, what a failure leaves behind, and a fact that can be checked by hand."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from martwright.definitions import definition
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release, load_fact
-from martwright.plans.load import MART_TABLES, load_mart, publish_mart
+from martwright.plans.load import MART_TABLES, RefusedLoadError, load_mart, publish_mart
 from martwright.quality.fan_out import fact_reconciliation
 from martwright.sources import Sources, Target
 from martwright.sources.catalog import qualified
@@ -101,6 +102,35 @@ def test_a_strict_load_writes_nothing_if_any_source_is_missing(spark, awkward, o
     assert replaced(old_mart) == []
 
 
+def test_a_strict_load_writes_nothing_if_a_column_is_missing(spark, awkward, old_mart):
+    namespace = without(spark, awkward, "sales_price")
+    spark.sql(f"CREATE TABLE {qualified(namespace, 'sales_price')} (PO_Line_Key string, cost double) USING parquet")
+    with pytest.raises(RefusedLoadError, match=r"\['sales_price.price'\]"):
+        load_mart(spark, namespace, old_mart, strict=True)
+    assert replaced(old_mart) == []
+
+
+def test_a_cut_off_extract_is_not_published(spark, tmp_path, old_mart):
+    folder = write_extract(tmp_path, customer_address=[(1, "HQ")])
+    with pytest.raises(RefusedLoadError, match="dim_shipper would shrink from 1 to 0 rows"):
+        publish_mart(spark, folder, old_mart, max_shrink=0.1)
+    assert replaced(old_mart) == []
+
+
+def test_sources_may_hold_keys_and_quantities_as_numbers(spark, tmp_path, frame):
+    sources = Sources.of(spark, write_extract(tmp_path, part_master=[(" 9", "PN-1", "Lever", "A")])).replacing(
+        sales_release=frame(
+            [(1, None, None, 7, Decimal("2.50"), 1)],
+            "Release_Key bigint, Ship_Date date, Due_Date date, PO_Line_Key int, "
+            "Quantity decimal(9, 2), Quantity_Shipped int",
+        ),
+        sales_po_line=frame([(Decimal(7), None, 9)], "PO_Line_Key decimal(10, 0), PO_Key int, Part_Key int"),
+        sales_price=frame([(7, Decimal("4.00"))], "PO_Line_Key int, Price decimal(9, 2)"),
+    )
+    fact = build_fact(sources).select("release_key", "part_key", "Quantity_Remaining", "amount")
+    assert_same_rows(fact.collect(), [(1, " 9", 1.5, 10.0)])
+
+
 def test_publishing_replaces_all_tables_or_none(spark, awkward, old_mart):
     with pytest.raises(AnalysisException, match="sales_price"):
         publish_mart(spark, without(spark, awkward, "sales_price"), old_mart)

@@ -14,6 +14,7 @@ from martwright.sources import Sources
 from martwright.streaming import Feed
 from martwright.streaming.activity import track_daily_activity
 from martwright.streaming.fact_feed import STANDING_DIMENSIONS, append_fact
+from martwright.streaming.history_feed import track_release_history
 from martwright.streaming.open_quantity import track_open_quantity
 from martwright.streaming.reschedules import track_reschedules
 from martwright.streaming.shipment_match import match_shipments
@@ -23,6 +24,7 @@ from tests.extracts import awkward_tables, release, write_extract, write_table
 # Each stream by the name of the SQL that states its final result.
 STREAMS = {
     "fact_sales_release": append_fact,
+    "dim_release_history": lambda feed, sources, target: track_release_history(feed, target),
     "open_quantity_by_part": track_open_quantity,
     "daily_release_activity": lambda feed, sources, target: track_daily_activity(feed, target),
     "reschedule_alerts": lambda feed, sources, target: track_reschedules(feed, target),
@@ -104,3 +106,13 @@ def test_a_late_version_withdraws_an_alert(feed, target):
     late = release("1", due="2024-05-03T09:00", saved="2024-02-01")
     alerts = track_reschedules(land(feed, sales_release=[late]), target)
     assert_same_rows(alerts.collect(), [("1", datetime(2024, 2, 1), *move)])
+
+
+def test_a_late_version_splits_an_interval_of_the_history(feed, target):
+    same = [release("1", quantity="12", saved="2024-01-01"), release("1", quantity="12.000", saved="2024-03-01")]
+    assert track_release_history(land(feed, sales_release=same), target).count() == 1
+    history = track_release_history(land(feed, sales_release=[release("1", quantity="5", saved="2024-02-01")]), target)
+    assert_same_rows(
+        history.select("version_no", "quantity_ordered", "valid_to").collect(),
+        [(1, 12.0, datetime(2024, 2, 1)), (2, 5.0, datetime(2024, 3, 1)), (3, 12.0, None)],
+    )
