@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs import JOBS
 from martwright.plans.incremental import backfill_periods, compare_loads, refresh_fact, store_fact_by_period
 from martwright.plans.load import load_mart, row_counts
+from martwright.plans.order_book import SharedSources
 from martwright.plans.release_versions import upsert_releases
-from martwright.sources import Sources, Target
+from martwright.sources import Source, Sources, Target
 from martwright.sources.catalog import drop_scratch_namespaces
 from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS
 from martwright.sources.tables import as_namespace, tables_in_folder
@@ -92,9 +93,9 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         "--table", action="append", default=[], type=_assignment, metavar="TABLE=NAME", help="a source's stored name"
     )
     run = command("run", _run)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
     run.add_argument(
-        "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="a parameter of the job"
+        "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="a parameter of a job"
     )
     command("partition", _partition, lasting=True)
     refresh = command("refresh", _refresh, lasting=True)
@@ -125,16 +126,28 @@ def _load(spark: SparkSession, target: Target, options: argparse.Namespace) -> D
 
 
 def _run(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
-    """run a job; one that stores nothing itself has its result stored under its own name"""
-    job = JOBS[options.job]
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    arguments = {"target": target} if "target" in parameters else {}
-    for name, text in options.set:
-        if name not in parameters or name == "target":
-            raise SystemExit(f"{options.job} has no parameter {name}")
-        arguments[name] = _CONVERTERS.get(parameters[name].annotation, str)(text)
-    result = job(spark, options.source, **arguments)
-    return result if arguments.keys() & {"target", "folder"} else target.replace(options.job, result)
+    """run jobs in turn; one that stores nothing itself has its result stored under its own name"""
+    settings = dict(options.set)
+    accepted = {name for job in options.jobs for name in inspect.signature(JOBS[job]).parameters}
+    if unknown := settings.keys() - (accepted - {"spark", "source", "target"}):
+        raise SystemExit(f"there is no parameter {min(unknown)} in {', '.join(options.jobs)}")
+    if len(options.jobs) == 1:
+        return _run_job(options.jobs[0], options.source, target, settings)
+    shared, results = SharedSources(spark, options.source), {}
+    for job in options.jobs:
+        lists_the_source = inspect.signature(JOBS[job]).parameters["source"].annotation is str
+        results[job] = _run_job(job, options.source if lists_the_source else shared, target, settings)
+    return row_counts(results).withColumnRenamed("table_name", "job")
+
+
+def _run_job(job: str, source: Source, target: Target, settings: Mapping[str, str]) -> DataFrame:
+    parameters = inspect.signature(JOBS[job]).parameters
+    arguments = {
+        name: _CONVERTERS[parameters[name].annotation](text) for name, text in settings.items() if name in parameters
+    }
+    if "target" in parameters:
+        return JOBS[job](target.spark, source, target=target, **arguments)
+    return target.replace(job, JOBS[job](target.spark, source, **arguments))
 
 
 def _partition(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:

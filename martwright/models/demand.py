@@ -25,7 +25,7 @@ SMOOTHING = (0.2, 0.1, 0.3, 0.5)
 
 def part_demand_forecast(spark: SparkSession, source: Source, first_month: date = FIRST_MONTH) -> DataFrame:
     """Forecast three months from ``first_month`` for each product with earlier demand, beside what was due."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     due = book.releases.filter(F.col("due_date").isNotNull() & (F.col("quantity_ordered") > 0))
     month = F.months_between(F.trunc("due_date", "month"), F.lit(first_month)).cast("int")
     demand = (

@@ -22,7 +22,7 @@ TRAIN_BEFORE = date(2024, 1, 1)
 
 def freight_cost_model(spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Learn from billed shipments before ``train_before`` and predict the freight of all the others."""
-    shipments = materialize(_shipments(OrderBook(spark, source)), "shipments")
+    shipments = materialize(_shipments(OrderBook.of(spark, source)), "shipments")
     units = F.log1p("units")
     features = {
         "log_units": units,

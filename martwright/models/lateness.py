@@ -31,7 +31,7 @@ _HASH_SLOTS = 1 << 12
 
 def late_shipment_model(spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Learn from shipped releases due before ``train_before``; give each later one its ``late_probability``."""
-    deliveries = materialize(_deliveries(OrderBook(spark, source)), "deliveries")
+    deliveries = materialize(_deliveries(OrderBook.of(spark, source)), "deliveries")
     is_past = F.col("due_day") < F.lit(train_before)
     model = _fit(deliveries.filter(is_past))
     scored = deliveries.withColumn("log_odds", F.lit(0.0))

@@ -37,7 +37,7 @@ def customer_part_recommendations(
     spark: SparkSession, source: Source, top: int = 10, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """Suggest ``top`` new products to each customer, learned from the orders placed before ``train_before``."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     purchases = materialize(
         book.line_rows_with_order("po_date", "customer_address_no")
         .filter(F.to_date("po_date") < F.lit(train_before))

@@ -21,7 +21,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     that the numbers keep their meaning from one run to the next.
     """
     per_customer = (
-        OrderBook(spark, source)
+        OrderBook.of(spark, source)
         .order_totals()
         .filter(known("po_date", "customer_address_no"))
         .groupBy("customer_address_no")

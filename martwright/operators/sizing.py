@@ -1,6 +1,7 @@
 """Size checks that choose between the plain plan for small inputs and the one that scales."""
 
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from martwright.workspace import materialize
 SAMPLE_SHARE = 0.01
 WAYS = "_ways"
 
+_hot_keys_by_frame: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all tables that ``rows`` reads; a source of unknown size counts as huge."""
@@ -44,11 +47,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
     keys as shuffle partitions, whatever the data, so they are safe to broadcast. They are estimated
     from a sample, which is enough because they only steer how work is divided and never change a
     result. The sample is drawn from ``like`` if given, a cheaper frame with similarly distributed keys.
+    A frame is sampled once per key, however many joins ask.
     """
     if is_small(rows):
         return None
+    sampled = rows if like is None else like
+    found = _hot_keys_by_frame.setdefault(sampled, {})
+    if tuple(keys) not in found:
+        found[tuple(keys)] = _sample_hot_keys(sampled, keys)
+    return found[tuple(keys)]
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     halves = 2 * shuffle_partitions(rows.sparkSession)
-    counts = (rows if like is None else like).select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    counts = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
     sampled = counts.agg(F.sum("count")).scalar()
     filled = counts.select(*keys, F.ceil(F.col("count") * halves / sampled).cast("int").alias(WAYS))
     # Collecting pins the choice: both sides of a join must agree on it, also when tasks are run again.

@@ -18,7 +18,7 @@ def dim_price_history(spark: SparkSession, source: Source, target: Target | str
     The stretches of a line never overlap, so a join on line and day finds one price at most, where a
     join with the source finds them all. Undated prices are left out; confirming a price starts no stretch.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     versions = version_history(book.dated_prices, "line_id", "effective_date", ["price"], like=book.price_rows)
     return Target.of(spark, target).replace(PRICE_HISTORY_TABLE, versions.withColumnRenamed("line_id", "po_line_key"))
 
@@ -29,7 +29,7 @@ def fact_line_milestones(spark: SparkSession, source: Source, target: Target | s
     A milestone is null until it is reached. A ship date counts only once something has shipped, since
     it is a plan before that. A line is complete when all its releases are readable and none is open.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     due_day = F.to_date("due_date")
     ship_day = F.when(F.col("quantity_shipped") > 0, F.to_date("ship_date"))
     is_settled = known("quantity_ordered", "quantity_shipped") & open_quantity().isNull()

@@ -14,6 +14,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.latest import latest_rows
 from martwright.plans.calendar import with_period
 from martwright.sources import Source, Sources
+from martwright.workspace import materialize
 
 
 def parse_releases(sales_release: DataFrame) -> DataFrame:
@@ -43,8 +44,13 @@ def amount() -> Column:
 class OrderBook:
     """Lazy frames of the current releases, lines and orders, and the joins between them."""
 
-    def __init__(self, spark: SparkSession, source: Source):
-        self.sources = Sources.of(spark, source)
+    def __init__(self, sources: Sources):
+        self.sources = sources
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> "OrderBook":
+        """The order book of a job's source; :class:`SharedSources` give every job the same one."""
+        return source.book if isinstance(source, SharedSources) else cls(Sources.of(spark, source))
 
     @cached_property
     def release_rows(self) -> DataFrame:
@@ -99,6 +105,12 @@ class OrderBook:
         dated = self.price_rows.filter(known("effective_date"))
         return dated.groupBy("line_id", "effective_date").agg(F.max("price").alias("price"))
 
+    @cached_property
+    def newest_prices(self) -> DataFrame:
+        """Each line's newest ``price``. Undated prices are oldest; of equal dates the highest wins."""
+        newest = F.max(F.struct("effective_date", "price"))["price"].alias("price")
+        return self.price_rows.groupBy("line_id").agg(newest)
+
     @cached_property
     def priced_lines(self) -> DataFrame:
         """The ``lines`` with their ``price``."""
@@ -146,9 +158,8 @@ class OrderBook:
         return self.line_rows_with_order(*columns, how=how).filter(known("line_id")).dropDuplicates(["line_id"])
 
     def with_price(self, lines: DataFrame) -> DataFrame:
-        """Add each line's newest ``price``, or null. Undated prices are oldest; of equal dates the highest wins."""
-        newest = F.max(F.struct("effective_date", "price"))["price"].alias("price")
-        return lines.join(self.price_rows.groupBy("line_id").agg(newest), "line_id", "left")
+        """Add each line's newest ``price``, or null."""
+        return lines.join(self.newest_prices, "line_id", "left")
 
     def with_period(self, releases: DataFrame) -> DataFrame:
         """Add the one ``period`` and ``quarter`` in which a release is reported, by its ship date."""
@@ -189,3 +200,39 @@ class OrderBook:
             F.sum("release_count").alias("release_count"), F.sum("amount").alias("amount")
         )
         return per_order.join(self.orders, "order_id")
+
+
+class StoredOrderBook(OrderBook):
+    """An order book that writes its frames to the shared folder when they are first needed."""
+
+    @cached_property
+    def releases(self) -> DataFrame:
+        return materialize(super().releases, "current-releases")
+
+    @cached_property
+    def numbered_releases(self) -> DataFrame:
+        return self.releases.withColumn("release_id", key_number("release_key")).filter(known("release_id"))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return materialize(super().lines, "current-lines")
+
+    @cached_property
+    def newest_prices(self) -> DataFrame:
+        return materialize(super().newest_prices, "current-prices")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return materialize(super().orders, "current-orders")
+
+    def lines_with_order(self, *columns: Column | str, how: str = "inner") -> DataFrame:
+        return lookup(self.lines, self.orders.select("order_id", *columns), "order_id", how)
+
+
+class SharedSources(Sources):
+    """Sources for several jobs in a row. Parsing and dropping old versions is then done once, not in each job."""
+
+    def __init__(self, spark: SparkSession, source: Source):
+        sources = Sources.of(spark, source)
+        super().__init__(lambda table: sources[table])
+        self.book = StoredOrderBook(sources)

@@ -45,7 +45,7 @@ def add_inferred_members(sources: Sources, target: Target) -> DataFrame:
 
 def dim_part_surrogate_keys(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
     """Load master and then inferred product members, and count the order lines that link to each."""
-    book, target = OrderBook(spark, source), Target.of(spark, target)
+    book, target = OrderBook.of(spark, source), Target.of(spark, target)
     load_master_members(book.sources, target)
     members = add_inferred_members(book.sources, target)
     line_counts = book.all_lines.groupBy("part_id").agg(F.count("*").alias("line_count"))

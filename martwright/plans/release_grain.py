@@ -9,15 +9,14 @@ from martwright.operators.ordered import OrderedGroups, last_known
 from martwright.plans.dimensions import with_order_labels
 from martwright.plans.order_book import OrderBook, amount
 from martwright.sources import Source, Target
-from martwright.workspace import scratch_path
 
 RELEASE_GRAIN_TABLE = "fact_release_grain"
-EXPORT_NAME = "sales_wide"
+EXPORT_TABLE = "sales_wide"
 
 
 def fact_release_grain(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
     """Replace the fact that has one row per release: its latest version, newest price and one period."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     lines = book.with_price(book.lines_with_order("customer_address_no", how="left"))
     releases = book.releases_with_shipper_count(book.carriage_rows)
     rows = book.with_period(book.with_line(releases, lines)).select(
@@ -44,7 +43,7 @@ def release_price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     Prices and releases are merged into one timeline per line and each release takes the last price
     before it, so the work is one sort however many prices and releases a line has.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     prices = book.dated_prices.select(
         "line_id", F.col("effective_date").alias("day"), F.struct("effective_date", "price").alias("offer")
     )
@@ -67,17 +66,14 @@ def release_price_as_of(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def sales_wide_export(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
-    """Export one flat, readable row per release as Parquet, in one folder per ship month, and read it back.
+def sales_wide_export(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
+    """Replace the export of one flat, readable row per release, in one folder per ship month, and read it back.
 
-    The export is ``<folder>/sales_wide`` and replaces an earlier one there; the rest of ``folder`` is
-    left alone. Parquet keeps line breaks and the difference between empty and null, which CSV would not.
+    The export is a table of the target, so reporting tools keep the earlier one until it is whole. Its
+    format keeps line breaks and the difference between empty and null, which CSV would not.
     """
-    rows = _wide_releases(OrderBook(spark, source))
-    path = f"{folder or scratch_path(spark, 'export')}/{EXPORT_NAME}"
-    writer = rows.hint("rebalance", "ship_month").write.partitionBy("ship_month")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows = _wide_releases(OrderBook.of(spark, source))
+    return Target.of(spark, target).replace(EXPORT_TABLE, rows, partition_by="ship_month").select(*rows.columns)
 
 
 def _wide_releases(book: OrderBook) -> DataFrame:

@@ -16,7 +16,7 @@ FACTORS = ("release_rows", "line_rows", "order_rows", "ship_to_rows", "price_row
 
 def fact_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the release versions that become more than one fact row, with the matches that cause it."""
-    return match_counts(OrderBook(spark, source)).filter(F.col("fact_rows") > 1)
+    return match_counts(OrderBook.of(spark, source)).filter(F.col("fact_rows") > 1)
 
 
 def match_counts(book: OrderBook) -> DataFrame:
@@ -42,7 +42,7 @@ def fact_overcount_by_period(spark: SparkSession, source: Source) -> DataFrame:
 
     The fact's totals follow from the numbers of matches, so the work does not grow with the fan-out.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     copies = _copies_per_price()
     matched = join_periods(_with_matches(book, book.release_rows), book.sources["fiscal_period"], "ship_date")
     multiplied = matched.select(
@@ -73,7 +73,7 @@ def fact_reconciliation(spark: SparkSession, source: Source, target: Target | st
     well as lost or doubled rows. One row per ``finding``: ``agrees``, ``missing``, ``unexpected`` or
     ``differs``. The mart is loaded first if the target has no fact yet.
     """
-    book, target = OrderBook(spark, source), Target.of(spark, target)
+    book, target = OrderBook.of(spark, source), Target.of(spark, target)
     fact = target.read(FACT_TABLE) if target.exists(FACT_TABLE) else fact_sales_release(spark, book.sources, target)
     expected = match_counts(book).select("release_key", F.col("fact_rows").alias("expected"), F.lit(0).alias("stored"))
     per_release = (

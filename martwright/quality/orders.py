@@ -39,7 +39,7 @@ def ship_to_variant_audit(spark: SparkSession, source: Source) -> DataFrame:
     The customer dimension keeps each spelling, and the fact repeats the customer's releases for each.
     Codes that differ only in case or white space can be merged at the source without losing anything.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     normal_code = F.upper(F.regexp_replace("ship_to", r"\s+", "")).alias("normal_code")
     variants = (
         build_customers(book.sources)
@@ -58,7 +58,7 @@ def price_conflict_audit(spark: SparkSession, source: Source) -> DataFrame:
     Where different prices share a line's latest effective date the reports take the highest.
     ``amount_at_stake`` is how much lower the line's amount would be with the lowest.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     per_date = book.price_rows.groupBy("line_id", "effective_date").agg(
         F.count_distinct("price").alias("price_count"),
         F.min("price").alias("lowest_price"),

@@ -21,7 +21,7 @@ def release_quarantine(spark: SparkSession, source: Source, target: Target | str
     A row is set aside, with the first reason that applies, if the fact would drop it or leave it
     incomplete. The two tables together are exactly the input.
     """
-    book, target = OrderBook(spark, source), Target.of(spark, target)
+    book, target = OrderBook.of(spark, source), Target.of(spark, target)
     releases = book.sources["sales_release"]
     known_lines = book.lines.select("line_id", F.lit(True).alias("line_exists"))
     rows = book.with_line(releases.withColumn("line_id", key_number("po_line_key")), known_lines, "left")
@@ -57,7 +57,7 @@ def release_quantity_outliers(
 
     Products with fewer than ``min_releases`` releases have no usual quantity and are not judged.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     ordered, usual = F.col("quantity_ordered"), F.col("median_quantity")
     releases = book.with_line(book.releases.filter(ordered > 0), book.lines.filter(known("part_id")))
     releases = reusable(releases.select("release_key", F.col("part_id").alias("part_key"), ordered), "quantities")
@@ -80,7 +80,7 @@ def shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     ``undocumented``: something has shipped, but no known shipment names the release, so no freight
     can be allocated to it. ``not_booked``: a shipment names it, but its shipped quantity is 0.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     documented = lookup(book.carriage_rows, book.shipper_rows.select("shipper_id").distinct(), "shipper_id", "semi")
     shipped, is_named = F.col("quantity_shipped"), F.col("shipper_count") > 0
     finding = F.when((shipped > 0) & ~is_named, "undocumented").when((shipped == 0) & is_named, "not_booked")
@@ -94,10 +94,10 @@ def shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def sales_attribution_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Split each period's releases and amount by which of order, customer, product and price they find.
 
-    This puts a value on broken references: what lacks a link is missing from every report by that
+    This puts a value on broken keys: what lacks a link is missing from every report by that
     dimension. Each release that matches a line is in exactly one row, so the rows add up to all sales.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     sources, found = book.sources, F.lit(True)
     customers = sources["customer_address"].select("customer_address_no", found.alias("has_customer")).distinct()
     orders = book.orders.select("order_id", "customer_address_no", found.alias("has_order"))

@@ -43,7 +43,7 @@ def closed_period_changes(spark: SparkSession, source: Source, grace_days: int =
     A period closes ``grace_days`` after its end. Each version of a release holds from the day on which
     it is saved until the next is, and counts in every period of its ship date.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     rows = book.release_rows.select("release_key", "update_date", "ship_date", "quantity_shipped")
     saved_day, replaced_day, close_day = F.to_date("update_date"), F.col("replaced_day"), F.col("close_day")
     versions = OrderedGroups.of(rows.distinct(), ["release_key"], ["update_date"], like=rows)

@@ -17,7 +17,7 @@ SNAPSHOT_TABLE = "backlog_at_period_end"
 
 def backlog_aging(spark: SparkSession, source: Source, report_day: date = REPORT_DAY) -> DataFrame:
     """Each customer's open quantity and its value, in bands of days overdue on ``report_day``."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     overdue = F.datediff(F.lit(report_day), "due_date")
     band = (
         F.when(overdue.isNull(), "undated")
@@ -41,7 +41,7 @@ def backlog_aging(spark: SparkSession, source: Source, report_day: date = REPORT
 
 def part_weekly_ship_schedule(spark: SparkSession, source: Source, report_day: date = REPORT_DAY) -> DataFrame:
     """Each product's open quantity by the week after ``report_day`` in which it is due, for planning."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     week = F.floor(F.datediff("due_date", F.lit(report_day)) / 7) + 1
     columns = {
         "past_due": week < 1,
@@ -57,7 +57,7 @@ def part_weekly_ship_schedule(spark: SparkSession, source: Source, report_day: d
 
 def superseded_revision_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Open demand for products whose drawing has a newer revision; revisions run A to Z, then AA."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     parts = (
         book.sources["part_master"]
         .select(key_number("part_key").alias("part_key"), _normalized("part_no"), _normalized("revision"))
@@ -75,7 +75,7 @@ def superseded_revision_backlog(spark: SparkSession, source: Source) -> DataFram
 
 def order_fulfilment_status(spark: SparkSession, source: Source) -> DataFrame:
     """How far each order's releases have shipped, beside the status that the order system records."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     remaining = open_quantity()
     per_line = book.releases.groupBy("line_id").agg(
         F.count("*").alias("release_count"),
@@ -130,7 +130,7 @@ def backlog_at_period_end(spark: SparkSession, source: Source, target: Target |
     These spans of days are summed before they meet the periods, so an old open release is not copied
     once for each period that it has outlived.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     lines = book.lines_with_order("po_date").filter(known("po_date"))
     releases = book.with_line(book.releases.filter(known("quantity_ordered", "quantity_shipped")), lines)
     spans = (

@@ -14,7 +14,7 @@ from martwright.sources import Source, Sources
 
 def customer_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's amount per ship month, with year to date, trailing three months and a year before."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     lines = book.with_price(book.lines_with_order("customer_address_no")).filter(known("customer_address_no"))
     months = (
         book.with_line(book.releases.filter(known("ship_date")), lines)

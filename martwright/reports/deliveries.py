@@ -16,7 +16,7 @@ from martwright.sources import Source
 
 def on_time_in_full(spark: SparkSession, source: Source, report_day: date = REPORT_DAY) -> DataFrame:
     """Per customer and year, the share of releases due before ``report_day`` that shipped on time and in full."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     ordered, shipped = F.col("quantity_ordered"), F.col("quantity_shipped")
     due = book.releases.filter((F.to_date("due_date") < F.lit(report_day)) & (ordered > 0) & shipped.isNotNull())
     lines = book.lines_with_order("customer_address_no").filter(known("customer_address_no"))
@@ -37,7 +37,7 @@ def on_time_in_full(spark: SparkSession, source: Source, report_day: date = REPO
 
 def order_lead_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of the days from order to shipment, by order type and ship year."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     group = ["po_type", "ship_year"]
     types = book.sources["sales_po_type"].select("po_type_key", "po_type")
     lines = book.lines_with_order("po_date", "po_type_key")
@@ -61,7 +61,7 @@ def order_lead_time_percentiles(spark: SparkSession, source: Source) -> DataFram
 
 def line_cumulative_quantities(spark: SparkSession, source: Source) -> DataFrame:
     """Cumulative ordered and shipped quantity along each line's schedule, by due date with undated last."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     releases = (
         book.releases.filter(known("line_id"))
         .select("release_key", "line_id", "due_date", "quantity_ordered", "quantity_shipped")
@@ -89,7 +89,7 @@ def schedule_stability(spark: SparkSession, source: Source) -> DataFrame:
 
     A release counts for the customer of its current line. Versions without a due date are passed over.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     versions = book.release_rows.select("release_key", "update_date", F.to_date("due_date").alias("due_day"))
     moved = F.datediff("due_day", "due_before")
     moves = (

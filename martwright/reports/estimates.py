@@ -25,7 +25,7 @@ def approx_period_reach(spark: SparkSession, source: Source, target: Target | st
     Distinct counts cannot be added, so a HyperLogLog sketch per period is stored, and all levels are
     read from the stored sketches. Every version of a release counts, in each period of its ship date.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     dated = join_periods(book.release_rows, book.sources["fiscal_period"], "ship_date", "inner")
     sketches = (
         book.with_line(dated, book.lines_with_order("customer_address_no"))
@@ -47,7 +47,7 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 def approx_release_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of release amounts in each accounting period."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (

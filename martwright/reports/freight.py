@@ -18,7 +18,7 @@ def freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     Shares are equal where nothing is recorded as shipped. A shipment without releases keeps its
     freight on one row, so the total always equals the freight billed.
     """
-    return _allocated(OrderBook(spark, source))
+    return _allocated(OrderBook.of(spark, source))
 
 
 def customer_freight_burden(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +26,7 @@ def customer_freight_burden(spark: SparkSession, source: Source) -> DataFrame:
 
     Only releases that a known shipment carried count, so both sums cover the same deliveries.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     freight = _allocated(book).groupBy("release_key").agg(F.sum("freight").alias("freight"))
     lines = book.with_price(book.lines_with_order("customer_address_no")).filter(known("customer_address_no"))
     value = F.col("shipped_amount")
@@ -48,7 +48,7 @@ def shipment_order_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named after its least order number. Each shipment links its orders to the least of
     them, so even a huge shipment adds only one link per order.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     releases = book.with_line(book.numbered_releases, book.lines_with_order()).select("release_id", "order_id")
     links = lookup(book.carriage_rows, releases, "release_id", "inner").select("shipper_id", "order_id").distinct()
     links = materialize(links, "links")

@@ -18,7 +18,7 @@ from martwright.workspace import materialize
 
 def top_parts_per_period(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The ``top`` products of the master data by amount in each accounting period."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     parts = book.sources["part_master"].select(
         key_number("part_key").alias("part_key"), item_number("part_no", "revision").alias("item_no")
     )
@@ -45,7 +45,7 @@ def part_abc_classes(spark: SparkSession, source: Source, a_share: float = 0.8,
     so a class never depends on the order of additions.
     """
     per_part = (
-        OrderBook(spark, source)
+        OrderBook.of(spark, source)
         .line_totals()
         .filter(known("part_id"))
         .groupBy(F.col("part_id").alias("part_key"))
@@ -75,7 +75,7 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns and free samples are left out. The two indexes multiply to the ratio of the two amounts.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     sold = book.releases.filter(F.col("ship_date").isNotNull() & (F.col("quantity_ordered") > 0))
     lines = book.priced_lines.filter(F.col("part_id").isNotNull() & (F.col("price") > 0))
     years = (
@@ -103,7 +103,7 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
 def part_price_spread(spark: SparkSession, source: Source) -> DataFrame:
     """The least, median and greatest price of each product per order year, where several customers bought it."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     group = ["part_key", "order_year"]
     lines = (
         book.with_price(book.lines_with_order(F.year("po_date").alias("order_year"), "customer_address_no"))
@@ -136,7 +136,7 @@ def part_price_spread(spark: SparkSession, source: Source) -> DataFrame:
 
 def parts_ordered_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Pairs of products on at least ``min_orders`` common orders; ``lift`` is how often against chance."""
-    lines = OrderBook(spark, source).line_rows.select(F.col("order_id").alias("basket"), F.col("part_id").alias("item"))
+    lines = OrderBook.of(spark, source).line_rows.select(F.col("order_id").alias("basket"), F.col("part_id").alias("item"))
     members = materialize(lines.dropna().distinct(), "baskets")
     order_counts = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_orders).toDF("part_a", "part_b", "pair_orders")

@@ -16,7 +16,7 @@ def sales_period_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Releases in no period stay, under nulls, so the grand total is the whole order book.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     measures = {
         "quantity_ordered": F.col("quantity_ordered"),
         "quantity_shipped": F.col("quantity_shipped"),
@@ -42,7 +42,7 @@ def sales_period_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_mix_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Releases, orders, customers and amount by order type and status, with all subtotals."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     per_customer = (
         with_order_labels(book.order_totals(), book.sources)
         .groupBy("po_type", "po_status", "customer_address_no")
@@ -63,7 +63,7 @@ def order_mix_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 def inside_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank salespeople within each calendar year by the amount of the orders they took; ties share a rank."""
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     per_year = (
         book.order_totals()
         .filter(known("po_date"))
@@ -90,7 +90,7 @@ def book_to_bill(spark: SparkSession, source: Source) -> DataFrame:
 
     A ratio above 1 means that the backlog grew. Overlapping periods each count their days in full.
     """
-    book = OrderBook(spark, source)
+    book = OrderBook.of(spark, source)
     calendar = book.sources["fiscal_period"]
     lines = book.with_price(book.lines_with_order("po_date", how="left"))
     nothing = F.lit(None).cast("double")

@@ -3,13 +3,18 @@
 Spark's own overwrite of a Parquet table drops the table first, so a reader or a crash during the
 write meets a missing table. Here a replacement is written beside the live rows and the catalog entry
 is then pointed at it. Each table rotates through ``GENERATIONS`` folders, which bounds the storage
-and lets a running reader outlast ``GENERATIONS - 1`` replacements. Formats with transactions of
-their own, such as Iceberg, are left to do this themselves. A table has one writer at a time.
+and lets a running reader outlast ``GENERATIONS - 1`` replacements. They lie in a folder of a unique
+name that is made with the table, so a replacement never touches the files of a table that had the same
+name earlier. Formats with transactions of their own, such as Iceberg, are left to do all this
+themselves. A table has one writer at a time.
 """
 
+import logging
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +32,8 @@ from martwright.sources.catalog import (
 )
 from martwright.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 FILE_FORMATS = ("parquet", "orc")
 GENERATIONS = 3
 BATCH_COLUMN = "batch_id"
@@ -171,17 +178,17 @@ class Target:
     def _stage_files(self, table: str, rows: DataFrame, partition_by: str | None) -> Staged:
         spark, name = self.spark, self.name(table)
         live = table_details(spark, name) if self.exists(table) else {}
-        folders = [f"{table}.g{generation}" for generation in range(GENERATIONS)]
-        live_folder = live.get("Location", "").rsplit("/", 1)[-1]
-        generation = (folders.index(live_folder) + 1) % GENERATIONS if live_folder in folders else 0
-        location = f"{self._folder}/{folders[generation]}"
+        own = re.search(rf"/({re.escape(table)}-[0-9a-f]{{32}})/g([0-9]+)$", live.get("Location", ""))
+        home, generation = (own[1], (int(own[2]) + 1) % GENERATIONS) if own else (f"{table}-{uuid4().hex}", 0)
+        location = f"{self._folder}/{home}/g{generation}"
 
         partitions = [partition_by] if partition_by else []
         writer = (_by_partition(rows, partition_by) if partition_by else rows).write.partitionBy(*partitions)
         writer.format(self.table_format).option("partitionOverwriteMode", "static").mode("overwrite").save(location)
+        log.info("rows of %s.%s written to %s", self.namespace, table, location)
 
         same_layout = (
-            live_folder in folders
+            own is not None
             and live["Provider"] == self.table_format
             and not partition_by
             and "# Partition Information" not in live

@@ -24,7 +24,7 @@ def track_open_quantity(feed: Feed, sources: Sources, target: Target) -> DataFra
     Totals are summed afresh from them, since an earliest due date cannot be taken back by subtracting.
     """
     spark = feed.spark
-    lines = OrderBook(spark, sources).lines.select("line_id", F.col("part_id").alias("part_key")).dropna()
+    lines = OrderBook.of(spark, sources).lines.select("line_id", F.col("part_id").alias("part_key")).dropna()
     versions = parse_releases(feed.read("sales_release")).select(
         "release_key", "line_id", "due_date", open_quantity().alias("open_quantity"), "update_date"
     )

@@ -1,10 +1,13 @@
 """The command line, run in the tests' session."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from martwright import cli
 from martwright.definitions import definition
 from martwright.jobs import JOBS
+from martwright.plans import order_book
 from martwright.plans.incremental import PERIOD_FACT_TABLE
 from martwright.sources.catalog import drop_scratch_namespaces, qualified
 from martwright.sources.tables import as_namespace
@@ -43,6 +46,17 @@ def test_a_report_takes_parameters_and_is_stored_under_its_name(tmp_path, target
     assert_same_rows(target.read("backlog_aging").collect(), [(None, "31-60", 1, 10.0, 0.0)])
 
 
+def test_jobs_that_share_an_order_book_give_what_they_give_alone(awkward, target, run, monkeypatch):
+    stored = Mock(wraps=order_book.materialize)
+    monkeypatch.setattr(order_book, "materialize", stored)
+    jobs = ["register_source_views", "backlog_aging", "order_mix_cube", "freight_allocation", "part_price_spread"]
+    assert run("run", *jobs, "--source", awkward, "--set", "report_day=2025-01-01").count() == len(jobs)
+    for job in jobs:
+        assert_matches_sql(target.read(job), awkward, definition(job))
+    labels = [call.args[1] for call in stored.call_args_list]
+    assert sorted(labels) == ["current-lines", "current-orders", "current-prices", "current-releases"]
+
+
 def test_cleaning_up_after_a_command_leaves_the_extracts_in_place(spark, tmp_path):
     namespace = as_namespace(spark, write_extract(tmp_path))
     files = sorted(tmp_path.iterdir())

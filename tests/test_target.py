@@ -43,6 +43,14 @@ def test_a_table_can_be_rebuilt_from_itself_in_bounded_storage(spark, target):
     assert len(folders) == GENERATIONS
 
 
+def test_a_table_that_was_renamed_keeps_its_files(spark, target):
+    target.replace("t", spark.range(3))
+    spark.sql(f"ALTER TABLE {target.name('t')} RENAME TO {target.name('backup')}")
+    for _ in range(GENERATIONS):
+        target.replace("t", spark.range(10, 12))
+    assert numbers(target.read("backup")) == [0, 1, 2]
+
+
 def test_a_running_reader_keeps_the_old_rows(spark, target):
     reader = target.replace("t", spark.range(3))
     target.replace("t", spark.range(10, 12))

@@ -1,6 +1,8 @@
 """Jobs that build on what earlier runs have stored."""
 
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from martwright.plans.incremental import (
     store_fact_by_period,
 )
 from martwright.plans.part_keys import add_inferred_members, load_master_members
-from martwright.plans.release_grain import EXPORT_NAME, sales_wide_export
+from martwright.plans.release_grain import EXPORT_TABLE, sales_wide_export
 from martwright.plans.release_versions import upsert_releases
 from martwright.quality.releases import CLEAN_TABLE, release_quarantine
 from martwright.sources import Sources
@@ -157,13 +159,15 @@ def test_members_keep_their_keys_through_later_loads(extract, target):
     assert members(load_master_members(second, target)) == loaded | changes
 
 
-def test_an_export_replaces_the_earlier_one_and_nothing_beside_it(spark, extract, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    sales_wide_export(spark, extract(sales_release=[JANUARY]), str(tmp_path))
-    sales_wide_export(spark, extract(sales_release=[MARCH, release("4")]), str(tmp_path))
-    folders = {path.name for path in (tmp_path / EXPORT_NAME).iterdir() if path.is_dir()}
-    assert folders == {"ship_month=2024-03", "ship_month=undated"}
-    assert (tmp_path / "notes.txt").read_text() == "kept"
+def test_an_export_replaces_the_earlier_one_and_nothing_beside_it(spark, extract, target):
+    notes = Path(urlparse(spark.catalog.getDatabase(target.namespace).locationUri).path, "notes.txt")
+    notes.write_text("kept")
+    sales_wide_export(spark, extract(sales_release=[JANUARY]), target)
+    exported = sales_wide_export(spark, extract(sales_release=[MARCH, release("4")]), target)
+    [folder] = {Path(urlparse(file).path).parents[1] for file in files(exported)}
+    assert {path.name for path in folder.iterdir() if path.is_dir()} == {"ship_month=2024-03", "ship_month=undated"}
+    assert_same_rows(target.read(EXPORT_TABLE).select("release_key").collect(), [("3",), ("4",)])
+    assert notes.read_text() == "kept"
 
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward, target):
