@@ -1,6 +1,7 @@
 """Size checks that choose between the plain plan for small inputs and the one that scales."""
 
 from collections.abc import Iterable, Sequence
+from math import ceil
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -60,12 +61,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
 
 def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     halves = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    filled = counts.select(*keys, F.ceil(F.col("count") * halves / sampled).cast("int").alias(WAYS))
+    sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
+    counts = sample.groupingSets([list(keys), []], *keys).agg(
+        F.count("*").alias("sampled"), F.grouping_id().alias("level")
+    )
     # Collecting pins the choice: both sides of a join must agree on it, also when tasks are run again.
-    hot = filled.filter(F.col(WAYS) > 1).collect()
-    return local_table(rows.sparkSession, hot, filled.schema) if hot else None
+    # The grand total sorts first, and every hot key is among the rows that follow it.
+    top = counts.orderBy(F.desc("level"), F.desc("sampled")).take(halves)
+    filled = [(*row[: len(keys)], ceil(row.sampled * halves / top[0].sampled)) for row in top[1:]]
+    hot = [row for row in filled if row[-1] > 1]
+    return local_table(rows.sparkSession, hot, StructType([*sample.schema]).add(WAYS, "integer")) if hot else None
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

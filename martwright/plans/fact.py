@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import key_number, known
 from martwright.operators.joins import FanOutTable, fan_out
+from martwright.operators.sizing import is_small
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
 from martwright.sources import Source, Sources, Target
@@ -87,10 +88,14 @@ def _line_combinations(sources: Sources, dimensions: Mapping[str, DataFrame]) ->
     prices = sources["sales_price"].select(line_id, F.col("price").alias("Price"))
 
     # The joins that multiply most come last.
-    bought = fan_out(lines, buyers, "order_id")
-    rows = fan_out(bought, dimensions["dim_po"].select(order_id, "po_key"), "order_id", like=lines)
-    rows = fan_out(rows, dimensions["dim_part"].select(part_id, "part_key"), "part_id", like=lines)
-    rows = fan_out(rows, customers, "buyer", like=bought)
+    rows = fan_out(lines, dimensions["dim_part"].select(part_id, "part_key"), "part_id")
+    rows = fan_out(rows, dimensions["dim_po"].select(order_id, "po_key"), "order_id", like=lines)
+    if is_small(customers):
+        rows = fan_out(fan_out(rows, buyers, "order_id", like=lines), customers, "buyer")
+    else:
+        # Customers that cannot be broadcast meet the orders, which are far fewer to shuffle than their lines.
+        buyers = materialize(fan_out(buyers, customers, "buyer").drop("buyer"), "order-customers")
+        rows = fan_out(rows, buyers, "order_id", like=lines)
     rows = fan_out(rows, prices, "line_id", like=lines)
     return rows.select("line_id", "po_key", "part_key", "customer_address_no", "Price")
 
@@ -111,9 +116,11 @@ def derive_dimensions(sources: Sources) -> dict[str, DataFrame]:
 def in_ship_date_order(fact: DataFrame) -> DataFrame:
     """Sort by ship date, nulls first, so that readers of a date range can skip most files.
 
-    Ties are broken by input partition, which lets one very frequent date span several tasks.
+    The ranges also go by input partition, which lets one very frequent date span several tasks. Within
+    a range the date alone decides, so Spark can use its radix sort and never compares whole rows.
     """
-    return fact.withColumn("_origin", F.spark_partition_id()).orderBy("ship_date", "_origin").drop("_origin")
+    ranges = fact.withColumn("_origin", F.spark_partition_id()).repartitionByRange("ship_date", "_origin")
+    return ranges.drop("_origin").sortWithinPartitions("ship_date")
 
 
 def load_fact(sources: Sources, target: Target) -> DataFrame:
