@@ -26,12 +26,13 @@ def key_number(column: Column | str) -> Column:
 
     ``' 7'``, ``'+7'`` and ``'007'`` are 7. Empty text, ``'K-7'``, numbers out of range and also
     ``'7.0'`` are malformed, although an implicit cast without ANSI mode would accept the last.
-    Integer columns pass through.
+    A numeric column is simply cast, which cuts off any fraction.
     """
-    key = (F.col(column) if isinstance(column, str) else column).cast("string")
+    value = _column(column)
+    key = value.cast("string")
     # Nearly all keys start with a digit and have no point. They skip the pattern, which costs more than the cast.
     looks_plain = key.between("0", _AFTER_DIGITS) & ~key.contains(".")
-    return F.when(looks_plain | is_integer_text(key), key.try_cast("int"))
+    return F.when(_is_numeric(value) | looks_plain | is_integer_text(key), value.try_cast("int"))
 
 
 def key_block(number: Column | str) -> Column:
@@ -44,6 +45,16 @@ def key_block(number: Column | str) -> Column:
 
 def quantity(column: Column | str) -> Column:
     """A number in decimal or exponent notation as a double; null for ``'TBC'``, ``'12,50'`` and the like."""
+    value = _column(column)
     # The cast trims all padding but the delete character.
-    number = F.replace(column, F.lit("\x7f")).try_cast("double")
-    return F.when(F.regexp_like(column, F.lit(_DECIMAL)), number)
+    number = F.replace(value, F.lit("\x7f")).try_cast("double")
+    return F.when(_is_numeric(value), value.try_cast("double")).when(F.regexp_like(value, F.lit(_DECIMAL)), number)
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _is_numeric(value: Column) -> Column:
+    """Whether the source holds a number rather than text. The optimizer settles this, so rows pay nothing."""
+    return ~F.typeof(value).startswith("string")

@@ -2,9 +2,10 @@
 
 import random
 import re
+from decimal import Decimal
 
 from martwright.functions import full_name, item_number, key_block, key_number, quantity, quarter_label
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.extracts import MALFORMED_KEYS, UNREADABLE_QUANTITIES
 
 PADDING = "".join(map(chr, [*range(0x21), 0x7F]))
@@ -33,6 +34,17 @@ def test_columns_that_are_numbers_already_pass_through(frame):
     assert read(frame, quantity, [2.5, 1e21], "double") == {2.5: 2.5, 1e21: 1e21}
 
 
+def test_keys_that_are_stored_with_a_fraction_lose_it(frame):
+    expected = {7.0: 7, 12.7: 12, -3.9: -3, 2e7: 20_000_000, 3e9: None, float("inf"): None, None: None}
+    assert read(frame, key_number, expected, "double") == expected
+    assert read(frame, key_number, [Decimal("7.00")], "decimal(38, 10)") == {7: 7}
+
+
+def test_numeric_columns_are_not_read_through_text(spark):
+    plan = physical_plan(spark.range(3).select(key_number("id").alias("key"), quantity("id").alias("quantity")))
+    assert "string" not in plan and "typeof" not in plan
+
+
 def test_quantities_are_read_in_decimal_and_exponent_notation(frame):
     expected = {"12": 12.0, "12.500": 12.5, " +3.0 ": 3.0, "1.2E+02": 120.0, "-.5": -0.5, "5.": 5.0, "\x7f4\n": 4.0}
     assert read(frame, quantity, expected) == expected
