@@ -3,19 +3,21 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs import JOBS
+from martwright.operators.stacking import union_all
 from martwright.plans.incremental import backfill_periods, compare_loads, refresh_fact, store_fact_by_period
 from martwright.plans.load import load_mart, row_counts
 from martwright.plans.order_book import SharedSources
 from martwright.plans.release_versions import upsert_releases
-from martwright.sources import Source, Sources, Target
+from martwright.sources import STANDARD_NAMES, Naming, Source, Sources, Target
 from martwright.sources.catalog import drop_scratch_namespaces
-from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS
+from martwright.sources.compaction import MIN_FILES, compact
 from martwright.sources.tables import as_namespace, tables_in_folder
 from martwright.streaming import Feed
 from martwright.streaming.activity import track_daily_activity
@@ -63,7 +65,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Carry out a parsed command and return what it has stored, or a summary of that."""
     if options.needs_lasting_catalog and _catalog_forgets(spark, options.target):
         raise SystemExit(f"{options.command} builds on tables of earlier runs; use --hive or a catalog that keeps them")
-    return options.run(spark, Target.create(spark, options.target, options.format), options)
+    return options.run(spark, Target.create(spark, options.target, options.format, _naming(options)), options)
 
 
 def job_listing() -> str:
@@ -84,14 +86,15 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         sub.add_argument("--target", required=True, help="the namespace to write to; created if need be")
         sub.add_argument("--format", default="parquet", help="parquet, orc, or an installed one such as iceberg")
         sub.add_argument("--hive", action="store_true", help="use the Hive metastore as the session's catalog")
+        sub.add_argument("--names", metavar="FILE", help="a TOML file with this site's table and column names")
+        sub.add_argument(
+            "--table", action="append", default=[], type=_assignment, metavar="TABLE=NAME", help="a source's own name"
+        )
         return sub
 
     load = command("load", _load)
     load.add_argument("--strict", action="store_true", help="write nothing if a source or a column is missing")
     load.add_argument("--keep-dimensions", action="store_true", help="resume a load that stopped in the fact stage")
-    load.add_argument(
-        "--table", action="append", default=[], type=_assignment, metavar="TABLE=NAME", help="a source's stored name"
-    )
     run = command("run", _run)
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
     run.add_argument(
@@ -111,17 +114,17 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("job", choices=STREAMS, metavar="JOB")
     stream.add_argument("--landing", required=True, help="the folder in whose subfolders the extracts land")
     stream.add_argument("--checkpoints", help="where the job keeps its progress")
+    compaction = command("compact", _compact, lasting=True, source=None)
+    compaction.add_argument("tables", nargs="+", metavar="TABLE")
+    compaction.add_argument("--min-files", type=int, default=MIN_FILES, help="small files that call for a rewrite")
     return parser.parse_args(argv)
 
 
 def _load(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """register the sources, then replace the five dimensions and the fact"""
-    stored_as = dict(options.table)
-    if unknown := stored_as.keys() - SOURCE_VIEWS.keys():
-        raise SystemExit(f"not source tables: {sorted(unknown)}")
-    views = {stored_as.get(table, table): view for table, view in SOURCE_VIEWS.items()}
-    namespace = as_namespace(spark, options.source)
-    tables = load_mart(spark, namespace, target, views, strict=options.strict, keep_dimensions=options.keep_dimensions)
+    naming = target.naming
+    namespace = as_namespace(spark, options.source, naming)
+    tables = load_mart(spark, namespace, target, naming, strict=options.strict, keep_dimensions=options.keep_dimensions)
     return row_counts(tables)
 
 
@@ -129,22 +132,24 @@ def _run(spark: SparkSession, target: Target, options: argparse.Namespace) -> Da
     """run jobs in turn; one that stores nothing itself has its result stored under its own name"""
     settings = dict(options.set)
     accepted = {name for job in options.jobs for name in inspect.signature(JOBS[job]).parameters}
-    if unknown := settings.keys() - (accepted - {"spark", "source", "target"}):
+    if unknown := settings.keys() - (accepted - {"spark", "source", "target", "naming"}):
         raise SystemExit(f"there is no parameter {min(unknown)} in {', '.join(options.jobs)}")
+    sources = _sources(target, options)
     if len(options.jobs) == 1:
-        return _run_job(options.jobs[0], options.source, target, settings)
-    shared, results = SharedSources(spark, options.source), {}
-    for job in options.jobs:
-        lists_the_source = inspect.signature(JOBS[job]).parameters["source"].annotation is str
-        results[job] = _run_job(job, options.source if lists_the_source else shared, target, settings)
+        return _run_job(options.jobs[0], sources, target, options)
+    shared = SharedSources(spark, sources)
+    results = {job: _run_job(job, shared, target, options) for job in options.jobs}
     return row_counts(results).withColumnRenamed("table_name", "job")
 
 
-def _run_job(job: str, source: Source, target: Target, settings: Mapping[str, str]) -> DataFrame:
+def _run_job(job: str, source: Source, target: Target, options: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(JOBS[job]).parameters
     arguments = {
-        name: _CONVERTERS[parameters[name].annotation](text) for name, text in settings.items() if name in parameters
+        name: _CONVERTERS[parameters[name].annotation](text) for name, text in options.set if name in parameters
     }
+    if "naming" in parameters:
+        # These jobs list the source's tables themselves.
+        source, arguments["naming"] = options.source, target.naming
     if "target" in parameters:
         return JOBS[job](target.spark, source, target=target, **arguments)
     return target.replace(job, JOBS[job](target.spark, source, **arguments))
@@ -152,21 +157,21 @@ def _run_job(job: str, source: Source, target: Target, settings: Mapping[str, st
 
 def _partition(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """store the fact by period, as refresh and backfill need it"""
-    return store_fact_by_period(Sources.of(spark, options.source), target)
+    return store_fact_by_period(_sources(target, options), target)
 
 
 def _refresh(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """rebuild the releases that changed source rows affect"""
-    found = tables_in_folder(spark, options.increment)
+    found = tables_in_folder(spark, options.increment, target.naming)
     if not found:
         raise SystemExit(f"{options.increment} holds no <table>.parquet of a source table")
     increment = {table: rows for table, rows in found.items() if not rows.isEmpty()}
-    return refresh_fact(Sources.of(spark, options.source), target, increment)
+    return refresh_fact(_sources(target, options), target, increment)
 
 
 def _backfill(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """restate some accounting periods"""
-    return backfill_periods(Sources.of(spark, options.source), target, options.periods).filter("restated")
+    return backfill_periods(_sources(target, options), target, options.periods).filter("restated")
 
 
 def _diff(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
@@ -176,17 +181,35 @@ def _diff(spark: SparkSession, target: Target, options: argparse.Namespace) -> D
 
 def _upsert(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """merge a batch into the table of current releases"""
-    return upsert_releases(target, spark.read.schema(SOURCE_SCHEMAS["sales_release"]).parquet(options.batch))
+    batch = spark.read.schema(target.naming.stored_schema("sales_release")).parquet(options.batch)
+    return upsert_releases(target, target.naming.standardized("sales_release", batch))
 
 
 def _stream(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """work off the files that have landed since the job last ran"""
-    job, feed = STREAMS[options.job], Feed(spark, options.landing, options.checkpoints)
+    job, feed = STREAMS[options.job], Feed(spark, options.landing, options.checkpoints, naming=target.naming)
     if "sources" not in inspect.signature(job).parameters:
         return job(feed, target)
     if not options.source:
         raise SystemExit(f"{options.job} needs --source")
-    return job(feed, Sources.of(spark, options.source), target)
+    return job(feed, _sources(target, options), target)
+
+
+def _compact(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
+    """merge the small files of partitioned tables"""
+    return union_all(compact(target, table, options.min_files) for table in options.tables)
+
+
+def _sources(target: Target, options: argparse.Namespace) -> Sources:
+    return Sources.of(target.spark, options.source, target.naming)
+
+
+def _naming(options: argparse.Namespace) -> Naming:
+    try:
+        naming = Naming.from_file(options.names) if options.names else STANDARD_NAMES
+        return replace(naming, sources={**naming.sources, **dict(options.table)})
+    except (OSError, ValueError) as error:
+        raise SystemExit(f"cannot use these names: {error}") from error
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -10,14 +10,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.operators.stacking import union_all
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions, stage_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, in_ship_date_order, load_fact
-from martwright.sources import Source, Sources, Target
+from martwright.sources import STANDARD_NAMES, Naming, Source, Sources, Target
 from martwright.sources.registry import register_sources
-from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS, VERSION_COLUMNS
+from martwright.sources.schemas import SOURCE_COLUMNS, SOURCE_VIEWS, VERSION_COLUMNS
 from martwright.sources.tables import as_namespace
 
 log = logging.getLogger(__name__)
@@ -33,18 +32,18 @@ def load_mart(
     spark: SparkSession,
     source_namespace: str,
     target: Target,
-    views: Mapping[str, str] = SOURCE_VIEWS,
+    naming: Naming = STANDARD_NAMES,
     *,
     strict: bool = False,
     keep_dimensions: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the three stages and return the six stored tables by name, in load order.
 
-    ``views`` maps the names of the source tables to the views that the load reads. With ``strict``
+    ``naming`` gives the names under which the source tables and their columns are stored. With ``strict``
     the load stops before it writes anything unless all of them are there with the columns that it
     reads. With ``keep_dimensions`` it resumes a load of the same sources that stopped in the fact stage.
     """
-    sources = _registered(spark, source_namespace, views, strict)
+    sources = _registered(spark, source_namespace, naming, strict)
     if not keep_dimensions:
         with _stage("dimensions"):
             load_dimensions(sources, target)
@@ -89,9 +88,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def sales_mart_full_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
+def sales_mart_full_load(
+    spark: SparkSession, source: str, target: Target | str | None = None, naming: Naming = STANDARD_NAMES
+) -> DataFrame:
     """Load the whole mart, and count the rows and the different rows of each stored table."""
-    tables = load_mart(spark, as_namespace(spark, source), Target.of(spark, target))
+    tables = load_mart(spark, as_namespace(spark, source, naming), Target.of(spark, target, naming), naming)
     return union_all(
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
@@ -105,10 +106,12 @@ def sales_mart_full_load(spark: SparkSession, source: str, target: Target | str
     )
 
 
-def dimensions_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
+def dimensions_load(
+    spark: SparkSession, source: str, target: Target | str | None = None, naming: Naming = STANDARD_NAMES
+) -> DataFrame:
     """Replace the dimensions but not the fact, and count the rows and natural keys of each stored table."""
-    sources = _registered(spark, as_namespace(spark, source), SOURCE_VIEWS, strict=False)
-    target = Target.of(spark, target)
+    sources = _registered(spark, as_namespace(spark, source, naming), naming, strict=False)
+    target = Target.of(spark, target, naming)
     with _stage("dimensions"):
         load_dimensions(sources, target)
     return union_all(
@@ -122,21 +125,22 @@ def dimensions_load(spark: SparkSession, source: str, target: Target | str | Non
     )
 
 
-def _registered(spark: SparkSession, namespace: str, views: Mapping[str, str], strict: bool) -> Sources:
+def _registered(spark: SparkSession, namespace: str, naming: Naming, strict: bool) -> Sources:
+    sources = Sources.from_views(spark, naming)
     with _stage("registration"):
         if strict:
-            register_sources(spark, namespace, views, critical=list(SOURCE_VIEWS.values()), strict=True)
-            _refuse_missing_columns(Sources.from_views(spark))
+            register_sources(spark, namespace, naming.views, critical=list(SOURCE_VIEWS.values()), strict=True)
+            _refuse_missing_columns(sources)
         else:
-            register_sources(spark, namespace, views)
-    return Sources.from_views(spark)
+            register_sources(spark, namespace, naming.views)
+    return sources
 
 
 def _refuse_missing_columns(sources: Sources) -> None:
     missing = [
         f"{table}.{column}"
-        for table, schema in SOURCE_SCHEMAS.items()
-        for column in StructType.fromDDL(schema).names
+        for table, columns in SOURCE_COLUMNS.items()
+        for column in columns
         if column not in VERSION_COLUMNS and column not in map(str.lower, sources[table].columns)
     ]
     if missing:

@@ -1,6 +1,7 @@
 """Where rows come from and where they go: source tables, their session views and the target namespace."""
 
+from martwright.sources.naming import STANDARD_NAMES, Naming
 from martwright.sources.tables import Source, Sources
 from martwright.sources.target import Target
 
-__all__ = ["Source", "Sources", "Target"]
+__all__ = ["STANDARD_NAMES", "Naming", "Source", "Sources", "Target"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.operators.sizing import local_table
 from martwright.operators.stacking import union_all
 from martwright.sources.catalog import qualified
+from martwright.sources.naming import STANDARD_NAMES, Naming
 from martwright.sources.schemas import CRITICAL_VIEWS, SOURCE_VIEWS
 from martwright.sources.tables import as_namespace
 
@@ -123,15 +124,16 @@ def registration_report(spark: SparkSession, registrations: list[Registration])
     return report.join(union_all(sizes), "source_table", "left")
 
 
-def register_source_views(spark: SparkSession, source: str) -> DataFrame:
+def register_source_views(spark: SparkSession, source: str, naming: Naming = STANDARD_NAMES) -> DataFrame:
     """Register the sources of a namespace or folder and list the views, with their widths and row counts."""
-    report = registration_report(spark, register_sources(spark, as_namespace(spark, source)))
+    report = registration_report(spark, register_sources(spark, as_namespace(spark, source, naming), naming.views))
     return report.filter(F.col("status") == Status.REGISTERED.value).select(
         "source_table", "view_name", "critical", "column_count", "row_count"
     )
 
 
-def source_status(spark: SparkSession, source: str) -> DataFrame:
+def source_status(spark: SparkSession, source: str, naming: Naming = STANDARD_NAMES) -> DataFrame:
     """Register what can be read, and show for every allowed or listed table what became of it."""
-    report = registration_report(spark, register_sources(spark, as_namespace(spark, source), probe=True))
+    registrations = register_sources(spark, as_namespace(spark, source, naming), naming.views, probe=True)
+    report = registration_report(spark, registrations)
     return report.select("source_table", "status", "row_count", "critical_missing", "error")

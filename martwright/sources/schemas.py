@@ -26,6 +26,10 @@ SOURCE_SCHEMAS = {
     "sales_shipper_line": "shipper_key string, release_key string",
 }
 
+SOURCE_COLUMNS = {
+    table: tuple(column.split()[0] for column in schema.split(", ")) for table, schema in SOURCE_SCHEMAS.items()
+}
+
 # The columns that date the versions of a row. The load keeps all versions and so does without them.
 VERSION_COLUMNS = ("update_date", "effective_date")
 

@@ -7,39 +7,44 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.catalog import create_file_table, qualified, scratch_namespace
+from martwright.sources.naming import STANDARD_NAMES, Naming
 from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS
 
 
 class Sources:
     """The source tables by name, each opened when a job first asks for it."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open = cache(open_table)
+    def __init__(self, open_table: Callable[[str], DataFrame], naming: Naming = STANDARD_NAMES):
+        self._open = cache(lambda table: naming.standardized(table, open_table(table)))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 
     @classmethod
-    def of(cls, spark: SparkSession, source: "Source") -> "Sources":
+    def of(cls, spark: SparkSession, source: "Source", naming: Naming = STANDARD_NAMES) -> "Sources":
         """Accept what jobs take as their source: a folder (any text with a slash), a namespace, or this."""
         if isinstance(source, Sources):
             return source
-        return cls.from_folder(spark, source) if is_folder(source) else cls.from_namespace(spark, source)
+        return (cls.from_folder if is_folder(source) else cls.from_namespace)(spark, source, naming)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
+    def from_folder(cls, spark: SparkSession, folder: str, naming: Naming = STANDARD_NAMES) -> "Sources":
         """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schemas."""
-        return cls(lambda table: spark.read.schema(SOURCE_SCHEMAS[table]).parquet(_path(folder, table)))
+
+        def read(table: str) -> DataFrame:
+            return spark.read.schema(naming.stored_schema(table)).parquet(_path(folder, naming.stored_name(table)))
+
+        return cls(read, naming)
 
     @classmethod
-    def from_namespace(cls, spark: SparkSession, namespace: str) -> "Sources":
+    def from_namespace(cls, spark: SparkSession, namespace: str, naming: Naming = STANDARD_NAMES) -> "Sources":
         """Read catalog tables of any format, with their catalog schemas."""
-        return cls(lambda table: spark.read.table(qualified(namespace, table)))
+        return cls(lambda table: spark.read.table(qualified(namespace, naming.stored_name(table))), naming)
 
     @classmethod
-    def from_views(cls, spark: SparkSession) -> "Sources":
+    def from_views(cls, spark: SparkSession, naming: Naming = STANDARD_NAMES) -> "Sources":
         """Read the session views that ``register_sources`` has made."""
-        return cls(lambda table: spark.read.table(SOURCE_VIEWS[table]))
+        return cls(lambda table: spark.read.table(SOURCE_VIEWS[table]), naming)
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """The same sources with other rows for some tables."""
@@ -53,19 +58,21 @@ def is_folder(source: str) -> bool:
     return "/" in str(source)
 
 
-def as_namespace(spark: SparkSession, source: str) -> str:
+def as_namespace(spark: SparkSession, source: str, naming: Naming = STANDARD_NAMES) -> str:
     """A namespace as it is, or a new one whose external tables are the extracts found in a folder."""
     if not is_folder(source):
         return source
     namespace = scratch_namespace(spark, "extracts")
-    for table, rows in tables_in_folder(spark, source).items():
-        create_file_table(spark, qualified(namespace, table), rows.schema, _absolute(spark, _path(source, table)))
+    for table in tables_in_folder(spark, source, naming):
+        stored = naming.stored_name(table)
+        location = _absolute(spark, _path(source, stored))
+        create_file_table(spark, qualified(namespace, stored), naming.stored_schema(table), location)
     return namespace
 
 
-def tables_in_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def tables_in_folder(spark: SparkSession, folder: str, naming: Naming = STANDARD_NAMES) -> dict[str, DataFrame]:
     """Those of the source tables that ``folder`` holds, by name."""
-    files, found = Sources.from_folder(spark, folder), {}
+    files, found = Sources.from_folder(spark, folder, naming), {}
     for table in SOURCE_SCHEMAS:
         try:
             found[table] = files[table]

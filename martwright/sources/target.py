@@ -30,6 +30,7 @@ from martwright.sources.catalog import (
     sql_literal,
     table_details,
 )
+from martwright.sources.naming import STANDARD_NAMES, Naming
 from martwright.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -49,31 +50,36 @@ class Staged:
 
 @dataclass(frozen=True)
 class Target:
-    """An existing namespace and the format of the tables that are written to it."""
+    """An existing namespace, and the format and names of the tables that are written to it."""
 
     spark: SparkSession
     namespace: str
     table_format: str = "parquet"
+    naming: Naming = STANDARD_NAMES
 
     @classmethod
-    def of(cls, spark: SparkSession, target: "Target | str | None") -> "Target":
+    def of(cls, spark: SparkSession, target: "Target | str | None", naming: Naming = STANDARD_NAMES) -> "Target":
         """Accept what jobs take as their target: a namespace, this, or nothing for a throw-away namespace."""
         if isinstance(target, Target):
             return target
-        return cls.create(spark, target) if target else cls(spark, scratch_namespace(spark, "mart"))
+        if target:
+            return cls.create(spark, target, naming=naming)
+        return cls(spark, scratch_namespace(spark, "mart"), naming=naming)
 
     @classmethod
-    def create(cls, spark: SparkSession, namespace: str, table_format: str = "parquet") -> "Target":
+    def create(
+        cls, spark: SparkSession, namespace: str, table_format: str = "parquet", naming: Naming = STANDARD_NAMES
+    ) -> "Target":
         """The target ``namespace``, which is created if need be."""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified(namespace)}")
-        return cls(spark, namespace, table_format)
+        return cls(spark, namespace, table_format, naming)
 
     @property
     def is_transactional(self) -> bool:
         return self.table_format not in FILE_FORMATS
 
     def name(self, table: str) -> str:
-        return qualified(self.namespace, table)
+        return qualified(self.namespace, self.naming.target_name(table))
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))

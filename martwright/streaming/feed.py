@@ -7,8 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources import Target
-from martwright.sources.schemas import SOURCE_SCHEMAS
+from martwright.sources import STANDARD_NAMES, Naming, Target
 from martwright.workspace import shared_folder, short_lived_scratch
 
 # State that never expires belongs on disk rather than on the executors' heaps.
@@ -34,11 +33,16 @@ class Feed:
     landing: str
     checkpoints: str | None = None
     max_batch_bytes: int = 64 << 30
+    naming: Naming = STANDARD_NAMES
 
     def read(self, table: str) -> DataFrame:
         """The files of one source table as a stream, with its declared schema."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(f"{self.landing}/{table}")
+        rows = (
+            self.spark.readStream.schema(self.naming.stored_schema(table))
+            .option("maxBytesPerTrigger", self.max_batch_bytes)
+            .parquet(f"{self.landing}/{self.naming.stored_name(table)}")
+        )
+        return self.naming.standardized(table, rows)
 
     def catch_up(
         self,
