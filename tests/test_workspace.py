@@ -4,8 +4,6 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
-import pytest
-
 from martwright.workspace import CHECKPOINT_DIR_SETTING, materialize, shared_folder, short_lived_scratch
 
 
@@ -13,28 +11,17 @@ def first_file(rows) -> Path:
     return Path(urlparse(rows.inputFiles()[0]).path)
 
 
-def session_without_the_setting(master: str) -> Mock:
-    spark = Mock()
-    spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
-    spark.sparkContext.master = master
-    return spark
-
-
 def test_results_are_written_to_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(5), "numbers")
     assert first_file(stored).is_relative_to(spark.conf.get(CHECKPOINT_DIR_SETTING))
     assert stored.count() == 5
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
-        shared_folder(session_without_the_setting("yarn"))
-
-
-def test_a_single_machine_gets_a_folder_of_its_own():
-    spark = session_without_the_setting("local[2]")
-    shared_folder(spark)
-    spark.sparkContext.setCheckpointDir.assert_called_once()
+def test_without_that_setting_they_go_to_the_warehouse():
+    spark = Mock()
+    spark.conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    spark.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(spark) == "hdfs:///warehouse/scratch"
 
 
 def test_short_lived_results_are_removed_and_others_stay(spark):
