@@ -1,82 +1,56 @@
 """Connected components by repeated contraction.
 
-Each pass merges every node into the neighbour with the least hash, which removes a constant share of
-the nodes in expectation whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). The passes get cheaper as the graph shrinks, and even a single
-long chain needs only logarithmically many.
+Each pass merges every node into its best neighbour, until no edge is left. Ranking nodes by a fresh
+hash removes a constant share of them in expectation whatever the shape of the graph (Bögeholz, Brand
+and Todor, "In-database connected component analysis", 2020), so even a single long chain needs only
+logarithmically many passes. Ranking them by number has no such bound, but collapses a group that is
+linked to its least member at once; it is used for as long as it at least halves the edges.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.operators.sizing import input_bytes
+from martwright.operators.sizing import joined_on
 from martwright.workspace import materialize
 
-# Stored edges of this size, about half a million, take one task less time than another pass takes to start.
-REMAINDER_BYTES = 4 * 1024 * 1024
-
 
-def connected_components(edges: DataFrame, remainder_bytes: int = REMAINDER_BYTES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph whose integer columns ``a`` and ``b`` are its edges.
 
     The result has ``node`` and ``component``, which is one of the component's nodes. Nodes that are
     only linked to themselves are left out.
     """
-    edges = _stored(edges)
-    merges = []
-    while input_bytes(edges) > remainder_bytes and not edges.isEmpty():
-        merge = materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges")
+    edges, merges, by_number = _stored(edges), [], True
+    remaining = edges.count()
+    while remaining:
+        merge = materialize(_merge_into_neighbours(edges, None if by_number else len(merges)), "merges")
         merges.append(merge)
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, merge)
-        edges = _stored(edges)
+        edges = _stored(_relabel(_relabel(edges, "a", merge, like=edges), "b", merge, like=edges))
+        before, remaining = remaining, edges.count()
+        by_number = by_number and 2 * remaining <= before
 
-    labels = _label_remainder(edges)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _relabel(merge, "component", materialize(labels, "labels"))
+        labels = materialize(_relabel(merge, "component", labels, like=merge), "labels")
     return labels
 
 
 def _stored(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.filter(F.col("a") != F.col("b")).distinct(), "edges")
+    return joined_on(materialize(ordered.filter(F.col("a") != F.col("b")).distinct(), "edges"), "a", "b")
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_into_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
     def priority(end: str) -> Column:
-        return F.xxhash64(F.col(end), F.lit(seed))
+        return F.col(end) if seed is None else F.xxhash64(F.col(end), F.lit(seed))
 
     better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, like: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without one stands for itself."""
     table = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, table, column).withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label what is left once it has passed the size check: link roots, shorten paths, repeat."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        a, b = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+    return lookup(rows, table, column, like=like).withColumn(column, F.coalesce("_label", column)).drop("_label")

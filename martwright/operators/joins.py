@@ -3,8 +3,8 @@
 A shuffle join sends all rows of a key to one task. Adaptive execution can split such a task only on
 the preserved side of an outer join, and only if neither side reuses an earlier partitioning. These
 joins do not depend on that: the rows of a hot key are spread over several salts and its partners on
-the other side are copied to each. The salt comes from the number of the input partition, so it also
-separates identical rows, and a task that is run again after a failure assigns the same salts.
+the other side are copied to each. A row's salt comes from its values and its input partition, never
+from the order of rows, so a task that is run again after a failure assigns the same salts.
 
 The two sides must share no column names besides the keys. The result has the keys of ``rows``.
 """
@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import known
-from martwright.operators.sizing import WAYS, hot_keys, input_bytes, is_small
+from martwright.operators.sizing import WAYS, fits, hot_keys, is_small
+from martwright.workspace import materialize
 
 CODE_LIST_BYTES = 10 * 1024 * 1024
 
 _ROW_SALT, _TABLE_SALT = "_row_salt", "_table_salt"
+# Salts are hashed to tasks, so they must be finer than a task's share for the loads to even out.
+_SALTS_PER_WAY = 4
 
 
 def lookup(
@@ -67,9 +70,9 @@ def lookup_code(
 ) -> DataFrame:
     """:func:`lookup` for a list that does not grow with sales: statuses, types, staff, the calendar.
 
-    It is broadcast while it is under ``CODE_LIST_BYTES``, even if automatic broadcasts are off.
+    It is broadcast while it fits in ``CODE_LIST_BYTES``, even if automatic broadcasts are off.
     """
-    if input_bytes(codes) <= CODE_LIST_BYTES:
+    if fits(codes, CODE_LIST_BYTES):
         return _join(rows, F.broadcast(codes), _names(on), how, condition)
     return lookup(rows, codes, on, how, condition=condition)
 
@@ -90,6 +93,10 @@ class FanOutTable:
     def __init__(self, table: DataFrame, on: str):
         self._table, self._keys = table.filter(known(on)), [on]
         self._hot = hot_keys(self._table, self._keys)
+        if self.has_hot_keys:
+            # Dealing rows in turn parts even equal ones from a single file; storing them pins that order.
+            dealt = _dealt(self._table, self._keys, self._hot, _TABLE_SALT, F.monotonically_increasing_id())
+            self._table = materialize(dealt.withColumn("_matched", F.lit(True)), "dealt")
 
     @property
     def has_hot_keys(self) -> bool:
@@ -100,13 +107,19 @@ class FanOutTable:
         if not self.has_hot_keys:
             return lookup(rows, self._table, self._keys, how, like=like)
         hot_in_rows = hot_keys(rows, self._keys, like)
-        table, rows = _split(self._table.withColumn("_matched", F.lit(True)), rows, self._keys, self._hot, _TABLE_SALT)
+        rows = _copied(rows, self._keys, self._hot, _TABLE_SALT)
         rows = rows.withColumn("_is_copy", F.col(WAYS).isNotNull()).drop(WAYS)
-        joined = _salted_join(rows, table, self._keys, hot_in_rows, how, salts=[_TABLE_SALT])
+        joined = _salted_join(rows, self._table, self._keys, hot_in_rows, how, salts=[_TABLE_SALT])
         # A key that is hot in the table has partners, so a copy of a row that met none is surplus.
         return joined.filter(F.col("_matched") | ~F.col("_is_copy")).drop("_matched", "_is_copy")
 
 
+def row_lot(rows: DataFrame) -> Column:
+    """A number that differs between different rows and between copies in different input partitions."""
+    values = [F.col("`" + name.replace("`", "``") + "`") for name, kind in rows.dtypes if "map<" not in kind]
+    return F.hash(*values).cast("bigint") + F.spark_partition_id()
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -128,24 +141,26 @@ def _salted_join(
     condition: Column | None = None,
     salts: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on ``keys``, on the ``salts`` that both sides already have, and on one more if rows are hot."""
-    if hot_in_rows is not None:
-        rows, table = _split(rows, table, keys, hot_in_rows, _ROW_SALT)
-        table, salts = table.drop(WAYS), [*salts, _ROW_SALT]
-    return _join(rows, table, [*keys, *salts], how, condition).drop(*salts)
+    """Join on ``keys``, on the ``salts`` that both sides already have, and on one more if rows are hot.
 
+    The join is pinned to sort and merge, which can spill: left alone, Spark would broadcast any side
+    whose files are small, however many rows they hold.
+    """
+    if hot_in_rows is not None:
+        rows = _dealt(rows, keys, hot_in_rows, _ROW_SALT, row_lot(rows))
+        table, salts = _copied(table, keys, hot_in_rows, _ROW_SALT).drop(WAYS), [*salts, _ROW_SALT]
+    return _join(rows, table.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
 
-def _split(
-    side: DataFrame, partners: DataFrame, keys: list[str], hot: DataFrame, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key of ``side`` out over its salts, and copy its ``partners`` to each.
 
-    Rows with a null key match nothing, so they are dealt out freely.
-    """
-    side, partners = (_join(rows, F.broadcast(hot), keys, "left") for rows in (side, partners))
-    origin, salts = F.spark_partition_id(), F.coalesce(WAYS, F.lit(1))
+def _dealt(side: DataFrame, keys: list[str], hot: DataFrame, salt: str, lot: Column) -> DataFrame:
+    """Deal the rows of each hot key out over its salts by ``lot``. Null keys match nothing and go anywhere."""
     keyless = reduce(or_, [F.col(key).isNull() for key in keys])
-    return (
-        side.withColumn(salt, F.when(keyless, origin).otherwise(origin % salts)).drop(WAYS),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    ways = F.when(keyless, 2**20).otherwise(F.col(WAYS) * _SALTS_PER_WAY)
+    salted = _join(side, F.broadcast(hot), keys, "left")
+    return salted.withColumn(salt, F.when(ways.isNull(), 0).otherwise(F.pmod(lot, ways).cast("int"))).drop(WAYS)
+
+
+def _copied(partners: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
+    """Copy the partners of each hot key to all of its salts."""
+    salts = F.sequence(F.lit(0), F.coalesce(F.col(WAYS) * _SALTS_PER_WAY, F.lit(1)) - 1)
+    return _join(partners, F.broadcast(hot), keys, "left").withColumn(salt, F.explode(salts))

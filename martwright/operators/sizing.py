@@ -1,10 +1,12 @@
 """Size checks that choose between the plain plan for small inputs and the one that scales."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from math import ceil
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,23 +15,34 @@ from pyspark.sql.types import StructType
 from martwright.workspace import materialize
 
 SAMPLE_SHARE = 0.01
+# A key that was drawn less often may owe that to chance.
+MIN_SAMPLED = 3
+# Repeated rows compress to almost nothing, so each row counts as at least this much.
+MIN_ROW_BYTES = 8
 WAYS = "_ways"
 
+_MAX_FOOTERS = 16
+
+_announced_keys: WeakKeyDictionary[DataFrame, list[tuple[str, ...]]] = WeakKeyDictionary()
 _hot_keys_by_frame: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all tables that ``rows`` reads; a source of unknown size counts as huge."""
+def fits(rows: DataFrame, limit: int) -> bool:
+    """Whether the tables that ``rows`` reads are within ``limit`` bytes, both as stored and by their row count.
+
+    This bounds ``rows`` itself provided that it filters, aggregates or looks up, and does not multiply.
+    A source of unknown size counts as huge. Rows are counted only once the bytes have passed.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    tables = [leaves.apply(position) for position in range(leaves.size())]
+    if sum(int(str(table.computeStats().sizeInBytes())) for table in tables) > limit:
+        return False
+    return sum(_row_count(rows.sparkSession, table) for table in tables) * MIN_ROW_BYTES <= limit
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    This bounds ``rows`` itself provided that it filters, aggregates or looks up, and does not multiply.
-    """
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` :func:`fits` in ``spark.sql.autoBroadcastJoinThreshold``."""
+    return fits(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
@@ -48,29 +61,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None
     keys as shuffle partitions, whatever the data, so they are safe to broadcast. They are estimated
     from a sample, which is enough because they only steer how work is divided and never change a
     result. The sample is drawn from ``like`` if given, a cheaper frame with similarly distributed keys.
-    A frame is sampled once per key, however many joins ask.
+    A frame is sampled once per key, however many joins ask, and once in all for its :func:`joined_on` keys.
     """
     if is_small(rows):
         return None
     sampled = rows if like is None else like
     found = _hot_keys_by_frame.setdefault(sampled, {})
     if tuple(keys) not in found:
-        found[tuple(keys)] = _sample_hot_keys(sampled, keys)
+        wanted = dict.fromkeys([tuple(keys), *_announced_keys.pop(sampled, ())])
+        found.update(_sample_hot_keys(sampled, list(wanted)))
     return found[tuple(keys)]
 
 
-def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    halves = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
-    counts = sample.groupingSets([list(keys), []], *keys).agg(
-        F.count("*").alias("sampled"), F.grouping_id().alias("level")
-    )
-    # Collecting pins the choice: both sides of a join must agree on it, also when tasks are run again.
-    # The grand total sorts first, and every hot key is among the rows that follow it.
-    top = counts.orderBy(F.desc("level"), F.desc("sampled")).take(halves)
-    filled = [(*row[: len(keys)], ceil(row.sampled * halves / top[0].sampled)) for row in top[1:]]
-    hot = [row for row in filled if row[-1] > 1]
-    return local_table(rows.sparkSession, hot, StructType([*sample.schema]).add(WAYS, "integer")) if hot else None
+def joined_on(rows: DataFrame, *keys: str) -> DataFrame:
+    """Announce that ``rows`` will be joined on each of ``keys``, so that one sample can serve them all."""
+    _announced_keys[rows] = [(key,) for key in keys]
+    return rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -78,3 +84,42 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _sample_hot_keys(rows: DataFrame, key_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], DataFrame | None]:
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    sample = rows.select(*columns).sample(SAMPLE_SHARE, seed=0)
+    grouped_by = F.array(*[F.grouping(column) == 0 for column in columns]).alias("_grouped_by")
+    counts = sample.groupingSets([*map(list, key_sets), []], *columns).agg(F.count("*").alias("_sampled"), grouped_by)
+    # Collecting pins the choice: both sides of a join must agree on it, also when tasks are run again.
+    # No count exceeds the grand total, and every hot key is among the rows that follow it.
+    top = counts.filter(F.col("_sampled") >= MIN_SAMPLED).orderBy(F.desc("_sampled")).take(halves * len(key_sets))
+
+    def hot(keys: tuple[str, ...]) -> DataFrame | None:
+        of_keys = [row for row in top if row["_grouped_by"] == [column in keys for column in columns]]
+        filled = [(*(row[key] for key in keys), ceil(row["_sampled"] * halves / top[0]["_sampled"])) for row in of_keys]
+        overfull = [row for row in filled if row[-1] > 1]
+        schema = StructType([sample.schema[key] for key in keys]).add(WAYS, "integer")
+        return local_table(rows.sparkSession, overfull, schema) if overfull else None
+
+    return {keys: hot(keys) for keys in key_sets}
+
+
+def _row_count(spark: SparkSession, table: JavaObject) -> int:
+    """The rows of one leaf of a plan. The footers of a few Parquet files give them without a job."""
+    if table.nodeName() == "LocalRelation":
+        return table.data().size()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    rows = DataFrame(dataset.ofRows(spark._jsparkSession, table), spark)
+    if not table.simpleString(1).lower().endswith(" parquet") or len(files := rows.inputFiles()) > _MAX_FOOTERS:
+        return rows.count()
+    path, input_file, reader = (
+        getattr(spark._jvm, f"org.apache.{name}")
+        for name in ("hadoop.fs.Path", "parquet.hadoop.util.HadoopInputFile", "parquet.hadoop.ParquetFileReader")
+    )
+    uri, settings, total = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration(), 0
+    for file in files:
+        with closing(reader.open(input_file.fromPath(path(uri(file)), settings))) as footer:
+            total += footer.getRecordCount()
+    return total

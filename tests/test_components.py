@@ -3,9 +3,7 @@
 import random
 from collections import defaultdict
 
-import pytest
-
-from martwright.operators.components import REMAINDER_BYTES, connected_components
+from martwright.operators.components import connected_components
 
 
 def graph() -> list[tuple]:
@@ -25,12 +23,15 @@ def merged_sets(edges: list[tuple]) -> set[frozenset]:
     return {nodes for nodes in sets.values() if len(nodes) > 1}
 
 
-@pytest.mark.parametrize("remainder_bytes", [0, 6000, REMAINDER_BYTES], ids=["contracted", "partly", "not"])
-def test_components_are_exact_however_far_the_graph_is_contracted(frame, remainder_bytes):
-    labels = connected_components(frame(graph(), "a int, b int"), remainder_bytes).collect()
+def test_components_are_exact(frame):
+    labels = connected_components(frame(graph(), "a int, b int")).collect()
     members = defaultdict(set)
     for row in labels:
         members[row.component].add(row.node)
     assert set(map(frozenset, members.values())) == merged_sets(graph())
     assert len(labels) == sum(map(len, members.values()))
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_a_graph_without_edges_has_no_components(frame):
+    assert connected_components(frame([(1, 1)], "a int, b int")).select("node", "component").collect() == []

@@ -1,19 +1,23 @@
 """Salted joins give the rows of plain ones, and spread a hot key over several tasks."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators import joins
+from martwright.operators import joins, sizing
 from martwright.operators.joins import fan_out, lookup, lookup_code
 from martwright.operators.latest import latest_rows
-from martwright.operators.sizing import hot_keys
+from martwright.operators.sizing import hot_keys, is_small, joined_on
+from martwright.workspace import materialize
 from tests.comparison import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+MANY_TASKS = 24
+
 
 def keyed(count: int, hot: int | None, seed: int) -> list[tuple]:
     """Rows of which a third have the key ``hot``; others have a null key, and many are copies."""
@@ -25,6 +29,21 @@ def tasks_with(rows: DataFrame, key: int | None) -> int:
     return len({task for found, task in rows.select("key", F.spark_partition_id()).collect() if found == key})
 
 
+def largest_task_over_mean(joined: DataFrame) -> float:
+    rows = dict(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()).values()
+    return max(rows) * MANY_TASKS / sum(rows)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """A session with the default broadcast threshold, in which a third of the rows would be eight tasks' worth."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", MANY_TASKS)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    return session
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("hot", [8, 1000, None], ids=["matched", "unmatched", "null"])
 def test_lookup_equals_a_plain_join(frame, how, hot):
@@ -65,6 +84,29 @@ def test_a_key_that_is_hot_on_the_optional_side_is_joined_in_several_tasks(frame
     assert tasks_with(fan_out(rows, frame(keyed(600, 8, seed=1), "key int, b int"), "key"), 8) >= 3
 
 
+def test_a_hot_key_that_lies_in_one_input_partition_is_still_split(many_tasks):
+    many_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = many_tasks.range(30_000, numPartitions=3).selectExpr("greatest(id, 9999) AS key", "id AS a")
+    assert largest_task_over_mean(lookup(rows, many_tasks.range(30_000).toDF("key"), "key")) < 3
+
+
+def test_millions_of_equal_rows_in_a_small_file_are_split_and_not_broadcast(many_tasks):
+    table = materialize(many_tasks.range(2_000_000, numPartitions=1).selectExpr("7L AS key", "'same' AS b"), "equal")
+    joined = fan_out(many_tasks.range(100).toDF("key"), table, "key", "inner")
+    assert not is_small(table)
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert largest_task_over_mean(joined) < 3
+    assert joined.count() == 2_000_000
+
+
+def test_one_sample_serves_all_announced_keys(frame, monkeypatch):
+    monkeypatch.setattr(sizing, "_sample_hot_keys", sample := Mock(wraps=sizing._sample_hot_keys))
+    rows = joined_on(frame([(max(n, 199), n, max(n, 299)) for n in range(600)], "a int, b int, c int"), "a", "b", "c")
+    assert hot_keys(rows, ["b"]) is None
+    assert hot_keys(rows, ["a"]).collect() + hot_keys(rows, ["c"]).collect() == [(199, 6), (299, 8)]
+    sample.assert_called_once()
+
+
 def test_only_keys_that_would_overfill_a_task_are_hot(frame):
     assert hot_keys(frame(keyed(600, 1000, seed=1), "key int, a int"), ["key"]).collect() == [(1000, 6)]
     assert hot_keys(frame([], "key int"), ["key"]) is None
