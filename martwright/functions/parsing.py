@@ -21,8 +21,8 @@ def is_integer_text(column: Column | str) -> Column:
     return F.regexp_like(column, F.lit(_INTEGER))
 
 
-def key_number(column: Column | str) -> Column:
-    """The 32-bit integer that a key spells, or null, so that a malformed key matches nothing.
+def key_number(column: Column | str, width: str = "int") -> Column:
+    """The integer of type ``width`` that a key spells, or null, so that a malformed key matches nothing.
 
     ``' 7'``, ``'+7'`` and ``'007'`` are 7. Empty text, ``'K-7'``, numbers out of range and also
     ``'7.0'`` are malformed, although an implicit cast without ANSI mode would accept the last.
@@ -32,7 +32,7 @@ def key_number(column: Column | str) -> Column:
     key = value.cast("string")
     # Nearly all keys start with a digit and have no point. They skip the pattern, which costs more than the cast.
     looks_plain = key.between("0", _AFTER_DIGITS) & ~key.contains(".")
-    return F.when(_is_numeric(value) | looks_plain | is_integer_text(key), value.try_cast("int"))
+    return F.when(_is_numeric(value) | looks_plain | is_integer_text(key), value.try_cast(width))
 
 
 def key_block(number: Column | str) -> Column:

@@ -13,7 +13,8 @@ def known(*columns: str) -> Column:
     return reduce(and_, [F.col(column).isNotNull() for column in columns])
 
 
-def is_among(column: str, values: Collection) -> Column:
+def is_among(column: Column | str, values: Collection) -> Column:
     """Like ``isin``, but never null, and ``None`` among the values stands for null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return F.col(column).isNull() | listed if None in values else known(column) & listed
+    column = F.col(column) if isinstance(column, str) else column
+    listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed

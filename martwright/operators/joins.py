@@ -7,6 +7,8 @@ the other side are copied to each. A row's salt comes from its values and its in
 from the order of rows, so a task that is run again after a failure assigns the same salts.
 
 The two sides must share no column names besides the keys. The result has the keys of ``rows``.
+A key that is text on one side and a number on the other is matched, and returned, as the 64-bit integer
+that the text spells; text such as ``N/A`` or ``7.0`` matches nothing. Keys of one kind are compared as they are.
 """
 
 from collections.abc import Sequence
@@ -15,8 +17,9 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from martwright.functions import known
+from martwright.functions import key_number, known
 from martwright.operators.sizing import WAYS, fits, hot_keys, is_small
 from martwright.workspace import materialize
 
@@ -41,6 +44,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``like`` is a cheaper frame whose keys are
     distributed like those of ``rows``, such as the raw source; hot keys are then sought there.
     """
+    rows, table = _comparable(rows, table, on)
     if is_small(table):
         return _join(rows, F.broadcast(table), _names(on), how, condition)
     return shuffle_lookup(rows, table, on, how, condition=condition, like=like)
@@ -56,8 +60,14 @@ def shuffle_lookup(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`lookup` without its broadcast, for a table that may be far larger than the files it is made from."""
-    keys = _names(on)
-    return _salted_join(rows, table, keys, hot_keys(rows, keys, like), how, condition)
+    rows, table = _comparable(rows, table, on)
+    return _salted_join(rows, table, _names(on), hot_keys(rows, _names(on), like), how, condition)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The ``rows`` whose ``key`` is, or with ``anti`` is not, among ``keys``. Null counts as a key like any other."""
+    boxed = F.array(key).alias("_boxed")
+    return lookup(rows.select("*", boxed), keys.select(boxed).distinct(), "_boxed", how).drop("_boxed")
 
 
 def lookup_code(
@@ -72,6 +82,7 @@ def lookup_code(
 
     It is broadcast while it fits in ``CODE_LIST_BYTES``, even if automatic broadcasts are off.
     """
+    rows, codes = _comparable(rows, codes, on)
     if fits(codes, CODE_LIST_BYTES):
         return _join(rows, F.broadcast(codes), _names(on), how, condition)
     return lookup(rows, codes, on, how, condition=condition)
@@ -81,6 +92,7 @@ def fan_out(
     rows: DataFrame, table: DataFrame, on: str, how: str = "left", *, like: DataFrame | None = None
 ) -> DataFrame:
     """A ``left`` or ``inner`` join in which a key may be hot on either side, or on both."""
+    rows, table = _comparable(rows, table, on)
     return FanOutTable(table, on).join(rows, how, like=like)
 
 
@@ -124,6 +136,24 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _comparable(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> list[DataFrame]:
+    sides = [rows, table]
+    for key in _names(on):
+        kinds = [{one.name.lower(): one.dataType for one in side.schema}.get(key.lower()) for side in sides]
+        for text, number in ((0, 1), (1, 0)):
+            if isinstance(kinds[text], StringType) and isinstance(kinds[number], NumericType):
+                sides[text] = sides[text].withColumn(key, key_number(key, "bigint"))
+    return sides
+
+
+def _with_ways(side: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``WAYS`` to the rows of hot keys. Those may have been sampled as text, of which several spell one number."""
+    side, comparable = _comparable(side, hot, keys)
+    if comparable is not hot:
+        comparable = comparable.groupBy(*keys).agg(F.max(WAYS).alias(WAYS))
+    return _join(side, F.broadcast(comparable), keys, "left")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None = None) -> DataFrame:
     partners = {key: f"_partner_{key}" for key in keys}
     clauses = [F.col(key) == F.col(partner) for key, partner in partners.items()]
@@ -156,11 +186,11 @@ def _dealt(side: DataFrame, keys: list[str], hot: DataFrame, salt: str, lot: Col
     """Deal the rows of each hot key out over its salts by ``lot``. Null keys match nothing and go anywhere."""
     keyless = reduce(or_, [F.col(key).isNull() for key in keys])
     ways = F.when(keyless, 2**20).otherwise(F.col(WAYS) * _SALTS_PER_WAY)
-    salted = _join(side, F.broadcast(hot), keys, "left")
-    return salted.withColumn(salt, F.when(ways.isNull(), 0).otherwise(F.pmod(lot, ways).cast("int"))).drop(WAYS)
+    drawn = F.when(ways.isNull(), 0).otherwise(F.pmod(lot, ways).cast("int"))
+    return _with_ways(side, hot, keys).withColumn(salt, drawn).drop(WAYS)
 
 
 def _copied(partners: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
     """Copy the partners of each hot key to all of its salts."""
     salts = F.sequence(F.lit(0), F.coalesce(F.col(WAYS) * _SALTS_PER_WAY, F.lit(1)) - 1)
-    return _join(partners, F.broadcast(hot), keys, "left").withColumn(salt, F.explode(salts))
+    return _with_ways(partners, hot, keys).withColumn(salt, F.explode(salts))
