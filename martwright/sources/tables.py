@@ -1,14 +1,18 @@
 """Access to the twelve source tables, wherever they are kept."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.catalog import create_file_table, qualified, scratch_namespace
 from martwright.sources.naming import STANDARD_NAMES, Naming
 from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS
+from martwright.workspace import path_exists
 
 
 class Sources:
@@ -29,12 +33,8 @@ class Sources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, naming: Naming = STANDARD_NAMES) -> "Sources":
-        """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schemas."""
-
-        def read(table: str) -> DataFrame:
-            return spark.read.schema(naming.stored_schema(table)).parquet(_path(folder, naming.stored_name(table)))
-
-        return cls(read, naming)
+        """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the columns and types that they have."""
+        return cls(lambda table: spark.read.parquet(_path(folder, naming.stored_name(table))), naming)
 
     @classmethod
     def from_namespace(cls, spark: SparkSession, namespace: str, naming: Naming = STANDARD_NAMES) -> "Sources":
@@ -63,23 +63,29 @@ def as_namespace(spark: SparkSession, source: str, naming: Naming = STANDARD_NAM
     if not is_folder(source):
         return source
     namespace = scratch_namespace(spark, "extracts")
-    for table in tables_in_folder(spark, source, naming):
-        stored = naming.stored_name(table)
-        location = _absolute(spark, _path(source, stored))
-        create_file_table(spark, qualified(namespace, stored), naming.stored_schema(table), location)
+
+    def declare(table: str) -> None:
+        location = _absolute(spark, _path(source, naming.stored_name(table)))
+        try:
+            schema = spark.read.parquet(location).schema
+        except (PySparkException, Py4JJavaError):
+            # Damaged files are listed all the same, so that only those who read them fail.
+            schema = naming.stored_schema(table)
+        create_file_table(spark, qualified(namespace, naming.stored_name(table)), schema, location)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(inheritable_thread_target(spark)(declare), _present(spark, source, naming)))
     return namespace
 
 
 def tables_in_folder(spark: SparkSession, folder: str, naming: Naming = STANDARD_NAMES) -> dict[str, DataFrame]:
     """Those of the source tables that ``folder`` holds, by name."""
-    files, found = Sources.from_folder(spark, folder, naming), {}
-    for table in SOURCE_SCHEMAS:
-        try:
-            found[table] = files[table]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    return found
+    files = Sources.from_folder(spark, folder, naming)
+    return {table: files[table] for table in _present(spark, folder, naming)}
+
+
+def _present(spark: SparkSession, folder: str, naming: Naming) -> list[str]:
+    return [table for table in SOURCE_SCHEMAS if path_exists(spark, _path(folder, naming.stored_name(table)))]
 
 
 def _path(folder: str, table: str) -> str:

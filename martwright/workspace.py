@@ -32,6 +32,12 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own part of the shared folder."""
     return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid4().hex}"
