@@ -40,7 +40,7 @@ def upsert_releases(target: Target, batch: DataFrame) -> DataFrame:
         return target.replace(CURRENT_TABLE, newest, partition_by="key_block").drop("key_block")
 
     def stored_in(blocks: list[int]) -> DataFrame:
-        return target.read(CURRENT_TABLE).filter(is_among("key_block", blocks))
+        return target.read_for_update(CURRENT_TABLE).filter(is_among("key_block", blocks))
 
     reached = partition_values(batch.select(block), "key_block")
     stored_dates = stored_in(reached).select("release_key", F.col("update_date").alias("stored_date"))

@@ -14,7 +14,7 @@ _scratch_namespaces: list[str] = []
 def qualified(namespace: str, table: str | None = None) -> str:
     """A quoted SQL name; ``namespace`` is ``database`` or ``catalog.database``."""
     parts = namespace.split(".") + ([table] if table else [])
-    return ".".join(_quoted(part) for part in parts)
+    return ".".join(quoted(part) for part in parts)
 
 
 def sql_literal(value: object) -> str:
@@ -47,10 +47,10 @@ def create_file_table(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Declare existing files as the external table ``name``; dropping it will leave them in place."""
-    columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = ""
     if partition_by:
-        partitions = ", ".join(_quoted(column) for column in partition_by)
+        partitions = ", ".join(quoted(column) for column in partition_by)
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})"
     spark.sql(f"CREATE TABLE {name} ({columns}) USING {file_format} {layout} LOCATION {sql_literal(location)}")
     if partition_by:
@@ -63,5 +63,5 @@ def table_details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in rows}
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

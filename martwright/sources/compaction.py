@@ -19,10 +19,9 @@ def compact(target: Target, table: str, min_files: int = MIN_FILES) -> DataFrame
     """
     if target.is_transactional:
         raise ValueError(f"{target.table_format} tables are compacted by their own maintenance procedures")
-    layout = [column.name for column in target.spark.catalog.listColumns(target.name(table)) if column.isPartition]
-    if len(layout) != 1:
-        raise ValueError(f"{table} is not partitioned by one column; such tables are only ever replaced whole")
-    partition_by, stored = layout[0], target.read(table)
+    if not (partition_by := target.partition_column(table)):
+        raise ValueError(f"{table} is not partitioned by one column; replace it with its own rows instead")
+    stored = target.read_for_update(table)
     small_files = (
         stored.filter(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
         .groupBy(partition_by)

@@ -1,12 +1,11 @@
 """The namespace that holds the mart, and the ways in which its tables change.
 
 Spark's own overwrite of a Parquet table drops the table first, so a reader or a crash during the
-write meets a missing table. Here a replacement is written beside the live rows and the catalog entry
-is then pointed at it. Each table rotates through ``GENERATIONS`` folders, which bounds the storage
-and lets a running reader outlast ``GENERATIONS - 1`` replacements. They lie in a folder of a unique
-name that is made with the table, so a replacement never touches the files of a table that had the same
-name earlier. Formats with transactions of their own, such as Iceberg, are left to do all this
-themselves. A table has one writer at a time.
+write meets a missing table. Here the name that people read is a view. A replacement is written as a new
+table beside the live one, and one catalog call points the view at it, whatever its columns or
+partitions. The tables behind a view rotate through ``GENERATIONS`` folders, which bounds the storage and
+lets a running reader outlast ``GENERATIONS - 1`` replacements. Formats with transactions of their own,
+such as Iceberg, are left to do all this themselves. A table has one writer at a time.
 """
 
 import logging
@@ -21,17 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from martwright.functions import is_among
-from martwright.operators.joins import lookup
+from martwright.operators.joins import having_keys
 from martwright.operators.sizing import local_table
 from martwright.sources.catalog import (
     create_file_table,
     qualified,
+    quoted,
     scratch_namespace,
     sql_literal,
     table_details,
 )
 from martwright.sources.naming import STANDARD_NAMES, Naming
-from martwright.workspace import materialize
+from martwright.workspace import materialize, setting
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,11 @@ FILE_FORMATS = ("parquet", "orc")
 GENERATIONS = 3
 BATCH_COLUMN = "batch_id"
 
+_GENERATION = re.compile(r"(?P<series>\w+__[0-9a-f]{12})_g(?P<number>[0-9]+)")
+
+# Distributes and sorts rows for a partitioned write. By default each partition is gathered into few files.
+Layout = Callable[[DataFrame], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -78,44 +83,70 @@ class Target:
     def is_transactional(self) -> bool:
         return self.table_format not in FILE_FORMATS
 
+    @cached_property
+    def folder(self) -> str:
+        """Where the namespace keeps its files."""
+        return self.spark.catalog.getDatabase(qualified(self.namespace)).locationUri.rstrip("/")
+
     def name(self, table: str) -> str:
         return qualified(self.namespace, self.naming.target_name(table))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        """Whether the table is there. A takeover that stopped after dropping another tool's table is completed."""
+        return self.spark.catalog.tableExists(self.name(table)) or self._adopt_successor(table)
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Raises at once if it is missing."""
-        self.spark.catalog.refreshTable(self.name(table))
+        if self.exists(table):
+            self.spark.catalog.refreshTable(self.name(table))
         return self.spark.read.table(self.name(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table's rows and schema whole, and return the stored table. ``rows`` may read it."""
+    def read_for_update(self, table: str) -> DataFrame:
+        """The table for its writer, after completing any swap of partitions that an earlier run left half done."""
         if self.is_transactional:
-            writer = rows.writeTo(self.name(table)).using(self.table_format)
-            (writer.partitionedBy(F.col(partition_by)) if partition_by else writer).createOrReplace()
-        else:
-            self._stage_files(table, rows, partition_by).publish()
+            return self.read(table)
+        stored = self._stored_as(table)
+        if self.spark.catalog.tableExists(qualified(self.namespace, f"{stored}__pending")):
+            log.warning("completing an interrupted swap of partitions in %s.%s", self.namespace, table)
+            self._swap_in_pending(stored, self.partition_column(table), None)
+        self.spark.catalog.refreshTable(qualified(self.namespace, stored))
+        return self.spark.read.table(qualified(self.namespace, stored))
+
+    def partition_column(self, table: str) -> str | None:
+        """The column by which the table is partitioned, if it is just one."""
+        columns = self.spark.catalog.listColumns(qualified(self.namespace, self._stored_as(table)))
+        partitioned_by = [column.name for column in columns if column.isPartition]
+        return partitioned_by[0] if len(partitioned_by) == 1 else None
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, layout: Layout = None) -> DataFrame:
+        """Replace the table's rows and schema whole, and return the stored table. ``rows`` may read it."""
+        if not self.is_transactional:
+            staged = self._stage_files(table, _laid_out(rows, partition_by, layout), partition_by)
+            staged.publish()
+            return staged.rows
+        writer = _laid_out(rows, partition_by, layout).writeTo(self.name(table)).using(self.table_format)
+        (writer.partitionedBy(F.col(partition_by)) if partition_by else writer).createOrReplace()
         return self.read(table)
 
-    def stage(self, table: str, rows: DataFrame) -> Staged:
+    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None, layout: Layout = None) -> Staged:
         """Do the work of a replacement now and leave the switch to the caller."""
         if not self.is_transactional:
-            return self._stage_files(table, rows, None)
+            return self._stage_files(table, _laid_out(rows, partition_by, layout), partition_by)
         written = materialize(rows, table)
-        return Staged(written, lambda: self.replace(table, written))
+        return Staged(written, lambda: self.replace(table, written, partition_by, layout))
 
     def create_if_missing(self, table: str, schema: StructType | str, partition_by: str | None = None) -> None:
         """Start an empty table, unless the table exists."""
         if not self.exists(table):
             self.replace(table, local_table(self.spark, [], schema), partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Add rows to a partitioned table, which is started with them if it does not exist."""
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None, layout: Layout = None) -> None:
+        """Add rows to a table, which is started with them if it does not exist."""
         if self.exists(table):
-            _by_partition(self._in_stored_order(table, rows), partition_by).write.insertInto(self.name(table))
+            rows = _laid_out(rows, partition_by, layout).select(*self.read_for_update(table).columns)
+            rows.write.insertInto(qualified(self.namespace, self._stored_as(table)))
         else:
-            self.replace(table, rows, partition_by)
+            self.replace(table, rows, partition_by, layout)
 
     def create_batched(self, table: str, schema: StructType) -> None:
         """Start an empty table for :meth:`replace_batch`, unless the table exists."""
@@ -123,98 +154,125 @@ class Target:
 
     def replace_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Store a stream's batch as a partition of its own, so that repeating the batch doubles nothing."""
-        self._overwrite_partitions(table, rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
+        self._overwrite_partitions(self._stored_as(table), rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, emptied: Collection = ()) -> None:
-        """Replace the partitions that ``rows`` has rows for, and empty those named; others stay unwritten.
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, emptied: Collection = (), layout: Layout = None
+    ) -> None:
+        """Replace the partitions that ``rows`` has rows for, and empty any others named; the rest stay unwritten.
 
-        With a file format the partitions are swapped one by one after all new files are written.
+        Spark swaps the partitions of a file table one by one, and a crash can lose one of them. So the
+        rows are first stored as a pending table, from which :meth:`read_for_update` can complete the swap.
         """
-        self._overwrite_partitions(table, _by_partition(rows, partition_by))
-        if not emptied:
-            return
-        nothing = local_table(self.spark, [], self.read(table).schema)
+        schema, stored = self.read_for_update(table).schema, self._stored_as(table)
         if self.is_transactional:
-            nothing.writeTo(self.name(table)).overwrite(is_among(partition_by, emptied))
+            named = is_among(partition_by, {*emptied, *partition_values(rows, partition_by)})
+            _laid_out(rows, partition_by, layout).writeTo(self.name(table)).overwrite(named)
             return
-        nulls = ", ".join("NULL" for _ in nothing.drop(partition_by).columns)
+        pending = self._write_table(f"{stored}__pending", rows, f"{self.folder}/{table}-pending", None)
+        emptied = emptied and set(emptied) - set(partition_values(pending, partition_by))
+        self._swap_in_pending(stored, partition_by, layout)
+        nothing = f"SELECT {', '.join('NULL' for _ in schema[1:])} LIMIT 0"
         for value in emptied:
-            partition = f"{qualified(partition_by)} = {sql_literal(value)}"
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
-
-    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame, key: str, partition_by: str) -> None:
-        """Replace the stored rows whose ``key`` is among the distinct ``keys`` by ``rows``.
-
-        Only partitions that lose or gain a row are rewritten, and if ``keys`` has the partition column
-        no others are read. Both frames are read more than once. Repeating the call changes nothing.
+            partition = f"{quoted(partition_by)} = {sql_literal(value)}"
+            self.spark.sql(f"INSERT OVERWRITE {qualified(self.namespace, stored)} PARTITION ({partition}) {nothing}")
+
+    def replace_keys(
+        self,
+        table: str,
+        keys: DataFrame,
+        rows: DataFrame,
+        key: str,
+        partition_by: str | None = None,
+        layout: Layout = None,
+    ) -> None:
+        """Replace the stored rows whose ``key`` is among ``keys`` by ``rows``, writing as little as possible.
+
+        Only a partition, or an unpartitioned table, that loses a row is rewritten. Elsewhere new rows are
+        appended, so repeating the call writes nothing. If ``keys`` has the partition column, no other
+        partitions are read. Both frames are read more than once.
         """
-        stored = self.read(table)
+        stored = self.read_for_update(table)
         if partition_by in keys.columns:
             stored = stored.filter(is_among(partition_by, partition_values(keys, partition_by)))
-        marked = lookup(stored, keys.select(key, F.lit(True).alias("_replaced")), key)
-        replaced = F.col("_replaced").isNotNull()
-        fates = marked.select(partition_by, replaced.alias("changes"), (~replaced).alias("stays")).unionByName(
-            rows.select(partition_by, F.lit(True).alias("changes"), F.lit(True).alias("stays"))
-        )
-        changed = (
-            fates.groupBy(partition_by)
-            .agg(F.bool_or("changes").alias("changes"), F.bool_or("stays").alias("stays"))
-            .filter("changes")
-            .collect()
-        )
-        if changed:
-            kept = marked.filter(is_among(partition_by, [one[0] for one in changed]) & ~replaced)
-            emptied = [one[0] for one in changed if not one.stays]
-            self.replace_partitions(table, kept.drop("_replaced").unionByName(rows), partition_by, emptied)
-
-    @cached_property
-    def _folder(self) -> str:
-        return self.spark.catalog.getDatabase(qualified(self.namespace)).locationUri.rstrip("/")
-
-    def _in_stored_order(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.spark.read.table(self.name(table)).columns)
-
-    def _overwrite_partitions(self, table: str, rows: DataFrame) -> None:
-        rows = self._in_stored_order(table, rows)
+        old, new = materialize(having_keys(stored, keys, key), "replaced"), rows.select(*stored.columns)
+        partition = F.col(partition_by) if partition_by else F.lit("all")
+        gain = new.withColumn("_gain", F.lit(1)).unionByName(old.withColumn("_gain", F.lit(-1)))
+        changed = gain.groupBy(*stored.columns).agg(F.sum("_gain").alias("_gain")).filter("_gain != 0")
+        least_gain = dict(changed.groupBy(partition).agg(F.min("_gain")).collect())
+
+        if growing := [value for value, least in least_gain.items() if least > 0]:
+            self.append(table, new.exceptAll(old).filter(is_among(partition, growing)), partition_by, layout)
+        if losing := least_gain.keys() - growing:
+            merged = having_keys(stored, keys, key, "anti").unionByName(new).filter(is_among(partition, losing))
+            if partition_by:
+                self.replace_partitions(table, merged, partition_by, losing, layout)
+            else:
+                self.replace(table, merged, layout=layout)
+
+    def _adopt_successor(self, table: str) -> bool:
+        if waiting := self.spark.catalog.tableExists(successor := self.name(f"{table}__successor")):
+            self.spark.sql(f"ALTER VIEW {successor} RENAME TO {self.name(table)}")
+        return waiting
+
+    def _stored_as(self, table: str) -> str:
+        """The table that holds the rows: the one behind the view, unless another tool has made it."""
+        details = {} if self.is_transactional else self._details(table)
+        behind = _GENERATION.search(details.get("View Text", ""))
+        return behind[0] if behind else self.naming.target_name(table)
+
+    def _details(self, table: str) -> dict[str, str]:
+        return table_details(self.spark, self.name(table)) if self.exists(table) else {}
+
+    def _swap_in_pending(self, stored: str, partition_by: str, layout: Layout) -> None:
+        pending = qualified(self.namespace, f"{stored}__pending")
+        self._overwrite_partitions(stored, _laid_out(self.spark.read.table(pending), partition_by, layout))
+        self.spark.sql(f"DROP TABLE {pending}")
+
+    def _overwrite_partitions(self, stored: str, rows: DataFrame) -> None:
+        name = qualified(self.namespace, stored)
+        rows = rows.select(*self.spark.read.table(name).columns)
         if self.is_transactional:
-            rows.writeTo(self.name(table)).overwritePartitions()
-        else:
-            rows.write.insertInto(self.name(table), overwrite=True)
+            rows.writeTo(name).overwritePartitions()
+            return
+        if "partitionoverwritemode=static" in table_details(self.spark, name).get("Storage Properties", "").lower():
+            raise ValueError(f"{name} demands static overwrites, which would delete all its other partitions")
+        with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.insertInto(name, overwrite=True)
+
+    def _write_table(self, stored: str, rows: DataFrame, location: str, partition_by: str | None) -> DataFrame:
+        """Write ``rows`` to a folder that no live table reads, and only then declare them as a table."""
+        name, partitions = qualified(self.namespace, stored), [partition_by] if partition_by else []
+        writer = rows.write.format(self.table_format).partitionBy(*partitions)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").save(location)
+        log.info("rows of %s.%s written to %s", self.namespace, stored, location)
+        create_file_table(self.spark, name, rows.schema, location, self.table_format, partitions)
+        return self.spark.read.table(name)
 
     def _stage_files(self, table: str, rows: DataFrame, partition_by: str | None) -> Staged:
-        spark, name = self.spark, self.name(table)
-        live = table_details(spark, name) if self.exists(table) else {}
-        own = re.search(rf"/({re.escape(table)}-[0-9a-f]{{32}})/g([0-9]+)$", live.get("Location", ""))
-        home, generation = (own[1], (int(own[2]) + 1) % GENERATIONS) if own else (f"{table}-{uuid4().hex}", 0)
-        location = f"{self._folder}/{home}/g{generation}"
-
-        partitions = [partition_by] if partition_by else []
-        writer = (_by_partition(rows, partition_by) if partition_by else rows).write.partitionBy(*partitions)
-        writer.format(self.table_format).option("partitionOverwriteMode", "static").mode("overwrite").save(location)
-        log.info("rows of %s.%s written to %s", self.namespace, table, location)
-
-        same_layout = (
-            own is not None
-            and live["Provider"] == self.table_format
-            and not partition_by
-            and "# Partition Information" not in live
-            and spark.read.table(name).dtypes == rows.dtypes
-        )
+        spark, name, live = self.spark, self.name(table), self._details(table)
+        if behind := _GENERATION.search(live.get("View Text", "")):
+            series, generation = behind["series"], int(behind["number"]) + 1
+            # One of these is about to lose its folder, and a run that stopped may have left the other.
+            for number in [generation - GENERATIONS, generation] if generation >= GENERATIONS else [generation]:
+                spark.sql(f"DROP TABLE IF EXISTS {qualified(self.namespace, f'{series}_g{number}')}")
+        else:
+            # A unique series never touches the files of a table that had the same name earlier.
+            series, generation = f"{table}__{uuid4().hex[:12]}", 0
+        stored, columns = f"{series}_g{generation}", list(map(quoted, rows.columns))
+        written = self._write_table(stored, rows, f"{self.folder}/{series}/g{generation % GENERATIONS}", partition_by)
+        query = f"SELECT {', '.join(columns)} FROM {qualified(self.namespace, stored)}"
 
         def publish() -> None:
-            if same_layout:
-                spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
-            elif not live:
-                create_file_table(spark, name, rows.schema, location, self.table_format, partitions)
+            if not live or live["Type"] == "VIEW":
+                spark.sql(f"{'ALTER' if live else 'CREATE'} VIEW {name} AS {query}")
             else:
-                # The catalog cannot change layout and location at once; the name is vacant between two calls.
-                successor = self.name(f"{table}__successor")
-                spark.sql(f"DROP TABLE IF EXISTS {successor}")
-                create_file_table(spark, successor, rows.schema, location, self.table_format, partitions)
+                # No single call turns another tool's table into a view, so this once the name is briefly vacant.
+                spark.sql(f"CREATE OR REPLACE VIEW {self.name(f'{table}__successor')} AS {query}")
                 spark.sql(f"DROP TABLE {name}")
-                spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+                self._adopt_successor(table)
 
-        return Staged(spark.read.format(self.table_format).schema(rows.schema).load(location), publish)
+        return Staged(written.select(*columns), publish)
 
 
 def partition_values(rows: DataFrame, partition_by: str) -> list:
@@ -222,6 +280,8 @@ def partition_values(rows: DataFrame, partition_by: str) -> list:
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
 
 
-def _by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Gather each partition into few files; adaptive execution splits one that is too large for a task."""
-    return rows.hint("rebalance", partition_by)
+def _laid_out(rows: DataFrame, partition_by: str | None, layout: Layout) -> DataFrame:
+    """Adaptive execution splits a gathered partition that is too large for a task."""
+    if layout:
+        return layout(rows)
+    return rows.hint("rebalance", partition_by) if partition_by else rows

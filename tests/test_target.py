@@ -1,6 +1,7 @@
 """Replacing tables and their partitions."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from unittest.mock import MagicMock
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.sources import Target
 from martwright.sources.target import GENERATIONS
 from tests.comparison import assert_same_rows
+from tests.faults import Stop, losing_partitions_in_a_swap, stopping_before_statement
 
 SCHEMA = "key int, part string"
 
@@ -30,7 +32,8 @@ def test_nothing_of_the_earlier_rows_or_schema_survives(spark, target, frame, ta
     stored = target.replace("t", frame([("x",)], "Label string"))
     assert stored.dtypes == [("Label", "string")]
     assert_same_rows(stored.collect(), [("x",)])
-    assert [table.name for table in spark.catalog.listTables(target.namespace) if not table.isTemporary] == ["t"]
+    assert target.read("t").dtypes == stored.dtypes
+    assert [table.name for table in spark.catalog.listTables(target.namespace) if table.tableType == "VIEW"] == ["t"]
 
 
 def test_a_table_can_be_rebuilt_from_itself_in_bounded_storage(spark, target):
@@ -41,11 +44,12 @@ def test_a_table_can_be_rebuilt_from_itself_in_bounded_storage(spark, target):
         folders.add(stored.inputFiles()[0].rsplit("/", 1)[0])
     assert numbers(stored) == [GENERATIONS + 2 + n for n in range(3)]
     assert len(folders) == GENERATIONS
+    assert sum(not table.isTemporary for table in spark.catalog.listTables(target.namespace)) == 1 + GENERATIONS
 
 
 def test_a_table_that_was_renamed_keeps_its_files(spark, target):
     target.replace("t", spark.range(3))
-    spark.sql(f"ALTER TABLE {target.name('t')} RENAME TO {target.name('backup')}")
+    spark.sql(f"ALTER VIEW {target.name('t')} RENAME TO {target.name('backup')}")
     for _ in range(GENERATIONS):
         target.replace("t", spark.range(10, 12))
     assert numbers(target.read("backup")) == [0, 1, 2]
@@ -90,6 +94,46 @@ def test_a_write_that_fails_half_way_leaves_the_old_rows(spark, target):
     assert numbers(target.read("t")) == [0, 1, 2]
 
 
+@pytest.mark.parametrize(("before", "after"), [("part", "part"), (None, None), ("foreign", "part")])
+def test_a_stop_before_any_catalog_call_leaves_the_old_or_the_new_rows(spark, target, frame, before, after):
+    old, new = [(1, "a")], [(2, "b", "more")]
+    for statement in count():
+        table, successor = f"t{statement}", frame(new, f"{SCHEMA}, added string")
+        if before == "foreign":
+            frame(old, SCHEMA).write.saveAsTable(target.name(table))
+        else:
+            target.replace(table, frame(old, SCHEMA), before)
+        with stopping_before_statement(spark, statement):
+            target.replace(table, successor, after)
+            break
+        seen = target.read(table) if before == "foreign" else spark.newSession().read.table(target.name(table))
+        assert seen.collect() in (old, new)
+        target.replace(table, successor, after)
+        assert target.read(table).collect() == new
+    assert statement >= 3
+
+
+def test_replacing_a_partition_of_another_tools_table_leaves_the_others(spark, target, frame):
+    rows = frame([(1, "a"), (2, "b"), (3, "c")], SCHEMA)
+    rows.write.partitionBy("part").saveAsTable(target.name("t"))
+    target.replace_partitions("t", frame([(5, "b")], SCHEMA), "part")
+    assert_same_rows(target.read("t").collect(), [(1, "a"), (5, "b"), (3, "c")])
+
+    rows.write.partitionBy("part").option("partitionOverwriteMode", "STATIC").saveAsTable(target.name("fixed"))
+    with pytest.raises(ValueError, match="static"):
+        target.replace_partitions("fixed", frame([(5, "b")], SCHEMA), "part")
+    assert numbers(target.read("fixed")) == [1, 2, 3]
+
+
+def test_a_partition_that_is_lost_in_a_swap_comes_back_with_the_next_change(target, frame):
+    target.replace("t", frame([(1, "a"), (2, "a"), (3, "b")], SCHEMA), "part")
+    with losing_partitions_in_a_swap(), pytest.raises(Stop):
+        target.replace_keys("t", frame([(2,)], "key int"), frame([], SCHEMA), "key", "part")
+    assert numbers(target.read("t")) == [3]
+    target.append("t", frame([(4, "a")], SCHEMA), "part")
+    assert numbers(target.read("t")) == [1, 3, 4]
+
+
 def test_only_the_given_partitions_are_rewritten(target, frame):
     target.replace("t", frame([(1, "a"), (2, "b"), (3, "it's/c"), (4, None)], SCHEMA), partition_by="part")
     untouched = files_of(target, "a")
@@ -108,6 +152,16 @@ def test_replacing_keys_moves_adds_and_removes_rows_and_can_be_repeated(target,
     assert files_of(target, "a") == untouched
 
 
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_rows_that_are_only_gained_are_appended_and_a_replay_writes_nothing(target, frame, partition_by):
+    files = [set(target.replace("t", frame([(1, "a"), (None, "a")], SCHEMA), partition_by).inputFiles())]
+    for _ in range(2):
+        target.replace_keys("t", frame([(None,)], "key int"), frame([(None, "a")] * 3, SCHEMA), "key", partition_by)
+        files.append(set(target.read("t").inputFiles()))
+    assert files[0] < files[1] == files[2]
+    assert_same_rows(target.read("t").collect(), [(1, "a"), *[(None, "a")] * 3])
+
+
 def test_a_repeated_batch_replaces_its_rows(spark, target):
     target.create_batched("t", spark.range(0).schema)
     for batch_id, rows in [(0, spark.range(2)), (1, spark.range(5, 9)), (1, spark.range(5, 9))]:
