@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import full_name, item_number, key_number, quantity
@@ -56,8 +56,8 @@ def build_parts(sources: Sources) -> DataFrame:
     )
 
 
-def build_releases(sources: Sources) -> DataFrame:
-    """Each release row, older versions included, with its quantities as numbers or null."""
+def build_releases(sources: Sources, *more: Column | str) -> DataFrame:
+    """Each release row, older versions included, with its quantities as numbers or null, and any ``more`` columns."""
     return sources["sales_release"].select(
         "release_key",
         "ship_date",
@@ -65,6 +65,7 @@ def build_releases(sources: Sources) -> DataFrame:
         "po_line_key",
         quantity("quantity").alias("Quantity_Ordered"),
         quantity("quantity_shipped").alias("Quantity_Shipped"),
+        *more,
     )
 
 
@@ -86,15 +87,16 @@ def salespeople(sources: Sources) -> DataFrame:
 class Dimension(NamedTuple):
     build: Callable[[Sources], DataFrame]
     natural_key: str
+    source: str
 
 
 # The dimensions in load order.
 DIMENSIONS = {
-    "dim_customer": Dimension(build_customers, "customer_key"),
-    "dim_shipper": Dimension(build_shippers, "shipper_key"),
-    "dim_po": Dimension(build_orders, "po_key"),
-    "dim_part": Dimension(build_parts, "part_key"),
-    "dim_release": Dimension(build_releases, "release_key"),
+    "dim_customer": Dimension(build_customers, "customer_key", "customer_address"),
+    "dim_shipper": Dimension(build_shippers, "shipper_key", "sales_shipper"),
+    "dim_po": Dimension(build_orders, "po_key", "sales_po"),
+    "dim_part": Dimension(build_parts, "part_key", "part_master"),
+    "dim_release": Dimension(build_releases, "release_key", "sales_release"),
 }
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions import key_number, known
 from martwright.operators.joins import FanOutTable, fan_out
-from martwright.operators.sizing import is_small
+from martwright.operators.ranges import in_time_ranges
+from martwright.operators.sizing import joined_on
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
 from martwright.sources import Source, Sources, Target
+from martwright.sources.target import Layout
 from martwright.workspace import materialize
 
 FACT_TABLE = "fact_sales_release"
@@ -56,12 +58,12 @@ class FactLookups:
         lines = materialize(_line_combinations(sources, dimensions), "fact-lines")
         return cls(FanOutTable(lines, "line_id"), FanOutTable(shipments, "release_id"), sources["fiscal_period"])
 
-    def enrich(self, releases: DataFrame) -> DataFrame:
-        """The fact rows of rows of the release dimension. A release that matches no line has none."""
+    def enrich(self, releases: DataFrame, *more: str) -> DataFrame:
+        """The fact rows, with any ``more`` columns, of rows of the release dimension; none if no line matches."""
         keyed = releases.withColumns({"release_id": key_number("release_key"), "line_id": key_number("po_line_key")})
         # A release with very many shipments makes its line hot, which the releases alone would not show.
         like = None if self.shipments.has_hot_keys else keyed
-        rows = self.lines.join(self.shipments.join(keyed), "inner", like=like)
+        rows = self.lines.join(self.shipments.join(joined_on(keyed, "release_id", "line_id")), "inner", like=like)
         derived = {
             "Quantity_Remaining": F.col("Quantity_Ordered") - F.col("Quantity_Shipped"),
             "amount": F.col("Quantity_Ordered") * F.col("Price"),
@@ -70,7 +72,7 @@ class FactLookups:
             "Quarter": F.col("quarter"),
         }
         rows = join_periods(rows, self.fiscal_period, "ship_date")
-        return rows.select(*[derived[name].alias(name) if name in derived else name for name in FACT_COLUMNS])
+        return rows.select(*[derived[name].alias(name) if name in derived else name for name in FACT_COLUMNS], *more)
 
 
 def _line_combinations(sources: Sources, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,24 +80,21 @@ def _line_combinations(sources: Sources, dimensions: Mapping[str, DataFrame]) ->
     line_id = key_number("po_line_key").alias("line_id")
     order_id = key_number("po_key").alias("order_id")
     part_id = key_number("part_key").alias("part_id")
-    lines = sources["sales_po_line"].select(line_id, order_id, part_id)
+    lines = joined_on(sources["sales_po_line"].select(line_id, order_id, part_id), "line_id", "order_id", "part_id")
 
     # The order dimension lacks the customer, so the source orders supply the link to it.
     buyers = sources["sales_po"].select(order_id, F.col("customer_address_no").alias("buyer"))
     customers = dimensions["dim_customer"].select(
         F.col("customer_key").alias("buyer"), F.col("customer_key").alias("customer_address_no")
     )
+    # Customers meet the orders, which are far fewer to shuffle than their lines.
+    buyers = materialize(fan_out(buyers, customers, "buyer").drop("buyer"), "order-customers")
     prices = sources["sales_price"].select(line_id, F.col("price").alias("Price"))
 
     # The joins that multiply most come last.
     rows = fan_out(lines, dimensions["dim_part"].select(part_id, "part_key"), "part_id")
     rows = fan_out(rows, dimensions["dim_po"].select(order_id, "po_key"), "order_id", like=lines)
-    if is_small(customers):
-        rows = fan_out(fan_out(rows, buyers, "order_id", like=lines), customers, "buyer")
-    else:
-        # Customers that cannot be broadcast meet the orders, which are far fewer to shuffle than their lines.
-        buyers = materialize(fan_out(buyers, customers, "buyer").drop("buyer"), "order-customers")
-        rows = fan_out(rows, buyers, "order_id", like=lines)
+    rows = fan_out(rows, buyers, "order_id", like=lines)
     rows = fan_out(rows, prices, "line_id", like=lines)
     return rows.select("line_id", "po_key", "part_key", "customer_address_no", "Price")
 
@@ -113,20 +112,26 @@ def derive_dimensions(sources: Sources) -> dict[str, DataFrame]:
     return dimensions | {"dim_shipper": materialize(shipments, "shipments")}
 
 
-def in_ship_date_order(fact: DataFrame) -> DataFrame:
-    """Sort by ship date, nulls first, so that readers of a date range can skip most files.
+def fact_storage(target: Target, releases: DataFrame, by_period: bool = False) -> tuple[str | None, Layout]:
+    """The partition column and the layout for a whole new fact of ``releases``.
 
-    The ranges also go by input partition, which lets one very frequent date span several tasks. Within
-    a range the date alone decides, so Spark can use its radix sort and never compares whole rows.
+    Rows are in ship-date order, nulls first, so that readers of a date range can skip most files. A fact
+    that has been divided by period for its upkeep stays so.
     """
-    ranges = fact.withColumn("_origin", F.spark_partition_id()).repartitionByRange("ship_date", "_origin")
-    return ranges.drop("_origin").sortWithinPartitions("ship_date")
+    by_period = by_period or target.exists(FACT_TABLE) and target.partition_column(FACT_TABLE) == "Period"
 
+    def in_ship_date_order(fact: DataFrame) -> DataFrame:
+        ranges = in_time_ranges(fact, "ship_date", like=releases)
+        return ranges.sortWithinPartitions(["Period", "ship_date"] if by_period else ["ship_date"])
 
-def load_fact(sources: Sources, target: Target) -> DataFrame:
+    return "Period" if by_period else None, in_ship_date_order
+
+
+def load_fact(sources: Sources, target: Target, by_period: bool = False) -> DataFrame:
     """Replace the fact from the stored dimensions. Nothing is written if one of them is missing."""
     dimensions = {table: target.read(table) for table in DIMENSIONS}
-    return target.replace(FACT_TABLE, in_ship_date_order(build_fact(sources, dimensions)))
+    storage = fact_storage(target, dimensions["dim_release"], by_period)
+    return target.replace(FACT_TABLE, build_fact(sources, dimensions), *storage)
 
 
 def fact_sales_release(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The full load: register the sources, replace the dimensions, replace the fact.
 
-Every stage replaces its tables whole and the first failure ends the load. A table is either its old
-or its new self at every moment, so a load that stopped is restarted simply by running it again.
+Every stage replaces its tables whole and the first failure ends the load. A table that a load has
+stored is either its old or its new self at every moment, so a load that stopped is simply run again.
 """
 
 import logging
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.stacking import union_all
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions, stage_dimensions
-from martwright.plans.fact import FACT_TABLE, build_fact, in_ship_date_order, load_fact
+from martwright.plans.fact import FACT_TABLE, build_fact, fact_storage, load_fact
 from martwright.sources import STANDARD_NAMES, Naming, Source, Sources, Target
 from martwright.sources.registry import register_sources
 from martwright.sources.schemas import SOURCE_COLUMNS, SOURCE_VIEWS, VERSION_COLUMNS
@@ -36,19 +36,21 @@ def load_mart(
     *,
     strict: bool = False,
     keep_dimensions: bool = False,
+    by_period: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the three stages and return the six stored tables by name, in load order.
 
     ``naming`` gives the names under which the source tables and their columns are stored. With ``strict``
     the load stops before it writes anything unless all of them are there with the columns that it
     reads. With ``keep_dimensions`` it resumes a load of the same sources that stopped in the fact stage.
+    With ``by_period`` the fact is divided by period at once, which else its first refresh does.
     """
     sources = _registered(spark, source_namespace, naming, strict)
     if not keep_dimensions:
         with _stage("dimensions"):
             load_dimensions(sources, target)
     with _stage("fact"):
-        load_fact(sources, target)
+        load_fact(sources, target, by_period)
     return read_mart(target)
 
 
@@ -71,7 +73,7 @@ def publish_mart(
         staged = dict(stage_dimensions(sources, target))
     with _stage("fact"):
         fact = build_fact(sources, {table: written.rows for table, written in staged.items()})
-        staged[FACT_TABLE] = target.stage(FACT_TABLE, in_ship_date_order(fact))
+        staged[FACT_TABLE] = target.stage(FACT_TABLE, fact, *fact_storage(target, staged["dim_release"].rows))
     with _stage("publish"):
         if max_shrink < 1:
             _refuse_shrinkage({table: written.rows for table, written in staged.items()}, target, max_shrink)
