@@ -1,7 +1,7 @@
-"""Keeping the sales fact current without rebuilding it.
+"""Keeping the mart current without loading it again.
 
-These jobs work on a copy of the fact that is partitioned by period, so that a change rewrites only
-the periods that it reaches. ``sources`` always holds everything that has arrived so far.
+These jobs divide the fact by period, if its load has not, so that a change reads and rewrites only the
+periods that it reaches. ``sources`` always holds the source tables as they are now.
 """
 
 from collections.abc import Collection, Mapping
@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among, key_number, total
-from martwright.operators.joins import lookup
+from martwright.operators.joins import having_keys, lookup
 from martwright.operators.sizing import is_small
-from martwright.plans.calendar import with_periods
-from martwright.plans.fact import FACT_COLUMNS, build_fact
+from martwright.operators.stacking import union_all
+from martwright.plans.calendar import join_periods, with_periods
+from martwright.plans.dimensions import DIMENSIONS
+from martwright.plans.fact import FACT_COLUMNS, FACT_TABLE, build_fact, fact_storage
 from martwright.sources import Sources, Target
-from martwright.sources.target import partition_values
+from martwright.sources.schemas import SOURCE_COLUMNS
 from martwright.workspace import materialize
 
-PERIOD_FACT_TABLE = "fact_sales_release_by_period"
-
 # How a change travels to the releases, step by step: from a table, by a key, to the table that shares it.
 _ROUTES = (
     ("customer_address", "customer_address_no", "sales_po"),
@@ -36,31 +36,63 @@ REFRESHED_TABLES = (*(table for table, _, _ in _ROUTES), "sales_release")
 
 
 def store_fact_by_period(sources: Sources, target: Target) -> DataFrame:
-    """Build the whole fact and replace the partitioned table with it."""
-    target.replace(PERIOD_FACT_TABLE, build_fact(sources), partition_by="Period")
-    return read_fact_by_period(target)
+    """Replace the fact, divided by period, straight from the sources."""
+    storage = fact_storage(target, sources["sales_release"], by_period=True)
+    return target.replace(FACT_TABLE, build_fact(sources), *storage)
 
 
-def read_fact_by_period(target: Target) -> DataFrame:
-    return target.read(PERIOD_FACT_TABLE).select(*FACT_COLUMNS)
+def divide_fact_by_period(target: Target) -> None:
+    """Rewrite the stored fact by period, unless it is so already."""
+    if target.partition_column(FACT_TABLE) != "Period":
+        fact = target.read(FACT_TABLE)
+        target.replace(FACT_TABLE, fact, *fact_storage(target, fact, by_period=True))
 
 
 def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataFrame]) -> DataFrame:
-    """Bring the stored fact up to date with the rows, by table, that ``sources`` has gained or lost.
+    """Bring the fact, and the dimensions that are stored, up to date with the rows that ``sources`` gained or lost.
 
     The fact has no key, so the unit of change is the release: each one that a changed row reaches has
     all its fact rows rebuilt and swapped in. That also removes the unpriced rows of a line that gets
-    its first price, links releases to an order or shipment that arrives late, and makes a replayed
-    increment harmless. A row that was corrected belongs in ``increment`` in its old and its new form.
+    its first price and links releases to an order or shipment that arrives late. A replayed increment
+    writes nothing. A row that was corrected belongs in ``increment`` in its old and its new form.
     """
     if unknown := increment.keys() - set(REFRESHED_TABLES):
         raise ValueError(f"a refresh cannot follow changes in {sorted(unknown)}, only in {REFRESHED_TABLES}")
     if increment:
-        affected = materialize(_reached_releases(sources, increment).select("release_key").distinct(), "affected")
-        releases = lookup(sources["sales_release"], affected, "release_key", "semi")
-        rebuilt = materialize(_fact_of(sources, releases), "rebuilt")
-        target.replace_keys(PERIOD_FACT_TABLE, affected, rebuilt, "release_key", partition_by="Period")
-    return read_fact_by_period(target)
+        divide_fact_by_period(target)
+        reached = _reached_releases(sources, increment).select("release_key", "ship_date").distinct()
+        reached = materialize(reached, "reached")
+        releases = materialize(having_keys(sources["sales_release"], reached, "release_key"), "releases")
+        # The stored rows of these releases lie in the periods of the ship dates that they have or have lost.
+        ship_dates = reached.unionByName(releases.select(*reached.columns))
+        places = join_periods(ship_dates, sources["fiscal_period"], "ship_date").select("release_key", "Period")
+        places, rebuilt = materialize(places.distinct(), "places"), materialize(_fact_of(sources, releases), "rebuilt")
+        target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", _in_period_order)
+        _refresh_dimensions(sources, target, increment)
+    return target.read(FACT_TABLE)
+
+
+def apply_deletions(sources: Sources, target: Target, deleted: Mapping[str, DataFrame]) -> DataFrame:
+    """Carry deletions through the loaded mart, and return its :func:`mart_totals`. A replay writes nothing.
+
+    ``deleted`` holds, by table, the keys of the rows that ``sources`` no longer has: the table's first
+    column, and for shipper lines both. What pointed to a deleted row stays, unlinked, as after a full load.
+    """
+    lost = dict(deleted)
+    if "sales_release" in lost:
+        # The release dimension is corrected last, so it still knows their ship dates if a run is repeated.
+        gone = having_keys(target.read("dim_release"), lost["sales_release"], "release_key")
+        lost["sales_release"] = materialize(gone.select("release_key", "ship_date"), "deleted")
+    refresh_fact(sources, target, lost)
+    return mart_totals(target)
+
+
+def mart_totals(target: Target) -> DataFrame:
+    """The ``row_count`` of each stored dimension, and that and the ``amount`` of each ``period`` of the fact."""
+    periods = target.read(FACT_TABLE).groupBy(F.lit(FACT_TABLE).alias("table_name"), F.col("Period").alias("period"))
+    rows = F.count("*").alias("row_count")
+    dimensions = union_all(target.read(table).select(F.lit(table).alias("table_name"), rows) for table in DIMENSIONS)
+    return periods.agg(rows, total("amount").alias("amount")).unionByName(dimensions, allowMissingColumns=True)
 
 
 def backfill_periods(sources: Sources, target: Target, periods: Collection[str]) -> DataFrame:
@@ -68,16 +100,15 @@ def backfill_periods(sources: Sources, target: Target, periods: Collection[str])
 
     The files of other periods are not touched. A named period that no longer has rows is emptied.
     """
+    divide_fact_by_period(target)
     calendar = sources["fiscal_period"].filter(F.col("period_display").isin(list(periods)))
     releases = sources["sales_release"]
     in_periods = with_periods(releases, calendar, "ship_date").filter(F.col("period_count") > 0)
-    restated = materialize(
-        _fact_of(sources.replacing(fiscal_period=calendar), in_periods.select(*releases.columns)), "restated"
-    )
-    emptied = set(periods) - set(partition_values(restated, "Period"))
-    target.replace_partitions(PERIOD_FACT_TABLE, restated, "Period", emptied)
+    releases = materialize(in_periods.select(*releases.columns), "releases")
+    restated = _fact_of(sources.replacing(fiscal_period=calendar), releases)
+    target.replace_partitions(FACT_TABLE, restated, "Period", periods, _in_period_order)
     return (
-        read_fact_by_period(target)
+        target.read(FACT_TABLE)
         .groupBy(F.col("Period").alias("period"))
         .agg(
             F.count("*").alias("row_count"),
@@ -107,6 +138,24 @@ def compare_loads(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _in_period_order(fact: DataFrame) -> DataFrame:
+    return fact.hint("rebalance", "Period").sortWithinPartitions("Period", "ship_date")
+
+
+def _refresh_dimensions(sources: Sources, target: Target, increment: Mapping[str, DataFrame]) -> None:
+    """Rebuild, in each stored dimension, the members whose source rows have changed."""
+    for table, dimension in DIMENSIONS.items():
+        source, key = dimension.source, SOURCE_COLUMNS[dimension.source][0]
+        changed = [increment[source]] if source in increment else []
+        if source == "sales_shipper" and "sales_shipper_line" in increment:
+            changed.append(_holding(sources[source], key, _numbers(increment["sales_shipper_line"], key)))
+        if changed and target.exists(table):
+            keys = materialize(union_all(rows.select(key) for rows in changed).distinct(), "members")
+            rebuilt = dimension.build(sources.replacing(**{source: having_keys(sources[source], keys, key)}))
+            stored_key = dimension.natural_key
+            target.replace_keys(table, keys.toDF(stored_key), materialize(rebuilt, "rebuilt"), stored_key)
+
+
 def _reached_releases(sources: Sources, increment: Mapping[str, DataFrame]) -> DataFrame:
     """The release rows that are in ``increment`` or whose fact rows depend on a row that is."""
     reached = dict(increment)
@@ -118,8 +167,7 @@ def _reached_releases(sources: Sources, increment: Mapping[str, DataFrame]) -> D
 
 
 def _fact_of(sources: Sources, releases: DataFrame) -> DataFrame:
-    """The fact rows of some release rows. Lines and shipments are narrowed to them before any other join."""
-    releases = materialize(releases, "releases")
+    """The fact rows of some stored release rows. Lines and shipments are narrowed to them before any join."""
     numbers = {key: _numbers(releases, key) for key in ("po_line_key", "release_key")}
     narrowed = {
         table: materialize(_holding(sources[table], key, numbers[key]), table)

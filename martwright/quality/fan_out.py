@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions import key_number, known, total
 from martwright.operators.joins import lookup
+from martwright.operators.sizing import reusable
 from martwright.plans.calendar import join_periods, with_periods
 from martwright.plans.dimensions import build_customers
 from martwright.plans.fact import FACT_TABLE, fact_sales_release
 from martwright.plans.order_book import OrderBook, amount
 from martwright.sources import Source, Target
 
+DISAGREEMENT_TABLE = "fact_disagreements"
 FACTORS = ("release_rows", "line_rows", "order_rows", "ship_to_rows", "price_rows", "period_rows", "shipper_rows")
 
 
@@ -66,15 +68,20 @@ def fact_overcount_by_period(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def fact_reconciliation(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:
+def fact_reconciliation(
+    spark: SparkSession, source: Source, target: Target | str | None = None, table: str = FACT_TABLE
+) -> DataFrame:
     """Check the stored fact, release by release, against the number of rows that the sources call for.
 
     The numbers come from counting matches, not from the load's joins, so they expose a stale table as
     well as lost or doubled rows. One row per ``finding``: ``agrees``, ``missing``, ``unexpected`` or
-    ``differs``. The mart is loaded first if the target has no fact yet.
+    ``differs``. The releases that do not agree are stored as ``DISAGREEMENT_TABLE``. ``table`` may name
+    another fact, such as the streamed one; the mart's own is loaded first if the target has none yet.
     """
     book, target = OrderBook.of(spark, source), Target.of(spark, target)
-    fact = target.read(FACT_TABLE) if target.exists(FACT_TABLE) else fact_sales_release(spark, book.sources, target)
+    if table == FACT_TABLE and not target.exists(table):
+        fact_sales_release(spark, book.sources, target)
+    fact = target.read(table)
     expected = match_counts(book).select("release_key", F.col("fact_rows").alias("expected"), F.lit(0).alias("stored"))
     per_release = (
         expected.unionByName(fact.select("release_key", F.lit(0).alias("expected"), F.lit(1).alias("stored")))
@@ -87,7 +94,9 @@ def fact_reconciliation(spark: SparkSession, source: Source, target: Target | st
         .when(F.col("expected") == 0, "unexpected")
         .otherwise("differs")
     )
-    return per_release.groupBy(finding.alias("finding")).agg(
+    judged = reusable(per_release.withColumn("finding", finding), "reconciled")
+    target.replace(DISAGREEMENT_TABLE, judged.filter(F.col("finding") != "agrees"))
+    return judged.groupBy("finding").agg(
         F.count("*").alias("release_count"),
         F.sum("expected").alias("expected_rows"),
         F.sum("stored").alias("stored_rows"),

@@ -4,18 +4,19 @@ from datetime import date, datetime
 from decimal import Decimal
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from martwright.definitions import definition
-from martwright.plans.dimensions import DIMENSIONS, load_dimensions
+from martwright.plans.dimensions import DIMENSIONS, build_orders, load_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release, load_fact
 from martwright.plans.load import MART_TABLES, RefusedLoadError, load_mart, publish_mart
-from martwright.quality.fan_out import fact_reconciliation
+from martwright.quality.fan_out import DISAGREEMENT_TABLE, fact_reconciliation
 from martwright.sources import Sources, Target
 from martwright.sources.catalog import qualified
-from martwright.sources.registry import MissingSourcesError
+from martwright.sources.registry import MissingSourcesError, register_source_views
 from martwright.sources.tables import as_namespace
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.extracts import order, release, write_extract
@@ -110,6 +111,42 @@ def test_a_strict_load_writes_nothing_if_a_column_is_missing(spark, awkward, old
     assert replaced(old_mart) == []
 
 
+def test_a_folder_is_read_with_the_columns_that_its_files_have(spark, tmp_path, old_mart):
+    folder = write_extract(tmp_path)
+    pq.write_table(pa.table({"po_line_key": ["1"], "a": [1], "b": [2], "c": [3]}), tmp_path / "sales_price.parquet")
+    assert register_source_views(spark, folder).filter("source_table = 'sales_price'").first().column_count == 4
+    with pytest.raises(RefusedLoadError, match=r"\['sales_price.price'\]"):
+        load_mart(spark, as_namespace(spark, folder), old_mart, strict=True)
+    assert replaced(old_mart) == []
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_text_keys_find_numeric_ones_and_unreadable_text_finds_nothing(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    wide, keys = 2**40, list(map(str, range(24)))
+    pointers = [f" {wide} ", f"+{wide}", "N/A", f"{wide}.0"] * 6
+    folder = write_extract(
+        tmp_path,
+        sales_po=[order(key) for key in keys],
+        sales_po_line=[(key, key, None) for key in keys],
+        sales_release=[release(key, key) for key in keys],
+        erp_user=[(wide, "Ada", "Park")],
+        sales_po_type=[(wide, "Spot")],
+        customer_address=[(wide, "HQ")],
+    )
+    orders = pq.read_table(tmp_path / "sales_po.parquet")
+    for name in ("inside_sales", "po_type_key", "customer_address_no"):
+        orders = orders.drop_columns(name).append_column(name, pa.array(pointers))
+    pq.write_table(orders, tmp_path / "sales_po.parquet")
+
+    sources, readable = Sources.of(spark, folder), {key: int(key) % 4 < 2 for key in keys}
+    labels = [(key, "Ada Park", "Spot") if found else (key, None, None) for key, found in readable.items()]
+    assert_same_rows(build_orders(sources).select("po_key", "Inside_Sales", "po_type").collect(), labels)
+    customers = [(key, wide if found else None) for key, found in readable.items()]
+    assert_same_rows(build_fact(sources).select("po_key", "customer_address_no").collect(), customers)
+
+
 def test_a_cut_off_extract_is_not_published(spark, tmp_path, old_mart):
     folder = write_extract(tmp_path, customer_address=[(1, "HQ")])
     with pytest.raises(RefusedLoadError, match="dim_shipper would shrink from 1 to 0 rows"):
@@ -154,3 +191,5 @@ def test_reconciliation_finds_lost_doubled_and_stray_rows(spark, tmp_path, targe
         fact_reconciliation(spark, folder, target).collect(),
         [("agrees", 1, 1, 1), ("differs", 1, 1, 2), ("missing", 1, 1, 0), ("unexpected", 1, 0, 1)],
     )
+    named = target.read(DISAGREEMENT_TABLE).select("release_key", "finding")
+    assert_same_rows(named.collect(), [("2", "differs"), ("3", "missing"), ("4", "unexpected")])

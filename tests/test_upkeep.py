@@ -8,21 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.definitions import definition
-from martwright.plans.fact import build_fact
+from martwright.plans.fact import FACT_TABLE, build_fact
 from martwright.plans.incremental import (
     REFRESHED_TABLES,
+    apply_deletions,
     backfill_periods,
     compare_loads,
-    read_fact_by_period,
     refresh_fact,
     store_fact_by_period,
 )
+from martwright.plans.load import load_mart, read_mart
 from martwright.plans.part_keys import add_inferred_members, load_master_members
 from martwright.plans.release_grain import EXPORT_TABLE, sales_wide_export
 from martwright.plans.release_versions import upsert_releases
+from martwright.quality.fan_out import fact_reconciliation
 from martwright.quality.releases import CLEAN_TABLE, release_quarantine
 from martwright.sources import Sources
 from martwright.sources.schemas import SOURCE_SCHEMAS
+from martwright.sources.tables import as_namespace
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.extracts import awkward_tables, order, release, write_extract
 
@@ -59,9 +62,46 @@ def test_a_refresh_follows_rows_that_all_tables_gain_and_lose(spark, tmp_path, t
     after = write_extract(tmp_path / "after", **tables | {table: tables[table][:-3] for table in REFRESHED_TABLES})
     changes = {table: tables[table][:3] + tables[table][-3:] for table in REFRESHED_TABLES}
     changed = Sources.of(spark, write_extract(tmp_path / "changes", **changes))
-    store_fact_by_period(Sources.of(spark, write_extract(tmp_path / "before", **before)), target)
+    load_mart(spark, as_namespace(spark, write_extract(tmp_path / "before", **before)), target)
     fact = refresh_fact(Sources.of(spark, after), target, {table: changed[table] for table in changes})
     assert_matches_sql(fact, after, definition("fact_sales_release"))
+    for table, rows in read_mart(target).items():
+        assert_matches_sql(rows, after, definition(table))
+    assert [row.finding for row in fact_reconciliation(spark, after, target).collect()] == ["agrees"]
+
+
+def test_an_increment_reads_only_the_periods_that_it_reaches_and_its_replay_writes_nothing(extract, target):
+    stored = store_fact_by_period(extract(sales_release=[JANUARY, FEBRUARY]), target)
+    # The damage is made up, so that any reading of January would fail.
+    Path(urlparse(*files(stored, "Period = '2024-01'")).path).write_text("not to be read")
+    moved = release("2", "2", ship="2024-03-20")
+    sources, increment = extract(sales_release=[JANUARY, moved]), extract(sales_release=[FEBRUARY, moved])
+    fact = refresh_fact(sources, target, {"sales_release": increment["sales_release"]})
+    assert fact.filter("Period > '2024-01'").select("release_key", "Period").collect() == [("2", "2024-03")]
+    written = set(fact.inputFiles())
+    assert set(refresh_fact(sources, target, {"sales_release": increment["sales_release"]}).inputFiles()) == written
+
+
+def test_deleted_keys_leave_the_mart_and_what_pointed_to_them_stays_unlinked(spark, tmp_path, target, frame):
+    staying = {
+        "sales_po_line": [("1", "1", None), ("2", "1", None)],
+        "sales_shipper_line": [("8", "1")],
+        "sales_po": [order("1")],
+        "fiscal_period": MONTHS,
+    }
+    whole = write_extract(tmp_path / "whole", sales_release=[JANUARY, FEBRUARY], sales_shipper=[("8", 1.0)], **staying)
+    left = write_extract(tmp_path / "left", sales_release=[JANUARY], **staying)
+    orders = load_mart(spark, as_namespace(spark, whole), target)["dim_po"].inputFiles()
+    deleted = {"sales_release": frame([("2",)], "release_key string")}
+    deleted["sales_shipper"] = frame([("8",), ("never there",)], "shipper_key string")
+    for _ in range(2):
+        totals = apply_deletions(Sources.of(spark, left), target, deleted)
+    assert totals.filter("period IS NOT NULL").collect() == [(FACT_TABLE, "2024-01", 1, 0.0)]
+    for table, rows in read_mart(target).items():
+        assert_matches_sql(rows, left, definition(table))
+    assert target.read("dim_po").inputFiles() == orders
+    load_mart(spark, as_namespace(spark, whole), target)
+    assert target.partition_column(FACT_TABLE) == "Period"
 
 
 def test_a_late_row_of_any_table_reaches_its_release(extract, target):
@@ -113,7 +153,7 @@ def test_a_backfill_restates_and_empties_only_the_named_periods(extract, target)
             backfill_periods(sources, target, ["2024-02", "2024-03"]).collect(),
             [(None, False, 1, 0.0, 0.0), ("2024-01", False, 1, 0.0, 0.0), ("2024-02", True, 2, 0.0, 60.0)],
         )
-    assert files(read_fact_by_period(target), others) == untouched
+    assert files(target.read(FACT_TABLE), others) == untouched
 
 
 def test_loads_are_compared_copy_by_copy(extract):
