@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs import JOBS
 from martwright.operators.stacking import union_all
-from martwright.plans.incremental import backfill_periods, compare_loads, refresh_fact, store_fact_by_period
+from martwright.plans.fact import FACT_TABLE
+from martwright.plans.fact_files import MAX_ROWS_PER_FILE, compact_fact
+from martwright.plans.incremental import apply_deletions, backfill_periods, compare_loads, refresh_fact
 from martwright.plans.load import load_mart, row_counts
 from martwright.plans.order_book import SharedSources
 from martwright.plans.release_versions import upsert_releases
@@ -42,7 +44,7 @@ STREAMS = {
 
 DIFF_TABLE = "fact_load_diff"
 
-_CONVERTERS = {date: date.fromisoformat, int: int, float: float}
+_CONVERTERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -95,14 +97,16 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     load = command("load", _load)
     load.add_argument("--strict", action="store_true", help="write nothing if a source or a column is missing")
     load.add_argument("--keep-dimensions", action="store_true", help="resume a load that stopped in the fact stage")
+    load.add_argument("--by-period", action="store_true", help="divide the fact by period, ready for its upkeep")
     run = command("run", _run)
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
     run.add_argument(
         "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="a parameter of a job"
     )
-    command("partition", _partition, lasting=True)
     refresh = command("refresh", _refresh, lasting=True)
     refresh.add_argument("--increment", required=True, help="a folder of <table>.parquet with the changed rows")
+    delete = command("delete", _delete, lasting=True)
+    delete.add_argument("--keys", required=True, help="a folder of <table>.parquet with the keys of deleted rows")
     backfill = command("backfill", _backfill, lasting=True)
     backfill.add_argument("periods", nargs="+", metavar="PERIOD")
     diff = command("diff", _diff, lasting=True, source=None)
@@ -117,6 +121,8 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     compaction = command("compact", _compact, lasting=True, source=None)
     compaction.add_argument("tables", nargs="+", metavar="TABLE")
     compaction.add_argument("--min-files", type=int, default=MIN_FILES, help="small files that call for a rewrite")
+    tidy = command("compact-fact", _compact_fact, lasting=True, source=None)
+    tidy.add_argument("--max-rows", type=int, default=MAX_ROWS_PER_FILE, help="the most rows in a file")
     return parser.parse_args(argv)
 
 
@@ -124,8 +130,8 @@ def _load(spark: SparkSession, target: Target, options: argparse.Namespace) -> D
     """register the sources, then replace the five dimensions and the fact"""
     naming = target.naming
     namespace = as_namespace(spark, options.source, naming)
-    tables = load_mart(spark, namespace, target, naming, strict=options.strict, keep_dimensions=options.keep_dimensions)
-    return row_counts(tables)
+    switches = {name: getattr(options, name) for name in ("strict", "keep_dimensions", "by_period")}
+    return row_counts(load_mart(spark, namespace, target, naming, **switches))
 
 
 def _run(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
@@ -155,18 +161,14 @@ def _run_job(job: str, source: Source, target: Target, options: argparse.Namespa
     return target.replace(job, JOBS[job](target.spark, source, **arguments))
 
 
-def _partition(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
-    """store the fact by period, as refresh and backfill need it"""
-    return store_fact_by_period(_sources(target, options), target)
+def _refresh(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
+    """rebuild the releases and dimension members that changed source rows affect"""
+    return refresh_fact(_sources(target, options), target, _changed_rows(target, options.increment))
 
 
-def _refresh(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
-    """rebuild the releases that changed source rows affect"""
-    found = tables_in_folder(spark, options.increment, target.naming)
-    if not found:
-        raise SystemExit(f"{options.increment} holds no <table>.parquet of a source table")
-    increment = {table: rows for table, rows in found.items() if not rows.isEmpty()}
-    return refresh_fact(_sources(target, options), target, increment)
+def _delete(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
+    """carry deletions at the source through the dimensions and the fact"""
+    return apply_deletions(_sources(target, options), target, _changed_rows(target, options.keys))
 
 
 def _backfill(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
@@ -181,8 +183,7 @@ def _diff(spark: SparkSession, target: Target, options: argparse.Namespace) -> D
 
 def _upsert(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """merge a batch into the table of current releases"""
-    batch = spark.read.schema(target.naming.stored_schema("sales_release")).parquet(options.batch)
-    return upsert_releases(target, target.naming.standardized("sales_release", batch))
+    return upsert_releases(target, target.naming.standardized("sales_release", spark.read.parquet(options.batch)))
 
 
 def _stream(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
@@ -197,9 +198,23 @@ def _stream(spark: SparkSession, target: Target, options: argparse.Namespace) ->
 
 def _compact(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
     """merge the small files of partitioned tables"""
+    if FACT_TABLE in options.tables:
+        raise SystemExit(f"use compact-fact for {FACT_TABLE}, which keeps it in ship-date order")
     return union_all(compact(target, table, options.min_files) for table in options.tables)
 
 
+def _compact_fact(spark: SparkSession, target: Target, options: argparse.Namespace) -> DataFrame:
+    """rewrite the fact's fragmented periods into few files in ship-date order"""
+    return compact_fact(target, options.max_rows)
+
+
+def _changed_rows(target: Target, folder: str) -> dict[str, DataFrame]:
+    found = tables_in_folder(target.spark, folder, target.naming)
+    if not found:
+        raise SystemExit(f"{folder} holds no <table>.parquet of a source table")
+    return {table: rows for table, rows in found.items() if not rows.isEmpty()}
+
+
 def _sources(target: Target, options: argparse.Namespace) -> Sources:
     return Sources.of(target.spark, options.source, target.naming)
 

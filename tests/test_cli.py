@@ -8,7 +8,7 @@ from martwright import cli
 from martwright.definitions import definition
 from martwright.jobs import JOBS
 from martwright.plans import order_book
-from martwright.plans.incremental import PERIOD_FACT_TABLE
+from martwright.plans.fact import FACT_TABLE
 from martwright.sources.catalog import drop_scratch_namespaces, qualified
 from martwright.sources.tables import as_namespace
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -76,18 +76,21 @@ def test_upkeep_refuses_a_catalog_that_forgets_its_tables(awkward, run):
 
 
 @pytest.mark.usefixtures("lasting_catalog")
-def test_the_fact_is_partitioned_refreshed_restated_and_compared(tmp_path, target, run):
+def test_the_fact_is_refreshed_restated_compared_pruned_and_compacted(tmp_path, target, run):
     standing = {"sales_po_line": [("1", None, None)], "fiscal_period": AWKWARD_PERIODS}
     old, new = release("1", ship="2024-06-10"), release("2", ship="2024-07-10")
     before = write_extract(tmp_path / "before", sales_release=[old], **standing)
     after = write_extract(tmp_path / "after", sales_release=[old, new], **standing)
     increment = write_extract(tmp_path / "increment", sales_release=[new])
 
-    target.replace("yesterday", run("partition", "--source", before))
+    run("load", "--by-period", "--source", before)
+    target.replace("yesterday", target.read(FACT_TABLE))
     assert run("refresh", "--source", after, "--increment", increment).count() == 2
     assert [row.row_count for row in run("backfill", "2024-07", "--source", after).collect()] == [1]
-    difference = run("diff", target.name("yesterday"), target.name(PERIOD_FACT_TABLE))
+    difference = run("diff", target.name("yesterday"), target.name(FACT_TABLE))
     assert_same_rows(difference.collect(), [("2024-06", 1, 0, 0), ("2024-07", 0, 1, 0)])
+    run("delete", "--source", before, "--keys", increment)
+    assert run("compact-fact").collect() == [("2024-06", 1, 1, 0.0, 1, 1)]
 
 
 @pytest.mark.usefixtures("lasting_catalog")

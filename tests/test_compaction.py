@@ -1,13 +1,22 @@
 """Compaction merges files, keeps every row and leaves tidy partitions alone."""
 
+from datetime import datetime
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martwright import cli
+from martwright.plans.fact import FACT_TABLE
+from martwright.plans.fact_files import compact_fact
 from martwright.sources import Target, compaction
 from martwright.sources.compaction import compact
 from tests.comparison import assert_same_rows
+from tests.faults import Stop, losing_partitions_in_a_swap
 
 SCHEMA = "key int, part string"
+FACT_SCHEMA = "amount double, ship_date timestamp_ntz, Period string"
 TIDY = [(0, "tidy")]
 BATCH = [(1, "a"), (1, "a"), (None, "a"), (2, None)]
 
@@ -41,3 +50,37 @@ def test_a_table_without_partitions_is_refused(spark, target):
     target.replace("t", spark.range(3))
     with pytest.raises(ValueError, match="not partitioned"):
         compact(target, "t")
+
+
+def shipments(period: str | None, days: list[int]) -> list[tuple]:
+    return [(1.0, datetime(2024, 1, day) if day else None, period) for day in days]
+
+
+def test_the_fact_ends_in_few_bounded_and_ordered_files(target, frame):
+    scattered = shipments("busy", [day % 20 for day in range(57)] + [7] * 28) + shipments(None, [3, 0, 1, 2] * 2)
+    unordered, tidy = shipments("unordered", [2, 1, 0]), shipments("tidy", [0, 1, 1, 2])
+    target.replace(FACT_TABLE, frame(scattered, FACT_SCHEMA), "Period", lambda rows: rows)
+    for rows, order in ((unordered, F.desc("ship_date")), (tidy, F.asc("ship_date"))):
+        one_file = frame(rows, FACT_SCHEMA).coalesce(1).sortWithinPartitions("Period", order)
+        target.append(FACT_TABLE, one_file, "Period", lambda rows: rows)
+    [untouched] = [path for path in target.read(FACT_TABLE).inputFiles() if "=tidy" in path]
+
+    report = {row.period: row for row in compact_fact(target, max_rows_per_file=10).collect()}
+    paths = set(target.read(FACT_TABLE).inputFiles())
+    assert_same_rows(target.read(FACT_TABLE).collect(), scattered + unordered + tidy)
+    assert report["busy"][1:4] == (85, 20, 85.0) and 9 <= report["busy"].files_after <= 18
+    assert report[None].files_after == 1 and untouched in paths
+    for path in paths:
+        dates = pq.ParquetFile(urlparse(path).path).read()["ship_date"].fill_null(datetime.min).to_pylist()
+        assert dates == sorted(dates) and len(dates) <= 10
+    compact_fact(target, max_rows_per_file=10)
+    assert set(target.read(FACT_TABLE).inputFiles()) == paths
+
+
+def test_a_compaction_that_is_stopped_loses_no_row(target, frame):
+    rows = shipments("a", list(range(20)))
+    target.replace(FACT_TABLE, frame(rows, FACT_SCHEMA), "Period", lambda rows: rows)
+    with losing_partitions_in_a_swap(), pytest.raises(Stop):
+        compact_fact(target)
+    assert compact_fact(target).first().files_after == 1
+    assert_same_rows(target.read(FACT_TABLE).collect(), rows)
