@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import total
+from martwright.functions import is_among, total
+from martwright.operators.joins import lookup_code
 from martwright.plans.order_book import parse_releases
 from martwright.sources import Target
-from martwright.streaming.feed import Feed, drop_repeats
+from martwright.sources.target import partition_values
+from martwright.streaming.feed import Feed
+from martwright.workspace import materialize
 
+CHANGE_TABLE = "release_changes"
 ACTIVITY_TABLE = "daily_release_activity"
 
 
 def track_daily_activity(feed: Feed, target: Target) -> DataFrame:
     """Count each change once, on the day on which it was saved however late it lands, and return the table.
 
-    The table has one row per day, so it is simply replaced from the stream's state after each batch.
+    The distinct changes are kept in a table by month. A batch adds those that are new, with copies
+    collapsed before any shuffle, and only the days that it touches are counted again.
     """
     shipped = F.col("quantity_shipped")
     changes = parse_releases(feed.read("sales_release")).select(
@@ -22,21 +27,29 @@ def track_daily_activity(feed: Feed, target: Target) -> DataFrame:
         "update_date",
         F.when(shipped > 0, shipped).alias("shipped"),
         (F.col("quantity_ordered").isNull() | shipped.isNull()).alias("is_unreadable"),
+        F.to_date("update_date").alias("update_day"),
+        F.trunc(F.to_date("update_date"), "month").alias("update_month"),
     )
-    days = (
-        drop_repeats(changes)
-        .groupBy(F.to_date("update_date").alias("update_day"))
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count("shipped").alias("shipped_changes"),
-            total("shipped").alias("quantity_shipped"),
-            F.count_if("is_unreadable").alias("unreadable_changes"),
-        )
-    )
-
-    def write(all_days: DataFrame, batch_id: int) -> None:
-        target.replace(ACTIVITY_TABLE, all_days)
 
-    target.create_if_missing(ACTIVITY_TABLE, days.schema)
-    feed.catch_up(days, write, target, ACTIVITY_TABLE, output_mode="complete")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.distinct(), "arrived", feed.spark)
+        in_months = is_among("update_month", partition_values(arrived, "update_month"))
+        seen = target.read_for_update(CHANGE_TABLE).filter(in_months).hint("merge")
+        target.append(CHANGE_TABLE, arrived.join(seen, ["release_key", "update_date"], "anti"), "update_month")
+        days = materialize(arrived.select("update_day").distinct(), "days")
+        of_days = lookup_code(target.read(CHANGE_TABLE).filter(in_months), days, "update_day", "semi")
+        target.replace_keys(ACTIVITY_TABLE, days, materialize(_per_day(of_days), "activity"), "update_day")
+
+    target.create_if_missing(CHANGE_TABLE, changes.schema, partition_by="update_month")
+    target.create_if_missing(ACTIVITY_TABLE, _per_day(changes).schema)
+    feed.catch_up(changes, write, target, ACTIVITY_TABLE)
     return target.read(ACTIVITY_TABLE)
+
+
+def _per_day(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("update_day").agg(
+        F.count("*").alias("change_count"),
+        F.count("shipped").alias("shipped_changes"),
+        total("shipped").alias("quantity_shipped"),
+        F.count_if("is_unreadable").alias("unreadable_changes"),
+    )

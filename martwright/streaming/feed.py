@@ -4,11 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources import STANDARD_NAMES, Naming, Target
-from martwright.workspace import shared_folder, short_lived_scratch
+from martwright.workspace import path_exists, short_lived_scratch
 
 # State that never expires belongs on disk rather than on the executors' heaps.
 STATE_STORE_DEFAULTS = {
@@ -21,12 +20,16 @@ STATE_STORE_DEFAULTS = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream would start from its first file again, on top of the rows that it has already stored."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Parquet files that land in ``<landing>/<table>/``, and where the jobs that read them keep their progress.
 
     ``checkpoints`` belongs to one target namespace and must last as long as its tables. By default it
-    is a folder named after that namespace in the cluster's shared folder.
+    is a folder beside those tables.
     """
 
     spark: SparkSession
@@ -52,16 +55,21 @@ class Feed:
         job: str,
         output_mode: str = "append",
     ) -> None:
-        """Pass all that has landed since ``job`` last ran to ``write``. An error in a batch is raised here."""
+        """Pass all that has landed since ``job`` last ran to ``write``. An error in a batch is raised here.
+
+        ``job`` is the table that ``write`` fills. If that has rows but no checkpoint, nothing is run.
+        """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(self.spark):
                 write(batch, batch_id)
 
-        checkpoints = self.checkpoints or f"{shared_folder(self.spark)}/streams/{target.namespace}"
+        checkpoint = f"{self.checkpoints or target.folder + '/stream-checkpoints'}/{job}"
+        if target.exists(job) and not path_exists(self.spark, f"{checkpoint}/offsets") and target.read(job).take(1):
+            raise LostCheckpointError(f"{job} has rows, but {checkpoint} does not say which files they came from")
         writer = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{checkpoints}/{job}")
+            .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .foreachBatch(write_batch)
         )
@@ -69,21 +77,6 @@ class Feed:
             writer.start().awaitTermination()
 
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, however far apart its copies arrive.
-
-    Spark's streaming de-duplication shuffles every copy to the one task that holds the row's state.
-    Copies that lie close together are removed before that shuffle, which thins out a flood of them.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates()
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply settings on which the session has no opinion, and take them back afterwards."""

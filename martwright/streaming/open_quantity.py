@@ -3,48 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import known
-from martwright.operators.joins import lookup
+from martwright.functions import is_among, known
+from martwright.operators.joins import having_keys, lookup
 from martwright.operators.latest import latest_rows
 from martwright.plans.order_book import OrderBook, open_quantity, parse_releases
 from martwright.sources import Sources, Target
+from martwright.sources.target import partition_values
 from martwright.streaming.feed import Feed
 from martwright.workspace import materialize
 
 OPEN_RELEASES_TABLE = "open_releases"
-OPEN_RELEASES_SCHEMA = "release_key string, part_key int, due_date timestamp_ntz, open_quantity double"
+OPEN_RELEASES_SCHEMA = "release_key string, part_key int, due_date timestamp_ntz, open_quantity double, part_block int"
 OPEN_QUANTITY_TABLE = "open_quantity_by_part"
 
+# Both tables are partitioned by this remainder of the product's number.
+_PART_BLOCKS = 32
+
 
 def track_open_quantity(feed: Feed, sources: Sources, target: Target) -> DataFrame:
     """Update the open releases and their totals per product after each batch, and return the totals.
 
     The stream's state remembers the latest version of every release, so a stale row changes nothing.
-    Only open releases are stored; the work per batch follows the backlog and not the whole history.
-    Totals are summed afresh from them, since an earliest due date cannot be taken back by subtracting.
+    Only open releases are stored, and a batch rewrites only the blocks of products that it touches. The
+    totals of those products are summed afresh, since an earliest due date cannot be taken back by subtracting.
     """
-    spark = feed.spark
-    lines = OrderBook.of(spark, sources).lines.select("line_id", F.col("part_id").alias("part_key")).dropna()
+    spark, block = feed.spark, F.pmod("part_id", F.lit(_PART_BLOCKS)).alias("part_block")
+    lines = OrderBook.of(spark, sources).lines.filter(known("part_id"))
+    lines = materialize(lines.select("line_id", F.col("part_id").alias("part_key"), block), "lines")
     versions = parse_releases(feed.read("sales_release")).select(
         "release_key", "line_id", "due_date", open_quantity().alias("open_quantity"), "update_date"
     )
 
     def write(touched: DataFrame, batch_id: int) -> None:
-        touched = materialize(touched, "touched", spark)
-        now_open = lookup(touched.filter(known("open_quantity")), lines, "line_id", "inner")
-        untouched = target.read(OPEN_RELEASES_TABLE).join(touched, "release_key", "anti")
-        backlog = target.replace(OPEN_RELEASES_TABLE, untouched.unionByName(now_open.select(*untouched.columns)))
-        target.replace(OPEN_QUANTITY_TABLE, _totals(backlog))
-
-    target.create_if_missing(OPEN_RELEASES_TABLE, OPEN_RELEASES_SCHEMA)
-    target.create_if_missing(OPEN_QUANTITY_TABLE, _totals(target.read(OPEN_RELEASES_TABLE)).schema)
+        touched, backlog = materialize(touched, "touched", spark), target.read_for_update(OPEN_RELEASES_TABLE)
+        now_open = lookup(touched.filter(known("open_quantity")), lines, "line_id", "inner").select(*backlog.columns)
+        was_open = having_keys(backlog, touched, "release_key").withColumn("is_current", F.lit(False))
+        moves = materialize(was_open.unionByName(now_open.withColumn("is_current", F.lit(True))), "moves")
+        now_open = moves.filter("is_current").drop("is_current")
+
+        nearby = backlog.filter(is_among("part_block", partition_values(moves, "part_block")))
+        still_open = having_keys(having_keys(nearby, moves, "part_key"), moves, "release_key", "anti")
+        # The totals come first: once the backlog is changed, a replay could not tell which products a release left.
+        totals = materialize(_totals(still_open.unionByName(now_open)), "totals")
+        target.replace_keys(OPEN_QUANTITY_TABLE, moves, totals, "part_key", "part_block")
+        target.replace_keys(OPEN_RELEASES_TABLE, moves, now_open, "release_key", "part_block")
+
+    target.create_if_missing(OPEN_RELEASES_TABLE, OPEN_RELEASES_SCHEMA, "part_block")
+    target.create_if_missing(OPEN_QUANTITY_TABLE, _totals(target.read(OPEN_RELEASES_TABLE)).schema, "part_block")
     latest = latest_rows(versions, "release_key", "update_date")
     feed.catch_up(latest, write, target, OPEN_QUANTITY_TABLE, output_mode="update")
-    return target.read(OPEN_QUANTITY_TABLE)
+    return target.read(OPEN_QUANTITY_TABLE).drop("part_block")
 
 
 def _totals(backlog: DataFrame) -> DataFrame:
-    return backlog.groupBy("part_key").agg(
+    return backlog.groupBy("part_key", "part_block").agg(
         F.count("*").alias("open_releases"),
         F.sum("open_quantity").alias("open_quantity"),
         F.min("due_date").alias("next_due_date"),

@@ -14,12 +14,15 @@ from martwright.sources import Sources
 from martwright.streaming import Feed
 from martwright.streaming.activity import track_daily_activity
 from martwright.streaming.fact_feed import STANDING_DIMENSIONS, append_fact
+from martwright.streaming.feed import LostCheckpointError
 from martwright.streaming.history_feed import track_release_history
-from martwright.streaming.open_quantity import track_open_quantity
+from martwright.streaming.open_quantity import OPEN_RELEASES_TABLE, track_open_quantity
 from martwright.streaming.reschedules import track_reschedules
 from martwright.streaming.shipment_match import match_shipments
+from martwright.workspace import CHECKPOINT_DIR_SETTING, setting
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.extracts import awkward_tables, release, write_extract, write_table
+from tests.faults import losing_partitions_in_a_swap
 
 # Each stream by the name of the SQL that states its final result.
 STREAMS = {
@@ -80,6 +83,40 @@ def test_a_run_before_anything_has_landed_gives_an_empty_table(spark, awkward, f
     assert job(feed, sources, target).isEmpty()
 
 
+def test_a_stream_resumes_under_another_shared_folder_and_refuses_a_lost_checkpoint(spark, feed, target, tmp_path):
+    for key in "12":
+        match_shipments(land(feed, sales_release=[release(key, shipped="5")], sales_shipper_line=[("9", key)]), target)
+    with (
+        setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
+        setting(spark, CHECKPOINT_DIR_SETTING, str(tmp_path / "next-application")),
+    ):
+        assert sorted(row.release_key for row in match_shipments(feed, target).collect()) == ["1", "2"]
+    with pytest.raises(LostCheckpointError):
+        match_shipments(Feed(spark, feed.landing, str(tmp_path / "lost")), target)
+
+
+@pytest.mark.parametrize("job", [track_reschedules, track_release_history])
+def test_a_partition_that_is_lost_in_a_swap_is_recovered_by_the_replay(feed, target, job):
+    def versions(key: str, *months: int) -> list[tuple]:
+        return [release(key, due=f"2024-05-0{month}", saved=f"2024-0{month}-01") for month in months]
+
+    before = job(land(feed, sales_release=versions("1", 1, 3) + versions("2", 1, 3)), target).collect()
+    with losing_partitions_in_a_swap(), pytest.raises(StreamingQueryException, match="made-up crash"):
+        job(land(feed, sales_release=versions("1", 2)), target)
+    after = job(feed, target).collect()
+    assert len(after) == len(before) + 1
+    assert {row for row in before if row.release_key == "2"} <= set(after)
+
+
+def test_a_batch_of_one_row_leaves_the_other_files_of_the_backlog_alone(spark, feed, target, tmp_path):
+    keys = list(map(str, range(10)))
+    sources = Sources.of(spark, write_extract(tmp_path / "lines", sales_po_line=[(key, None, key) for key in keys]))
+    track_open_quantity(land(feed, sales_release=[release(key, key) for key in keys]), sources, target)
+    files = set(target.read(OPEN_RELEASES_TABLE).inputFiles())
+    track_open_quantity(land(feed, sales_release=[release("3", "3", "7", saved="2024-02-01")]), sources, target)
+    assert len(files) == 10 and len(files - set(target.read(OPEN_RELEASES_TABLE).inputFiles())) == 1
+
+
 def test_a_backlog_of_files_is_worked_off_in_batches_of_bounded_size(spark, feed, target):
     for key in "123":
         land(feed, sales_release=[release(key)])
