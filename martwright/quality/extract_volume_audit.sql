@@ -1,5 +1,7 @@
 WITH every_day AS (
-    SELECT unnest(generate_series(min(update_date)::DATE, max(update_date)::DATE, INTERVAL 1 DAY))::DATE AS update_day
+    SELECT unnest(generate_series(
+        min(update_date)::DATE, greatest(max(update_date)::DATE, DATE '2024-12-31'), INTERVAL 1 DAY
+    ))::DATE AS update_day
     FROM sales_release
 ),
 days AS (

@@ -1,5 +1,7 @@
 """Audits of when release rows were saved: days with too few or too many, and changes to closed periods."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,18 +9,27 @@ from martwright.functions import total
 from martwright.operators.intervals import interval_join
 from martwright.operators.ordered import OrderedGroups, following
 from martwright.plans.order_book import OrderBook
+from martwright.reports import REPORT_DAY
 from martwright.sources import Source, Sources
 
 
-def extract_volume_audit(spark: SparkSession, source: Source, weeks: int = 8, factor: float = 2.0) -> DataFrame:
+def extract_volume_audit(
+    spark: SparkSession,
+    source: Source,
+    weeks: int = 8,
+    factor: float = 2.0,
+    through_day: date = REPORT_DAY - timedelta(days=1),
+) -> DataFrame:
     """Set the release rows saved on each day against the usual number, to notice lost or doubled extracts.
 
     The usual number is the median of the same weekday in the ``weeks`` before. A day is ``missing``
-    without any row, and ``low`` or ``high`` if it is off by ``factor`` or more. The window runs over
-    daily counts, so the calendar bounds its size.
+    without any row, and ``low`` or ``high`` if it is off by ``factor`` or more. Rows are expected at
+    least up to ``through_day``, so the loss of the latest extract shows too. The window runs over daily
+    counts, so the calendar bounds its size.
     """
     saved = Sources.of(spark, source)["sales_release"].groupBy(F.to_date("update_date").alias("update_day")).count()
-    every_day = saved.select(F.explode(F.sequence(F.min("update_day"), F.max("update_day"))).alias("update_day"))
+    last_day = F.greatest(F.max("update_day"), F.lit(through_day))
+    every_day = saved.select(F.explode(F.sequence(F.min("update_day"), last_day)).alias("update_day"))
     same_weekday = Window.partitionBy(F.weekday("update_day")).orderBy("update_day").rowsBetween(-weeks, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
     finding = (

@@ -67,5 +67,13 @@ def test_lost_and_doubled_days_stand_out_and_free_weekends_do_not(spark, tmp_pat
         for day, rows in enumerate(rows_per_day)
         for row in range(rows)
     ]
-    days = sorted(extract_volume_audit(spark, write_extract(tmp_path, sales_release=releases)).collect())
+    folder = write_extract(tmp_path, sales_release=releases)
+    days = sorted(extract_volume_audit(spark, folder, through_day=JANUARY).collect())
     assert [day.finding for day in days[-6:]] == ["unjudged", "unjudged", "usual", "missing", "high", "low"]
+
+
+def test_the_working_days_of_a_lost_last_week_are_missing(spark, tmp_path):
+    releases = [release(str(day), saved=str(JANUARY + timedelta(day))) for day in range(14) if day % 7 < 5]
+    folder = write_extract(tmp_path, sales_release=releases)
+    days = sorted(extract_volume_audit(spark, folder, through_day=date(2024, 1, 21)).collect())
+    assert [day.finding for day in days[-7:]] == ["missing"] * 5 + ["unjudged"] * 2
