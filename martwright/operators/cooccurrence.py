@@ -74,7 +74,7 @@ def _count_pairs(members: DataFrame, block_items: int) -> DataFrame:
     left = blocked.toDF("basket", "item_a", "block_a", "block_b")
     right = blocked.toDF("basket", "item_b", "block_b", "block_a")
     return (
-        left.join(right.hint("shuffle_hash"), ["basket", "block_a", "block_b"])
+        left.join(right.hint("merge"), ["basket", "block_a", "block_b"])
         .filter(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("counted"))

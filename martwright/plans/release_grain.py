@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import item_number, key_number, known
-from martwright.operators.joins import lookup, shuffle_lookup
+from martwright.operators.joins import lookup
 from martwright.operators.ordered import OrderedGroups, last_known
+from martwright.operators.sizing import reusable
 from martwright.plans.dimensions import with_order_labels
 from martwright.plans.order_book import OrderBook, amount
 from martwright.sources import Source, Target
@@ -88,9 +89,9 @@ def _wide_releases(book: OrderBook) -> DataFrame:
         key_number("part_key").alias("part_id"), item_number("part_no", "revision").alias("item_no")
     )
     lines = lookup(book.lines, parts, "part_id", like=book.line_rows)
-    lines = lookup(lines, orders, "order_id", like=book.line_rows)
-    # Each line now carries a copy of its order's note, so the size of the sources no longer bounds the lines.
-    return shuffle_lookup(book.releases, lines, "line_id", "inner", like=book.release_rows).select(
+    releases = reusable(book.with_line(book.releases, lines).drop("due_date", "update_date", "part_id"), "releases")
+    # Notes can be long, so they join last: until then each is moved once per order, not per line or release.
+    return lookup(releases, orders, "order_id").select(
         "release_key",
         F.coalesce(F.date_format(F.to_date("ship_date"), "yyyy-MM"), F.lit("undated")).alias("ship_month"),
         "quantity_ordered",
