@@ -8,8 +8,10 @@ leaves out the pairs within its largest component, since they cannot connect any
 """
 
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,8 @@ from martwright.llm.shingle_sets import Similarity
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup, shuffle_lookup
 
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 1_000_000
+BLOCK_SETS = 2_500
 
 
 def near_duplicate_groups(
@@ -93,7 +96,7 @@ class JaccardJoin:
     def spanning_links(self) -> DataFrame:
         """Enough of the :meth:`links` to connect whatever all of them connect."""
         roles = self._roles
-        blocks = stored(roles.groupBy("family").agg(self._blocks(F.col("size")).alias("blocks")), "blocks")
+        blocks = stored(roles.groupBy("family").agg(self._blocks(F.lit(True)).alias("blocks")), "blocks")
         rounds = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
         dealt = lookup(roles, blocks, "family", "inner").withColumn("round", rounds)
         tile = F.struct("family", "round", F.pmod(F.xxhash64("set_id", "round"), "blocks"))
@@ -112,8 +115,10 @@ class JaccardJoin:
         rest = self._grid(lookup(roles, largest, "family", "inner").withColumn("settled", settled))
         return links.unionByName(self._verified(rest, every_link=False).drop("jaccard"))
 
-    def _blocks(self, shingles: Column) -> Column:
-        return F.ceil(F.sum(shingles) / self._block_shingles)
+    def _blocks(self, among: Column) -> Column:
+        """How many blocks the sets ``among`` a group fill, by their shingles or, if they are small, by their number."""
+        share = F.greatest(F.col("size") / self._block_shingles, F.lit(1 / BLOCK_SETS))
+        return F.ceil(F.sum(F.when(among, share)))
 
     def _grid(self, roles: DataFrame) -> DataFrame:
         """A ``tile`` for every block of probers with every block of members, except that the settled do not meet."""
@@ -123,8 +128,8 @@ class JaccardJoin:
         members = roles.filter(F.size("listed") > 0).withColumn("probes", nothing).withColumn("part", parts)
         sides = probers.unionByName(members)
         shapes = sides.groupBy("family", "part").agg(
-            self._blocks(F.when(probing, F.col("size"))).alias("rows"),
-            self._blocks(F.when(~probing, F.col("size"))).alias("columns"),
+            self._blocks(probing).alias("rows"),
+            self._blocks(~probing).alias("columns"),
         )
         own = F.pmod(F.xxhash64("set_id"), F.when(probing, F.col("rows")).otherwise(F.col("columns")))
         others = F.explode(F.sequence(F.lit(0), F.when(probing, F.col("columns")).otherwise(F.col("rows")) - 1))
@@ -142,31 +147,43 @@ class JaccardJoin:
 
 def _verify(similarity: Similarity, every_link: bool, tile: pa.Table) -> Columns:
     """Compare each set with the smaller ones in the lists that it probes. Groups of rows are bit masks."""
-    columns = ("size", "set_id", "representative", "probes", "listed", "shingles")
-    rows = sorted(zip(*(tile[name].to_numpy() for name in columns), strict=True), key=lambda row: row[:2])
-    sets, members, links = [], defaultdict(int), []
-    leader, connected = list(range(len(rows))), {}
-    for number, (size, set_id, document, probes, listed, shingles) in enumerate(rows):
-        sets.append(frozenset(shingles.tolist()))
-        connected[number], candidates = 1 << number, 0
-        for key in probes.tolist():
-            candidates |= members.get(key, 0)
+    tile = tile.sort_by([("size", "ascending"), ("set_id", "ascending")])
+    sizes, set_ids, documents = (tile[name].to_pylist() for name in ("size", "set_id", "representative"))
+    numbered = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode()
+    sets = np.split(numbered.indices.to_numpy().astype(np.intp), np.cumsum(sizes))
+    in_prober = np.zeros(len(numbered.dictionary), bool)
+    members, connected, links = defaultdict(int), _Connections(len(sizes)), []
+
+    for row, (probes, listed) in enumerate(zip(tile["probes"].to_numpy(), tile["listed"].to_numpy(), strict=True)):
+        candidates = reduce(or_, (members.get(key, 0) for key in probes.tolist()), 0)
+        in_prober[sets[row]] = True
         while candidates:
             other = candidates.bit_length() - 1
             candidates ^= 1 << other
-            other_size = len(sets[other])
-            if not similarity.holds(other_size, size, other_size):
+            if not similarity.holds(sizes[other], sizes[row], sizes[other]):
                 break
-            shared = len(sets[number] & sets[other])
-            if set_id == rows[other][1] or not similarity.holds(shared, size, other_size):
-                continue
-            links.append((*sorted((document, rows[other][2])), shared / (size + other_size - shared)))
-            if not every_link:
-                while leader[other] != other:
-                    leader[other], other = number, leader[other]
-                leader[other] = number
-                connected[number] |= connected.pop(other)
-                candidates &= ~connected[number]
+            shared = int(np.count_nonzero(in_prober[sets[other]]))
+            if similarity.holds(shared, sizes[row], sizes[other]) and set_ids[row] != set_ids[other]:
+                jaccard = shared / (sizes[row] + sizes[other] - shared)
+                links.append((*sorted((documents[row], documents[other])), jaccard))
+                if not every_link:
+                    candidates &= ~connected.join(row, other)
+        in_prober[sets[row]] = False
         for key in listed.tolist():
-            members[key] |= 1 << number
+            members[key] |= 1 << row
     return {name: [link[place] for link in links] for place, name in enumerate(("a", "b", "jaccard"))}
+
+
+class _Connections:
+    """Which rows of a tile the links so far connect."""
+
+    def __init__(self, rows: int):
+        self._leader, self._masks = list(range(rows)), {}
+
+    def join(self, newest: int, other: int) -> int:
+        """Connect the newest row to an earlier one, and return the mask of all rows that it now reaches."""
+        while (above := self._leader[other]) != other:
+            self._leader[other], other = newest, above
+        self._leader[other] = newest
+        self._masks[newest] = self._masks.get(newest, 1 << newest) | self._masks.pop(other, 1 << other)
+        return self._masks[newest]
