@@ -37,6 +37,11 @@ def hot_fingerprints(rows: DataFrame, emit: BatchFunction, schema: str, *summari
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def estimated_count(condition: Column) -> Column:
+    """A summary of a hot key: about how many of all its entries meet ``condition``, and at least two."""
+    return F.ceil((F.count_if(condition) + 2) / SAMPLE_SHARE)
+
+
 def shards_for(rows: DataFrame, weight: Column, per_shard: int) -> int:
     """Enough shards to keep each near ``per_shard`` of the total ``weight``, and to keep the cluster busy."""
     return max(ceil((rows.agg(F.sum(weight)).first()[0] or 0) / per_shard), shuffle_partitions(rows.sparkSession))

@@ -19,10 +19,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions import known
 from martwright.llm.arrays import positions_in
-from martwright.llm.fingerprints import Entries, buckets_for, hot_fingerprints, of_runs, shards_for, sift_fingerprints
+from martwright.llm.fingerprints import (
+    Entries,
+    buckets_for,
+    estimated_count,
+    hot_fingerprints,
+    of_runs,
+    shards_for,
+    sift_fingerprints,
+)
 from martwright.llm.frames import Columns, annotate, stored
 from martwright.llm.shingle_sets import Partition, Similarity
-from martwright.operators.joins import fan_out, shuffle_lookup
+from martwright.operators.joins import fan_out
 
 _BUCKET_SHINGLES = 500_000
 
@@ -59,7 +67,7 @@ def candidate_families(sets: DataFrame, percent: int) -> DataFrame:
     """Who has to be compared with whom among distinct ``sets``, without a row per pair.
 
     A row has ``family``, ``set_id`` and ``size``, the lists that the set ``probes`` and those in which it
-    is ``listed``. Each set probes in one family, named after the least set that it can find, so near
+    is ``listed``. Each set probes in one family, named after the least set that it meets, so near
     copies mostly share one. All members of the lists that are probed in a family are listed in it.
     """
     postings = _postings(sets, percent)
@@ -73,7 +81,11 @@ def candidate_families(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
-    """The subsets and ``deleted`` neighbours that can meet another. A set may leave ``spare`` steps untaken."""
+    """The subsets and ``deleted`` neighbours that can meet another, each with the lengths of its key's two lists.
+
+    A set may leave ``spare`` steps untaken. For a hot key the lengths are estimates, but never so low
+    that a list passes for empty.
+    """
     fields = {"set_id": "bigint", "size": "int", "spare": "int", "segment": "int"}
     fields |= {"indexed": "boolean", "deleted": "boolean"}
 
@@ -92,29 +104,43 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
             "deleted": np.arange(len(subset)) >= len(parts.key),
         }
 
-    def meeting(entries: Entries, starts: np.ndarray, lengths: np.ndarray) -> Columns:
-        indexed, whole = (np.logical_or.reduceat(flags, starts) for flags in (entries["indexed"], ~entries["deleted"]))
-        is_hot = positions_in(hot, entries["key"][starts]) >= 0
-        return of_runs(entries, starts, lengths, is_hot | indexed & whole & (lengths > 1))
+    def priced(entries: Entries, starts: np.ndarray, lengths: np.ndarray) -> Columns:
+        indexed, deleted = entries["indexed"], entries["deleted"]
+        lists = {
+            "wholes": np.add.reduceat(indexed & ~deleted, starts),
+            "neighbours": np.add.reduceat(indexed & deleted, starts),
+            "least": np.minimum.reduceat(entries["set_id"], starts),
+        }
+        in_hot = positions_in(hot["key"], entries["key"][starts])
+        for name, values in lists.items():
+            values[in_hot >= 0] = hot[name][in_hot[in_hot >= 0]]
+        has_both = np.logical_or.reduceat(indexed, starts) & np.logical_or.reduceat(~deleted, starts)
+        meeting = (in_hot >= 0) | has_both & (lengths > 1)
+        of_lists = {name: values[meeting].repeat(lengths[meeting]) for name, values in lists.items()}
+        return {**of_runs(entries, starts, lengths, meeting), **of_lists}
 
     sets = sets.select("set_id", "size", "shingles")
-    hot = hot_fingerprints(sets, signatures, "key bigint")["key"]
     schema = ", ".join(f"{name} {kind}" for name, kind in {"key": "bigint", **fields}.items())
+    hot = hot_fingerprints(
+        sets,
+        signatures,
+        schema,
+        estimated_count(F.col("indexed") & ~F.col("deleted")).alias("wholes"),
+        estimated_count(F.col("indexed") & F.col("deleted")).alias("neighbours"),
+        F.min("set_id").alias("least"),
+    )
     buckets = shards_for(sets, F.col("size"), _BUCKET_SHINGLES)
-    return stored(sift_fingerprints(sets, signatures, fields, hot, buckets, meeting, schema), "postings")
+    schema += ", wholes bigint, neighbours bigint, least bigint"
+    return stored(sift_fingerprints(sets, signatures, fields, hot["key"], buckets, priced, schema), "postings")
 
 
 def _allocate(postings: DataFrame) -> DataFrame:
     """The lists that each set ``probes`` once it has dropped its dearest steps. Steps that find nobody are free."""
     key, deleted = F.col("key"), F.col("deleted")
-    lengths = postings.filter("indexed").groupBy("key").agg(
-        F.count_if(~deleted).alias("wholes"), F.count_if(deleted).alias("neighbours"), F.min("set_id").alias("least")
-    )
     equal = F.when(deleted, 0).otherwise(F.col("wholes") - F.col("indexed").cast("int"))
     one_apart = F.when(deleted, F.col("wholes")).otherwise(F.col("neighbours"))
     segments = (
-        shuffle_lookup(postings, lengths, "key", "inner")
-        .filter(equal + one_apart > 0)
+        postings.filter(equal + one_apart > 0)
         .repartition("set_id")
         .groupBy("set_id", "size", "indexed", "spare", "segment")
         .agg(

@@ -91,7 +91,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair of different sets once, by representatives ``a`` and ``b``, with its ``jaccard``."""
-        return self._verified(self._grid(self._roles.withColumn("settled", F.lit(False))), every_link=True)
+        return self._verified(self._grid(self._roles.withColumn("settled", F.lit(False))), self._roles, every_link=True)
 
     def spanning_links(self) -> DataFrame:
         """Enough of the :meth:`links` to connect whatever all of them connect."""
@@ -100,7 +100,7 @@ class JaccardJoin:
         rounds = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
         dealt = lookup(roles, blocks, "family", "inner").withColumn("round", rounds)
         tile = F.struct("family", "round", F.pmod(F.xxhash64("set_id", "round"), "blocks"))
-        links = stored(self._verified(dealt.withColumn("tile", tile), every_link=False).drop("jaccard"), "links")
+        links = stored(self._verified(dealt.withColumn("tile", tile), roles).drop("jaccard"), "links")
 
         large = blocks.filter(F.col("blocks") > 1)
         if large.isEmpty():
@@ -113,7 +113,7 @@ class JaccardJoin:
         largest = stored(sizes.groupBy("family").agg(F.max_by("component", "sets").alias("largest")), "largest")
         settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
         rest = self._grid(lookup(roles, largest, "family", "inner").withColumn("settled", settled))
-        return links.unionByName(self._verified(rest, every_link=False).drop("jaccard"))
+        return links.unionByName(self._verified(rest, roles).drop("jaccard"))
 
     def _blocks(self, among: Column) -> Column:
         """How many blocks the sets ``among`` a group fill, by their shingles or, if they are small, by their number."""
@@ -137,10 +137,12 @@ class JaccardJoin:
         shaped = lookup(sides, stored(shapes.dropna(), "grids"), ["family", "part"], "inner")
         return shaped.withColumn("other", others).withColumn("tile", F.struct("family", "part", cell))
 
-    def _verified(self, tiled: DataFrame, every_link: bool) -> DataFrame:
+    def _verified(self, tiled: DataFrame, roles: DataFrame, every_link: bool = False) -> DataFrame:
+        """The links within each tile. The tiles are made of the stored ``roles``, and only their sets are moved."""
         rows = tiled.select(F.xxhash64("tile").alias("tile"), "set_id", "probes", "listed")
-        sets = self._sets.select("set_id", "size", "representative", "shingles")
-        tiles = shuffle_lookup(rows, sets, "set_id", "inner", like=self._roles)
+        needed = stored(roles.select("set_id").distinct(), "needed")
+        sets = lookup(self._sets.select("set_id", "size", "representative", "shingles"), needed, "set_id", "semi")
+        tiles = shuffle_lookup(rows, sets, "set_id", "inner", like=roles)
         verify = partial(_verify, self._similarity, every_link)
         return map_groups(tiles, "tile", verify, "a bigint, b bigint, jaccard double")
 
