@@ -136,7 +136,7 @@ def part_price_spread(spark: SparkSession, source: Source) -> DataFrame:
 
 def parts_ordered_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Pairs of products on at least ``min_orders`` common orders; ``lift`` is how often against chance."""
-    lines = OrderBook.of(spark, source).line_rows.select(F.col("order_id").alias("basket"), F.col("part_id").alias("item"))
+    lines = OrderBook.of(spark, source).line_rows.select("order_id", "part_id").toDF("basket", "item")
     members = materialize(lines.dropna().distinct(), "baskets")
     order_counts = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_orders).toDF("part_a", "part_b", "pair_orders")

@@ -1,7 +1,6 @@
 """The sales fact, fed by arriving release rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators.sizing import local_table
 from martwright.plans.dimensions import build_releases
