@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from functools import partial
 from math import ceil
 from weakref import WeakKeyDictionary
 
@@ -110,16 +111,15 @@ def _row_count(spark: SparkSession, table: JavaObject) -> int:
     """The rows of one leaf of a plan. The footers of a few Parquet files give them without a job."""
     if table.nodeName() == "LocalRelation":
         return table.data().size()
-    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    rows = DataFrame(dataset.ofRows(spark._jsparkSession, table), spark)
+    java = partial(getattr, spark._jvm)
+    rows = DataFrame(java("org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, table), spark)
     if not table.simpleString(1).lower().endswith(" parquet") or len(files := rows.inputFiles()) > _MAX_FOOTERS:
         return rows.count()
-    path, input_file, reader = (
-        getattr(spark._jvm, f"org.apache.{name}")
-        for name in ("hadoop.fs.Path", "parquet.hadoop.util.HadoopInputFile", "parquet.hadoop.ParquetFileReader")
-    )
-    uri, settings, total = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration(), 0
+    settings, uri, path = spark._jsc.hadoopConfiguration(), java("java.net.URI"), java("org.apache.hadoop.fs.Path")
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    as_input = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_footer, total = java("org.apache.parquet.hadoop.ParquetFileReader").open, 0
     for file in files:
-        with closing(reader.open(input_file.fromPath(path(uri(file)), settings))) as footer:
+        with closing(open_footer(as_input(path(uri(file)), settings), options)) as footer:
             total += footer.getRecordCount()
     return total

@@ -8,12 +8,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.sources.catalog import create_file_table, qualified, scratch_namespace
 from martwright.sources.naming import STANDARD_NAMES, Naming
 from martwright.sources.schemas import SOURCE_SCHEMAS, SOURCE_VIEWS
 from martwright.workspace import path_exists
 
+_schemas_by_file: dict[tuple[str, int, int], StructType] = {}
+
 
 class Sources:
     """The source tables by name, each opened when a job first asks for it."""
@@ -34,7 +37,7 @@ class Sources:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, naming: Naming = STANDARD_NAMES) -> "Sources":
         """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the columns and types that they have."""
-        return cls(lambda table: spark.read.parquet(_path(folder, naming.stored_name(table))), naming)
+        return cls(lambda table: _read_files(spark, _path(folder, naming.stored_name(table))), naming)
 
     @classmethod
     def from_namespace(cls, spark: SparkSession, namespace: str, naming: Naming = STANDARD_NAMES) -> "Sources":
@@ -67,7 +70,7 @@ def as_namespace(spark: SparkSession, source: str, naming: Naming = STANDARD_NAM
     def declare(table: str) -> None:
         location = _absolute(spark, _path(source, naming.stored_name(table)))
         try:
-            schema = spark.read.parquet(location).schema
+            schema = _read_files(spark, location).schema
         except (PySparkException, Py4JJavaError):
             # Damaged files are listed all the same, so that only those who read them fail.
             schema = naming.stored_schema(table)
@@ -84,6 +87,19 @@ def tables_in_folder(spark: SparkSession, folder: str, naming: Naming = STANDARD
     return {table: files[table] for table in _present(spark, folder, naming)}
 
 
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Finding a schema takes a job, so that of a single file is remembered while its size and time stay the same."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.isFile(location):
+        return spark.read.parquet(path)
+    status = store.getFileStatus(location)
+    file = (status.getPath().toString(), status.getLen(), status.getModificationTime())
+    if file not in _schemas_by_file:
+        _schemas_by_file[file] = spark.read.parquet(path).schema
+    return spark.read.schema(_schemas_by_file[file]).parquet(path)
+
+
 def _present(spark: SparkSession, folder: str, naming: Naming) -> list[str]:
     return [table for table in SOURCE_SCHEMAS if path_exists(spark, _path(folder, naming.stored_name(table)))]
 

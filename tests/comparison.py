@@ -12,16 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martwright.definitions import with_terms
-from martwright.sources.schemas import SOURCE_SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with the source tables of ``folder`` as views."""
+    """An in-process DuckDB connection with the tables of ``folder`` as views."""
     connection = duckdb.connect()
-    for table in SOURCE_SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
