@@ -17,7 +17,6 @@ from martwright.llm.licenses import scan_licenses
 from martwright.llm.shingle_sets import Similarity
 from martwright.llm.substring_dedup import remove_repeats
 from martwright.llm.toxicity import TOXIC_FROM, ToxicityModel
-from martwright.llm.url_examples import starter_examples
 from martwright.llm.url_filter import ALLOW, BLOCK, UrlModel, judge_urls
 from martwright.workspace import scratch_path
 
@@ -78,9 +77,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return with_components(with_shingle_counts(docs, NEAR_COPIES).drop("text"), component_labels(docs, NEAR_COPIES))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page, by ``URL_RULES`` and else by a model fitted on the starter examples."""
-    judged = judge_urls(read_table(spark, folder, "pages"), UrlModel.fit(starter_examples(spark)), URL_RULES)
+def url_verdicts(spark: SparkSession, folder: str, examples: DataFrame) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` and else by a model fitted on the labelled ``examples``."""
+    judged = judge_urls(read_table(spark, folder, "pages"), UrlModel.fit(examples), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

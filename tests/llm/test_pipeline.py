@@ -8,13 +8,13 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from martwright.llm.bpe import BYTE_BPE_FILE, vocabulary_path
-from martwright.llm.url_examples import ALLOWED_TOPICS
 from tests.comparison import assert_same_rows
+from tests.llm.texts import PLAIN_WORDS
 
 
 def essay(words: int, seed: int) -> str:
     """A made-up text of real words, which passes the quality rules."""
-    vocabulary = [*" ".join(ALLOWED_TOPICS).split(), *"a an and as at by for in is it of on or the to was".split()]
+    vocabulary = [*PLAIN_WORDS, *"a an and as at by for in is it of on or the to was".split()]
     return " ".join(random.Random(seed).choices(vocabulary, k=words))
 
 

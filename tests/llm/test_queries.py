@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import definitions, queries
 from tests.comparison import assert_same_rows
-from tests.llm.texts import ODD_TEXTS
+from tests.llm.texts import ODD_TEXTS, labelled_urls
 
 DEFINED = {
     queries.repeated_passages: definitions.REPEATED_PASSAGES_SQL,
@@ -62,9 +62,9 @@ def test_decoding_gives_back_every_text(spark, folder):
     assert_same_rows(decoded.collect(), texts.collect())
 
 
-def test_every_page_is_judged_and_every_document_placed(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    verdicts = dict(queries.url_verdicts(spark, folder).groupBy("verdict").count().collect())
+def test_every_page_is_judged_and_every_document_placed(spark, data_dir, frame):
+    folder, examples = str(data_dir / "sf0.01"), frame(labelled_urls(90, seed=1), "url string, blocked boolean")
+    verdicts = dict(queries.url_verdicts(spark, folder, examples).groupBy("verdict").count().collect())
     assert verdicts["allow"] + verdicts["block"] == queries.read_table(spark, folder, "pages").count()
     places = queries.shard_manifest(spark, folder).select("shard", "slot").distinct()
     assert places.count() == queries.read_table(spark, folder, "documents").count()

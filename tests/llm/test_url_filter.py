@@ -5,17 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm.url_examples import starter_examples
 from martwright.llm.url_filter import UrlModel, judge_urls
+from martwright.operators.sizing import local_table
 from tests.comparison import assert_same_rows, physical_plan
+from tests.llm.texts import labelled_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-HELD_OUT = "pmod(xxhash64(url), 4) = 0"
+EXAMPLES = "url string, blocked boolean"
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> UrlModel:
-    return UrlModel.fit(starter_examples(spark).filter(f"NOT {HELD_OUT}"))
+    return UrlModel.fit(local_table(spark, labelled_urls(900, seed=1), EXAMPLES))
 
 
 def test_hosts_paths_and_the_longest_rule(frame, model):
@@ -50,7 +51,7 @@ def test_of_equally_long_rules_the_longer_host_wins(frame, model):
 
 
 def test_held_out_urls_are_judged_rightly_without_python(spark, model):
-    judged = judge_urls(starter_examples(spark).filter(HELD_OUT), model, {})
+    judged = judge_urls(local_table(spark, labelled_urls(300, seed=2), EXAMPLES), model, {})
     assert judged.agg(F.avg(((F.col("verdict") == "block") == F.col("blocked")).cast("int"))).first()[0] > 0.9
     assert not re.search("Python|Arrow|Exchange|Join", physical_plan(judged))
 

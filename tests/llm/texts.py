@@ -13,6 +13,23 @@ ODD_TEXTS = [
     "İSTANBUL ÄÖÜ Straße ǅ \U0001f600\U0001f600 日本語のテキスト",
     "... --- !!! 123",
 ]
+PLAIN_WORDS = (
+    "harbour boat water keeper winter storm garden family kitchen school library history music theatre council "
+    "station market village river mountain letter window morning evening summer journey teacher doctor bridge forest "
+    "painter story winding quiet yellow early simple common modern gentle carry build follow listen remember travel"
+).split()
+SPAM_WORDS = ["casino", "jackpot", "pills", "warez", "clickbait", "payday"]
+
+
+def labelled_urls(count: int, seed: int) -> list[tuple[str, bool]]:
+    """URLs under a reserved domain. Every third has a spam word in its host or path and is to be blocked."""
+    rng, urls = random.Random(seed), []
+    for number in range(count):
+        words = rng.choices(PLAIN_WORDS, k=3)
+        if number % 3 == 0:
+            words[rng.randrange(3)] = rng.choice(SPAM_WORDS)
+        urls.append(("https://{}-{}.example.org/{}/{}".format(*words, rng.randrange(999)), number % 3 == 0))
+    return urls
 
 
 def prose(words: int, seed: int, vocabulary: int = 5_000) -> str:
