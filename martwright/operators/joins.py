@@ -11,6 +11,7 @@ A key that is text on one side and a number on the other is matched, and returne
 that the text spells; text such as ``N/A`` or ``7.0`` matches nothing. Keys of one kind are compared as they are.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
@@ -126,10 +127,16 @@ class FanOutTable:
         return joined.filter(F.col("_matched") | ~F.col("_is_copy")).drop("_matched", "_is_copy")
 
 
-def row_lot(rows: DataFrame) -> Column:
-    """A number that differs between different rows and between copies in different input partitions."""
-    values = [F.col("`" + name.replace("`", "``") + "`") for name, kind in rows.dtypes if "map<" not in kind]
-    return F.hash(*values).cast("bigint") + F.spark_partition_id()
+def row_lot(rows: DataFrame, keys: Sequence[str] = ()) -> Column:
+    """A number that differs between different rows of a key, and between copies in different input partitions.
+
+    Sums of doubles and collected lists may come out otherwise when a task is run again. They do not
+    count where rows have other columns than ``keys``, as the several rows of an aggregation always do.
+    """
+    others = {name: kind for name, kind in rows.dtypes if name not in keys and "map<" not in kind}
+    exact = [name for name, kind in others.items() if not re.search("double|float|array<", kind)]
+    values = [F.col("`" + name.replace("`", "``") + "`") for name in exact or others]
+    return F.hash(F.lit(0), *values).cast("bigint") + F.spark_partition_id()
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -177,7 +184,7 @@ def _salted_join(
     whose files are small, however many rows they hold.
     """
     if hot_in_rows is not None:
-        rows = _dealt(rows, keys, hot_in_rows, _ROW_SALT, row_lot(rows))
+        rows = _dealt(rows, keys, hot_in_rows, _ROW_SALT, row_lot(rows, keys))
         table, salts = _copied(table, keys, hot_in_rows, _ROW_SALT).drop(WAYS), [*salts, _ROW_SALT]
     return _join(rows, table.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
 
