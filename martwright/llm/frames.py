@@ -19,6 +19,8 @@ from martwright.workspace import materialize, scratch_path, setting, short_lived
 # Batch functions need some tens of bytes per byte of text, so they are given this much at a time.
 PORTION_BYTES = 2 * 1024 * 1024
 
+_RESULT_ROWS = 20_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
@@ -30,9 +32,9 @@ def annotate(rows: DataFrame, compute: BatchFunction, schema: str, inputs: Seque
     arrow_schema = _prepare(rows, schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for portion in _portions(pa.RecordBatch.from_struct_array(batch)):
-                yield _record_batch(compute(portion), arrow_schema).to_struct_array()
+        for portion in _portions(map(pa.RecordBatch.from_struct_array, batches)):
+            yield _record_batch(compute(portion), arrow_schema).to_struct_array()
+        _release_memory()
 
     # Spark would copy a deterministic function into any filter on its result, and so run it twice.
     function = F.arrow_udf(apply, schema).asNondeterministic()
@@ -46,9 +48,9 @@ def flat_map(rows: DataFrame, compute: BatchFunction, schema: str) -> DataFrame:
     arrow_schema = _prepare(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in _portions(batch):
-                yield _record_batch(compute(portion), arrow_schema)
+        for portion in _portions(batches):
+            yield _record_batch(compute(portion), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -60,7 +62,9 @@ def map_shards(rows: DataFrame, shards: int, compute: BatchFunction, schema: str
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shard := list(batches):
             shard = pa.concat_batches(shard)
-            yield _record_batch(compute(shard), arrow_schema)
+            shard = _record_batch(compute(shard), arrow_schema)
+            _release_memory()
+            yield from pa.Table.from_batches([shard]).to_batches(_RESULT_ROWS)
 
     return rows.repartitionById(shards, "shard").drop("shard").mapInArrow(apply, schema)
 
@@ -70,7 +74,10 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns]
     arrow_schema = _prepare(rows, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_record_batch(compute(group), arrow_schema)])
+        result = pa.Table.from_batches([_record_batch(compute(group), arrow_schema)])
+        if group.nbytes > PORTION_BYTES:
+            _release_memory()
+        return result
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 
@@ -118,7 +125,13 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) ->
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    """Tell Python workers where this package lies, which a local session needs if it is not installed."""
+    """Ready the session for a batch function, and return the schema of its results.
+
+    Unless the session has its own limit, Spark is told to hand over no more than a portion at a time.
+    Python workers learn where this package lies, which a local session needs if it is not installed.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, PORTION_BYTES)
     environment, home = rows.sparkSession.sparkContext.environment, str(Path(__file__).parents[2])
     if home not in (path := environment.get("PYTHONPATH", "")).split(pathsep):
         environment["PYTHONPATH"] = pathsep.join(filter(None, [path, home]))
@@ -132,11 +145,18 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    weights = np.ones(len(batch), np.int64)
-    for column in batch.columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-            weights += pc.binary_length(column).fill_null(0).to_numpy()
-        elif pa.types.is_list(column.type):
-            weights += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
-    return (batch[portion] for portion in portions(weights, PORTION_BYTES))
+def _release_memory() -> None:
+    """Workers are kept for later tasks, and their allocators would hold on to the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights = np.ones(len(batch), np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+                weights += pc.binary_length(column).fill_null(0).to_numpy()
+            elif pa.types.is_list(column.type):
+                weights += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
+        yield from (batch[portion] for portion in portions(weights, PORTION_BYTES))
