@@ -69,14 +69,15 @@ def sift_fingerprints(
 ) -> DataFrame:
     """The rows of ``schema`` that ``sift`` makes of the entries that ``emit`` makes of ``rows``.
 
-    Entries have a 64-bit ``key`` and ``fields`` of the given types. ``sift`` gets a bucket's entries in
-    key order, with the start and the length of each key's run. A run is complete unless its key is hot.
+    Entries have a 64-bit ``key`` and ``fields`` of the given types. The first is the id of their row;
+    hot keys are spread by it, so a task that is run again fills the same buckets. ``sift`` gets a bucket's
+    entries in key order, with the start and the length of each key's run, which is complete unless the key is hot.
     """
 
     def pack(batch: pa.RecordBatch) -> Columns:
         entries = emit(batch)
-        keys = entries["key"]
-        bucket = mix(keys + np.arange(len(keys)) * (positions_in(hot_keys, keys) >= 0)) % buckets
+        keys, owners = entries["key"], entries[next(iter(fields))]
+        bucket = mix(keys + owners * (positions_in(hot_keys, keys) >= 0)) % buckets
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         starts, lengths = runs(changes(bucket[order]))
         packed = {name: lists(values[order], offsets_of(lengths)) for name, values in entries.items()}
