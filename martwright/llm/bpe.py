@@ -11,6 +11,7 @@ import heapq
 import json
 import os
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -150,9 +151,13 @@ class ByteBpe:
             ranks[rows, at] = self._ranks(merged, parts[rows, at + 1])
             ranks[rows, at - 1] = self._ranks(parts[rows, at - 1], merged)
 
-    def _merge_long(self, word: np.ndarray) -> np.ndarray:
-        parts = np.append(word, self._no_token)
-        ranks = self._ranks(parts, np.roll(parts, -1)).tolist()
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._pair_ranks.tolist(), strict=True))
+
+    def _merge_long(self, word: np.ndarray) -> list[int]:
+        ended = np.append(word, self._no_token)
+        parts, ranks = ended.tolist(), self._ranks(ended, np.roll(ended, -1)).tolist()
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
         heap = [(rank, at) for at, rank in enumerate(ranks) if rank != _NO_RANK]
         heapq.heapify(heap)
@@ -161,13 +166,13 @@ class ByteBpe:
             if rank != ranks[at]:
                 continue
             gone = after[at]
-            parts[at], parts[gone], ranks[gone] = self._merged[rank], self._no_token, _NO_RANK
+            parts[at], parts[gone], ranks[gone] = int(self._merged[rank]), self._no_token, _NO_RANK
             after[at], before[after[gone]] = after[gone], at
             for left, right in ((before[at], at), (at, after[at])):
-                ranks[left] = int(self._ranks(parts[left], parts[right]))
+                ranks[left] = self._rank_of_pair.get(parts[left] << 32 | parts[right], _NO_RANK)
                 if ranks[left] != _NO_RANK:
                     heapq.heappush(heap, (ranks[left], left))
-        return parts[parts != self._no_token]
+        return [part for part in parts if part != self._no_token]
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -191,6 +196,16 @@ def decode(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return annotate(rows, texts, "decoded string", ["token_ids"])
 
 
+def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+
+    def there_and_back(batch: pa.RecordBatch) -> Columns:
+        token_ids = vocabulary.encode(batch["text"])
+        return {"token_ids": token_ids, "decoded": vocabulary.decode(token_ids)}
+
+    return annotate(docs, there_and_back, "token_ids array<int>, decoded string")
+
+
 def _words(text: str, has_recent_character: bool) -> list[str]:
     """The vocabulary's own library is far slower at this, so it only settles what depends on the Unicode version."""
     if has_recent_character:

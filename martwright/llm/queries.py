@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
     vocabulary = bpe.ByteBpe.from_file(bpe.vocabulary_path(bpe.BYTE_BPE_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, folder), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
