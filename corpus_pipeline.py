@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and as ``round_trip`` whether the tokens decode to the text."""
     vocabulary = bpe.ByteBpe.from_file(bpe.vocabulary_path(bpe.BYTE_BPE_FILE))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
