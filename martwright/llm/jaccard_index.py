@@ -67,8 +67,8 @@ def candidate_families(sets: DataFrame, percent: int) -> DataFrame:
     """Who has to be compared with whom among distinct ``sets``, without a row per pair.
 
     A row has ``family``, ``set_id`` and ``size``, the lists that the set ``probes`` and those in which it
-    is ``listed``. Each set probes in one family, named after the least set that it meets, so near
-    copies mostly share one. All members of the lists that are probed in a family are listed in it.
+    is ``listed``. Each set probes in one family, named after the least set in the lists that it
+    probes, so near copies often share one. The members of those lists are listed in that family.
     """
     postings = _postings(sets, percent)
     probers = stored(_allocate(postings), "probers")
@@ -148,18 +148,19 @@ def _allocate(postings: DataFrame) -> DataFrame:
             F.sum(one_apart).alias("second_cost"),
             F.collect_list(F.when(equal > 0, key)).alias("first_lists"),
             F.collect_list(F.when(one_apart > 0, F.when(deleted, key).otherwise(_neighbourhood_list()))).alias("lists"),
-            F.min("least").alias("least"),
+            F.min(F.when(equal > 0, F.col("least"))).alias("first_least"),
+            F.min(F.when(one_apart > 0, F.col("least"))).alias("second_least"),
         )
     )
     # A second step needs the first, so it never counts as cheaper and is dropped before it.
     steps = F.stack(
         F.lit(2),
-        *(F.lit(1), "first_cost", "first_lists"),
-        *(F.lit(2), F.greatest("first_cost", "second_cost"), "lists"),
-    )
+        *(F.lit(1), "first_cost", "first_lists", "first_least"),
+        *(F.lit(2), F.greatest("first_cost", "second_cost"), "lists", "second_least"),
+    ).alias("step", "cost", "found", "least")
     dearest_first = Window.partitionBy("set_id", "indexed").orderBy(F.desc("cost"), F.desc("step"), "segment")
     return (
-        segments.select("set_id", "size", "indexed", "spare", "segment", "least", steps.alias("step", "cost", "found"))
+        segments.select("set_id", "size", "indexed", "spare", "segment", steps)
         .filter(F.col("cost") > 0)
         .withColumn("taken", F.row_number().over(dearest_first) > F.col("spare"))
         .filter("taken")
