@@ -33,6 +33,9 @@ from martwright.llm.shingle_sets import Partition, Similarity
 from martwright.operators.joins import fan_out
 
 _BUCKET_SHINGLES = 500_000
+# A sample misses a hot list's least members. Unless that list outranks all others in naming a family, its
+# probers scatter over many families, and its many members are listed in each.
+_HOT_PRECEDENCE = 2**62
 
 
 def contested_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,7 +130,7 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
         schema,
         estimated_count(F.col("indexed") & ~F.col("deleted")).alias("wholes"),
         estimated_count(F.col("indexed") & F.col("deleted")).alias("neighbours"),
-        F.min("set_id").alias("least"),
+        (F.min("set_id") - _HOT_PRECEDENCE).alias("least"),
     )
     buckets = shards_for(sets, F.col("size"), _BUCKET_SHINGLES)
     schema += ", wholes bigint, neighbours bigint, least bigint"
