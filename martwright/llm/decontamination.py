@@ -3,29 +3,29 @@
 Both sides are normalised alike: A-Z is folded, and ASCII white space and punctuation only separate
 words. Every window of consecutive words of a test item is a pattern of one Aho-Corasick automaton,
 which reads each document once, however many items there are. Hits are mapped back to positions in the
-original text. The corpus is never shuffled.
+original text.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import covered
-from martwright.llm.frames import Columns, annotate, stored
+from martwright.llm.aho_corasick import AhoCorasick
+from martwright.llm.arrays import covered, lists, owners_of, ranges
+from martwright.llm.frames import Columns, annotate, attach, stored
 from martwright.llm.words import ALPHANUMERIC, SPANS_TYPE, Words
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-AUTOMATON_TEXT_BYTES = 1024 * 1024
+AUTOMATON_TEXT_BYTES = 8 * 1024 * 1024
 
-_LETTERS_PER_WORD = 3
+_FINDINGS = {"hit_spans": SPANS_TYPE, "item_ids": "array<string>"}
 
 
 def mark_contamination(
@@ -40,73 +40,77 @@ def mark_contamination(
 
     ``benchmark`` has ``item_id`` and the text ``fields``, such as question and answer, each of which is
     sought on its own. A field with fewer words than a window is one window; a null or wordless one has
-    none. An item without an id is found but not listed. A document is contaminated if some, and at least
-    ``contaminated_percent``, of its words lie in an occurrence of a window.
-
-    An automaton takes some 300 times the memory of its text in every task. A benchmark of more than
-    ``automaton_text_bytes`` is therefore divided and takes one pass per part, with the same result.
+    none. An item without an id is found but not listed, and a repeated one is listed once. A document is
+    contaminated if some, and at least ``contaminated_percent``, of its words lie in an occurrence of a
+    window, which a null or empty text never is, nor any text if the benchmark is empty. Every row is
+    judged on its own whole text, whatever its id; columns with the names of results are replaced.
+
+    An automaton takes up to some 35 times the memory of its prose in every Python worker. While the
+    benchmark is within ``automaton_text_bytes``, the corpus is read once and never shuffled. A larger one
+    is divided, with the same result: each further part takes a pass that stores just its hits.
     """
     texts = F.explode(F.array(*fields)).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).dropna(subset="text").distinct()
     parts = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / automaton_text_bytes)
-    marked = docs.withColumns({"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")})
-    for part in range(parts):
+    nothing_found = {name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()}
+
+    def scanned(rows: DataFrame, part: int) -> DataFrame:
         in_part = items.filter(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        marked = annotate(
-            stored(marked, "scanned") if part else marked,
-            _Automaton(in_part.toArrow(), window_words).scan,
-            f"n_words bigint, n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>",
-            ["text", "hit_spans", "item_ids"],
-        )
-    hits = F.col("n_hit")
-    return marked.withColumn("contaminated", (hits > 0) & (100 * hits >= contaminated_percent * F.col("n_words")))
+        scanner = docs.sparkSession.sparkContext.broadcast(_Scanner(in_part.toArrow(), window_words))
+        schema = f"n_words bigint, n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>"
+        return annotate(rows, lambda batch: scanner.value.scan(batch), schema, ["text", *_FINDINGS])
+
+    def hits_of(part: int) -> DataFrame:
+        found = scanned(docs.select("doc_id", "text").withColumns(nothing_found), part).filter("n_hit > 0")
+        return stored(found.select(row_digest.alias("row_digest"), *_FINDINGS).distinct(), "hits")
 
+    # The id is part of the digest so that the copies of a text do not all meet in one task.
+    row_digest, marked = F.sha2(F.to_json(F.struct("doc_id", "text")), 256), docs.withColumns(nothing_found)
+    if parts > 1:
+        hits = reduce(DataFrame.union, map(hits_of, range(1, parts))).groupBy("row_digest")
+        merged = hits.agg(*[F.flatten(F.collect_list(name)).alias(name) for name in _FINDINGS])
+        marked = attach(docs, merged, {"row_digest": row_digest})
+    n_hit = F.col("n_hit")
+    contaminated = (n_hit > 0) & (100 * n_hit >= contaminated_percent * F.col("n_words"))
+    return scanned(marked, 0).withColumn("contaminated", contaminated)
 
-class _Automaton:
-    """The windows of some items. Each word is spelled as its number, so that no pattern can match inside a word."""
+
+class _Scanner:
+    """The automaton of some items' windows, and for each end state the items that have its window."""
 
     def __init__(self, items: pa.Table, window_words: int):
         words = Words(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
-        self._vocabulary = words.vocabulary
-        if len(self._vocabulary) >= 128**_LETTERS_PER_WORD:
-            raise ValueError("too many different words for one automaton; lower automaton_text_bytes")
-        spelled, items_by_window = self._spell(words), defaultdict(set)
-        for item, first, count in zip(items["item_id"].to_pylist(), words.offsets[:-1], words.counts, strict=True):
-            if width := min(count, window_words):
-                for start in range(first, first + count - width + 1):
-                    items_by_window[spelled[start * _LETTERS_PER_WORD : (start + width) * _LETTERS_PER_WORD]].add(item)
-        self._items = [tuple(owners - {None}) for owners in items_by_window.values()]
-        self._widths = np.array([len(window) // _LETTERS_PER_WORD for window in items_by_window], np.int64)
-        self._machine = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(items_by_window):
-            self._machine.add_word(window, number)
-        self._machine.make_automaton()
+        n_windows = np.maximum(words.counts - window_words + 1, words.counts > 0)
+        item = owners_of(n_windows)
+        widths = np.minimum(words.counts, window_words)[item]
+        self._automaton = AhoCorasick(words.ids, ranges(words.offsets[:-1], n_windows), widths)
+        self._vocabulary, self._item_ids = words.vocabulary, items["item_id"].combine_chunks()
+        self._ends, self._items = _distinct_pairs(self._automaton.ends, item)
 
     def scan(self, batch: pa.RecordBatch) -> Columns:
-        """The hits in ``text``, together with the ``hit_spans`` and ``item_ids`` of earlier passes."""
+        """The hits in ``text``, together with the ``hit_spans`` and ``item_ids`` that other parts have found."""
         words = Words(batch["text"], ALPHANUMERIC, lower=True)
-        matches = self._machine.iter(self._spell(words)) if self._items else ()
-        last_letter, window = np.fromiter(matches, np.dtype((np.int64, 2))).T
-        last = last_letter // _LETTERS_PER_WORD
-        first = last - self._widths[window] + 1
+        symbols = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[words.ids]
+        first, last, ends = self._automaton.occurrences(symbols)
         in_one_text = words.text_of[first] == words.text_of[last]
-        first, last, window = first[in_one_text], last[in_one_text], window[in_one_text]
+        first, last, ends = first[in_one_text], last[in_one_text], ends[in_one_text]
 
-        item_ids = [set(earlier) for earlier in batch["item_ids"].to_pylist()]
-        for text, number in set(zip(words.text_of[first].tolist(), window.tolist(), strict=True)):
-            item_ids[text].update(self._items[number])
         known_first, known_end = words.bounds(batch["hit_spans"])
         hit = covered(np.append(first, known_first), np.append(last + 1, known_end), len(words))
+        found, known = self._items_per_text(words.text_of[first], ends, len(batch)), batch["item_ids"].to_pylist()
         return {
             "n_words": words.counts,
             "n_hit": words.per_text(hit),
             "hit_spans": words.spans(*words.stretches(hit)),
-            "item_ids": [sorted(found) for found in item_ids],
+            "item_ids": [sorted({*new, *(old or ())} - {None}) for new, old in zip(found, known, strict=True)],
         }
 
-    def _spell(self, words: Words) -> str:
-        """Seven bits of a word's number to a letter, the first one marked; words of no item are number 0."""
-        numbers = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy() + 1
-        letters = (numbers[:, None] >> 7 * np.arange(_LETTERS_PER_WORD) & 127).astype(np.uint8)
-        letters[:, 0] |= 128
-        return letters[words.ids].tobytes().decode("latin-1")
+    def _items_per_text(self, texts: np.ndarray, ends: np.ndarray, n_texts: int) -> list[list[str | None]]:
+        texts, ends = _distinct_pairs(texts, ends)
+        first, after = self._ends.searchsorted(ends), self._ends.searchsorted(ends, side="right")
+        texts, items = _distinct_pairs(texts.repeat(after - first), self._items[ranges(first, after - first)])
+        return lists(self._item_ids.take(items), texts.searchsorted(np.arange(n_texts + 1))).to_pylist()
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(left << 32 | right), 2**32)

@@ -50,6 +50,16 @@ def test_exactly_a_twentieth_contaminates_and_repeated_rows_and_columns_stay(doc
     assert physical_plan(marked.filter("contaminated")).count("ArrowEvalPython") == 1
 
 
+def test_a_divided_benchmark_tells_apart_rows_that_share_an_id_or_lack_one(documents, frame):
+    items = [(number, f"needle{number}") for number in range(12)]
+    every = " ".join(text for _, text in items)
+    rows = [(1, every), (1, every), (1, "hay " * 12), (None, every), (None, f"hay {every}"), (None, None)]
+    docs = documents(rows).withColumn("row_digest", F.lit("mine"))
+    marked = mark_contamination(docs, frame(items, ITEMS), automaton_text_bytes=30).filter("row_digest = 'mine'")
+    got = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in marked.collect()]
+    assert_same_rows(got, [(doc_id, *by_brute_force(text, items)) for doc_id, text in rows])
+
+
 def test_empty_tables(documents, frame):
     assert mark_contamination(documents([]), frame([(1, "a")], ITEMS)).collect() == []
     assert not mark_contamination(documents(["a"]), frame([], ITEMS)).first().contaminated
