@@ -2,10 +2,11 @@
 
 A template is a license's wording with the markup of the SPDX matching guidelines:
 ``<<beginOptional>>...<<endOptional>>`` may be left out and can be nested, and
-``<<var;name="holder";match=".{0,80}">>`` may be replaced. Its ``match`` is either such a length in
-characters or alternative wordings, ``licensed|released``. Each template is compiled into an automaton
-over words, which accepts a passage only if all mandatory wording is there, exactly and in order. Case
-of A-Z, ASCII punctuation and white space do not count.
+``<<var;name="holder";match=".{0,80}">>`` may be replaced. Its ``match`` is such a length in
+characters, an open one, ``.+``, or alternative wordings, ``licensed|released``. A region's ``original``
+wording always fits it, and is all that fits where ``match`` is any other pattern. Each template is
+compiled into an automaton over words, which accepts a passage only if all mandatory wording is there,
+exactly and in order. Case of A-Z, ASCII punctuation and white space do not count.
 
 An automaton runs only around the places where its rarest mandatory word stands, so texts without a
 notice cost little more than splitting them into words. Nothing is shuffled.
@@ -15,6 +16,7 @@ import re
 import tomllib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from importlib.resources import files
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from martwright.llm.words import ALPHANUMERIC, Words
 # Phrases that hint at terms of use wherever they stand, with their labels.
 MENTIONS = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 MENTION_SCORE = 0.5
+# A region of open length holds a name or a title; without any limit it could hide whole added clauses.
+OPEN_LENGTHS = {".+": ".{1,200}", ".*": ".{0,200}"}
 
 _FINDINGS_TYPE = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint, label: string>>"
 _ANY_WORD = None
@@ -52,7 +56,8 @@ class Template:
             elif piece == "endOptional" and optional_from:
                 state = self._add_meeting([optional_from.pop(), state])
             elif region := re.fullmatch('var;.*match="(.*)"', piece, flags=re.DOTALL):
-                state = self._add_replaceable(state, region[1])
+                original = re.findall(r'original="(.*)";\s*match=', piece, flags=re.DOTALL)
+                state = self._add_replaceable(state, region[1], original)
             else:
                 raise ValueError(f"unexpected <<{piece}>> in the template of {label}")
         if optional_from or not self.mandatory:
@@ -99,16 +104,19 @@ class Template:
             state = target
         return state
 
-    def _add_replaceable(self, state: int, match: str) -> int:
+    def _add_replaceable(self, state: int, match: str, wordings: Sequence[str]) -> int:
         """A length admits one word for every five characters, and none only if its least length is 0."""
-        if length := re.fullmatch(r"\.\{(\d+),(\d+)\}", match):
-            ends = [state]
+        ends = []
+        if length := re.fullmatch(r"\.\{(\d+),(\d+)\}", OPEN_LENGTHS.get(match, match)):
+            chain = [state]
             for _ in range(max(int(length[2]) // 5, 1)):
-                ends.append(self._add_words(ends[-1], [_ANY_WORD]))
-            return self._add_meeting(ends[int(length[1]) > 0 :])
-        if re.search(r"[*+?()\[\]{}\\]", match):
+                chain.append(self._add_words(chain[-1], [_ANY_WORD]))
+            ends = chain[int(length[1]) > 0 :]
+        elif not re.search(r"[*+?()\[\]{}\\]", match):
+            wordings = [*wordings, *match.split("|")]
+        elif not wordings:
             raise ValueError(f"in the template of {self.label}, {match!r} is neither a length nor plain alternatives")
-        return self._add_meeting([self._add_words(state, _words(wording)) for wording in match.split("|")])
+        return self._add_meeting(ends + [self._add_words(state, _words(wording)) for wording in wordings])
 
 
 def standard_templates() -> list[Template]:
@@ -121,12 +129,23 @@ def standard_templates() -> list[Template]:
     return templates
 
 
+def load_templates(folder: str) -> list[Template]:
+    """The files ``<identifier>.template.txt`` of a local folder, as the SPDX license list names them."""
+    paths = sorted(Path(folder).glob("*.template.txt"))
+    if not paths:
+        raise ValueError(f"{folder} holds no license templates")
+    return [Template(path.name.removesuffix(".template.txt").lower(), path.read_text("utf-8")) for path in paths]
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, mentions: Mapping[str, str] = MENTIONS
 ) -> DataFrame:
     """Add ``n_words``, the ``mentions`` and the accepted ``licenses`` as labelled spans, and ``license_score``.
 
-    The score is 1 if a template accepts a passage, ``MENTION_SCORE`` if there are only mentions, and else 0.
+    The score is 1 if a template accepts a passage, ``MENTION_SCORE`` if there are only mentions, and else 0,
+    as for a null or empty text. Findings are in order of position, ties by end and then label, and a passage that
+    several templates accept is listed for each. Every row, repeated or without an id, is scanned on its own and
+    to its end. Columns with the names of results are replaced, and an empty table stays empty.
     """
     templates = standard_templates() if templates is None else templates
     phrases = [(_words(phrase), label) for phrase, label in mentions.items()]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.llm.licenses import Template, scan_licenses
+from martwright.llm.licenses import Template, load_templates, scan_licenses
 from tests.llm.texts import ODD_TEXTS, prose
 
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -29,6 +29,9 @@ PIECES = st.recursive(
             ('<<var;name="x";match=".{0,10}">>', ".{0,2}"),
             ('<<var;name="x";match=".{1,15}">>', ".{1,3}"),
             ('<<var;name="x";match="a b|b|">>', "(ab|b|)"),
+            ('<<var;name="x";match=".+">>', ".+"),
+            ('<<var;name="x";original="a a a";match=".{1,5}">>', "(aaa|.)"),
+            ('<<var;name="x";original="b a";match="b( a)?">>', "ba"),
         ]
     ),
     lambda inner: st.lists(inner, min_size=1, max_size=3).map(
@@ -68,6 +71,20 @@ def test_mandatory_wording_must_match_exactly(documents):
     assert [[found.label for found in row.licenses] for row in scanned] == [labels for _, labels in cases]
 
 
+def test_templates_are_loaded_from_a_folder(documents, tmp_path):
+    with pytest.raises(ValueError, match="no license templates"):
+        load_templates(str(tmp_path))
+    # This license is made up for the test.
+    (tmp_path / "Teapot-1.0.template.txt").write_text(
+        'Brewed by <<var;name="holder";original="<name of brewer>";match=".+">> for all to drink, with no '
+        '<<var;name="express";original="express";match="express(ed)?">> warranty.'
+    )
+    notice = "Brewed by Example Works Ltd. for all to drink, with no express warranty"
+    docs = documents([notice, notice.replace("express", "implied"), notice.replace("Ltd.", prose(100, seed=1))])
+    scanned = scan_licenses(docs, load_templates(str(tmp_path))).sort("doc_id").collect()
+    assert [[found.label for found in row.licenses] for row in scanned] == [["teapot-1.0"], [], []]
+
+
 def test_spans_scores_repeated_rows_and_clashing_names(documents):
     notice, mention = "Über: Licensed under CC BY 4.0!", "© Nobody. ALL rights - reserved; cc by cc by"
     docs = documents([(1, notice), (2, mention), (None, "accc by"), (None, "accc by")])
