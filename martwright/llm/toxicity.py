@@ -74,7 +74,8 @@ class ToxicityModel:
 
         The model is fitted on a sample of at most ``max_examples`` whole documents and as many swapped
         sentences, whose penalty has the weight ``fairness``. Null labels are ignored. Copies and most near
-        copies with one label count once. Without texts of both kinds all scores are the smoothed toxic share.
+        copies with one label count once, and of rows that share an id only the text that sorts first. A document
+        with both labels counts for both. Without texts of both kinds all scores are the smoothed toxic share.
         """
         with short_lived_scratch(docs.sparkSession):
             examples = _examples(docs, labels, max_examples)
@@ -100,7 +101,11 @@ class ToxicityModel:
         return replace(model, weights=minimize(objective, width))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``toxicity``, from 0 to 1, of each whole text. One without any known word gets the bias alone."""
+        """Add ``toxicity``, from 0 to 1, of each whole text, however long; a column of that name is replaced.
+
+        A text without any known word, such as a null or empty one, gets the bias alone. No other column
+        plays a part, so repeated rows score alike. An empty table stays empty.
+        """
 
         def scores(batch: pa.RecordBatch) -> Columns:
             return {"toxicity": sigmoid(self._rows(batch["text"]).dot(self.weights) + self.weights[-1])}
@@ -154,6 +159,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     marks = labels.filter(known("doc_id", "toxic")).select("doc_id", F.col("toxic").cast("boolean"))
     drawn = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "toxic").limit(limit))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(drawn, "doc_id")
+    # One text per drawn label keeps the sample within its limit, however many rows share an id.
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     distinct = annotate(texts, sketch, "sketch bigint").groupBy("sketch", "toxic").agg(F.min("text").alias("text"))
     return stored(distinct, "examples")
 

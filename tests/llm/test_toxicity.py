@@ -64,6 +64,12 @@ def test_the_words_of_a_much_copied_text_do_not_become_insults(spark, documents)
     assert scores(model, documents([" ".join(sorted(copied.split())[:40])]))[0] < TOXIC_FROM
 
 
+def test_many_rows_under_one_id_do_not_swell_the_sample(frame, documents):
+    docs = documents([(1, prose(20, seed)) for seed in range(200)])
+    crowded, single = (ToxicityModel.fit(rows, frame([(1, 1)], LABELS)) for rows in (docs, docs.limit(1)))
+    assert crowded.weights.tolist() == single.weights.tolist()
+
+
 @pytest.mark.parametrize("marks", [[], [0, 0], [0, 1]], ids=["no labels", "one kind", "too few"])
 def test_without_evidence_all_texts_score_alike(frame, documents, marks):
     docs = documents(["kind words", "harsh words"])
