@@ -176,7 +176,12 @@ class ByteBpe:
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add ``token_ids`` for each whole text. No token is put around it, but added tokens in it are recognised."""
+    """Add ``token_ids`` for each whole text. No token is put around it, but added tokens in it are recognised.
+
+    A null or empty text has no tokens, and a long one is never truncated. Of adjacent pairs with the same
+    rank the leftmost merges first. All rows stay, repeated ones and those with nulls elsewhere too; a
+    column named like the result is replaced, and an empty table stays empty.
+    """
 
     def tokens(batch: pa.RecordBatch) -> Columns:
         return {"token_ids": vocabulary.encode(batch["text"])}

@@ -77,7 +77,9 @@ def measure_quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Add the columns of ``MEASURES_SCHEMA``; all are 0 for a text without words.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, ``n_repeat_words`` the words in
-    windows that the text has twice or more, and ``script`` is the one with the most letters.
+    windows that the text has twice or more, and ``script`` is the one with the most letters, at a tie the
+    first in ``SCRIPT_BANDS``. A null text counts as empty, and a long one is measured whole. Rows are measured
+    one by one, so repeated ones stay and an empty table stays empty; columns named like results are replaced.
     """
     byte_bpe = ByteBpe.from_file(vocabulary_path(BYTE_BPE_FILE, tokenizer_dir))
     pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary_path(PIECE_FILE, tokenizer_dir).read_bytes())
@@ -116,7 +118,8 @@ def judge_quality(
     """Add ``base_failed``, the list of ``rejections`` and ``kept`` to the result of :func:`measure_quality`.
 
     A text fails the base rules if it is short or repeats itself, whatever its band. The band is that of
-    its ``lang`` if ``by_language`` has one, and else that of its script in ``by_script`` or ``SCRIPT_BANDS``.
+    its ``lang`` if ``by_language`` has one, and else that of its script in ``by_script`` or ``SCRIPT_BANDS``,
+    as for a null ``lang``. A measure that lies exactly on a limit is accepted.
     """
     band = _band_of("script", SCRIPT_BANDS | dict(by_script or {}))
     if by_language:

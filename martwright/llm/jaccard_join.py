@@ -33,7 +33,9 @@ def near_duplicate_groups(
     """Add ``component_id``, the least ``doc_id`` that a chain of similar texts reaches, the document's own included.
 
     Rows that share a ``doc_id`` are one document, linked through any of its texts. A row without an id
-    is linked with nothing and has a null component.
+    is linked with nothing and has a null component; one with a null or wordless text is its own component.
+    Texts are compared whole, and a pair exactly at the threshold is linked. Repeated rows stay, a column
+    named like the result is replaced, and an empty table stays empty.
     """
     return with_components(docs, component_labels(docs, similarity, block_shingles))
 

@@ -102,6 +102,8 @@ class LanguageModel:
 
         A text without a letter, or any text if no language was learned, is ``UNDETERMINED`` with score 0.
         Ties go to the side with the greater margins, and then to the language whose code sorts first.
+        Only ``text`` is read, to its end, and a null one has no letter. Repeated rows stay, columns named
+        like results are replaced, and an empty table stays empty.
         """
         return annotate(docs, self._predict, "family string, lang_pred string, lang_score double")
 

@@ -64,7 +64,8 @@ def rebalance(
 
     The first call fixes the number of slots, which should be many times that of the shards. Later ones
     move slots until the fullest and the emptiest shard differ by at most ``tolerance`` times the mean,
-    or no move brings them closer.
+    or no move brings them closer. Ties go to the shard with the lower number, and the slots of an empty
+    table are dealt out in turn. Rows that share an id share a slot, which is never divided.
     """
     current = SlotMap.load(docs.sparkSession, folder)
     slots = len(current.shard_of) if current else virtual_slots
@@ -80,7 +81,7 @@ def rebalance(
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add ``virtual_slot`` and ``shard``, without a shuffle."""
+    """Add ``virtual_slot`` and ``shard``, without a shuffle; columns of those names are replaced."""
     slot = _virtual_slot(len(slot_map.shard_of))
     return docs.withColumns({"virtual_slot": slot, "shard": constant(slot_map.shard_of, "array<int>")[slot]})
 

@@ -45,6 +45,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, shard_word
     not on what is left, and repeats within one document stay. A removed word takes the white space after
     it along; all else is kept byte for byte, and a null text stays null. Rows that share a ``doc_id`` do
     not count against each other, and a row without one neither loses words nor makes others lose any.
+    Texts of any length are searched whole, and one shorter than a window loses nothing. Columns named
+    like results are replaced, and an empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").filter(known("doc_id", "text"))
     repeats = stored_alone(docs.sparkSession, lambda: _repeats(texts, window_words, shard_words), "repeats")

@@ -65,6 +65,9 @@ def judge_urls(
     ``rules`` gives verdicts by ``host/path``, such as ``{"example.org/ads/": "block"}``. A rule fits its
     host and all subdomains if the path starts with the rule's. The longest wins and, among equally long
     ones, that with the longer host. Every URL is held against each rule, so keep them to some thousands.
+
+    A score of exactly ``block_from`` blocks. URLs are read whole and no other column is, so repeated rows
+    stay and are judged alike. Columns named like results are replaced, and an empty table stays empty.
     """
     entries = []
     for rule, verdict in rules.items():
