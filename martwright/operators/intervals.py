@@ -3,15 +3,19 @@
 Time is cut into buckets of a fixed number of days and each interval is listed under the buckets that
 it touches. A point lies in one bucket, so a hash join on the bucket meets each candidate once.
 Intervals that are empty, reversed or lack a bound hold nothing. The width only affects speed: at 32
-days a month takes two rows, and an interval that runs to the year 9999 some 90,000.
+days a month takes two rows. Bucket numbers start again after ``BUCKETS``, at that width every 45 years,
+so even an interval that runs to the year 9999 takes no more rows than that.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup_code
+from martwright.operators.joins import CODE_LIST_BYTES, lookup_code
+from martwright.operators.sizing import fits
+from martwright.workspace import materialize
 
 BUCKET_DAYS = 32
+BUCKETS = 512
 
 _BUCKET = "_bucket"
 
@@ -79,9 +83,17 @@ def _holds(begin: Column, point: Column, end: Column) -> Column:
 
 
 def _bucket(moment: str, bucket_days: int) -> Column:
+    return F.pmod(_buckets_since_epoch(moment, bucket_days), BUCKETS)
+
+
+def _buckets_since_epoch(moment: str, bucket_days: int) -> Column:
     return F.floor(F.unix_date(F.to_date(moment)) / bucket_days)
 
 
 def _by_bucket(intervals: DataFrame, begin: str, end: str, bucket_days: int) -> DataFrame:
-    touched = F.sequence(_bucket(begin, bucket_days), _bucket(end, bucket_days))
-    return intervals.filter(F.col(begin) < F.col(end)).withColumn(_BUCKET, F.explode(touched))
+    """Each interval under each of its buckets. Unless that is sure to be small it is stored, so its size is known."""
+    first, last = _buckets_since_epoch(begin, bucket_days), _buckets_since_epoch(end, bucket_days)
+    touched = F.explode(F.sequence(first, F.least(last, first + BUCKETS - 1)))
+    listed = intervals.filter(F.col(begin) < F.col(end)).withColumn(_BUCKET, touched)
+    listed = listed.withColumn(_BUCKET, F.pmod(_BUCKET, BUCKETS))
+    return listed if fits(intervals, CODE_LIST_BYTES // BUCKETS) else materialize(listed, "interval-buckets")

@@ -1,7 +1,7 @@
 """Bucketed interval joins against a comparison of every point with every interval."""
 
 import random
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
@@ -47,6 +47,15 @@ def test_covering_intervals_multiply_no_row(sides, bucket_days):
     assert sorted(map(tuple, rows.select("id", "cover.label").collect())) == expected
 
 
+@pytest.mark.parametrize(("count", "join"), [(3, "BroadcastHashJoin"), (3_000, "SortMergeJoin")])
+def test_endless_intervals_are_broadcast_only_if_all_their_buckets_fit(frame, count, join):
+    intervals = frame([(str(number), 1, date(1960, 1, 1), date.max) for number in range(count)], INTERVAL_SCHEMA)
+    points = frame([(year, datetime(year, 6, 1)) for year in (1959, 1965, 2024, 9999)], "id int, moment timestamp_ntz")
+    joined = interval_join(points, intervals, "moment", "begin", "end", "inner")
+    assert join in physical_plan(joined)
+    assert dict(joined.groupBy("id").count().collect()) == {1965: count, 2024: count, 9999: count}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_join_is_no_nested_loop(sides):
     plan = physical_plan(interval_join(*sides, "moment", "begin", "end"))
