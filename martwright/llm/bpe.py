@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a published vocabulary.
 
-A text is split into words, and each distinct word of a batch is merged once. A short word is a row of
+A text is split into words, and a word that a batch repeats is not merged again. A short word is a row of
 parts beside a contiguous row of the ranks of adjacent parts: scan for the least rank, delete that
 boundary, refresh the two ranks next to it, and repeat. Words with equally many parts form one matrix
 and take each step together. The scans cost the square of a word's length, so the rare long word makes
@@ -10,6 +10,7 @@ the same merges from a heap.
 import heapq
 import json
 import os
+import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -32,8 +33,13 @@ WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\
 
 # Characters so recent that pattern libraries disagree on whether they are letters.
 _RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+_ONE_WORD = r"^ ?\pL+$"
+_NOTHING = r"[^\s\S]"
 _NO_RANK = np.iinfo(np.int32).max
 
+# Pairs find their rank by Fibonacci hashing, in a table that fits a processor's cache.
+_SLOT_BITS, _SLOT_MULTIPLIER = 19, np.uint64(0x9E3779B97F4A7C15)
+
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``. Executors do not need it."""
@@ -57,8 +63,8 @@ class ByteBpe:
         self._pair_ranks = np.argsort(pairs).astype(np.int32)
         self._pairs = pairs[self._pair_ranks]
         self._added = dict(added)
-        longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
-        self._added_pattern = regex.compile(f"({longest_first or '(?!)'})")
+        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({longest_first or _NOTHING})")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "ByteBpe":
@@ -90,15 +96,15 @@ class ByteBpe:
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, counts = [], [0]
-        has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
-        for text, recent in zip(texts.fill_null("").to_pylist(), has_recent, strict=True):
-            for position, stretch in enumerate(self._added_pattern.split(text)):
-                words += [stretch] if position % 2 else _words(stretch, recent)
-            counts.append(len(words))
-        distinct = pa.array(words, pa.large_string()).dictionary_encode()
-        tokens = self.encode_words(distinct.dictionary).take(distinct.indices)
-        return lists(tokens.values, tokens.offsets.to_numpy()[counts])
+        """The tokens of each text. Only its distinct phrases that may hold several words meet the word pattern."""
+        phrases, per_text = self._phrases(texts.fill_null(""))
+        distinct = phrases.dictionary_encode()
+        phrases = distinct.dictionary.view(pa.large_string())
+        single = _matching(phrases, _ONE_WORD) & ~_matching(phrases, self._added_pattern.pattern)
+        encoded = [self.encode_words(phrases.filter(single)), self._encode_phrases(phrases.filter(~single))]
+        place = np.where(single, single.cumsum(), single.sum() + (~single).cumsum()) - 1
+        tokens = pa.concat_arrays(encoded).take(place[distinct.indices.to_numpy()])
+        return lists(tokens.values, tokens.offsets.to_numpy()[per_text])
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The tokens of each word."""
@@ -119,10 +125,45 @@ class ByteBpe:
         texts = byte_strings(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
+    def _phrases(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at the spaces that surely begin a word, and the number of each text's first phrase.
+
+        Those are the spaces that follow no white space. A text with an added token, which may hold one, stays whole.
+        """
+        data, offsets = raw_bytes(texts)
+        spaces = np.flatnonzero(data == ord(" "))
+        last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+        # Beyond ASCII, white space has two bytes that begin with C2 or three that begin with E1 to E3.
+        after_word = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+        whole = _matching(texts, self._added_pattern.pattern).repeat(np.diff(spaces.searchsorted(offsets)))
+        cuts = spaces[after_word & ~whole]
+        cuts_before = cuts.searchsorted(offsets)
+        return byte_strings(data, np.insert(cuts, cuts_before, offsets)), cuts_before + np.arange(len(offsets))
+
+    def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
+        words, counts = [], [0]
+        for phrase, recent in zip(phrases.to_pylist(), _matching(phrases, _RECENT_CHARACTER).tolist(), strict=True):
+            for position, stretch in enumerate(self._added_pattern.split(phrase)):
+                words += [stretch] if position % 2 else _words(stretch, recent)
+            counts.append(len(words))
+        distinct = pa.array(words, pa.large_string()).dictionary_encode()
+        tokens = self.encode_words(distinct.dictionary).take(distinct.indices)
+        return lists(tokens.values, tokens.offsets.to_numpy()[counts])
+
+    @cached_property
+    def _pair_in_slot(self) -> np.ndarray:
+        """Per slot, the place in ``_pairs`` of the only pair that can have it, or -1 if several do."""
+        slots, places = _slots(self._pairs), np.zeros(2**_SLOT_BITS, np.int32)
+        places[slots] = np.arange(len(slots))
+        places[np.bincount(slots, minlength=len(places)) > 1] = -1
+        return places
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        found = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_RANK)
+        found = self._pair_in_slot.take(_slots(pairs))
+        crowded = found < 0
+        found[crowded] = self._pairs.searchsorted(pairs[crowded])
+        return np.where(self._pairs.take(found) == pairs, self._pair_ranks.take(found), _NO_RANK)
 
     def _merge_short(self, tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
         """Merge the short words of ``tokens`` in place and lower their ``counts``.
@@ -144,10 +185,12 @@ class ByteBpe:
             done = least == _NO_RANK
             tokens[starts[words[done], None] + np.arange(width)], counts[words[done]] = parts[done, :-1], width
 
-            stays = (np.arange(width + 1) != at[:, None] + 1) & ~done[:, None]
-            parts, ranks = parts[stays].reshape(-1, width), ranks[stays].reshape(-1, width)
-            words, at, rows = words[~done], at[~done], np.arange(len(parts))
-            parts[rows, at] = merged = self._merged[least[~done]]
+            merging = np.flatnonzero(~done)
+            words, at, rows = words[merging], at[merging], np.arange(len(merging))
+            parts, ranks = parts.take(merging, axis=0), ranks.take(merging, axis=0)
+            in_place = np.tri(width, dtype=bool).take(at, axis=0)
+            parts, ranks = (np.where(in_place, values[:, :-1], values[:, 1:]) for values in (parts, ranks))
+            parts[rows, at] = merged = self._merged[least[merging]]
             ranks[rows, at] = self._ranks(merged, parts[rows, at + 1])
             ranks[rows, at - 1] = self._ranks(parts[rows, at - 1], merged)
 
@@ -211,6 +254,14 @@ def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return annotate(docs, there_and_back, "token_ids array<int>, decoded string")
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * _SLOT_MULTIPLIER >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _matching(strings: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
+
+
 def _words(text: str, has_recent_character: bool) -> list[str]:
     """The vocabulary's own library is far slower at this, so it only settles what depends on the Unicode version."""
     if has_recent_character:

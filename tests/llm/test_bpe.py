@@ -50,6 +50,24 @@ def test_every_character_is_classed_as_the_library_classes_it(vocabulary, librar
     assert_encoded_alike(texts + [f"\n\n{blank}a" for blank in characters[:0x3100]], vocabulary, library)
 
 
+def test_spaces_after_any_kind_of_white_space_stay_with_it(vocabulary, library):
+    texts = [f" a{chr(point)}{spaces}" for point in range(0x3100) for spaces in (" ", "  b", " \xa0 \xa0\n")]
+    assert_encoded_alike(texts, vocabulary, library)
+
+
+def test_added_tokens_of_letters_and_spaces_are_never_split(library, tmp_path):
+    extended, path = Tokenizer.from_str(library.to_str()), str(tmp_path / "extended.json")
+    extended.add_special_tokens(["zq", "[next page]", "zq zq"])
+    extended.save(path)
+    texts = ["azqb", " zq", "one [next page] two  [next page]", "", "a zq zq zq", "[next", " page] plain words"]
+    assert_encoded_alike(texts, ByteBpe.from_file(path), extended)
+
+
+def test_a_slice_of_a_batch_is_encoded_like_the_whole(vocabulary):
+    texts = pa.array(["one two", " three", None, "", "four  five\n", " six"])
+    assert vocabulary.encode(texts[1:5]).to_pylist() == vocabulary.encode(texts).to_pylist()[1:5]
+
+
 @settings(deadline=None)
 @given(ids=st.lists(st.integers(90, 260) | st.integers(50_250, 50_260)))
 def test_broken_characters_and_unknown_ids_decode_alike(vocabulary, library, ids):
