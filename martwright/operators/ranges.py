@@ -5,6 +5,7 @@ about the same distribution, and each row finds its range by binary search.
 """
 
 from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +16,43 @@ from martwright.operators.sizing import is_small, shuffle_partitions
 _RANGE = "_range"
 
 
-def in_time_ranges(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
-    """Give each task an ascending range of a date or timestamp, nulls first; a hot value spans several tasks.
-
-    The ranges divide the same column of ``like`` evenly.
-    """
-    spark, moment = rows.sparkSession, F.coalesce(F.col(column).cast("timestamp_ntz"), _times(["0001-01-01"])[0])
-    tasks = shuffle_partitions(spark)
-    if is_small(like):
-        tasks = min(tasks, spark.sparkContext.defaultParallelism)
-    shares = _array([task / tasks for task in range(tasks)], "double")
-    quantiles = like.agg(F.percentile_approx(moment, shares, 20 * tasks).cast("array<string>")).first()[0] or []
-    if not (quantiles := quantiles[1:]):
-        return rows.repartitionByRange(tasks, column)
-
-    bounds, below = _times(quantiles), F.col(_RANGE)
-    placed = rows.withColumn(_RANGE, F.lit(0))
-    for step in (2**power for power in reversed(range(len(quantiles).bit_length()))):
-        placed = placed.withColumn(_RANGE, below + F.when(F.get(bounds, below + step - 1) < moment, step).otherwise(0))
-    copies = Counter(quantiles)
-    ranges_touched = F.get(_array([copies[bound] + 1 for bound in quantiles], "int"), below)
-    among_ties = F.when(F.get(bounds, below) == moment, F.pmod(row_lot(rows), ranges_touched)).otherwise(0)
-    return placed.withColumn(_RANGE, (below + among_ties).cast("int")).repartitionById(tasks, _RANGE).drop(_RANGE)
+@dataclass(frozen=True)
+class TimeRanges:
+    """Ascending ranges of a date or timestamp ``column``, one per task, and the ``bounds`` between them."""
+
+    column: str
+    tasks: int
+    bounds: list[str]
+
+    @classmethod
+    def dividing(cls, rows: DataFrame, column: str) -> "TimeRanges":
+        """Ranges that hold about equally many of ``rows``. This takes one scan of the column."""
+        spark = rows.sparkSession
+        tasks = shuffle_partitions(spark)
+        if is_small(rows):
+            tasks = min(tasks, spark.sparkContext.defaultParallelism)
+        shares = _array([task / tasks for task in range(tasks)], "double")
+        quantiles = F.percentile_approx(_moment(column), shares, 20 * tasks).cast("array<string>")
+        return cls(column, tasks, (rows.agg(quantiles).first()[0] or [])[1:])
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Give each task the rows of its range, nulls first; a hot value spans several tasks."""
+        if not self.bounds:
+            return rows.repartitionByRange(self.tasks, self.column)
+        bounds, moment, below = _times(self.bounds), _moment(self.column), F.col(_RANGE)
+        placed = rows.withColumn(_RANGE, F.lit(0))
+        for step in (2**power for power in reversed(range(len(self.bounds).bit_length()))):
+            passed = F.when(F.get(bounds, below + step - 1) < moment, step).otherwise(0)
+            placed = placed.withColumn(_RANGE, below + passed)
+        copies = Counter(self.bounds)
+        ranges_touched = F.get(_array([copies[bound] + 1 for bound in self.bounds], "int"), below)
+        among_ties = F.when(F.get(bounds, below) == moment, F.pmod(row_lot(rows), ranges_touched)).otherwise(0)
+        placed = placed.withColumn(_RANGE, (below + among_ties).cast("int"))
+        return placed.repartitionById(self.tasks, _RANGE).drop(_RANGE)
+
+
+def _moment(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("timestamp_ntz"), _times(["0001-01-01"])[0])
 
 
 def _times(texts: list[str]) -> Column:

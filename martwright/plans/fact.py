@@ -9,14 +9,16 @@ far the largest input, then pass through two joins rather than seven.
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import key_number, known
 from martwright.operators.joins import FanOutTable, fan_out
-from martwright.operators.ranges import in_time_ranges
+from martwright.operators.ranges import TimeRanges
 from martwright.operators.sizing import joined_on
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
@@ -119,19 +121,28 @@ def fact_storage(target: Target, releases: DataFrame, by_period: bool = False) -
     that has been divided by period for its upkeep stays so.
     """
     by_period = by_period or target.exists(FACT_TABLE) and target.partition_column(FACT_TABLE) == "Period"
+    ranges = TimeRanges.dividing(releases, "ship_date")
 
     def in_ship_date_order(fact: DataFrame) -> DataFrame:
-        ranges = in_time_ranges(fact, "ship_date", like=releases)
-        return ranges.sortWithinPartitions(["Period", "ship_date"] if by_period else ["ship_date"])
+        return ranges.distribute(fact).sortWithinPartitions(["Period", "ship_date"] if by_period else ["ship_date"])
 
     return "Period" if by_period else None, in_ship_date_order
 
 
+def fact_with_storage(
+    sources: Sources, dimensions: Mapping[str, DataFrame], target: Target, by_period: bool = False
+) -> tuple[DataFrame, str | None, Layout]:
+    """:func:`build_fact` and :func:`fact_storage`. The ship dates are scanned while the lines are joined."""
+    with ThreadPoolExecutor(1) as pool:
+        find_storage = inheritable_thread_target(target.spark)(fact_storage)
+        storage = pool.submit(find_storage, target, dimensions["dim_release"], by_period)
+        return build_fact(sources, dimensions), *storage.result()
+
+
 def load_fact(sources: Sources, target: Target, by_period: bool = False) -> DataFrame:
     """Replace the fact from the stored dimensions. Nothing is written if one of them is missing."""
     dimensions = {table: target.read(table) for table in DIMENSIONS}
-    storage = fact_storage(target, dimensions["dim_release"], by_period)
-    return target.replace(FACT_TABLE, build_fact(sources, dimensions), *storage)
+    return target.replace(FACT_TABLE, *fact_with_storage(sources, dimensions, target, by_period))
 
 
 def fact_sales_release(spark: SparkSession, source: Source, target: Target | str | None = None) -> DataFrame:

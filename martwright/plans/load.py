@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.stacking import union_all
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions, stage_dimensions
-from martwright.plans.fact import FACT_TABLE, build_fact, fact_storage, load_fact
+from martwright.plans.fact import FACT_TABLE, fact_with_storage, load_fact
 from martwright.sources import STANDARD_NAMES, Naming, Source, Sources, Target
 from martwright.sources.registry import register_sources
 from martwright.sources.schemas import SOURCE_COLUMNS, SOURCE_VIEWS, VERSION_COLUMNS
@@ -72,8 +72,8 @@ def publish_mart(
     with _stage("dimensions"):
         staged = dict(stage_dimensions(sources, target))
     with _stage("fact"):
-        fact = build_fact(sources, {table: written.rows for table, written in staged.items()})
-        staged[FACT_TABLE] = target.stage(FACT_TABLE, fact, *fact_storage(target, staged["dim_release"].rows))
+        dimensions = {table: written.rows for table, written in staged.items()}
+        staged[FACT_TABLE] = target.stage(FACT_TABLE, *fact_with_storage(sources, dimensions, target))
     with _stage("publish"):
         if max_shrink < 1:
             _refuse_shrinkage({table: written.rows for table, written in staged.items()}, target, max_shrink)
