@@ -10,17 +10,20 @@ an id goes by its text. A record weighs the UTF-8 bytes of its text and one more
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import constant, literal_table
+from martwright.llm.frames import constant, literal_table, stored
 
 VIRTUAL_SLOTS = 4096
 TOLERANCE = 0.01
 
 _MAP_FIELDS = "virtual_slot int, shard int, n_bytes bigint"
+# A slot with more records than this many average ones is numbered in several lanes.
+_SLOTS_PER_LANE = 16
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ def rebalance(
     The first call fixes the number of slots, which should be many times that of the shards. Later ones
     move slots until the fullest and the emptiest shard differ by at most ``tolerance`` times the mean,
     or no move brings them closer. Ties go to the shard with the lower number, and the slots of an empty
-    table are dealt out in turn. Rows that share an id share a slot, which is never divided.
+    table are dealt out in turn. Rows that share an id share a slot, and so a shard.
     """
     current = SlotMap.load(docs.sparkSession, folder)
     slots = len(current.shard_of) if current else virtual_slots
@@ -90,17 +93,29 @@ def manifest(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and ``position`` of every record.
 
     Positions count from 0 in each shard without gaps, by slot, id and checksum; repeated rows each get
-    their own. Only slots are sorted, never a whole shard. A null text has the checksum of an empty one.
+    their own. Only slots are sorted, never a whole shard. A slot that is crowded, as by a flood of rows with
+    one id, is dealt into lanes that are sorted apart. A null text has the checksum of an empty one.
     """
-    first_position, filled = [], dict.fromkeys(slot_map.shard_of, 0)
-    for shard, rows in zip(slot_map.shard_of, _per_slot(docs, len(slot_map.shard_of), F.count("*")), strict=True):
-        first_position.append(filled[shard])
-        filled[shard] += rows
+    in_slots = _per_slot(docs, len(slot_map.shard_of), F.count("*"))
+    lane_rows = _SLOTS_PER_LANE * (sum(in_slots) // len(in_slots) + 1)
+    lanes, slot = [rows // lane_rows + 1 for rows in in_slots], F.col("virtual_slot")
+    dealt = F.pmod(F.monotonically_increasing_id(), constant(lanes, "array<int>")[slot]).cast("int")
+    lane = constant([0, *accumulate(lanes)], "array<int>")[slot] + dealt
     records = assign_shards(docs, slot_map).select(
-        "doc_id", record_bytes().alias("size"), _checksum().alias("text_crc32"), "virtual_slot", "shard"
+        "doc_id", record_bytes().alias("size"), _checksum().alias("text_crc32"), slot, "shard", lane.alias("lane")
     )
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")) - 1
-    return records.withColumn("position", constant(first_position, "array<bigint>")[F.col("virtual_slot")] + in_slot)
+    # Storing pins the deal, so that the lanes are counted and numbered on the same rows.
+    records = stored(records, "records")
+
+    in_lanes = dict(records.groupBy("lane").count().collect())
+    first_position, filled = [], dict.fromkeys(slot_map.shard_of, 0)
+    shard_of_lane = [shard for shard, count in zip(slot_map.shard_of, lanes, strict=True) for _ in range(count)]
+    for number, shard in enumerate(shard_of_lane):
+        first_position.append(filled[shard])
+        filled[shard] += in_lanes.get(number, 0)
+    in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("doc_id", "text_crc32")) - 1
+    position = constant(first_position, "array<bigint>")[F.col("lane")] + in_lane
+    return records.withColumn("position", position).drop("lane")
 
 
 def moved_records(docs: DataFrame, before: SlotMap, after: SlotMap) -> DataFrame:
@@ -110,8 +125,8 @@ def moved_records(docs: DataFrame, before: SlotMap, after: SlotMap) -> DataFrame
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write Parquet folders ``shard=N`` under the new ``path``; many tasks share the work on each shard."""
-    placed = assign_shards(docs, slot_map).repartition("virtual_slot")
+    """Write Parquet folders ``shard=N`` under the new ``path``; many tasks share each shard and any crowded slot."""
+    placed = assign_shards(docs, slot_map).hint("rebalance", "virtual_slot")
     placed.sortWithinPartitions("shard", "virtual_slot", "doc_id", _checksum()).write.partitionBy("shard").parquet(path)
 
 

@@ -34,6 +34,23 @@ def test_every_record_gets_one_place_in_shards_of_equal_bytes(documents, tmp_pat
     assert not re.search("Python|Arrow|Join|SinglePartition", physical_plan(placed))
 
 
+@pytest.mark.parametrize("copy", [(7, "a copy"), (None, "a copy")], ids=["one id", "no id"])
+def test_a_flood_in_one_slot_is_numbered_by_many_tasks(documents, tmp_path, as_if_large, copy):
+    docs = documents([*enumerate(TEXTS), *[copy] * len(TEXTS)])
+    placed = manifest(docs, rebalance(docs, str(tmp_path / "map"), 8))
+    shards, positions, tasks = zip(*placed.select("shard", "position", F.spark_partition_id()).collect())
+    gapless = [(shard, position) for shard, rows in sorted(Counter(shards).items()) for position in range(rows)]
+    assert sorted(zip(shards, positions)) == gapless and len(gapless) == 2 * len(TEXTS)
+    assert max(Counter(tasks).values()) < len(tasks) / 4
+
+
+def test_positions_follow_slot_and_id_however_the_input_is_divided(documents, tmp_path):
+    docs = documents(TEXTS)
+    slot_map = rebalance(docs, str(tmp_path / "map"), 8)
+    records = manifest(docs.repartition(5), slot_map).sort("shard", "position").collect()
+    assert records == manifest(docs, slot_map).sort("shard", "virtual_slot", "doc_id").collect()
+
+
 def test_a_new_shard_takes_only_its_share_and_the_old_version_stays(spark, documents, tmp_path):
     docs, folder = documents(TEXTS), str(tmp_path / "map")
     eight, nine = rebalance(docs, folder, 8), rebalance(docs, folder, 9)
