@@ -25,10 +25,12 @@ from martwright.operators.sizing import WAYS, fits, hot_keys, is_small
 from martwright.workspace import materialize
 
 CODE_LIST_BYTES = 10 * 1024 * 1024
+KEY_SET_BYTES = 64 * 1024 * 1024
 
 _ROW_SALT, _TABLE_SALT = "_row_salt", "_table_salt"
 # Salts are hashed to tasks, so they must be finer than a task's share for the loads to even out.
 _SALTS_PER_WAY = 4
+_WORD_BYTES, _SPELLING_BYTES = 16, 64
 
 
 def lookup(
@@ -67,8 +69,56 @@ def shuffle_lookup(
 
 def having_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """The ``rows`` whose ``key`` is, or with ``anti`` is not, among ``keys``. Null counts as a key like any other."""
-    boxed = F.array(key).alias("_boxed")
-    return lookup(rows.select("*", boxed), keys.select(boxed).distinct(), "_boxed", how).drop("_boxed")
+    return KeySet(keys, key).filter(rows, how)
+
+
+def matching_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """:func:`having_keys` with the keys compared as in a join: null matches nothing, and text can match a number."""
+    rows, keys = _comparable(rows, keys, key)
+    return having_keys(rows, keys.filter(known(key)), key, how)
+
+
+class KeySet:
+    """The right side of :func:`having_keys`, prepared once for any number of tables.
+
+    Among many keys, those that are plainly spelled integers are kept as one bit each, in words of 64
+    neighbours, and the others as they are. That is exact and mostly within ``KEY_SET_BYTES``, so it is
+    broadcast and the filtered table stays where it is. A set that is still larger is joined by a shuffle.
+    """
+
+    def __init__(self, keys: DataFrame, key: str):
+        self._keys, self._key, self._marks = keys.select(key), key, None
+        self._kind = self._keys.dtypes[0][1]
+        if self._kind in ("string", "int", "bigint") and not is_small(keys):
+            words = self._placed(self._keys).groupBy("_word", "_spelling")
+            marks = materialize(words.agg(F.bit_or("_bit").alias("_bits")), "key-set")
+            size = F.coalesce(F.octet_length(F.col("_spelling").cast("string")) + _SPELLING_BYTES, F.lit(_WORD_BYTES))
+            if (marks.agg(F.sum(size)).first()[0] or 0) <= KEY_SET_BYTES:
+                self._marks = marks
+
+    def filter(self, rows: DataFrame, how: str = "semi") -> DataFrame:
+        if self._marks is None or rows.select(self._key).dtypes[0][1] != self._kind:
+            boxed = F.array(self._key).alias("_boxed")
+            return lookup(rows.select("*", boxed), self._keys.select(boxed).distinct(), "_boxed", how).drop("_boxed")
+        words = self._marks.filter(known("_word")).select("_word", "_bits")
+        others = self._marks.filter(known("_spelling")).select("_spelling", F.lit(True).alias("_listed"))
+        marked = _join(self._placed(rows), F.broadcast(words), ["_word"], "left")
+        marked = _join(marked, F.broadcast(others), ["_spelling"], "left")
+        found = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, "_listed", F.lit(False))
+        return marked.filter(~found if how == "anti" else found).drop("_word", "_bit", "_spelling", "_bits", "_listed")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_word`` and ``_bit`` of a plain integer, or else the key's ``_spelling``."""
+        number = F.col("_plain")
+        rows = rows.withColumn("_plain", key_number(self._key, "bigint"))
+        if self._kind == "string":
+            rows = rows.withColumn("_plain", F.when(number.cast("string") == F.col(self._key), number))
+        place = {
+            "_word": F.shiftright(number, 6),
+            "_bit": F.expr("shiftleft(1L, CAST(_plain & 63 AS INT))"),
+            "_spelling": F.when(number.isNull(), F.array(self._key)),
+        }
+        return rows.withColumns(place).drop("_plain")
 
 
 def lookup_code(

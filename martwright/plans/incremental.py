@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among, key_number, total
-from martwright.operators.joins import having_keys, lookup
+from martwright.operators.joins import having_keys, matching_keys
 from martwright.operators.sizing import is_small
 from martwright.operators.stacking import union_all
 from martwright.plans.calendar import join_periods, with_periods
@@ -60,13 +60,12 @@ def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataF
         raise ValueError(f"a refresh cannot follow changes in {sorted(unknown)}, only in {REFRESHED_TABLES}")
     if increment:
         divide_fact_by_period(target)
-        reached = _reached_releases(sources, increment).select("release_key", "ship_date").distinct()
-        reached = materialize(reached, "reached")
+        reached = materialize(_reached_releases(sources, increment).select("release_key", "ship_date"), "reached")
         releases = materialize(having_keys(sources["sales_release"], reached, "release_key"), "releases")
         # The stored rows of these releases lie in the periods of the ship dates that they have or have lost.
         ship_dates = reached.unionByName(releases.select(*reached.columns))
         places = join_periods(ship_dates, sources["fiscal_period"], "ship_date").select("release_key", "Period")
-        places, rebuilt = materialize(places.distinct(), "places"), materialize(_fact_of(sources, releases), "rebuilt")
+        rebuilt = materialize(_fact_of(sources, releases), "rebuilt")
         target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", _in_period_order)
         _refresh_dimensions(sources, target, increment)
     return target.read(FACT_TABLE)
@@ -178,11 +177,11 @@ def _fact_of(sources: Sources, releases: DataFrame) -> DataFrame:
 
 
 def _numbers(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(_number(key)).distinct()
+    return rows.select(_number(key))
 
 
 def _holding(table: DataFrame, key: str, numbers: DataFrame) -> DataFrame:
-    return lookup(table.select("*", _number(key)), numbers, "_number", "semi").drop("_number")
+    return matching_keys(table.select("*", _number(key)), numbers, "_number").drop("_number")
 
 
 def _number(key: str) -> Column:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from martwright.functions import is_among
-from martwright.operators.joins import having_keys
-from martwright.operators.sizing import local_table
+from martwright.operators.joins import KeySet
+from martwright.operators.sizing import local_table, reusable
 from martwright.sources.catalog import (
     create_file_table,
     qualified,
@@ -195,16 +195,18 @@ class Target:
         stored = self.read_for_update(table)
         if partition_by in keys.columns:
             stored = stored.filter(is_among(partition_by, partition_values(keys, partition_by)))
-        old, new = materialize(having_keys(stored, keys, key), "replaced"), rows.select(*stored.columns)
+        replaced = KeySet(keys, key)
+        old, new = materialize(replaced.filter(stored), "replaced"), rows.select(*stored.columns)
         partition = F.col(partition_by) if partition_by else F.lit("all")
-        gain = new.withColumn("_gain", F.lit(1)).unionByName(old.withColumn("_gain", F.lit(-1)))
-        changed = gain.groupBy(*stored.columns).agg(F.sum("_gain").alias("_gain")).filter("_gain != 0")
+        changed = _gains(old, new, key)
         least_gain = dict(changed.groupBy(partition).agg(F.min("_gain")).collect())
 
         if growing := [value for value, least in least_gain.items() if least > 0]:
-            self.append(table, new.exceptAll(old).filter(is_among(partition, growing)), partition_by, layout)
+            copies = F.explode(F.array_repeat(F.lit(True), F.col("_gain").cast("int")))
+            gained = changed.filter(is_among(partition, growing)).withColumn("_gain", copies).drop("_gain")
+            self.append(table, gained, partition_by, layout)
         if losing := least_gain.keys() - growing:
-            merged = having_keys(stored, keys, key, "anti").unionByName(new).filter(is_among(partition, losing))
+            merged = replaced.filter(stored, "anti").unionByName(new).filter(is_among(partition, losing))
             if partition_by:
                 self.replace_partitions(table, merged, partition_by, losing, layout)
             else:
@@ -280,6 +282,14 @@ def partition_values(rows: DataFrame, partition_by: str) -> list:
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
 
 
+def _gains(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows that come or go, with the copies that they ``_gain``. Only those of keys in ``old`` are compared."""
+    earlier, new = KeySet(old, key), new.withColumn("_gain", F.lit(1))
+    both = earlier.filter(new).unionByName(old.withColumn("_gain", F.lit(-1)))
+    changed = both.groupBy(*old.columns).agg(F.sum("_gain").alias("_gain")).filter("_gain != 0")
+    return reusable(changed, "changed").unionByName(earlier.filter(new, "anti"))
+
+
 def _laid_out(rows: DataFrame, partition_by: str | None, layout: Layout) -> DataFrame:
     """Adaptive execution splits a gathered partition that is too large for a task."""
     if layout:
