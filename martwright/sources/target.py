@@ -31,7 +31,7 @@ from martwright.sources.catalog import (
     table_details,
 )
 from martwright.sources.naming import STANDARD_NAMES, Naming
-from martwright.workspace import materialize, setting
+from martwright.workspace import CODEC_SETTING, materialize, parquet_codec, setting
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +144,7 @@ class Target:
         """Add rows to a table, which is started with them if it does not exist."""
         if self.exists(table):
             rows = _laid_out(rows, partition_by, layout).select(*self.read_for_update(table).columns)
-            rows.write.insertInto(qualified(self.namespace, self._stored_as(table)))
+            _insert(rows, qualified(self.namespace, self._stored_as(table)))
         else:
             self.replace(table, rows, partition_by, layout)
 
@@ -240,12 +240,14 @@ class Target:
         if "partitionoverwritemode=static" in table_details(self.spark, name).get("Storage Properties", "").lower():
             raise ValueError(f"{name} demands static overwrites, which would delete all its other partitions")
         with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.write.insertInto(name, overwrite=True)
+            _insert(rows, name, overwrite=True)
 
     def _write_table(self, stored: str, rows: DataFrame, location: str, partition_by: str | None) -> DataFrame:
         """Write ``rows`` to a folder that no live table reads, and only then declare them as a table."""
         name, partitions = qualified(self.namespace, stored), [partition_by] if partition_by else []
         writer = rows.write.format(self.table_format).partitionBy(*partitions)
+        if self.table_format == "parquet":
+            writer = writer.option("compression", parquet_codec(self.spark))
         writer.option("partitionOverwriteMode", "static").mode("overwrite").save(location)
         log.info("rows of %s.%s written to %s", self.namespace, stored, location)
         create_file_table(self.spark, name, rows.schema, location, self.table_format, partitions)
@@ -282,6 +284,12 @@ def partition_values(rows: DataFrame, partition_by: str) -> list:
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
 
 
+def _insert(rows: DataFrame, name: str, overwrite: bool = False) -> None:
+    """An insert ignores the options of its writer, so the codec is passed through the session."""
+    with setting(rows.sparkSession, CODEC_SETTING, parquet_codec(rows.sparkSession)):
+        rows.write.insertInto(name, overwrite=overwrite)
+
+
 def _gains(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The rows that come or go, with the copies that they ``_gain``. Only those of keys in ``old`` are compared."""
     earlier, new = KeySet(old, key), new.withColumn("_gain", F.lit(1))

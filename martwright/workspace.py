@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _own_folder = ContextVar("own_folder", default=f"martwright-{uuid4().hex}")
 
@@ -32,6 +33,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names or else Zstandard, whose files are far smaller than those of Spark's default."""
+    return spark.conf.get(CODEC_SETTING, None) or "zstd"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, in any store that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,7 +56,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(spark))
     return spark.read.schema(rows.schema).parquet(path)
 
 

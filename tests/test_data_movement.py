@@ -3,13 +3,15 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from martwright.operators import joins
 from martwright.operators.joins import having_keys
-from martwright.workspace import materialize
+from martwright.workspace import materialize, setting
 from tests.comparison import assert_same_rows, physical_plan
 from tests.extracts import order
 
@@ -74,3 +76,15 @@ def test_a_set_of_keys_beyond_the_limit_is_not_broadcast(stored, monkeypatch):
     found = having_keys(stored([(1,), (2,), (None,)], "key int"), stored([(1,), (99,), (None,)], "key int"), "key")
     assert_same_rows(found.collect(), [(1,), (None,)])
     assert "Broadcast" not in physical_plan(found)
+
+
+def test_files_take_zstandard_unless_the_session_names_a_codec(spark, target):
+    def codecs() -> set[str]:
+        target.replace("t", spark.range(3, numPartitions=1))
+        target.append("t", spark.range(3, numPartitions=1))
+        paths = target.read("t").inputFiles() + materialize(spark.range(3, numPartitions=1), "rows").inputFiles()
+        return {pq.read_metadata(urlparse(path).path).row_group(0).column(0).compression for path in paths}
+
+    assert codecs() == {"ZSTD"}
+    with setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        assert codecs() == {"SNAPPY"}
