@@ -1,7 +1,7 @@
 """Size checks that choose between the plain plan for small inputs and the one that scales."""
 
 from collections.abc import Iterable, Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from functools import partial
 from math import ceil
 from weakref import WeakKeyDictionary
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.workspace import materialize
+from martwright.workspace import materialize, setting
 
 SAMPLE_SHARE = 0.01
 # A key that was drawn less often may owe that to chance.
 MIN_SAMPLED = 3
 # Repeated rows compress to almost nothing, so each row counts as at least this much.
 MIN_ROW_BYTES = 8
+# A task that groups or sorts what it scans needs some twenty times the size of its files in memory.
+SPLIT_BYTES = 16 * 1024 * 1024
 WAYS = "_ways"
 
 _MAX_FOOTERS = 16
@@ -51,6 +53,18 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block a task scans at most ``SPLIT_BYTES``, or one row group of a file if that is larger."""
+    limit = min(SPLIT_BYTES, spark._jconf.filesMaxPartitionBytes())
+    return setting(spark, "spark.sql.files.maxPartitionBytes", str(limit))
+
+
+def in_small_splits(summary: DataFrame, label: str) -> DataFrame:
+    """A ``summary`` that passes through very many groups, computed now in :func:`small_splits` if it reads much."""
+    with small_splits(summary.sparkSession):
+        return reusable(summary, label)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from martwright.functions import is_integer_text, key_number
-from martwright.operators.sizing import local_table
+from martwright.operators.sizing import in_small_splits, local_table
 from martwright.operators.stacking import union_all
 from martwright.sources import Source, Sources
 
@@ -82,11 +82,15 @@ def key_cast_audit(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("other_rows"),
     )
     kinds = ("null_rows", "plain_rows", "respelled_rows", "out_of_range_rows", "other_rows")
-    counts = classified.groupBy("position").agg(
-        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds],
-        F.count_distinct(number).alias("distinct_numbers"),
+    # Numbers are ticked off as bits, so that 64 neighbours share one group.
+    bit = F.expr("shiftleft(1L, number & 63)")
+    words = classified.groupBy("position", F.shiftright(number, 6)).agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds], F.bit_or(bit).alias("bits")
     )
-    return _labelled(spark, columns, "table_name string, column_name string", counts)
+    counts = words.groupBy("position").agg(
+        *[F.sum(kind).alias(kind) for kind in kinds], F.sum(F.bit_count("bits")).alias("distinct_numbers")
+    )
+    return _labelled(spark, columns, "table_name string, column_name string", in_small_splits(counts, "key-kinds"))
 
 
 def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:

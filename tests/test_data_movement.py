@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from martwright.operators import joins
 from martwright.operators.joins import having_keys
+from martwright.quality.keys import key_cast_audit
 from martwright.workspace import materialize, setting
 from tests.comparison import assert_same_rows, physical_plan
-from tests.extracts import order
+from tests.extracts import order, write_extract
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -88,3 +89,10 @@ def test_files_take_zstandard_unless_the_session_names_a_codec(spark, target):
     assert codecs() == {"ZSTD"}
     with setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
         assert codecs() == {"SNAPPY"}
+
+
+def test_key_numbers_are_counted_exactly_and_in_small_splits(spark, tmp_path, writes):
+    keys = ["0", "31", "32", "63", "64", "-1", "-64", "2147483647", "-2147483648", "063", "2147483648", "x", None]
+    audit = key_cast_audit(spark, write_extract(tmp_path, sales_shipper=[(key, 1.0) for key in keys * 2]))
+    assert audit.filter("table_name = 'sales_shipper'").first()[2:] == (2, 18, 2, 2, 2, 9)
+    assert [write.split_bytes for write in writes] == [16 << 20]
