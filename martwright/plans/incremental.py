@@ -31,6 +31,9 @@ _ROUTES = (
     ("sales_shipper_line", "release_key", "sales_release"),
 )
 
+# These are shared by so many releases that narrowing them to some would gain little.
+_MASTER_TABLES = ("customer_address", "part_master")
+
 # The tables whose changes a refresh follows. A changed calendar calls for a backfill instead.
 REFRESHED_TABLES = (*(table for table, _, _ in _ROUTES), "sales_release")
 
@@ -166,14 +169,13 @@ def _reached_releases(sources: Sources, increment: Mapping[str, DataFrame]) -> D
 
 
 def _fact_of(sources: Sources, releases: DataFrame) -> DataFrame:
-    """The fact rows of some stored release rows. Lines and shipments are narrowed to them before any join."""
-    numbers = {key: _numbers(releases, key) for key in ("po_line_key", "release_key")}
-    narrowed = {
-        table: materialize(_holding(sources[table], key, numbers[key]), table)
-        for table, key, onward in _ROUTES
-        if onward == "sales_release" and not is_small(sources[table])
-    }
-    return build_fact(sources.replacing(sales_release=releases, **narrowed))
+    """The fact rows of some stored release rows. Lines, orders and shipments are narrowed to them before any join."""
+    sources = sources.replacing(sales_release=releases)
+    for table, key, onward in reversed(_ROUTES):
+        if table not in _MASTER_TABLES and not is_small(sources[table]):
+            needed = _holding(sources[table], key, _numbers(sources[onward], key))
+            sources = sources.replacing(**{table: materialize(needed, table)})
+    return build_fact(sources)
 
 
 def _numbers(rows: DataFrame, key: str) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from martwright.operators import joins
 from martwright.operators.joins import having_keys
+from martwright.plans.incremental import refresh_fact, store_fact_by_period
 from martwright.quality.keys import key_cast_audit
+from martwright.sources import Sources
 from martwright.workspace import materialize, setting
 from tests.comparison import assert_same_rows, physical_plan
-from tests.extracts import order, write_extract
+from tests.extracts import order, release, write_extract
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -96,3 +98,39 @@ def test_key_numbers_are_counted_exactly_and_in_small_splits(spark, tmp_path, wr
     audit = key_cast_audit(spark, write_extract(tmp_path, sales_shipper=[(key, 1.0) for key in keys * 2]))
     assert audit.filter("table_name = 'sales_shipper'").first()[2:] == (2, 18, 2, 2, 2, 9)
     assert [write.split_bytes for write in writes] == [16 << 20]
+
+
+@pytest.fixture
+def partners(monkeypatch) -> list[list[dict]]:
+    """Fills with the rows of the right side of each shuffle join."""
+    seen, join = [], joins._salted_join
+
+    def record(rows: DataFrame, table: DataFrame, *args, **options) -> DataFrame:
+        seen.append([row.asDict() for row in table.collect()])
+        return join(rows, table, *args, **options)
+
+    monkeypatch.setattr(joins, "_salted_join", record)
+    return seen
+
+
+@pytest.fixture
+def three_orders(spark, tmp_path) -> Sources:
+    """Each order has one line, one release and one shipment."""
+    tables = {
+        "sales_po": [order(key) for key in "123"],
+        "sales_po_line": [(key, key, None) for key in "123"],
+        "sales_price": [(key, 2.0, None) for key in "123"],
+        "sales_release": [release(key, key) for key in "123"],
+        "sales_shipper": [(key, 1.0) for key in "123"],
+        "sales_shipper_line": [(key, key) for key in "123"],
+    }
+    return Sources.of(spark, write_extract(tmp_path / "extract", **tables))
+
+
+def test_a_late_order_is_repaired_without_joining_other_orders_or_shipments(three_orders, target, partners):
+    orders = three_orders["sales_po"]
+    store_fact_by_period(three_orders.replacing(sales_po=orders.filter("po_key != '2'")), target)
+    partners.clear()
+    fact = refresh_fact(three_orders, target, {"sales_po": orders.filter("po_key = '2'")})
+    assert_same_rows(fact.select("release_key", "po_key", "shipper_key").collect(), [(key,) * 3 for key in "123"])
+    assert max(map(len, partners)) == 1
