@@ -69,7 +69,7 @@ def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataF
         ship_dates = reached.unionByName(releases.select(*reached.columns))
         places = join_periods(ship_dates, sources["fiscal_period"], "ship_date").select("release_key", "Period")
         rebuilt = materialize(_fact_of(sources, releases), "rebuilt")
-        target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", _in_period_order)
+        target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", order=["ship_date"])
         _refresh_dimensions(sources, target, increment)
     return target.read(FACT_TABLE)
 

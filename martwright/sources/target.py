@@ -10,7 +10,7 @@ such as Iceberg, are left to do all this themselves. A table has one writer at a
 
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructType
 
 from martwright.functions import is_among
 from martwright.operators.joins import KeySet
-from martwright.operators.sizing import local_table, reusable
+from martwright.operators.sizing import is_small, local_table, reusable, small_splits
 from martwright.sources.catalog import (
     create_file_table,
     qualified,
@@ -184,14 +184,25 @@ class Target:
         rows: DataFrame,
         key: str,
         partition_by: str | None = None,
-        layout: Layout = None,
+        order: Sequence[str] = (),
     ) -> None:
         """Replace the stored rows whose ``key`` is among ``keys`` by ``rows``, writing as little as possible.
 
         Only a partition, or an unpartitioned table, that loses a row is rewritten. Elsewhere new rows are
         appended, so repeating the call writes nothing. If ``keys`` has the partition column, no other
-        partitions are read. Both frames are read more than once.
+        partitions are read. Both frames are read more than once. Each written file is sorted by ``order``.
         """
+
+        def in_order(written: DataFrame) -> DataFrame:
+            return written.sortWithinPartitions(*filter(None, [partition_by, *order])) if order else written
+
+        def gathered(written: DataFrame) -> DataFrame:
+            return in_order(_laid_out(written, partition_by, None))
+
+        def rewritten(written: DataFrame) -> DataFrame:
+            """The rows that stay are already divided by partition; only few are worth gathering again."""
+            return gathered(written) if is_small(written) else in_order(written)
+
         stored = self.read_for_update(table)
         if partition_by in keys.columns:
             stored = stored.filter(is_among(partition_by, partition_values(keys, partition_by)))
@@ -204,13 +215,15 @@ class Target:
         if growing := [value for value, least in least_gain.items() if least > 0]:
             copies = F.explode(F.array_repeat(F.lit(True), F.col("_gain").cast("int")))
             gained = changed.filter(is_among(partition, growing)).withColumn("_gain", copies).drop("_gain")
-            self.append(table, gained, partition_by, layout)
+            self.append(table, gained, partition_by, gathered)
         if losing := least_gain.keys() - growing:
-            merged = replaced.filter(stored, "anti").unionByName(new).filter(is_among(partition, losing))
-            if partition_by:
-                self.replace_partitions(table, merged, partition_by, losing, layout)
-            else:
-                self.replace(table, merged, layout=layout)
+            kept, new = (part.filter(is_among(partition, losing)) for part in (replaced.filter(stored, "anti"), new))
+            merged = kept.unionByName(_laid_out(new, partition_by, None))
+            with small_splits(self.spark):
+                if partition_by:
+                    self.replace_partitions(table, merged, partition_by, losing, rewritten)
+                else:
+                    self.replace(table, merged, layout=in_order)
 
     def _adopt_successor(self, table: str) -> bool:
         if waiting := self.spark.catalog.tableExists(successor := self.name(f"{table}__successor")):

@@ -134,3 +134,12 @@ def test_a_late_order_is_repaired_without_joining_other_orders_or_shipments(thre
     fact = refresh_fact(three_orders, target, {"sales_po": orders.filter("po_key = '2'")})
     assert_same_rows(fact.select("release_key", "po_key", "shipper_key").collect(), [(key,) * 3 for key in "123"])
     assert max(map(len, partners)) == 1
+
+
+def test_a_deletion_rewrites_a_partition_in_order_without_gathering_it_again(stored, target, writes):
+    schema = "key int, day int, part string"
+    target.replace("t", stored([(1, 5, "a"), (2, 4, "a"), (3, 3, "a"), (4, 1, "b")], schema), "part")
+    target.replace_keys("t", stored([(2,)], "key int"), stored([], schema), "key", "part", order=["day"])
+    assert writes[-1].shuffles == []
+    assert target.read("t").filter("part = 'a'").collect() == [(3, 3, "a"), (1, 5, "a")]
+    assert target.read("t").count() == 3
