@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among, total
+from martwright.operators.copies import counted_copies
 from martwright.operators.joins import lookup_code, row_lot
+from martwright.operators.sizing import in_small_splits
 from martwright.plans.fact import FACT_TABLE
 from martwright.plans.incremental import divide_fact_by_period
 from martwright.sources import Target
@@ -40,7 +42,7 @@ def compact_fact(target: Target, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
 
         with setting(target.spark, "spark.sql.files.maxRecordsPerFile", str(max_rows_per_file)):
             target.replace_partitions(FACT_TABLE, fact.filter(is_among("Period", untidy)), "Period", layout=in_files)
-    return _report(target.read_for_update(FACT_TABLE), before)
+    return in_small_splits(_report(target.read_for_update(FACT_TABLE), before), "compacted")
 
 
 def _file_counts(fact: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def _with_file_numbers(rows: DataFrame, rows_per_file: int) -> DataFrame:
 
 
 def _report(fact: DataFrame, before: DataFrame) -> DataFrame:
-    copies = fact.groupBy(*fact.columns).count().select("Period", "count", "amount")
+    key = "release_key" if "release_key" in fact.columns else "ship_date"
+    copies = counted_copies(fact, key).select("Period", F.col("copies").alias("count"), "amount")
     for name, counts in (("files_before", before), ("files_after", _file_counts(fact))):
         copies = copies.unionByName(counts.select("Period", F.col("files").alias(name)), allowMissingColumns=True)
     return copies.groupBy(F.col("Period").alias("period")).agg(

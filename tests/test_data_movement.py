@@ -8,9 +8,13 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from martwright.operators import joins
+from martwright.operators.copies import counted_copies
 from martwright.operators.joins import having_keys
+from martwright.plans.fact import FACT_TABLE
+from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import refresh_fact, store_fact_by_period
 from martwright.quality.keys import key_cast_audit
 from martwright.sources import Sources
@@ -143,3 +147,22 @@ def test_a_deletion_rewrites_a_partition_in_order_without_gathering_it_again(sto
     assert writes[-1].shuffles == []
     assert target.read("t").filter("part = 'a'").collect() == [(3, 3, "a"), (1, 5, "a")]
     assert target.read("t").count() == 3
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_copies_are_counted_exactly_whatever_their_hashes(stored, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(F, "hash", lambda *columns: F.lit("same"))
+    rows = [("1", 0.0, None), ("1", -0.0, None), ("1", None, 0.0), ("01", 0.0, None), ("2", 1.0, 1.0)]
+    rows += [(None, 2.0, None)] * 3
+    counted = counted_copies(stored(rows, "key string, a double, b double"), "key")
+    assert_same_rows(counted.collect(), [(*row, copies) for row, copies in Counter(rows).items()])
+
+
+def test_a_compaction_finds_repeated_rows_by_their_keys_first(stored, target, writes):
+    rows = [("1", 2.0, None, "a"), ("1", 2.0, None, "a"), ("1", 3.0, None, "a"), ("2", 2.0, None, "a")]
+    schema = "release_key string, amount double, ship_date timestamp_ntz, Period string"
+    target.replace(FACT_TABLE, stored(rows, schema), "Period")
+    assert compact_fact(target).first()[:4] == ("a", 4, 3, 9.0)
+    [repeats] = [write for write in writes if write.columns == ["release_key"]]
+    assert times_shuffled([repeats], "amount") == 0
