@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import key_number, known
@@ -23,6 +23,7 @@ from martwright.operators.sizing import joined_on
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
 from martwright.sources import Source, Sources, Target
+from martwright.sources.catalog import quoted
 from martwright.sources.target import Layout
 from martwright.workspace import materialize
 
@@ -45,6 +46,14 @@ FACT_COLUMNS = (
 )
 
 
+def derived_measures() -> dict[str, Column]:
+    """The fact's columns that follow from others of the same row."""
+    return {
+        "Quantity_Remaining": F.col("Quantity_Ordered") - F.col("Quantity_Shipped"),
+        "amount": F.col("Quantity_Ordered") * F.col("Price"),
+    }
+
+
 @dataclass(frozen=True)
 class FactLookups:
     """All that releases are joined with, prepared once and usable for any number of batches."""
@@ -66,9 +75,7 @@ class FactLookups:
         # A release with very many shipments makes its line hot, which the releases alone would not show.
         like = None if self.shipments.has_hot_keys else keyed
         rows = self.lines.join(self.shipments.join(joined_on(keyed, "release_id", "line_id")), "inner", like=like)
-        derived = {
-            "Quantity_Remaining": F.col("Quantity_Ordered") - F.col("Quantity_Shipped"),
-            "amount": F.col("Quantity_Ordered") * F.col("Price"),
+        derived = derived_measures() | {
             "customer_due_date": F.col("due_date"),
             "Period": F.col("period"),
             "Quarter": F.col("quarter"),
@@ -114,17 +121,22 @@ def derive_dimensions(sources: Sources) -> dict[str, DataFrame]:
     return dimensions | {"dim_shipper": materialize(shipments, "shipments")}
 
 
-def fact_storage(target: Target, releases: DataFrame, by_period: bool = False) -> tuple[str | None, Layout]:
+def fact_storage(
+    target: Target, releases: DataFrame, by_period: bool = False, *, as_stored: bool = False
+) -> tuple[str | None, Layout]:
     """The partition column and the layout for a whole new fact of ``releases``.
 
     Rows are in ship-date order, nulls first, so that readers of a date range can skip most files. A fact
-    that has been divided by period for its upkeep stays so.
+    that has been divided by period for its upkeep stays so. The derived measures are worked out after the
+    shuffle rather than carried through it, unless the rows are to be kept ``as_stored``.
     """
     by_period = by_period or target.exists(FACT_TABLE) and target.partition_column(FACT_TABLE) == "Period"
     ranges = TimeRanges.dividing(releases, "ship_date")
 
     def in_ship_date_order(fact: DataFrame) -> DataFrame:
-        return ranges.distribute(fact).sortWithinPartitions(["Period", "ship_date"] if by_period else ["ship_date"])
+        measures = {} if as_stored else derived_measures()
+        placed = ranges.distribute(fact.drop(*measures)).withColumns(measures).select(*map(quoted, fact.columns))
+        return placed.sortWithinPartitions(["Period", "ship_date"] if by_period else ["ship_date"])
 
     return "Period" if by_period else None, in_ship_date_order
 

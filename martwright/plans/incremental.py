@@ -48,7 +48,7 @@ def divide_fact_by_period(target: Target) -> None:
     """Rewrite the stored fact by period, unless it is so already."""
     if target.partition_column(FACT_TABLE) != "Period":
         fact = target.read(FACT_TABLE)
-        target.replace(FACT_TABLE, fact, *fact_storage(target, fact, by_period=True))
+        target.replace(FACT_TABLE, fact, *fact_storage(target, fact, by_period=True, as_stored=True))
 
 
 def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataFrame]) -> DataFrame:

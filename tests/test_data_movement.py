@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.operators import joins
 from martwright.operators.copies import counted_copies
 from martwright.operators.joins import having_keys
-from martwright.plans.fact import FACT_TABLE
+from martwright.plans.fact import FACT_TABLE, fact_sales_release
 from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import refresh_fact, store_fact_by_period
 from martwright.quality.keys import key_cast_audit
@@ -166,3 +166,10 @@ def test_a_compaction_finds_repeated_rows_by_their_keys_first(stored, target, wr
     assert compact_fact(target).first()[:4] == ("a", 4, 3, 9.0)
     [repeats] = [write for write in writes if write.columns == ["release_key"]]
     assert times_shuffled([repeats], "amount") == 0
+
+
+def test_derived_measures_are_not_carried_through_the_sort_of_the_fact(spark, three_orders, target, writes):
+    fact = fact_sales_release(spark, three_orders, target)
+    assert fact.select("Quantity_Remaining", "amount").collect() == [(10.0, 20.0)] * 3
+    assert times_shuffled(writes, "Price") > 0
+    assert times_shuffled(writes, "amount") == times_shuffled(writes, "Quantity_Remaining") == 0
