@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import full_name, item_number, key_number, quantity
 from martwright.operators.joins import fan_out, lookup_code
+from martwright.operators.spellings import with_plain_spelling, without_plain_spelling
 from martwright.sources import Source, Sources, Target
 from martwright.sources.target import Staged
 
@@ -32,7 +33,8 @@ def build_shippers(sources: Sources) -> DataFrame:
     shipper_id = key_number("shipper_key").alias("shipper_id")
     shippers = sources["sales_shipper"].select(shipper_id, "shipper_key", "freight_amount")
     lines = sources["sales_shipper_line"].select(shipper_id, "release_key")
-    return fan_out(shippers, lines, "shipper_id").drop("shipper_id")
+    rows = fan_out(without_plain_spelling(shippers, "shipper_key", "shipper_id"), lines, "shipper_id")
+    return with_plain_spelling(rows, "shipper_key", "shipper_id").drop("shipper_id")
 
 
 def build_orders(sources: Sources) -> DataFrame:

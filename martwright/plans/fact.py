@@ -20,6 +20,7 @@ from martwright.functions import key_number, known
 from martwright.operators.joins import FanOutTable, fan_out
 from martwright.operators.ranges import TimeRanges
 from martwright.operators.sizing import joined_on
+from martwright.operators.spellings import with_plain_spelling, without_plain_spelling
 from martwright.plans.calendar import join_periods
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions
 from martwright.sources import Source, Sources, Target
@@ -72,6 +73,7 @@ class FactLookups:
     def enrich(self, releases: DataFrame, *more: str) -> DataFrame:
         """The fact rows, with any ``more`` columns, of rows of the release dimension; none if no line matches."""
         keyed = releases.withColumns({"release_id": key_number("release_key"), "line_id": key_number("po_line_key")})
+        keyed = without_plain_spelling(keyed, "release_key", "release_id")
         # A release with very many shipments makes its line hot, which the releases alone would not show.
         like = None if self.shipments.has_hot_keys else keyed
         rows = self.lines.join(self.shipments.join(joined_on(keyed, "release_id", "line_id")), "inner", like=like)
@@ -80,7 +82,7 @@ class FactLookups:
             "Period": F.col("period"),
             "Quarter": F.col("quarter"),
         }
-        rows = join_periods(rows, self.fiscal_period, "ship_date")
+        rows = join_periods(with_plain_spelling(rows, "release_key", "release_id"), self.fiscal_period, "ship_date")
         return rows.select(*[derived[name].alias(name) if name in derived else name for name in FACT_COLUMNS], *more)
 
 

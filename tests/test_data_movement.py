@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.operators import joins
 from martwright.operators.copies import counted_copies
 from martwright.operators.joins import having_keys
+from martwright.plans.dimensions import build_shippers
 from martwright.plans.fact import FACT_TABLE, fact_sales_release
 from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import refresh_fact, store_fact_by_period
@@ -173,3 +174,16 @@ def test_derived_measures_are_not_carried_through_the_sort_of_the_fact(spark, th
     assert fact.select("Quantity_Remaining", "amount").collect() == [(10.0, 20.0)] * 3
     assert times_shuffled(writes, "Price") > 0
     assert times_shuffled(writes, "amount") == times_shuffled(writes, "Quantity_Remaining") == 0
+
+
+def test_a_plain_key_travels_as_its_number_and_every_spelling_comes_back(spark, tmp_path, monkeypatch):
+    keys, travelling, join = ["7", "-7", "07", " 7", "N/A", "", None], [], joins._salted_join
+
+    def record(rows: DataFrame, *args, **options) -> DataFrame:
+        travelling.extend(row.shipper_key for row in rows.collect())
+        return join(rows, *args, **options)
+
+    monkeypatch.setattr(joins, "_salted_join", record)
+    shippers = build_shippers(Sources.of(spark, write_extract(tmp_path, sales_shipper=[(key, 1.0) for key in keys])))
+    assert Counter(row.shipper_key for row in shippers.collect()) == Counter(keys)
+    assert Counter(travelling) == Counter([None, None, *keys[2:]])
