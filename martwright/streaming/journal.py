@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among
-from martwright.operators.joins import lookup
+from martwright.operators.joins import matching_keys
 from martwright.sources import Target
 from martwright.sources.target import partition_values
 from martwright.workspace import materialize
@@ -20,8 +20,8 @@ def record_and_recall(target: Target, table: str, batch: DataFrame, batch_id: in
     ``is_new`` marks those that no earlier batch had. A batch that is repeated after a failure adds its
     rows again under the same number, so it gets the same answer.
     """
-    arrived = materialize(batch.distinct(), "arrived", target.spark)
+    arrived = materialize(batch, "arrived", target.spark)
     target.append(table, arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint")), partition_by="key_block")
     nearby = target.read(table).filter(is_among("key_block", partition_values(arrived, "key_block")))
-    related = lookup(nearby, arrived.select(key).distinct(), key, "semi")
+    related = matching_keys(nearby, arrived, key)
     return materialize(related.groupBy(*batch.columns).agg((F.min("batch_id") == batch_id).alias("is_new")), "recalled")

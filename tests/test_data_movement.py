@@ -19,6 +19,7 @@ from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import refresh_fact, store_fact_by_period
 from martwright.quality.keys import key_cast_audit
 from martwright.sources import Sources
+from martwright.streaming.journal import record_and_recall
 from martwright.workspace import materialize, setting
 from tests.comparison import assert_same_rows, physical_plan
 from tests.extracts import order, release, write_extract
@@ -187,3 +188,13 @@ def test_a_plain_key_travels_as_its_number_and_every_spelling_comes_back(spark,
     shippers = build_shippers(Sources.of(spark, write_extract(tmp_path, sales_shipper=[(key, 1.0) for key in keys])))
     assert Counter(row.shipper_key for row in shippers.collect()) == Counter(keys)
     assert Counter(travelling) == Counter([None, None, *keys[2:]])
+
+
+def test_a_batch_recalls_its_keys_without_shuffling_the_whole_journal(stored, target, writes):
+    schema = "key string, state int, key_block int"
+    record_and_recall(target, "seen", stored([("1", 1, 0), ("2", 1, 0), (None, 1, 0)], schema), 0, "key")
+    batch = stored([("1", 1, 0), ("1", 2, 0), ("1", 2, 0), (None, 2, 0)], schema)
+    writes.clear()
+    recalled = record_and_recall(target, "seen", batch, 1, "key")
+    assert_same_rows(recalled.collect(), [("1", 1, 0, False), ("1", 2, 0, True)])
+    assert times_shuffled(writes, "state") == 2
