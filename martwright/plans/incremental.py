@@ -15,7 +15,7 @@ from martwright.operators.sizing import is_small
 from martwright.operators.stacking import union_all
 from martwright.plans.calendar import join_periods, with_periods
 from martwright.plans.dimensions import DIMENSIONS
-from martwright.plans.fact import FACT_COLUMNS, FACT_TABLE, build_fact, fact_storage
+from martwright.plans.fact import FACT_COLUMNS, FACT_TABLE, build_fact, derived_measures, fact_storage
 from martwright.sources import Sources, Target
 from martwright.sources.schemas import SOURCE_COLUMNS
 from martwright.workspace import materialize
@@ -129,6 +129,9 @@ def compare_loads(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     old, new = old.select(*FACT_COLUMNS), new.select(*FACT_COLUMNS)
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    # A measure that follows from its row tells no rows apart. Any other is kept, boxed so that a null one shows.
+    deviations = {name: F.when(~F.col(name).eqNullSafe(due), F.array(name)) for name, due in derived_measures().items()}
+    both = both.withColumns(deviations)
     copies = both.groupBy(*FACT_COLUMNS).agg(
         F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
     )

@@ -14,9 +14,9 @@ from martwright.operators import joins
 from martwright.operators.copies import counted_copies
 from martwright.operators.joins import having_keys
 from martwright.plans.dimensions import build_shippers
-from martwright.plans.fact import FACT_TABLE, fact_sales_release
+from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
 from martwright.plans.fact_files import compact_fact
-from martwright.plans.incremental import refresh_fact, store_fact_by_period
+from martwright.plans.incremental import compare_loads, refresh_fact, store_fact_by_period
 from martwright.quality.keys import key_cast_audit
 from martwright.sources import Sources
 from martwright.streaming.journal import record_and_recall
@@ -198,3 +198,11 @@ def test_a_batch_recalls_its_keys_without_shuffling_the_whole_journal(stored, ta
     recalled = record_and_recall(target, "seen", batch, 1, "key")
     assert_same_rows(recalled.collect(), [("1", 1, 0, False), ("1", 2, 0, True)])
     assert times_shuffled(writes, "state") == 2
+
+
+def test_loads_that_differ_only_in_a_derived_measure_still_differ(three_orders):
+    old = materialize(build_fact(three_orders), "old")
+    new = old.withColumn("amount", F.expr("CASE release_key WHEN '1' THEN amount WHEN '2' THEN amount + 1 END"))
+    assert compare_loads(old, new).collect() == [(None, 1, 2, 2)]
+    assert compare_loads(new, new).collect() == [(None, 3, 0, 0)]
+    assert re.search(r"amount#\d+ <=> \(Quantity_Ordered", physical_plan(compare_loads(old, old), "formatted"))
