@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.copies import counted_copies
+from martwright.operators.sizing import in_small_splits
 from martwright.operators.stacking import union_all
 from martwright.plans.dimensions import DIMENSIONS, load_dimensions, stage_dimensions
 from martwright.plans.fact import FACT_TABLE, fact_with_storage, load_fact
@@ -95,10 +97,9 @@ def sales_mart_full_load(
 ) -> DataFrame:
     """Load the whole mart, and count the rows and the different rows of each stored table."""
     tables = load_mart(spark, as_namespace(spark, source, naming), Target.of(spark, target, naming), naming)
-    return union_all(
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(
+    keys = {table: dimension.natural_key for table, dimension in DIMENSIONS.items()} | {FACT_TABLE: "release_key"}
+    counts = union_all(
+        counted_copies(rows, keys[table]).select(
             F.lit(table).alias("table_name"),
             F.lit(position).alias("load_order"),
             F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
@@ -106,6 +107,7 @@ def sales_mart_full_load(
         )
         for position, (table, rows) in enumerate(tables.items(), start=1)
     )
+    return in_small_splits(counts, "loaded")
 
 
 def dimensions_load(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from martwright.definitions import definition
 from martwright.operators import joins
 from martwright.operators.copies import counted_copies
 from martwright.operators.joins import having_keys
@@ -17,11 +18,12 @@ from martwright.plans.dimensions import build_shippers
 from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
 from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import compare_loads, refresh_fact, store_fact_by_period
+from martwright.plans.load import sales_mart_full_load
 from martwright.quality.keys import key_cast_audit
 from martwright.sources import Sources
 from martwright.streaming.journal import record_and_recall
 from martwright.workspace import materialize, setting
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.extracts import order, release, write_extract
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -206,3 +208,9 @@ def test_loads_that_differ_only_in_a_derived_measure_still_differ(three_orders):
     assert compare_loads(old, new).collect() == [(None, 1, 2, 2)]
     assert compare_loads(new, new).collect() == [(None, 3, 0, 0)]
     assert re.search(r"amount#\d+ <=> \(Quantity_Ordered", physical_plan(compare_loads(old, old), "formatted"))
+
+
+def test_a_load_counts_its_different_rows_from_their_keys_first(spark, awkward, target, writes):
+    assert_matches_sql(sales_mart_full_load(spark, awkward, target), awkward, definition("sales_mart_full_load"))
+    repeats = [write for write in writes if write.columns == ["release_key"]]
+    assert len(repeats) == 2 and times_shuffled(repeats, "ship_date") == 0
