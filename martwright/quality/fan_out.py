@@ -82,7 +82,7 @@ def fact_reconciliation(
     if table == FACT_TABLE and not target.exists(table):
         fact_sales_release(spark, book.sources, target)
     fact = target.read(table)
-    expected = match_counts(book).select("release_key", F.col("fact_rows").alias("expected"), F.lit(0).alias("stored"))
+    expected = _expected_rows(book).withColumn("stored", F.lit(0))
     per_release = (
         expected.unionByName(fact.select("release_key", F.lit(0).alias("expected"), F.lit(1).alias("stored")))
         .groupBy("release_key")
@@ -103,6 +103,14 @@ def fact_reconciliation(
     )
 
 
+def _expected_rows(book: OrderBook) -> DataFrame:
+    """How many fact rows are ``expected`` of each release row. Periods are counted first, so only keys are shuffled."""
+    releases = with_periods(book.release_rows, book.sources["fiscal_period"], "ship_date")
+    rows = _with_matches(book, releases.select("release_key", "release_id", "line_id", "period_count"))
+    expected = F.greatest("period_count", F.lit(1)) * F.col("price_rows") * _copies_per_price()
+    return rows.select("release_key", expected.alias("expected"))
+
+
 def _with_matches(book: OrderBook, releases: DataFrame) -> DataFrame:
     """Add the counts of the joins on keys, each at least 1, to the release rows that match a line."""
     rows = lookup(releases, _shipment_counts(book), "release_id", like=book.release_rows)

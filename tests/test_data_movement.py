@@ -19,6 +19,7 @@ from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
 from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import compare_loads, refresh_fact, store_fact_by_period
 from martwright.plans.load import sales_mart_full_load
+from martwright.quality.fan_out import fact_reconciliation
 from martwright.quality.keys import key_cast_audit
 from martwright.sources import Sources
 from martwright.streaming.journal import record_and_recall
@@ -214,3 +215,10 @@ def test_a_load_counts_its_different_rows_from_their_keys_first(spark, awkward,
     assert_matches_sql(sales_mart_full_load(spark, awkward, target), awkward, definition("sales_mart_full_load"))
     repeats = [write for write in writes if write.columns == ["release_key"]]
     assert len(repeats) == 2 and times_shuffled(repeats, "ship_date") == 0
+
+
+def test_a_reconciliation_shuffles_no_dates(spark, three_orders, stored, target, writes):
+    target.replace(FACT_TABLE, stored([("1",), ("2",), ("2",)], "release_key string"))
+    findings = fact_reconciliation(spark, three_orders, target).collect()
+    assert_same_rows(findings, [("agrees", 1, 1, 1), ("differs", 1, 1, 2), ("missing", 1, 1, 0)])
+    assert times_shuffled(writes, "ship_date") == times_shuffled(writes, "update_date") == 0
