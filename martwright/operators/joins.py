@@ -13,6 +13,7 @@ that the text spells; text such as ``N/A`` or ``7.0`` matches nothing. Keys of o
 
 import re
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 from operator import and_, or_
 
@@ -166,6 +167,14 @@ class FanOutTable:
         """Whether a join may multiply a few rows so much that they dominate its result."""
         return self._hot is not None
 
+    def narrowed_to(self, keys: DataFrame) -> "FanOutTable":
+        """The part that rows with these ``keys`` can match, so that joining a batch does not shuffle all the rest."""
+        if is_small(self._table):
+            return self
+        part = copy(self)
+        part._table = matching_keys(self._table, keys, *self._keys)
+        return part
+
     def join(self, rows: DataFrame, how: str = "left", *, like: DataFrame | None = None) -> DataFrame:
         if not self.has_hot_keys:
             return lookup(rows, self._table, self._keys, how, like=like)

@@ -70,6 +70,12 @@ class FactLookups:
         lines = materialize(_line_combinations(sources, dimensions), "fact-lines")
         return cls(FanOutTable(lines, "line_id"), FanOutTable(shipments, "release_id"), sources["fiscal_period"])
 
+    def narrowed_to(self, releases: DataFrame) -> "FactLookups":
+        """Only the lines and shipments of a batch of ``releases``."""
+        lines = self.lines.narrowed_to(releases.select(key_number("po_line_key").alias("line_id")))
+        shipments = self.shipments.narrowed_to(releases.select(key_number("release_key").alias("release_id")))
+        return FactLookups(lines, shipments, self.fiscal_period)
+
     def enrich(self, releases: DataFrame, *more: str) -> DataFrame:
         """The fact rows, with any ``more`` columns, of rows of the release dimension; none if no line matches."""
         keyed = releases.withColumns({"release_id": key_number("release_key"), "line_id": key_number("po_line_key")})

@@ -24,7 +24,7 @@ def append_fact(feed: Feed, sources: Sources, target: Target) -> DataFrame:
     stream = feed.read("sales_release")
 
     def fact_rows(releases: DataFrame) -> DataFrame:
-        return lookups.enrich(build_releases(sources.replacing(sales_release=releases)))
+        return lookups.narrowed_to(releases).enrich(build_releases(sources.replacing(sales_release=releases)))
 
     def write(releases: DataFrame, batch_id: int) -> None:
         target.replace_batch(STREAMED_FACT_TABLE, fact_rows(releases), batch_id)

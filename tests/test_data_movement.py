@@ -14,7 +14,7 @@ from martwright.definitions import definition
 from martwright.operators import joins
 from martwright.operators.copies import counted_copies
 from martwright.operators.joins import having_keys
-from martwright.plans.dimensions import build_shippers
+from martwright.plans.dimensions import build_shippers, load_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
 from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import compare_loads, refresh_fact, store_fact_by_period
@@ -22,10 +22,12 @@ from martwright.plans.load import sales_mart_full_load
 from martwright.quality.fan_out import fact_reconciliation
 from martwright.quality.keys import key_cast_audit
 from martwright.sources import Sources
+from martwright.streaming import Feed
+from martwright.streaming.fact_feed import STANDING_DIMENSIONS, append_fact
 from martwright.streaming.journal import record_and_recall
 from martwright.workspace import materialize, setting
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
-from tests.extracts import order, release, write_extract
+from tests.extracts import order, release, write_extract, write_table
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -222,3 +224,11 @@ def test_a_reconciliation_shuffles_no_dates(spark, three_orders, stored, target,
     findings = fact_reconciliation(spark, three_orders, target).collect()
     assert_same_rows(findings, [("agrees", 1, 1, 1), ("differs", 1, 1, 2), ("missing", 1, 1, 0)])
     assert times_shuffled(writes, "ship_date") == times_shuffled(writes, "update_date") == 0
+
+
+def test_a_streamed_batch_is_joined_with_its_own_lines_and_shipments(spark, three_orders, target, tmp_path, partners):
+    load_dimensions(three_orders, target, STANDING_DIMENSIONS)
+    write_table(tmp_path / "landing/sales_release/first.parquet", "sales_release", [release("02", " 2")])
+    fact = append_fact(Feed(spark, str(tmp_path / "landing")), three_orders, target)
+    assert fact.select("release_key", "po_key", "shipper_key").collect() == [("02", "2", "2")]
+    assert [len(rows) for rows in partners[-2:]] == [1, 1]
