@@ -121,6 +121,7 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
         children(usable & ~has_parent).alias("orphan_rows"),
         F.count_if(usable & ~has_parent).alias("orphan_keys"),
     )
+    counts = in_small_splits(counts, "orphans")
     return _labelled(spark, [key[:2] for key in FOREIGN_KEYS], "child_table string, child_column string", counts)
 
 

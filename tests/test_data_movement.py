@@ -20,7 +20,7 @@ from martwright.plans.fact_files import compact_fact
 from martwright.plans.incremental import compare_loads, refresh_fact, store_fact_by_period
 from martwright.plans.load import sales_mart_full_load
 from martwright.quality.fan_out import fact_reconciliation
-from martwright.quality.keys import key_cast_audit
+from martwright.quality.keys import key_cast_audit, orphan_reference_audit
 from martwright.sources import Sources
 from martwright.streaming import Feed
 from martwright.streaming.fact_feed import STANDING_DIMENSIONS, append_fact
@@ -232,3 +232,10 @@ def test_a_streamed_batch_is_joined_with_its_own_lines_and_shipments(spark, thre
     fact = append_fact(Feed(spark, str(tmp_path / "landing")), three_orders, target)
     assert fact.select("release_key", "po_key", "shipper_key").collect() == [("02", "2", "2")]
     assert [len(rows) for rows in partners[-2:]] == [1, 1]
+
+
+def test_orphans_are_counted_in_small_splits_and_the_session_keeps_its_own(spark, awkward, writes):
+    before = spark.conf.get(SPLIT_SETTING)
+    assert_matches_sql(orphan_reference_audit(spark, awkward), awkward, definition("orphan_reference_audit"))
+    assert [write.split_bytes for write in writes] == [16 << 20]
+    assert spark.conf.get(SPLIT_SETTING) == before
