Prepare each set of keys only once in a refresh

Symptom: fact_incremental_refresh read the affected releases again for every table that it filtered by them.
Evidence: Each refresh built the set of release keys twice and the set of line numbers twice, and every filter scanned and broadcast a list of oddly spelled keys even when that list was empty.
Fix: A prepared key set is handed on to the filters and the merge that need it, and a set of plain keys takes one join instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4469 -> 3251 s, shuffle 8.52 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 9.73 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 15269 -> 11493 s, shuffle 54.35 -> 54.16 GB, spill 3.96 -> 3.58 GB, read 60.15 -> 58.88 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 1242 -> 1074 MB; with hot keys, at 1 GB of input CPU 4067 -> 3523 s, shuffle 8.38 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 9.40 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -68,15 +68,22 @@ def shuffle_lookup(
     return _salted_join(rows, table, _names(on), hot_keys(rows, _names(on), like), how, condition)
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
+def having_keys(rows: DataFrame, keys: "DataFrame | KeySet", key: str, how: str = "semi") -> DataFrame:
     """The ``rows`` whose ``key`` is, or with ``anti`` is not, among ``keys``. Null counts as a key like any other."""
-    return KeySet(keys, key).filter(rows, how)
+    return (keys if isinstance(keys, KeySet) else KeySet(keys, key)).filter(rows, how)
 
 
-def matching_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "semi") -> DataFrame:
+def matching_keys(rows: DataFrame, keys: "DataFrame | KeySet", key: str, how: str = "semi") -> DataFrame:
     """:func:`having_keys` with the keys compared as in a join: null matches nothing, and text can match a number."""
-    rows, keys = _comparable(rows, keys, key)
-    return having_keys(rows, keys.filter(known(key)), key, how)
+    if not isinstance(keys, KeySet):
+        rows, keys = _comparable(rows, keys, key)
+        keys = matchable_keys(keys, key)
+    return having_keys(rows, keys, key, how)
+
+
+def matchable_keys(keys: DataFrame, key: str) -> "KeySet":
+    """The right side of :func:`matching_keys`, prepared once for any number of tables whose key is of its kind."""
+    return KeySet(keys.filter(known(key)), key)
 
 
 class KeySet:
@@ -88,24 +95,26 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame, key: str):
-        self._keys, self._key, self._marks = keys.select(key), key, None
+        self._keys, self._key, self._marks, self._has_spellings = keys.select(key), key, None, False
         self._kind = self._keys.dtypes[0][1]
         if self._kind in ("string", "int", "bigint") and not is_small(keys):
             words = self._placed(self._keys).groupBy("_word", "_spelling")
             marks = materialize(words.agg(F.bit_or("_bit").alias("_bits")), "key-set")
             size = F.coalesce(F.octet_length(F.col("_spelling").cast("string")) + _SPELLING_BYTES, F.lit(_WORD_BYTES))
-            if (marks.agg(F.sum(size)).first()[0] or 0) <= KEY_SET_BYTES:
-                self._marks = marks
+            total_bytes, spellings = marks.agg(F.sum(size), F.count("_spelling")).first()
+            if (total_bytes or 0) <= KEY_SET_BYTES:
+                self._marks, self._has_spellings = marks, spellings > 0
 
     def filter(self, rows: DataFrame, how: str = "semi") -> DataFrame:
         if self._marks is None or rows.select(self._key).dtypes[0][1] != self._kind:
             boxed = F.array(self._key).alias("_boxed")
             return lookup(rows.select("*", boxed), self._keys.select(boxed).distinct(), "_boxed", how).drop("_boxed")
         words = self._marks.filter(known("_word")).select("_word", "_bits")
-        others = self._marks.filter(known("_spelling")).select("_spelling", F.lit(True).alias("_listed"))
-        marked = _join(self._placed(rows), F.broadcast(words), ["_word"], "left")
-        marked = _join(marked, F.broadcast(others), ["_spelling"], "left")
-        found = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, "_listed", F.lit(False))
+        marked, listed = _join(self._placed(rows), F.broadcast(words), ["_word"], "left"), F.lit(False)
+        if self._has_spellings:
+            others = self._marks.filter(known("_spelling")).select("_spelling", F.lit(True).alias("_listed"))
+            marked, listed = _join(marked, F.broadcast(others), ["_spelling"], "left"), known("_listed")
+        found = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, listed)
         return marked.filter(~found if how == "anti" else found).drop("_word", "_bit", "_spelling", "_bits", "_listed")
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among, key_number, total
-from martwright.operators.joins import having_keys, matching_keys
+from martwright.operators.joins import KeySet, having_keys, matchable_keys, matching_keys
 from martwright.operators.sizing import is_small
 from martwright.operators.stacking import union_all
 from martwright.plans.calendar import join_periods, with_periods
@@ -64,12 +64,13 @@ def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataF
     if increment:
         divide_fact_by_period(target)
         reached = materialize(_reached_releases(sources, increment).select("release_key", "ship_date"), "reached")
-        releases = materialize(having_keys(sources["sales_release"], reached, "release_key"), "releases")
+        affected = KeySet(reached, "release_key")
+        releases = materialize(having_keys(sources["sales_release"], affected, "release_key"), "releases")
         # The stored rows of these releases lie in the periods of the ship dates that they have or have lost.
         ship_dates = reached.unionByName(releases.select(*reached.columns))
         places = join_periods(ship_dates, sources["fiscal_period"], "ship_date").select("release_key", "Period")
         rebuilt = materialize(_fact_of(sources, releases), "rebuilt")
-        target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", order=["ship_date"])
+        target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", order=["ship_date"], key_set=affected)
         _refresh_dimensions(sources, target, increment)
     return target.read(FACT_TABLE)
 
@@ -173,10 +174,12 @@ def _reached_releases(sources: Sources, increment: Mapping[str, DataFrame]) -> D
 
 def _fact_of(sources: Sources, releases: DataFrame) -> DataFrame:
     """The fact rows of some stored release rows. Lines, orders and shipments are narrowed to them before any join."""
-    sources = sources.replacing(sales_release=releases)
+    sources, wanted = sources.replacing(sales_release=releases), {}
     for table, key, onward in reversed(_ROUTES):
         if table not in _MASTER_TABLES and not is_small(sources[table]):
-            needed = _holding(sources[table], key, _numbers(sources[onward], key))
+            if (onward, key) not in wanted:
+                wanted[onward, key] = matchable_keys(_numbers(sources[onward], key), "_number")
+            needed = _holding(sources[table], key, wanted[onward, key])
             sources = sources.replacing(**{table: materialize(needed, table)})
     return build_fact(sources)
 
@@ -185,7 +188,7 @@ def _numbers(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(_number(key))
 
 
-def _holding(table: DataFrame, key: str, numbers: DataFrame) -> DataFrame:
+def _holding(table: DataFrame, key: str, numbers: DataFrame | KeySet) -> DataFrame:
     return matching_keys(table.select("*", _number(key)), numbers, "_number").drop("_number")
 
 

@@ -185,12 +185,15 @@ class Target:
         key: str,
         partition_by: str | None = None,
         order: Sequence[str] = (),
+        *,
+        key_set: KeySet | None = None,
     ) -> None:
         """Replace the stored rows whose ``key`` is among ``keys`` by ``rows``, writing as little as possible.
 
         Only a partition, or an unpartitioned table, that loses a row is rewritten. Elsewhere new rows are
         appended, so repeating the call writes nothing. If ``keys`` has the partition column, no other
         partitions are read. Both frames are read more than once. Each written file is sorted by ``order``.
+        A caller that has already prepared the same keys passes them as ``key_set``.
         """
 
         def in_order(written: DataFrame) -> DataFrame:
@@ -206,7 +209,7 @@ class Target:
         stored = self.read_for_update(table)
         if partition_by in keys.columns:
             stored = stored.filter(is_among(partition_by, partition_values(keys, partition_by)))
-        replaced = KeySet(keys, key)
+        replaced = key_set or KeySet(keys, key)
         old, new = materialize(replaced.filter(stored), "replaced"), rows.select(*stored.columns)
         partition = F.col(partition_by) if partition_by else F.lit("all")
         changed = _gains(old, new, key)

@@ -85,6 +85,14 @@ def test_a_table_is_filtered_by_exact_keys_without_a_shuffle(stored, how, kind,
     assert shuffles(found) == []
 
 
+@pytest.mark.parametrize(("how", "expected"), [("semi", ["7", "7"]), ("anti", ["07", "8", "N/A", "", None])])
+def test_a_set_of_plain_keys_takes_one_join_and_matches_no_odd_key(stored, how, expected):
+    rows = stored([(key,) for key in ["7", "7", "07", "8", "N/A", "", None]], "key string")
+    found = having_keys(rows, stored([("7",), ("900",)], "key string"), "key", how)
+    assert physical_plan(found).count("BroadcastHashJoin") == 1
+    assert Counter(row.key for row in found.collect()) == Counter(expected)
+
+
 def test_a_set_of_keys_beyond_the_limit_is_not_broadcast(stored, monkeypatch):
     monkeypatch.setattr(joins, "KEY_SET_BYTES", 16)
     found = having_keys(stored([(1,), (2,), (None,)], "key int"), stored([(1,), (99,), (None,)], "key int"), "key")
@@ -147,6 +155,23 @@ def test_a_late_order_is_repaired_without_joining_other_orders_or_shipments(thre
     assert max(map(len, partners)) == 1
 
 
+def test_a_refresh_prepares_each_set_of_keys_once_and_follows_odd_keys(spark, tmp_path, target, writes):
+    keys = ["1", "1", "01", "N/A", "", None]
+    folder = write_extract(
+        tmp_path,
+        sales_release=[release(key, line) for key in keys for line in ("1", "2", None)] + [release("3", "2")],
+        sales_po_line=[(key, None, None) for key in ("1", "2", "2", None)],
+        sales_price=[("01", 2.0, None), (None, 3.0, None)],
+    )
+    sources = Sources.of(spark, folder)
+    store_fact_by_period(sources.replacing(sales_price=sources["sales_price"].limit(0)), target)
+    writes.clear()
+    fact = refresh_fact(sources, target, {"sales_price": sources["sales_price"]})
+    assert_matches_sql(fact, folder, definition("fact_sales_release"))
+    # The priced lines, the releases as text and as numbers, their lines, orders and shippers, and those stored.
+    assert sum("_bits" in write.columns for write in writes) == 7
+
+
 def test_a_deletion_rewrites_a_partition_in_order_without_gathering_it_again(stored, target, writes):
     schema = "key int, day int, part string"
     target.replace("t", stored([(1, 5, "a"), (2, 4, "a"), (3, 3, "a"), (4, 1, "b")], schema), "part")
