@@ -4,14 +4,16 @@ These jobs divide the fact by period, if its load has not, so that a change read
 periods that it reaches. ``sources`` always holds the source tables as they are now.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import is_among, key_number, total
 from martwright.operators.joins import KeySet, having_keys, matchable_keys, matching_keys
-from martwright.operators.sizing import is_small
+from martwright.operators.sizing import is_small, reusable
 from martwright.operators.stacking import union_all
 from martwright.plans.calendar import join_periods, with_periods
 from martwright.plans.dimensions import DIMENSIONS
@@ -71,7 +73,7 @@ def refresh_fact(sources: Sources, target: Target, increment: Mapping[str, DataF
         places = join_periods(ship_dates, sources["fiscal_period"], "ship_date").select("release_key", "Period")
         rebuilt = materialize(_fact_of(sources, releases), "rebuilt")
         target.replace_keys(FACT_TABLE, places, rebuilt, "release_key", "Period", order=["ship_date"], key_set=affected)
-        _refresh_dimensions(sources, target, increment)
+        _refresh_dimensions(sources.replacing(sales_release=releases), target, increment)
     return target.read(FACT_TABLE)
 
 
@@ -157,17 +159,29 @@ def _refresh_dimensions(sources: Sources, target: Target, increment: Mapping[str
             changed.append(_holding(sources[source], key, _numbers(increment["sales_shipper_line"], key)))
         if changed and target.exists(table):
             keys = materialize(union_all(rows.select(key) for rows in changed).distinct(), "members")
-            rebuilt = dimension.build(sources.replacing(**{source: having_keys(sources[source], keys, key)}))
+            members = sources.replacing(**{source: having_keys(sources[source], keys, key)})
+            rebuilt = dimension.build(_with_own_shipper_lines(members) if source == "sales_shipper" else members)
             stored_key = dimension.natural_key
             target.replace_keys(table, keys.toDF(stored_key), materialize(rebuilt, "rebuilt"), stored_key)
 
 
+def _with_own_shipper_lines(sources: Sources) -> Sources:
+    """Drop the lines of other shippers, so that the join does not sample and shuffle both tables whole."""
+    shippers = reusable(sources["sales_shipper"], "sales_shipper")
+    lines = _holding(sources["sales_shipper_line"], "shipper_key", _numbers(shippers, "shipper_key"))
+    return sources.replacing(sales_shipper=shippers, sales_shipper_line=reusable(lines, "sales_shipper_line"))
+
+
 def _reached_releases(sources: Sources, increment: Mapping[str, DataFrame]) -> DataFrame:
     """The release rows that are in ``increment`` or whose fact rows depend on a row that is."""
     reached = dict(increment)
-    for table, key, onward in _ROUTES:
-        if table in reached:
-            rows = _holding(sources[onward], key, _numbers(reached[table], key))
+    for onward, routes in groupby(_ROUTES, lambda route: route[-1]):
+        numbers = defaultdict(list)
+        for table, key, _ in routes:
+            if table in reached:
+                numbers[key].append(_numbers(reached[table], key))
+        if numbers:
+            rows = _holding_any(sources[onward], {key: union_all(found) for key, found in numbers.items()})
             reached[onward] = rows.unionByName(reached[onward], allowMissingColumns=True) if onward in reached else rows
     return reached["sales_release"]
 
@@ -192,5 +206,17 @@ def _holding(table: DataFrame, key: str, numbers: DataFrame | KeySet) -> DataFra
     return matching_keys(table.select("*", _number(key)), numbers, "_number").drop("_number")
 
 
+def _holding_any(table: DataFrame, numbers: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of ``table``, once for each key in which they hold one of that key's ``numbers``, in one scan."""
+    if len(numbers) == 1:
+        [(key, wanted)] = numbers.items()
+        return _holding(table, key, wanted)
+    # Key numbers have 32 bits, so these offsets keep those of different keys apart.
+    offsets = {key: F.lit(position * 2**32).cast("bigint") for position, key in enumerate(numbers)}
+    wanted = union_all(numbers[key].withColumn("_number", F.col("_number") + offsets[key]) for key in numbers)
+    held = F.explode(F.array(*[key_number(key) + offsets[key] for key in numbers]))
+    return matching_keys(table.withColumn("_number", held), wanted, "_number").drop("_number")
+
+
 def _number(key: str) -> Column:
     return (key_number(key) if key.endswith("_key") else F.col(key)).alias("_number")

@@ -210,6 +210,12 @@ class Target:
         if partition_by in keys.columns:
             stored = stored.filter(is_among(partition_by, partition_values(keys, partition_by)))
         replaced = key_set or KeySet(keys, key)
+        if not partition_by and rows.isEmpty():
+            # With nothing to compare, the first row that is found settles that the table must be rewritten.
+            if not replaced.filter(stored).isEmpty():
+                with small_splits(self.spark):
+                    self.replace(table, replaced.filter(stored, "anti"), layout=in_order)
+            return
         old, new = materialize(replaced.filter(stored), "replaced"), rows.select(*stored.columns)
         partition = F.col(partition_by) if partition_by else F.lit("all")
         changed = _gains(old, new, key)

@@ -17,8 +17,8 @@ from martwright.operators.joins import having_keys
 from martwright.plans.dimensions import build_shippers, load_dimensions
 from martwright.plans.fact import FACT_TABLE, build_fact, fact_sales_release
 from martwright.plans.fact_files import compact_fact
-from martwright.plans.incremental import compare_loads, refresh_fact, store_fact_by_period
-from martwright.plans.load import sales_mart_full_load
+from martwright.plans.incremental import apply_deletions, compare_loads, refresh_fact, store_fact_by_period
+from martwright.plans.load import read_mart, sales_mart_full_load
 from martwright.quality.fan_out import fact_reconciliation
 from martwright.quality.keys import key_cast_audit, orphan_reference_audit
 from martwright.sources import Sources
@@ -39,6 +39,7 @@ class Write:
     columns: list[str]
     shuffles: list[set[str]]
     split_bytes: int
+    scans: list[str]
 
 
 def shuffles(rows: DataFrame) -> list[set[str]]:
@@ -47,6 +48,11 @@ def shuffles(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def scans(rows: DataFrame) -> list[str]:
+    """The extracts that the plan reads, once for each scan."""
+    return re.findall(r"Location: .*/(\w+)\.parquet\]", physical_plan(rows, "formatted"))
+
+
 def times_shuffled(writes: list[Write], column: str) -> int:
     return sum(column in carried for write in writes for carried in write.shuffles)
 
@@ -57,7 +63,8 @@ def writes(monkeypatch) -> list[Write]:
     seen, start = [], DataFrameWriter.__init__
 
     def record(writer: DataFrameWriter, rows: DataFrame) -> None:
-        seen.append(Write(rows.columns, shuffles(rows), int(rows.sparkSession.conf.get(SPLIT_SETTING).rstrip("b"))))
+        split_bytes = int(rows.sparkSession.conf.get(SPLIT_SETTING).rstrip("b"))
+        seen.append(Write(rows.columns, shuffles(rows), split_bytes, scans(rows)))
         start(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
@@ -181,6 +188,42 @@ def test_a_deletion_rewrites_a_partition_in_order_without_gathering_it_again(sto
     assert target.read("t").count() == 3
 
 
+def test_deletions_scan_the_releases_twice_and_join_no_other_shipments(spark, tmp_path, target, writes, partners):
+    # Line 1 and the shipment of release 2 go. Release 1 and line 2 only share their numbers.
+    staying = {
+        "sales_po_line": [(key, None, None) for key in ("2", "2", None)],
+        "sales_release": [release(key, "2") for key in ("1", "2", "2", "02", None)] + [release(None), release("x")],
+        "sales_shipper": [("7", 1.0), ("7", 1.0), ("N/A", 1.0)],
+        "sales_shipper_line": [("7", "1"), ("08", "2"), (None, "2"), ("8", None)],
+    }
+    going = {
+        "sales_po_line": [("1", None, None)],
+        "sales_release": [release("3")] * 2,
+        "sales_shipper": [("8", -1.0), (None, -1.0)],
+    }
+    whole = write_extract(tmp_path / "whole", **{table: rows + going.get(table, []) for table, rows in staying.items()})
+    left, gone = write_extract(tmp_path / "left", **staying), Sources.of(spark, write_extract(tmp_path, **going))
+    fact_sales_release(spark, whole, target)
+    writes.clear()
+    partners.clear()
+    apply_deletions(Sources.of(spark, left), target, {table: gone[table] for table in going})
+    for table, rows in read_mart(target).items():
+        assert_matches_sql(rows, left, definition(table))
+    assert not any(row.get("shipper_id") == 7 for rows in partners for row in rows)
+    # One more scan reads the deleted keys.
+    assert sum(write.scans.count("sales_release") for write in writes) == 2 + 1
+
+
+def test_rows_that_nothing_replaces_are_not_copied_and_a_replay_writes_nothing(stored, target, writes):
+    target.replace("t", stored([(key,) for key in ("1", "1", "01", "2", "2", "", None)], "key string"))
+    keys, nothing = stored([("1",), ("9",), (None,)], "key string"), stored([], "key string")
+    writes.clear()
+    for _ in range(2):
+        target.replace_keys("t", keys, nothing, "key")
+        assert sorted(row.key for row in target.read("t").collect()) == ["", "01", "2", "2"]
+    assert len([write for write in writes if write.columns == ["key"]]) == 1
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_copies_are_counted_exactly_whatever_their_hashes(stored, monkeypatch, colliding):
     if colliding:
