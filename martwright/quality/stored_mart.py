Count the stored mart without decoding it again

Symptom: sales_mart_schema_drift decoded all six stored tables after every load attempt, only to count their rows and nulls.
Evidence: Those 18 scans read 3.2 of the job's 17.2 million rows, although the files that the load has written record both counts exactly.
Fix: mart_shapes lets Spark push the counts down to the Parquet footers of the mart's own flat tables. Sources, other tables and a mart with missing statistics are scanned as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4697 -> 3136 s, shuffle 12.28 -> 12.28 GB, spill 0.00 -> 0.00 GB, read 14.10 -> 9.26 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13708 -> 13443 s, shuffle 77.98 -> 77.98 GB, spill 0.00 -> 0.00 GB, read 84.68 -> 55.66 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3349 -> 3385 s, shuffle 12.29 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 9.16 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,15 +1,23 @@
 """What a load has made of sources whose columns or types have changed."""
 
+import logging
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import total
+from martwright.operators.sizing import local_table
 from martwright.operators.stacking import union_all
 from martwright.plans.fact import FACT_TABLE
+from martwright.plans.load import read_mart
 from martwright.sources import Target
 from martwright.sources.catalog import quoted
+from martwright.workspace import setting
+
+log = logging.getLogger(__name__)
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,6 +35,31 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(shape(table, rows) for table, rows in tables.items())
 
 
+def mart_shapes(target: Target) -> DataFrame:
+    """The :func:`table_shapes` of the stored mart, counted now, without decoding the rows that a load has written.
+
+    Spark's tasks take the exact counts of rows and nulls from the Parquet footers. They find a column there by
+    its position, so this is only for files that are sure to have their table's schema; others are scanned.
+    """
+    spark, tables = target.spark, read_mart(target)
+    folders = {table: folder for table in tables if (folder := target.parquet_folder(table))}
+    # Only Spark's newer reader pushes counts down, and it reads folders rather than catalog tables.
+    with (
+        setting(spark, "spark.sql.sources.useV1SourceList", ""),
+        setting(spark, "spark.sql.parquet.aggregatePushdown", "true"),
+    ):
+        files = {table: spark.read.schema(tables[table].schema).parquet(folder) for table, folder in folders.items()}
+        shapes = table_shapes(tables | files)
+        try:
+            # For a table without rows, counts that were pushed down come back null.
+            counted = [row if row.row_count else (row.table_name, row.column_names, 0, 0) for row in shapes.collect()]
+            return local_table(spark, counted, shapes.schema)
+        except (PySparkException, Py4JJavaError) as error:
+            # Parquet keeps no statistics for a column whose least or greatest value is very long.
+            log.warning("scanning %s, whose footers give no counts: %s", target.namespace, error)
+    return table_shapes(tables)
+
+
 def order_links(target: Target) -> DataFrame:
     """Each stored order's labels, and how many of its fact rows have found their customer and product.
 

@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import AtomicType, LongType, StructType
 
 from martwright.functions import is_among
 from martwright.operators.joins import KeySet
@@ -118,6 +118,17 @@ class Target:
         partitioned_by = [column.name for column in columns if column.isPartition]
         return partitioned_by[0] if len(partitioned_by) == 1 else None
 
+    def parquet_folder(self, table: str) -> str | None:
+        """The table's folder, if its files were written here as Parquet and hold just its columns, none nested."""
+        stored = self._stored_as(table)
+        if not _GENERATION.fullmatch(stored):
+            return None
+        name = qualified(self.namespace, stored)
+        details = table_details(self.spark, name)
+        is_flat = all(isinstance(column.dataType, AtomicType) for column in self.spark.read.table(name).schema)
+        is_plain = details["Provider"] == "parquet" and "# Partition Information" not in details
+        return details["Location"] if is_flat and is_plain else None
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, layout: Layout = None) -> DataFrame:
         """Replace the table's rows and schema whole, and return the stored table. ``rows`` may read it."""
         if not self.is_transactional:
